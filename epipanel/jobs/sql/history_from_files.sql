@@ -1,0 +1,10 @@
+-- The daily history over inputs that went through delimited files, in which '' becomes null.
+WITH confirmed_file AS (SELECT * REPLACE (nullif(country_region, '') AS country_region) FROM wide_confirmed),
+recovered_file AS (SELECT * REPLACE (nullif(country_region, '') AS country_region) FROM wide_recovered),
+deaths_file AS (SELECT * REPLACE (nullif(country_region, '') AS country_region) FROM wide_deaths),
+feed_file AS (SELECT * REPLACE (nullif(iso_code, '') AS iso_code) FROM testing_feed)
+SELECT * FROM (
+    WITH wide_confirmed AS (SELECT * FROM confirmed_file), wide_recovered AS (SELECT * FROM recovered_file),
+         wide_deaths AS (SELECT * FROM deaths_file), testing_feed AS (SELECT * FROM feed_file)
+    SELECT * FROM {daily_history}
+)
