@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from epipanel.session import build_session
+from tests.datasets import awkward_tables, sound_tables, write_inputs
 
 pytest.register_assert_rewrite("tests.support")
 
@@ -13,6 +14,8 @@ def spark():
     settings = {
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC and not on the hour, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "Pacific/Chatham",
@@ -35,3 +38,18 @@ def tiny(data_root) -> str:
 @pytest.fixture(scope="session")
 def small(data_root) -> str:
     return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory) -> str:
+    return write_inputs(tmp_path_factory.mktemp("awkward"), awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def sound(tmp_path_factory) -> str:
+    return write_inputs(tmp_path_factory.mktemp("sound"), sound_tables())
+
+
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory) -> str:
+    return write_inputs(tmp_path_factory.mktemp("empty"), {})

@@ -1,12 +1,23 @@
-"""Comparing results, and writing small input folders."""
+"""Running SQL statements and comparing results."""
 
-import datetime as dt
 import math
+from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+
+
+def tuples(rows: DataFrame) -> list[tuple]:
+    """The rows as sorted tuples, nulls first."""
+    return sorted(map(tuple, rows.collect()), key=lambda row: [(value is not None, value) for value in row])
+
+
+def evaluate(spark: SparkSession, function: Callable[[Column], Column], values: list, data_type: str) -> list:
+    """A column function's result for each of the values."""
+    rows = spark.createDataFrame(list(enumerate(values)), f"place int, value {data_type}")
+    return [result for _, result in sorted(rows.select("place", function(rows["value"])).collect())]
 
 
 def run_sql(data_dir, sql: str) -> pa.Table:
