@@ -7,7 +7,7 @@ import logging
 from collections.abc import Sequence
 
 from epipanel.catalog import runnable
-from epipanel.jobs.refresh import export_path, refresh_delivery, refresh_tables
+from epipanel.jobs.refresh import OUTPUTS, refresh_delivery, refresh_tables
 from epipanel.plans.checks import EXPECTED_CODELESS_LOCATIONS
 from epipanel.session import build_session
 
@@ -38,7 +38,8 @@ def _refresh(options: argparse.Namespace) -> int:
         run = refresh_tables(spark, options.input, *settings)
     run.read("checks").show(truncate=False)
     run.read("manifest").show(truncate=False)
-    print(f"{'Published' if run.notes['published'] else 'Refused'}; exports are in {export_path(run, '')}")
+    print(f"Published as version {run.number}:" if run.notes["published"] else "Refused; kept for inspection:")
+    print(*(run.path(f"{name}.tsv") for name in OUTPUTS), sep="\n")
     return 0 if run.notes["published"] else 1
 
 

@@ -52,21 +52,5 @@ def nth_root(value: Column, degree: int) -> Column:
     return F.when(value >= 0, F.pow(value, 1.0 / degree))
 
 
-def array_sum(values: Column, data_type: str = "double") -> Column:
-    """The sum of an array without nulls; 0 if it is empty."""
-    return F.aggregate(values, F.lit(0).cast(data_type), lambda total, value: total + value)
-
-
-def sorted_median(values: Column) -> Column:
-    """The median of a sorted array, the mean of the middle two for an even size; null if empty."""
-    size = F.size(values)
-    return (F.get(values, F.shiftright(size - 1, 1)) + F.get(values, F.shiftright(size, 1))) / 2
-
-
-def squared_distance(left: Column, right: Column) -> Column:
-    """The squared Euclidean distance between two arrays of one length."""
-    return array_sum(F.zip_with(left, right, lambda a, b: (a - b) * (a - b)))
-
-
 def _all_known(values: tuple[Column, ...]) -> Column:
     return reduce(operator.and_, (value.isNotNull() for value in values))

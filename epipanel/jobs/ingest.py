@@ -29,10 +29,9 @@ def load_new_files(
     ``<table>_files`` lists every file, with the fault for which it was rejected, if any.
     ``<table>_quarantine`` holds the rejected lines with their reasons.
     """
-    draft, files, register = store.begin(), file_format.files(raw_lines), f"{table}_files"
-    if register in draft:
-        files = files.join(draft.read(register), "file_id", "left_anti")
-    accepted, rejected = file_format.rows(raw_lines, draft.append(register, files))
+    draft = store.begin()
+    new_files = draft.append_unseen(f"{table}_files", file_format.files(raw_lines), "file_id")
+    accepted, rejected = file_format.rows(raw_lines, new_files)
     run_together(
         store.spark, partial(write, draft, table, accepted), partial(draft.append, f"{table}_quarantine", rejected)
     )

@@ -124,4 +124,4 @@ def series_cell_history(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def _quarantine(draft: Draft, table: str, rejected: DataFrame) -> None:
-    draft.upsert(f"{table}_quarantine", rejected.distinct(), ["revision_id"])
+    draft.append_unseen(f"{table}_quarantine", rejected.distinct(), "revision_id")

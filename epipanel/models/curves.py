@@ -6,7 +6,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epipanel.functions.numbers import array_sum, squared_distance
+from epipanel.functions.arrays import array_sum, squared_distance
 from epipanel.operators.neighbours import nearest_neighbours
 from epipanel.operators.packed import increase
 from epipanel.operators.screening import computed_once

@@ -4,9 +4,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epipanel.functions.arrays import differences
 from epipanel.functions.numbers import clip_lower
 from epipanel.operators.kernels import damped_averages, isotonic_fits
-from epipanel.operators.packed import align, differences, unpack
+from epipanel.operators.packed import align, unpack
 from epipanel.plans.cases import LOCATION
 from epipanel.plans.history import RESOLUTION_ROWS
 from epipanel.plans.pipeline import Pipeline, confirmed_series

@@ -32,7 +32,12 @@ class JoinKey:
     parts: Mapping[int, int]
 
     def join(
-        self, many: DataFrame, few: DataFrame, spread_by: Sequence[str], how: str = "inner", match_nulls: bool = False
+        self,
+        many: DataFrame,
+        few: DataFrame,
+        spread_by: Sequence[str | Column],
+        how: str = "inner",
+        match_nulls: bool = False,
     ) -> DataFrame:
         """Join ``few``, which has a bounded number of rows per key, to ``many``, which need not.
 
@@ -83,7 +88,7 @@ def balanced_join(
     many: DataFrame,
     few: DataFrame,
     key: Sequence[str],
-    spread_by: Sequence[str],
+    spread_by: Sequence[str | Column],
     how: str = "inner",
     match_nulls: bool = False,
 ) -> DataFrame:
@@ -94,8 +99,9 @@ def balanced_join(
 
 def unmatched(rows: DataFrame, other: DataFrame, key: Sequence[str], match_nulls: bool = False) -> DataFrame:
     """The rows whose key occurs nowhere in ``other``. Either side may have hot keys."""
-    keys = other.select(*key).distinct()
-    return balanced_join(rows, keys, key, rows.columns, "left_anti", match_nulls)
+    # Exact copies of a row differ only in where they lie.
+    spread_by = [*rows.columns, F.spark_partition_id()]
+    return balanced_join(rows, other.select(*key).distinct(), key, spread_by, "left_anti", match_nulls)
 
 
 def full_join(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:

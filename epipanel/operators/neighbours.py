@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from epipanel.functions.numbers import squared_distance
+from epipanel.functions.arrays import squared_distance
 from epipanel.operators.joins import balanced_join
 from epipanel.operators.kernels import nearest_members
 from epipanel.operators.screening import computed_once

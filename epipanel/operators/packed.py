@@ -38,11 +38,6 @@ def increase(end: Column, span: int) -> Column:
     return F.greatest(later - earlier, F.lit(0))
 
 
-def differences(values: Column) -> Column:
-    """Each element minus the one before it; null for the first."""
-    return F.transform(values, lambda value, slot: value - F.get(values, slot - 1))
-
-
 def days_of(name: str) -> Column:
     """The days of one of several series side by side; none if the row lacks that series."""
     return F.coalesce(F.col(name)["days"], F.array().cast("array<date>"))
@@ -86,14 +81,18 @@ def add_changes(series: DataFrame, changes: DataFrame, keys: Sequence[str]) -> D
     ``changes`` has one row per key and, under each series' name, a map of day to amount or null.
     """
     names = [name for name in series.columns if name not in keys]
+    renamed = changes.withColumnsRenamed({name: f"{name}_changes" for name in names})
+    all_days = {f"{name}_days": F.sort_array(F.array_union(days_of(name), F.map_keys(f"{name}_changes"))) for name in names}
 
     def changed(name: str) -> Column:
-        stored, amounts = F.col(name), F.col(f"{name}_changes")
-        before = F.coalesce(F.map_from_arrays(stored["days"], stored["counts"]), F.create_map().cast("map<date, long>"))
-        after = F.map_zip_with(before, amounts, lambda _, a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)))
-        entries = F.sort_array(F.map_entries(after))
-        merged = F.struct(entries["key"].alias("days"), entries["value"].alias("counts"))
+        stored, amounts, days = F.col(name), F.col(f"{name}_changes"), F.col(f"{name}_days")
+
+        def count_on(day: Column, slot: Column) -> Column:
+            in_place = F.when(F.get(stored["days"], slot) == day, F.get(stored["counts"], slot))
+            before = F.coalesce(in_place, value_on(stored["days"], stored["counts"], day), F.lit(0))
+            return before + F.coalesce(F.try_element_at(amounts, day), F.lit(0))
+
+        merged = F.struct(days.alias("days"), F.transform(days, count_on).alias("counts"))
         return F.when(amounts.isNotNull(), merged).otherwise(stored).alias(name)
 
-    renamed = changes.withColumnsRenamed({name: f"{name}_changes" for name in names})
-    return series.join(renamed, list(keys), "full").select(*keys, *map(changed, names))
+    return series.join(renamed, list(keys), "full").withColumns(all_days).select(*keys, *map(changed, names))

@@ -2,40 +2,60 @@
 
 Rows are cut into value ranges at approximate quantiles. Each range is sorted on its own, and the
 exact row counts of the ranges before it give its offset. The quantiles decide only the balance.
-Every operator reads its input three times, so stage an input that is costly to compute.
+The operators read their input several times, so stage an input that is costly to compute.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from itertools import accumulate
-from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from epipanel.functions.arrays import literal_array
+from epipanel.operators.joins import measure_keys
 from epipanel.session import shuffle_width
 
 RANGES_PER_PARTITION = 4
 MAX_RANGES = 65_536
 
 
-def value_range(rows: DataFrame, value: Column) -> Column:
-    """A number that never falls as a numeric value rises, and cuts the rows into even ranges.
+@dataclass(frozen=True)
+class Ranges:
+    """Sorted, distinct bounds that cut a numeric value into ranges with about equally many rows."""
 
-    Nulls are in range 0.
-    """
-    return _bounds_reached(value, _range_bounds(rows, value))
+    bounds: Column
+    size: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, value: Column) -> "Ranges":
+        """Find the bounds in one pass over the rows."""
+        count = min(shuffle_width(rows.sparkSession) * RANGES_PER_PARTITION, MAX_RANGES)
+        fractions = literal_array((cut / count for cut in range(1, count)), "double")
+        summary = rows.agg(F.percentile_approx(value, fractions, 4 * count))
+        bounds = sorted(set(summary.first()[0] or []))
+        return cls(literal_array(bounds, summary.schema[0].dataType.elementType.simpleString()), len(bounds))
+
+    def index(self, value: Column) -> Column:
+        """How many bounds are at or below the value, by binary search; 0 for null."""
+        steps = literal_array((1 << bit for bit in reversed(range(self.size.bit_length()))), "int")
+
+        def advance(reached: Column, step: Column) -> Column:
+            return F.when(F.get(self.bounds, reached + step - 1) <= value, reached + step).otherwise(reached)
+
+        # Never null. Saying so keeps Catalyst from repeating the search in a filter before a join.
+        return F.coalesce(F.aggregate(steps, F.lit(0), advance), F.lit(0))
 
 
 def number_rows(rows: DataFrame, order: str, name: str, start: int = 0) -> DataFrame:
     """Add consecutive numbers from ``start``, ascending in a unique, non-null numeric column."""
-    bounds = _range_bounds(rows, order)
-    ranged = rows.withColumn("_range", _bounds_reached(F.col(order), bounds))
+    ranges = Ranges.of(rows, F.col(order))
+    ranged = rows.withColumn("_range", ranges.index(F.col(order)))
     # One row per range: at most MAX_RANGES.
     sizes = dict(ranged.groupBy("_range").count().collect())
-    offsets = accumulate((sizes.get(index, 0) for index in range(len(bounds))), initial=start)
-    offset = F.get(F.lit(list(offsets)).cast("array<bigint>"), F.col("_range"))
+    offsets = literal_array(accumulate((sizes.get(index, 0) for index in range(ranges.size)), initial=start), "long")
     within = F.row_number().over(Window.partitionBy("_range").orderBy(order)) - 1
-    return ranged.withColumn(name, offset + within).drop("_range")
+    return ranged.select(*rows.columns, (F.get(offsets, "_range") + within).alias(name))
 
 
 def rank_within(
@@ -44,36 +64,33 @@ def rank_within(
     """Add each row's rank from 1 in its group, ascending in a numeric column, and ``group_size``.
 
     Equal values share a rank, or take consecutive ones without ``share_ties``. A row whose value
-    is null has no rank and is not counted. ``spread_by`` tells the rows of a group apart: a value
-    frequent enough to be a range bound needs no sorting, so its rows are dealt out by their hash.
+    is null has no rank and is not counted. Group columns are not null, and ``spread_by`` tells the
+    rows of a group apart. If no group would fill a shuffle partition, this is one plain window.
     """
-    value = F.col(order)
-    bounds = _range_bounds(rows, order)
-    on_bound = value == F.get(F.lit(bounds), F.col("_reached") - 1)
-    dealt = F.pmod(F.xxhash64(*spread_by), F.lit(shuffle_width(rows.sparkSession)))
-    ranged = rows.withColumn("_reached", _bounds_reached(value, bounds)).withColumns(
-        {
-            "_range": F.when(value.isNull(), -1).otherwise(2 * F.col("_reached") + F.when(on_bound, 0).otherwise(1)),
-            "_part": F.when(value.isNull() | on_bound, dealt).otherwise(0),
-        }
-    )
+    value, group = F.col(order), Window.partitionBy(*groups)
+
+    def rank_in(*columns: str) -> Column:
+        window = Window.partitionBy(*columns).orderBy(value.asc_nulls_last(), *([] if share_ties else spread_by))
+        return F.when(value.isNotNull(), (F.rank() if share_ties else F.row_number()).over(window).cast("long"))
+
+    (measured,) = measure_keys(rows, groups)
+    if not measured.parts:
+        return rows.withColumns({name: rank_in(*groups), "group_size": F.count(order).over(group)})
+
     piece = [*groups, "_range", "_part"]
-    group = Window.partitionBy(*groups)
-    within = Window.partitionBy(*piece)
+    pieces = _cut_into_pieces(rows, value, spread_by)
     if share_ties:
         earlier = group.orderBy("_range").rangeBetween(Window.unboundedPreceding, -1)
-        local_rank = F.rank().over(within.orderBy(order))
     else:
         earlier = group.orderBy("_range", "_part").rowsBetween(Window.unboundedPreceding, -1)
-        local_rank = F.row_number().over(within.orderBy(order, *spread_by))
-    sizes = ranged.groupBy(*piece).agg(F.count(order).alias("_rows"))
+    sizes = pieces.groupBy(*piece).agg(F.count(order).alias("_rows"))
     offsets = sizes.select(
         *piece,
         F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset"),
         F.sum("_rows").over(group).alias("group_size"),
     )
-    rank = F.when(value.isNotNull(), F.col("_offset") + local_rank)
-    return ranged.join(offsets, piece).select(*rows.columns, rank.alias(name), "group_size")
+    rank = F.col("_offset") + rank_in(*piece)
+    return pieces.join(offsets, piece).select(*rows.columns, rank.alias(name), "group_size")
 
 
 def median_within(rows: DataFrame, groups: Sequence[str], value: str, spread_by: Sequence[str]) -> DataFrame:
@@ -83,17 +100,19 @@ def median_within(rows: DataFrame, groups: Sequence[str], value: str, spread_by:
     return middle.groupBy(*groups, "group_size").agg(F.avg(value).alias("median"))
 
 
-def _range_bounds(rows: DataFrame, order: str | Column) -> list[Any]:
-    ranges = min(shuffle_width(rows.sparkSession) * RANGES_PER_PARTITION, MAX_RANGES)
-    fractions = F.expr(f"array({', '.join(f'{cut / ranges}D' for cut in range(1, ranges))})")
-    (quantiles,) = rows.agg(F.percentile_approx(order, fractions, 4 * ranges)).first()
-    return sorted(set(quantiles or [0]))
-
+def _cut_into_pieces(rows: DataFrame, value: Column, spread_by: Sequence[str]) -> DataFrame:
+    """Add ``_range``, which rises with the value, and ``_part``.
 
-def _bounds_reached(value: Column, bounds: list[Any]) -> Column:
-    """How many of the sorted bounds are at or below the value, by binary search."""
-    table = F.lit(bounds)
-    steps = F.lit([1 << bit for bit in reversed(range(len(bounds).bit_length()))])
-    return F.aggregate(
-        steps, F.lit(0), lambda count, step: F.when(F.get(table, count + step - 1) <= value, count + step).otherwise(count)
+    A very frequent value is sure to be a bound. Each bound is a range of its own, which needs no
+    sorting, so its rows are dealt into parts. The same goes for nulls.
+    """
+    ranges = Ranges.of(rows, value)
+    reached = F.col("_reached")
+    needs_no_sort = value.eqNullSafe(F.get(ranges.bounds, reached - 1))
+    dealt = F.pmod(F.xxhash64(*spread_by), F.lit(shuffle_width(rows.sparkSession)))
+    return rows.withColumn("_reached", ranges.index(value)).withColumns(
+        {
+            "_range": 2 * reached + (~needs_no_sort).cast("int"),
+            "_part": F.coalesce(F.when(needs_no_sort, dealt), F.lit(0)),
+        }
     )

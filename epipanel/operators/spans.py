@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from epipanel.operators.ranking import value_range
+from epipanel.operators.ranking import Ranges
 
 
 def validity_spans(entries: DataFrame, key: Sequence[str], time: str, value: str) -> DataFrame:
@@ -19,8 +19,9 @@ def validity_spans(entries: DataFrame, key: Sequence[str], time: str, value: str
     """
     stretch = [*key, "_stretch"]
     inside = Window.partitionBy(*stretch).orderBy(time)
+    instant = F.unix_micros(time)
     changes = (
-        entries.withColumn("_stretch", value_range(entries, F.unix_micros(time)))
+        entries.withColumn("_stretch", Ranges.of(entries, instant).index(instant))
         .withColumn("_before", F.lag(value).over(inside))
         .where(~F.col(value).eqNullSafe(F.col("_before")))
         .withColumns({"_place": F.row_number().over(inside), "_next": F.lead(time).over(inside)})
@@ -60,9 +61,9 @@ def validity_spans(entries: DataFrame, key: Sequence[str], time: str, value: str
 def merge_close_spans(
     spans: DataFrame, key: Sequence[str], start: str, end: str, gap: dt.timedelta, *totals: Column
 ) -> DataFrame:
-    """Merge a key's disjoint spans wherever no more than ``gap`` lies between them."""
-    ordered = Window.partitionBy(*key).orderBy(start)
-    pause = F.unix_micros(start) - F.unix_micros(F.lag(end).over(ordered))
-    opened = spans.withColumn("_opens", pause > gap // dt.timedelta(microseconds=1))
-    numbered = opened.withColumn("_span", F.count_if("_opens").over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
+    """Merge a key's spans wherever they overlap or no more than ``gap`` lies between them."""
+    ordered = Window.partitionBy(*key).orderBy(start, end)
+    reached = F.max(end).over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.unix_micros(start) - F.unix_micros(reached) > gap // dt.timedelta(microseconds=1)
+    numbered = spans.withColumn("_opens", opens).withColumn("_span", F.count_if("_opens").over(ordered))
     return numbered.groupBy(*key, "_span").agg(F.min(start).alias(start), F.max(end).alias(end), *totals).drop("_span")

@@ -10,6 +10,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from epipanel.functions.arrays import literal_array
+
 DAY_COLUMN = re.compile(r"d_[0-9]+_[0-9]+_[0-9]+")
 
 # Days that one aggregate adds up side by side. A fixed width keeps the plan small and inside
@@ -48,7 +50,7 @@ class WideRows:
         """Combine wide tables. Each takes its days from its own schema."""
         columns = {name: day_columns(table) for name, table in tables.items()}
         rows = [
-            table.select(*id_columns, F.lit(name).alias("source"), _array(columns[name].values()).alias("counts"))
+            table.select(*id_columns, F.lit(name).alias("source"), _counts(columns[name].values()).alias("counts"))
             for name, table in tables.items()
         ]
         return cls(reduce(DataFrame.union, rows), {name: list(days) for name, days in columns.items()})
@@ -74,7 +76,7 @@ class WideRows:
         blocks = (
             self.rows.withColumn("_start", F.explode(starts))
             .groupBy(*keys, "source", "_start")
-            .agg(_array(map(total.format, range(BLOCK_DAYS))).alias("_sums"))
+            .agg(_counts(map(total.format, range(BLOCK_DAYS))).alias("_sums"))
         )
 
         def series(name: str) -> Column:
@@ -94,9 +96,9 @@ class WideRows:
         )
 
     def _days_of(self, name: str) -> Column:
-        return _array((f"DATE'{day}'" for day in self.days[name]), "date")
+        return literal_array(self.days[name], "date")
 
 
-def _array(elements: Iterable[str], element_type: str = "bigint") -> Column:
+def _counts(elements: Iterable[str]) -> Column:
     # One SQL expression costs one call to the JVM, however many elements there are.
-    return F.expr(f"array({', '.join(elements)})").cast(f"array<{element_type}>")
+    return F.expr(f"array({', '.join(elements)})").cast("array<bigint>")

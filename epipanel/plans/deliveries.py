@@ -15,9 +15,10 @@ from epipanel.functions import delimited
 from epipanel.functions.dates import parse_iso_day, parse_short_day
 from epipanel.operators.joins import balanced_join
 from epipanel.operators.packed import unpack
-from epipanel.operators.screening import Screened, computed_once, first_that_applies, screen
+from epipanel.operators.screening import Screened, computed_once, first_that_applies
 from epipanel.plans.cases import METRICS
 from epipanel.plans.dimension import LOOKUP_COLUMNS
+from epipanel.sources.inputs import spread_small_scan
 from epipanel.sources.provider_files import FEED_HEADERS, LOOKUP_HEADERS, WIDE_HEADERS
 
 # A line's identity. A greater one was delivered later.
@@ -43,27 +44,23 @@ class FileFormat:
         """One row with the layout of each file whose header line is of this format's kinds."""
         headers = raw_lines.where((F.col("line_no") == 0) & F.col("file_kind").isin(*self.kinds))
         fields = self._fields(delimited.without_byte_order_mark(F.col("line_text")))
-        return self.layout(computed_once(headers, header=fields)).drop("line_no", "line_text", "header")
+        return self.layout(headers.withColumn("header", fields)).drop("line_no", "line_text", "header")
 
     def rows(self, raw_lines: DataFrame, files: DataFrame) -> Screened:
         """The typed rows and the rejected lines of the given files."""
         data = raw_lines.where(F.col("line_no") != 0).select(*LINE, "line_text")
-        lines = balanced_join(data, files, ["file_id"], ["line_no"])
-        accepted, rejected = self.parse(computed_once(lines, fields=self._fields(F.col("line_text"))))
-        reason = F.coalesce("file_fault", "reason").alias("reason")
-        return Screened(accepted, rejected.select(*LINE, "file_name", "line_text", reason))
+        lines = balanced_join(spread_small_scan(data, LINE), files, ["file_id"], ["line_no"])
+        return self.parse(lines.withColumn("fields", self._fields(F.col("line_text"))))
 
     def _fields(self, line: Column) -> Column:
         return delimited.split_fields(delimited.without_carriage_return(line), self.separator)
 
 
 def _screen_lines(lines: DataFrame, **faults: Column) -> Screened:
-    shape_faults = {
-        "rejected_file": F.isnotnull("file_fault"),
-        "broken_quoting": F.isnull("fields"),
-        "wrong_field_count": F.size("fields") != F.col("width"),
-    }
-    return screen(lines, {**shape_faults, **faults})
+    shape_faults = {"broken_quoting": F.isnull("fields"), "wrong_field_count": F.size("fields") != F.col("width")}
+    checked = computed_once(lines, reason=F.coalesce("file_fault", first_that_applies(shape_faults | faults)))
+    rejected = checked.where(F.isnotnull("reason")).select(*LINE, "file_name", "line_text", "reason")
+    return Screened(checked.where(F.isnull("reason")), rejected)
 
 
 def _field(place: Column | int) -> Column:
@@ -85,7 +82,7 @@ def _wide_layout(files: DataFrame) -> DataFrame:
 
 
 def _parse_wide(lines: DataFrame) -> Screened:
-    counted = computed_once(lines, counts=F.transform(_after_ids("fields"), delimited.whole_count))
+    counted = lines.withColumn("counts", F.transform(_after_ids("fields"), delimited.whole_count))
     filled = F.size(F.array_remove(_after_ids("fields"), ""))
     accepted, rejected = _screen_lines(counted, bad_count=F.size(F.array_compact("counts")) < filled)
     names = [F.col("file_kind").alias("metric"), _field(1).alias("country_region"), _field(0).alias("province_state")]
@@ -105,11 +102,12 @@ def _parse_by_name(
     parsers: Mapping[str, Callable[[Column], Column]],
     required: Sequence[str] = (),
 ) -> Screened:
-    values = {name: parsers[name](text) if name in parsers else text for name, text in texts.items()}
-    faults = {f"missing_{name}": texts[name].isNull() for name in required}
-    faults |= {f"bad_{name}": texts[name].isNotNull() & F.isnull(name) for name in parsers}
-    accepted, rejected = _screen_lines(computed_once(lines, **values), **faults)
-    return Screened(accepted.select(*LINE, *texts), rejected)
+    values = {f"{name}_value": parse(F.col(name)) for name, parse in parsers.items()}
+    faults = {f"missing_{name}": F.isnull(name) for name in required}
+    faults |= {f"bad_{name}": F.isnotnull(name) & F.isnull(f"{name}_value") for name in parsers}
+    accepted, rejected = _screen_lines(lines.withColumns(dict(texts)).withColumns(values), **faults)
+    typed = [F.col(f"{name}_value" if name in parsers else name).alias(name) for name in texts]
+    return Screened(accepted.select(*LINE, *typed), rejected)
 
 
 def _parse_lookup(lines: DataFrame) -> Screened:

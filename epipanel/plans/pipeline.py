@@ -12,6 +12,7 @@ from epipanel.plans.cases import LOCATION, METRICS, collapse, located, without_c
 from epipanel.plans.dimension import DIMENSION_COLUMNS, add_country_group, add_map_name, keep_reporting, number_lookup
 from epipanel.plans.feed import daily_totals, estimate_tests, screen_feed
 from epipanel.plans.history import daily_history, snapshot_of
+from epipanel.session import run_together
 from epipanel.sources.inputs import Inputs
 
 
@@ -72,10 +73,15 @@ class Pipeline:
 
     def history(self, *attributes: str, locations: DataFrame | None = None) -> DataFrame:
         """The daily history with some dimension ``attributes``, for all or the given locations."""
-        if locations is None:
-            # The join with the cases drops lookup rows without a series by itself.
-            locations = self._describe(self.numbered_lookup, attributes)
-        return daily_history(locations, align(self.series(), LOCATION), estimate_tests(self.feed_totals()), attributes)
+        # Declaring a side runs small jobs that read schemas and count ids, so the three are declared at once.
+        sides = run_together(
+            self.inputs.spark,
+            # The join with the cases drops the lookup rows without a series by itself.
+            lambda: self._describe(self.numbered_lookup, attributes) if locations is None else locations,
+            lambda: align(self.series(), LOCATION),
+            lambda: estimate_tests(self.feed_totals()),
+        )
+        return daily_history(*sides, attributes)
 
     def snapshot(self, *attributes: str) -> DataFrame:
         """The history's rows for its latest date."""

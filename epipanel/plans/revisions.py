@@ -9,7 +9,7 @@ from epipanel.functions.numbers import finite_or_zero
 from epipanel.operators.joins import same_key
 from epipanel.operators.latest import latest_per_key
 from epipanel.operators.packed import add_changes, value_on
-from epipanel.operators.screening import Screened, screen
+from epipanel.operators.screening import Screened, computed_once, screen
 from epipanel.plans.cases import CELL, LOCATION, METRICS, collapse, fill_province
 from epipanel.plans.feed import REPORTER_DAY, daily_totals, screen_feed, summed_tests
 from epipanel.plans.pipeline import Pipeline, detailed_rows
@@ -53,19 +53,16 @@ def unrevised(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"issued_at": F.lit(None).cast("timestamp"), "revision_id": F.lit(None).cast("long")})
 
 
-def starting_value() -> Column:
-    """For a cell joined to its location's series side by side: its value there, or null."""
-    values = [
-        F.when(F.col("metric") == metric, value_on(F.col(metric)["days"], F.col(metric)["counts"], F.col("date")))
-        for metric in METRICS
-    ]
-    return F.coalesce(*values)
+def pick_starting_value(joined: DataFrame) -> DataFrame:
+    """For cells joined to their location's series side by side, swap those for the cell's ``starting_value``."""
+    own = F.coalesce(*(F.when(F.col("metric") == metric, F.col(metric)) for metric in METRICS))
+    value = value_on(F.col("_own.days"), F.col("_own.counts"), F.col("date"))
+    return computed_once(joined.withColumn("_own", own), starting_value=value).drop("_own", *METRICS)
 
 
 def add_starting_value(distinct_cells: DataFrame, inputs: Inputs) -> DataFrame:
-    """Add ``starting_value`` to one row per cell, without unpacking the cells that nobody revised."""
-    joined = distinct_cells.join(detailed_rows(inputs).sum_by(LOCATION), list(LOCATION), "left")
-    return joined.select(*distinct_cells.columns, starting_value().alias("starting_value"))
+    """Add ``starting_value``, or null, to one row per cell, without unpacking the cells that nobody revised."""
+    return pick_starting_value(distinct_cells.join(detailed_rows(inputs).sum_by(LOCATION), list(LOCATION), "left"))
 
 
 def series_changes(inputs: Inputs, winners: DataFrame) -> DataFrame:

@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from epipanel.functions.arrays import differences, sorted_median
 from epipanel.functions.dates import week_start
 from epipanel.functions.measures import per_100k
-from epipanel.functions.numbers import sorted_median
 from epipanel.operators.joins import balanced_join
-from epipanel.operators.packed import align, differences, unpack, value_on
+from epipanel.operators.packed import align, unpack, value_on
 from epipanel.operators.ranking import median_within, rank_within
 from epipanel.operators.screening import computed_once
 from epipanel.plans.cases import LOCATION, METRICS
@@ -26,14 +26,15 @@ SPIKE_CONTEXT_DAYS = 7
 def rolling_incidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """New cases, seven-day averages and incidence per 100,000, ranked in each country group every day."""
     pipeline = Pipeline.from_folder(spark, data_dir)
-    series = balanced_join(pipeline.locations("country_group"), confirmed_series(pipeline.inputs), LOCATION, ["lu_id"])
-    days = series.select("*", F.posexplode("days").alias("slot", "date"))
+    locations = pipeline.locations("country_group").select("lu_id", *LOCATION, "country_group", "population")
+    series = balanced_join(locations, confirmed_series(pipeline.inputs), LOCATION, ["lu_id"]).drop(*LOCATION)
+    days = stage(series, "series").select("*", F.posexplode("days").alias("slot", "date"))
 
     def new_cases(span: int) -> Column:
         earlier = value_on(F.col("days"), F.col("counts"), F.date_sub("date", span))
         return (F.get("counts", "slot") - earlier).alias(f"new_{span}")
 
-    new = stage(days.select("lu_id", "date", "country_group", *map(new_cases, (1, 7, 14)), "population"), "new-cases")
+    new = days.select("lu_id", "date", "country_group", *map(new_cases, (1, 7, 14)), "population")
     incidence = {f"incidence_{span}": per_100k(F.col(f"new_{span}"), F.col("population")) for span in (7, 14)}
     rates = new.withColumns({"average_7": F.col("new_7") / 7, **incidence, "descending": -incidence["incidence_7"]})
     ranked = rank_within(rates.drop("population"), ["country_group", "date"], "descending", ["lu_id"], "group_rank")
@@ -57,9 +58,9 @@ def outbreak_aligned_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     key = ["country_region"]
     series = detailed_rows(Inputs(spark, data_dir), ["confirmed"]).sum_by(key).select(*key, "confirmed.*")
     start = F.get(F.filter("days", lambda _, slot: F.get("counts", slot) >= OUTBREAK_START_CASES), 0)
-    days = unpack(computed_once(series, start=start), [*key, "start"], confirmed="counts")
+    days = unpack(stage(series.withColumn("start", start), "series"), [*key, "start"], confirmed="counts")
     aligned = days.select(*key, F.datediff("date", "start").alias("outbreak_day"), "date", "confirmed")
-    curves = stage(aligned.where(F.col("outbreak_day") >= 0), "outbreaks")
+    curves = aligned.where(F.col("outbreak_day") >= 0)
     # One row per outbreak day. Day columns have two-digit years, so there are at most 36,525.
     medians = F.broadcast(median_within(curves, ["outbreak_day"], "confirmed", key))
     return curves.join(medians, "outbreak_day").select(

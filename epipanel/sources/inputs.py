@@ -1,5 +1,7 @@
 """The providers' tables: their names, their schemas and how to read them from a folder."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 # The wide tables are not listed: every delivery adds day columns, so their files state the schema.
@@ -42,6 +44,16 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
+def spread_small_scan(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Deal the rows of a table of few files out to all cores, ahead of costly work per row.
+
+    Spark sizes scan tasks by compressed bytes, and repetitive text compresses to very few.
+    A table of many files is left where it is.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, *by) if len(rows.inputFiles()) < cores else rows
+
+
 class Inputs:
     """The input tables of one run by name: those given here, else the folder's, opened on first use."""
 

@@ -52,21 +52,36 @@ class Table:
 
 @dataclass
 class Version:
-    """The tables of a store at one commit, the notes that the job left, and each stream's last batch."""
+    """A store at one commit.
+
+    ``attachments`` are files and folders other than tables, such as exports. ``last_batches`` says
+    how far each stream has come, and ``notes`` are whatever the job recorded about this commit.
+    """
 
     store: "Store"
     number: int
     draft_id: str
-    tables: dict[str, Table]
-    notes: dict[str, Any]
-    last_batches: dict[str, int]
+    tables: dict[str, Table] = field(default_factory=dict)
+    attachments: dict[str, str] = field(default_factory=dict)
+    last_batches: dict[str, int] = field(default_factory=dict)
+    notes: dict[str, Any] = field(default_factory=dict)
+
+    @staticmethod
+    def load(store: "Store", manifest_path: str) -> "Version":
+        """The version that a manifest describes."""
+        manifest = json.loads(filesystem.read_text(store.spark, manifest_path))
+        tables = {
+            name: Table(entry["schema"], [Layer(**layer) for layer in entry["layers"]], entry["key"])
+            for name, entry in manifest.pop("tables").items()
+        }
+        return Version(store, tables=tables, **manifest)
 
     def __contains__(self, name: str) -> bool:
-        return name in self.tables
+        return name in self.tables or name in self.attachments
 
     def path(self, name: str) -> str:
-        """Where this version keeps a file or folder of its own, such as an export."""
-        return f"{self.store.root}/data/{self.draft_id}/{name}"
+        """Where an attachment lies."""
+        return self._resolve(self.attachments[name])
 
     def read(self, name: str) -> DataFrame:
         """The rows of a table."""
@@ -86,8 +101,10 @@ class Version:
         return rows.join(keys, is_replaced, "left_anti").union(newest).drop("_depth")
 
     def _scan(self, table: Table, *folders: str) -> DataFrame:
-        paths = [f"{self.store.root}/data/{folder}" for folder in folders]
-        return self.store.spark.read.schema(table.schema).parquet(*paths)
+        return self.store.spark.read.schema(table.schema).parquet(*map(self._resolve, folders))
+
+    def _resolve(self, folder: str) -> str:
+        return f"{self.store.root}/data/{folder}"
 
 
 class Draft(Version):
@@ -111,6 +128,14 @@ class Draft(Version):
             return self.replace(name, rows)
         return self._add_layer(name, Layer(self._write(name, rows)), self.tables[name].key)
 
+    def append_unseen(self, name: str, rows: DataFrame, key: str) -> DataFrame:
+        """Append those rows, one per key, whose key the table lacks."""
+        if name in self:
+            # Narrowing the stored keys first lets Spark broadcast a small batch instead of shuffling the table.
+            seen = self.read(name).select(key).join(rows.select(key), key, "left_semi")
+            rows = rows.join(seen, key, "left_anti").select(*rows.columns)
+        return self.append(name, rows)
+
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str], replacing: DataFrame | None = None) -> DataFrame:
         """Put rows in the place of all stored rows with the same key, null matching null.
 
@@ -132,6 +157,11 @@ class Draft(Version):
         """Upsert those rows, one per key, that are greater in ``order`` than the stored ones."""
         return self.upsert(name, newer_than(rows, self.read(name), key, order) if name in self else rows, key)
 
+    def attach(self, name: str) -> str:
+        """A new path to write an attachment to. It takes the place of any earlier one of that name."""
+        self.attachments[name] = f"{self.draft_id}/{name}"
+        return self.path(name)
+
     def commit(self, **notes: Any) -> Version:
         """Publish the draft."""
         return self._record(self.store.manifest_path(self.number), notes)
@@ -141,9 +171,9 @@ class Draft(Version):
         return self._record(f"{self.store.root}/refused/{self.draft_id}.json", notes)
 
     def _write(self, name: str, rows: DataFrame) -> str:
-        folder = f"{name}-{uuid.uuid4().hex[:8]}"
-        rows.write.parquet(self.path(folder))
-        return f"{self.draft_id}/{folder}"
+        folder = f"{self.draft_id}/{name}-{uuid.uuid4().hex[:8]}"
+        rows.write.parquet(self._resolve(folder))
+        return folder
 
     def _add_layer(self, name: str, layer: Layer, key: Sequence[str]) -> DataFrame:
         stored = self.tables[name]
@@ -151,10 +181,16 @@ class Draft(Version):
         return self._scan(stored, layer.rows)
 
     def _record(self, path: str, notes: dict[str, Any]) -> Version:
-        tables = {name: asdict(table) for name, table in self.tables.items()}
-        header = {"number": self.number, "draft_id": self.draft_id, "notes": notes, "last_batches": self.last_batches}
-        filesystem.create_text(self.store.spark, path, json.dumps({**header, "tables": tables}, indent=2))
-        return Version(self.store, tables=dict(self.tables), **header)
+        manifest = {
+            "number": self.number,
+            "draft_id": self.draft_id,
+            "notes": notes,
+            "last_batches": self.last_batches,
+            "attachments": self.attachments,
+            "tables": {name: asdict(table) for name, table in self.tables.items()},
+        }
+        filesystem.create_text(self.store.spark, path, json.dumps(manifest, indent=2))
+        return Version.load(self.store, path)
 
 
 class Store:
@@ -175,15 +211,15 @@ class Store:
     def current(self) -> Version | None:
         """What readers see now; None while nothing is published."""
         path = filesystem.last_match(self.spark, f"{self.root}/versions/*.json")
-        return self._load(path) if path else None
+        return Version.load(self, path) if path else None
 
     def version(self, number: int) -> Version:
         """A published version. They are numbered from 1."""
-        return self._load(self.manifest_path(number))
+        return Version.load(self, self.manifest_path(number))
 
     def refused(self) -> list[Version]:
         """The drafts that were held back."""
-        return [self._load(path) for path in filesystem.matches(self.spark, f"{self.root}/refused/*.json")]
+        return [Version.load(self, path) for path in filesystem.matches(self.spark, f"{self.root}/refused/*.json")]
 
     def read(self, name: str, if_absent: StructType | str | None = None) -> DataFrame:
         """One table of the current version. Go through ``current`` to read several consistently.
@@ -198,23 +234,14 @@ class Store:
         return self.spark.createDataFrame([], if_absent)
 
     def begin(self, inherit: bool = True) -> Draft:
-        """Start the next version, with the tables of the current one or without any."""
+        """Start the next version, with the content of the current one or empty."""
         base = self.current()
         number = base.number + 1 if base else 1
-        tables = dict(base.tables) if base and inherit else {}
-        last_batches = dict(base.last_batches) if base else {}
-        return Draft(self, number, f"{number:010d}-{uuid.uuid4().hex[:12]}", tables, {}, last_batches)
+        content = (base.tables, base.attachments, base.last_batches) if base and inherit else ()
+        return Draft(self, number, f"{number:010d}-{uuid.uuid4().hex[:12]}", *content)
 
     def publish(self, **tables: DataFrame) -> Version:
         """Replace some tables in one new version."""
         draft = self.begin()
         draft.replace_all(**tables)
         return draft.commit()
-
-    def _load(self, path: str) -> Version:
-        manifest = json.loads(filesystem.read_text(self.spark, path))
-        tables = {
-            name: Table(entry["schema"], [Layer(**layer) for layer in entry["layers"]], entry["key"])
-            for name, entry in manifest.pop("tables").items()
-        }
-        return Version(self, tables=tables, **manifest)

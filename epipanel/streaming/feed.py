@@ -20,8 +20,9 @@ MONITOR_WINDOW = "6 hours"
 # A row is expected by the day after the one that it reports on.
 USUAL_DELAY_DAYS = 1
 
-# A backlog of feed files is worked off in this many batches, so estimates appear before it is done.
+# A backlog of feed files is worked off in about this many batches, so estimates appear before it is done.
 BACKLOG_BATCHES = 3
+MAX_BACKLOG_FILE_ROWS = 250_000
 
 
 def keep_daily_totals(feed: DataFrame, store: Store) -> DataFrame:
@@ -98,15 +99,17 @@ def _feed_backlog(data_dir: str, store: Store) -> DataFrame:
     """The feed as a stream of several batches.
 
     A batch takes whole files. A folder is read where it lies; a feed that is one single file is
-    first cut up by arrival time, once, into the store.
+    first copied, once, into the store as many small ones.
     """
-    feed = read_table(store.spark, data_dir, "testing_feed")
-    files = feed.inputFiles()
-    if len(files) != 1 or not files[0].endswith("/testing_feed.parquet"):
-        return read_stream(store.spark, data_dir, "testing_feed", math.ceil(len(files) / BACKLOG_BATCHES))
-    pieces = Store(store.spark, f"{store.root}/backlog")
-    if pieces.current() is None:
-        draft = pieces.begin()
-        feed.repartitionByRange(BACKLOG_BATCHES, "fetched_at").write.parquet(draft.path("feed/testing_feed.parquet"))
-        draft.commit()
-    return read_stream(store.spark, pieces.current().path("feed"), "testing_feed", files_per_batch=1)
+    spark, name = store.spark, "testing_feed"
+    feed = read_table(spark, data_dir, name)
+    if [path.rpartition("/")[2] for path in feed.inputFiles()] == [f"{name}.parquet"]:
+        if "backlog" not in store:
+            draft = store.begin()
+            rows_per_file = max(math.ceil(feed.count() / BACKLOG_BATCHES), 1)
+            pieces = feed.write.option("maxRecordsPerFile", min(rows_per_file, MAX_BACKLOG_FILE_ROWS))
+            pieces.parquet(f"{draft.attach('backlog')}/{name}.parquet")
+            draft.commit()
+        data_dir = store.current().path("backlog")
+    files = len(read_table(spark, data_dir, name).inputFiles())
+    return read_stream(spark, data_dir, name, math.ceil(files / BACKLOG_BATCHES))

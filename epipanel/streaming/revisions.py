@@ -1,4 +1,9 @@
-"""Streams over the providers' revisions, which arrive late, out of order and more than once."""
+"""Streams over the providers' revisions, which arrive late, out of order and more than once.
+
+Redeliveries are told by a stored table of the revisions seen so far. A streaming
+``dropDuplicates`` would send every copy of a revision to one task; a batch's ``distinct`` merges
+copies before the shuffle, and the table is committed together with the results.
+"""
 
 import datetime as dt
 
@@ -11,7 +16,7 @@ from epipanel.operators.screening import first_that_applies
 from epipanel.operators.spans import merge_close_spans
 from epipanel.plans.cases import CELL, LOCATION
 from epipanel.plans.pipeline import detailed_rows
-from epipanel.plans.revisions import screen_cell_revisions, starting_value, winning_cells
+from epipanel.plans.revisions import pick_starting_value, screen_cell_revisions, winning_cells
 from epipanel.sources.inputs import Inputs, read_stream
 from epipanel.sources.scratch import stage
 from epipanel.sources.store import Draft, Store
@@ -23,61 +28,69 @@ SESSION_GAP = dt.timedelta(minutes=30)
 LARGE_CHANGE_CASES = 10
 LARGE_CHANGE_ONE_IN = 10
 
-ALERTS_SCHEMA = (
-    "revision_id bigint, alert string, metric string, country_region string, province_state string, date date, "
-    "published bigint, revised bigint"
+CELL_SCHEMA = "metric string, country_region string, province_state string, date date"
+REVISED_CELLS_SCHEMA = f"{CELL_SCHEMA}, cumulative bigint, revision_id bigint, issued_at timestamp, revisions bigint"
+ALERTS_SCHEMA = f"revision_id bigint, alert string, {CELL_SCHEMA}, published bigint, revised bigint"
+SESSIONS_SCHEMA = (
+    "country_region string, session_start timestamp, session_end timestamp, revisions bigint, "
+    "oldest_date date, newest_date date"
 )
 
 
 def keep_revised_cells(revisions: DataFrame, store: Store) -> DataFrame:
     """Keep ``revised_cells`` current from a stream of series revisions, and return the table."""
     valid, invalid = screen_cell_revisions(revisions)
-    winners = winning_cells(valid.dropDuplicates(["revision_id"]), F.count("*").alias("revisions"))
-    cells = winners.select(*CELL, "cumulative", "revision_id", "issued_at", "revisions")
 
-    def apply(draft: Draft, changed: DataFrame) -> None:
-        draft.upsert("revised_cells", changed, CELL)
+    def apply(draft: Draft, batch: DataFrame) -> None:
+        fresh = draft.append_unseen("revised_cells_seen", batch.distinct(), "revision_id")
+        contenders = fresh.withColumn("revisions", F.lit(1))
+        if "revised_cells" in draft:
+            touched = draft.read("revised_cells").join(fresh.select(*CELL).distinct(), list(CELL), "left_semi")
+            contenders = contenders.unionByName(touched)
+        winners = winning_cells(contenders, F.sum("revisions").alias("total"))
+        cells = winners.select(*CELL, "cumulative", "revision_id", "issued_at", F.col("total").alias("revisions"))
+        draft.upsert("revised_cells", cells, CELL)
 
-    drain(
-        store.spark,
-        into_store(cells, store, "revised_cells", apply, "update"),
-        into_quarantine(invalid, store, "revised_cells"),
-    )
-    return store.read("revised_cells", if_absent=cells.schema)
+    drain(store.spark, into_store(valid, store, "revised_cells", apply), into_quarantine(invalid, store, "revised_cells"))
+    return store.read("revised_cells", if_absent=REVISED_CELLS_SCHEMA)
 
 
 def keep_sessions(revisions: DataFrame, store: Store) -> DataFrame:
     """Keep ``revision_sessions`` current from a stream of series revisions, and return the table.
 
     A session window would bring all revisions of a country to one task, and needs a watermark.
-    The stream sums them into fixed slots as long as the gap instead. No session can end inside
-    such a slot, so the sessions of a touched country follow exactly from its few slots.
+    A batch is summed into fixed slots as long as the gap instead. No session can end inside such
+    a slot, so merging a country's few slots with its stored sessions is exact.
     """
-    distinct = screen_cell_revisions(revisions).accepted.dropDuplicates(["revision_id"])
-    slot = F.window("issued_at", f"{SESSION_GAP.seconds} seconds")["start"].alias("slot")
-    slots = distinct.groupBy("country_region", slot).agg(
-        F.min("issued_at").alias("session_start"),
-        F.max("issued_at").alias("session_end"),
-        F.count("*").alias("revisions"),
-        F.min("date").alias("oldest_date"),
-        F.max("date").alias("newest_date"),
-    )
+    valid = screen_cell_revisions(revisions).accepted.select("revision_id", "country_region", "issued_at", "date")
+    country = ["country_region"]
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        changed = draft.upsert("revision_slots", batch, ["country_region", "slot"])
-        touched = draft.read("revision_slots").join(changed, "country_region", "left_semi")
+        fresh = draft.append_unseen("revision_sessions_seen", batch.distinct(), "revision_id")
+        slots = fresh.groupBy(*country, F.window("issued_at", f"{SESSION_GAP.seconds} seconds")).agg(
+            F.min("issued_at").alias("session_start"),
+            F.max("issued_at").alias("session_end"),
+            F.count("*").alias("revisions"),
+            F.min("date").alias("oldest_date"),
+            F.max("date").alias("newest_date"),
+        )
+        spans = slots.drop("window")
+        if "revision_sessions" in draft:
+            touched = draft.read("revision_sessions").join(fresh.select(*country).distinct(), country, "left_semi")
+            spans = spans.unionByName(touched)
         totals = {"revisions": F.sum, "oldest_date": F.min, "newest_date": F.max}
         aggregates = [total(name).alias(name) for name, total in totals.items()]
-        sessions = merge_close_spans(touched, ["country_region"], "session_start", "session_end", SESSION_GAP, *aggregates)
-        draft.upsert("revision_sessions", sessions, ["country_region"])
+        sessions = merge_close_spans(spans, country, "session_start", "session_end", SESSION_GAP, *aggregates)
+        draft.upsert("revision_sessions", sessions, country)
 
-    drain(store.spark, into_store(slots, store, "revision_sessions", apply, "update"))
-    return store.read("revision_sessions", if_absent=slots.drop("slot").schema)
+    drain(store.spark, into_store(valid, store, "revision_sessions", apply))
+    return store.read("revision_sessions", if_absent=SESSIONS_SCHEMA)
 
 
 def restatement_alerts(valid: DataFrame, published_series: DataFrame) -> DataFrame:
-    """The valid revisions that name an unknown location, blank a published cell or move it far."""
+    """The distinct valid revisions that name an unknown location, blank a published cell or move it far."""
     joined = balanced_join(valid, published_series.withColumn("known", F.lit(True)), LOCATION, ["revision_id"], "left")
+    compared = pick_starting_value(joined).withColumnsRenamed({"starting_value": "published", "cumulative": "revised"})
     published, revised = F.col("published"), F.col("revised")
     moved = F.abs(revised - published)
     alerts = {
@@ -85,20 +98,18 @@ def restatement_alerts(valid: DataFrame, published_series: DataFrame) -> DataFra
         "blanked": revised.isNull() & published.isNotNull(),
         "large_change": (moved >= LARGE_CHANGE_CASES) & (moved * LARGE_CHANGE_ONE_IN > F.abs(published)),
     }
-    compared = joined.withColumns({"published": starting_value(), "revised": F.col("cumulative")})
-    judged = compared.select("revision_id", first_that_applies(alerts).alias("alert"), *CELL, published, revised)
-    return judged.dropna(subset=["alert"])
+    flagged = compared.select("revision_id", first_that_applies(alerts).alias("alert"), *CELL, published, revised)
+    return flagged.dropna(subset=["alert"])
 
 
 def keep_alerts(revisions: DataFrame, published_series: DataFrame, store: Store) -> DataFrame:
     """Append to ``restatement_alerts`` from a stream of series revisions, and return the table."""
-    distinct = screen_cell_revisions(revisions).accepted.dropDuplicates(["revision_id"])
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        arrived = draft.replace("last_checked_revisions", batch)
-        draft.append("restatement_alerts", restatement_alerts(arrived, published_series))
+        fresh = draft.append_unseen("restatement_alerts_seen", batch.distinct(), "revision_id")
+        draft.append("restatement_alerts", restatement_alerts(fresh, published_series))
 
-    drain(store.spark, into_store(distinct, store, "restatement_alerts", apply))
+    drain(store.spark, into_store(screen_cell_revisions(revisions).accepted, store, "restatement_alerts", apply))
     return store.read("restatement_alerts", if_absent=ALERTS_SCHEMA)
 
 

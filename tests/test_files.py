@@ -23,7 +23,7 @@ def test_export_bytes(spark, tmp_path):
 
 
 def test_an_ordered_export_is_ordered_across_its_files(spark, tmp_path):
-    rows = spark.range(2_000).select(F.xxhash64("id").alias("key"))
+    rows = spark.range(100_000).select(F.xxhash64("id").alias("key"))
     delimited.write_ordered_export(rows, ["key"], str(tmp_path / "out"))
     files = [file.read_text().splitlines() for file in sorted((tmp_path / "out").glob("part-*"))]
     keys = [int(line) for lines in files for line in lines[1:]]

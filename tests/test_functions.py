@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from epipanel.functions import dates, delimited, measures, numbers
+from epipanel.functions import arrays, dates, delimited, measures, numbers
 from tests.datasets import INFINITY, NAN
 from tests.support import evaluate, tuples
 
@@ -60,7 +60,7 @@ def test_edge_values(spark, function, values, expected):
 
 
 def test_sorted_median(spark):
-    assert evaluate(spark, numbers.sorted_median, [[], [4], [1, 2], [1, 2, 9]], "array<long>") == [None, 4, 1.5, 2]
+    assert evaluate(spark, arrays.sorted_median, [[], [4], [1, 2], [1, 2, 9]], "array<long>") == [None, 4, 1.5, 2]
 
 
 def test_outcomes(spark):

@@ -23,12 +23,12 @@ def published(spark, sound, tmp_path_factory):
 def test_a_sound_run_publishes_tables_exports_and_manifest(published, sound):
     run = published.current()
     assert run.notes["inputs"] == {"tables": sound}
-    assert Path(refresh.export_path(run, "run_stamp.txt")).read_text() == "01/04/2024 00:30:00"
+    assert Path(run.path("run_stamp.txt")).read_text() == "01/04/2024 00:30:00"
     assert_same_rows(run.read("manifest"), run_sql(sound, statement("run_manifest")))
     for output, stated in {"dimension": "dimension", "history": "daily_history", "snapshot": "snapshot"}.items():
         rows = run.read(output)
         assert_same_rows(rows, run_sql(sound, statement(stated)))
-        files = [file.read_text().splitlines() for file in Path(refresh.export_path(run, output)).glob("part-*")]
+        files = [file.read_text().splitlines() for file in Path(run.path(f"{output}.tsv")).glob("part-*")]
         assert {lines[0] for lines in files} == {MARK + "\t".join(rows.columns)}
         assert sum(len(lines) - 1 for lines in files) == rows.count()
     assert tuples(run.read("quarantined_feed").groupBy("reason").count()) == [("missing_code", 60)]

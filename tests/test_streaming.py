@@ -78,7 +78,7 @@ def test_every_feed_row_is_counted_or_quarantined(spark, awkward, tmp_path):
 def test_a_feed_in_one_file_is_worked_off_in_several_batches_once(spark, sound, tmp_path):
     for _ in range(2):
         feed.stream_test_estimates(spark, sound, str(tmp_path))
-        assert Store(spark, str(tmp_path)).current().number == feed.BACKLOG_BATCHES
+        assert Store(spark, str(tmp_path)).current().last_batches == {"test_estimates": feed.BACKLOG_BATCHES - 1}
 
 
 def test_a_late_revision_joins_two_sessions(spark, tmp_path):
