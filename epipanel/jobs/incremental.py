@@ -2,7 +2,8 @@
 
 The store holds the history, its snapshot, the numbered lookup, and the winning revisions so far.
 The providers' tables are never rewritten: a touched location is recomputed from them and from
-those winners. Its whole series is replaced, because one report moves estimates and lags on many days.
+those winners. Its whole series is replaced, because one report moves estimates and lags on many
+days. A store therefore belongs to one fetch of those tables; after the next, start a new one.
 """
 
 from functools import partial, reduce
@@ -14,17 +15,13 @@ from epipanel.jobs.merges import merge_cells, merge_reports
 from epipanel.operators.joins import measure_keys
 from epipanel.operators.latest import on_greatest
 from epipanel.operators.screening import first_that_applies
-from epipanel.plans.cases import LOCATION, METRICS, collapse
+from epipanel.plans.cases import LOCATION, collapse
 from epipanel.plans.pipeline import Pipeline
 from epipanel.plans.revisions import RevisedPipeline
 from epipanel.session import run_together
 from epipanel.sources.inputs import Inputs
 from epipanel.sources.store import Draft, Store
 
-# Up to this many touched locations, the inputs are cut down to them before any shuffle. What is
-# broadcast for that is one 8-byte hash per location.
-MAX_NARROWING_LOCATIONS = 1_000_000
-
 
 def start_history(store: Store, inputs: Inputs) -> None:
     """Publish the history and the snapshot of the unrevised inputs, unless the store has them."""
@@ -51,9 +48,7 @@ def restate_history(draft: Draft, inputs: Inputs, series_revisions: DataFrame, f
         return 0
 
     revised = RevisedPipeline(inputs, draft.read("applied_series_revisions"), draft.read("applied_feed_revisions"))
-    if size <= min(MAX_NARROWING_LOCATIONS, draft.read("locations").count() // 2):
-        revised = _narrowed(revised, touched)
-    draft.upsert("history", revised.history(locations=touched), ["lu_id"], replacing=touched)
+    draft.upsert("history", revised.restricted_to(touched).history(locations=touched), ["lu_id"], replacing=touched)
     draft.replace("snapshot", on_greatest(draft.read("history"), "date"))
     return size
 
@@ -78,7 +73,9 @@ def history_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     kind = first_that_applies({"added": before.isNull(), "removed": after.isNull(), "restated": F.lit(True)})
     differing = reduce(lambda a, b: a + b, ((~before[name].eqNullSafe(after[name])).cast("int") for name in compared))
     shown = [
-        F.col(side)[name].alias(f"{side}_{name}") for name in ("confirmed", "tested", "active") for side in ("old", "new")
+        F.col(side)[name].alias(f"{side}_{name}")
+        for name in ("confirmed", "tested", "active")
+        for side in ("old", "new")
     ]
     return paired.where(~before.eqNullSafe(after)).select(
         *key, kind.alias("change_kind"), F.when(kind == "restated", differing).alias("changed_columns"), *shown
@@ -100,15 +97,3 @@ def restated_history_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     published = Pipeline(inputs)
     revised = RevisedPipeline.from_logs(inputs, inputs["series_revisions"], inputs["feed_revisions"])
     return history_changes(published.history(), revised.history(locations=published.numbered_lookup))
-
-
-def _narrowed(pipeline: RevisedPipeline, touched: DataFrame) -> RevisedPipeline:
-    def keep(rows: DataFrame, column: str, touched_column: str) -> DataFrame:
-        wanted = touched.select(F.xxhash64(touched_column).alias("_wanted")).distinct()
-        return rows.join(F.broadcast(wanted), F.xxhash64(column) == F.col("_wanted"), "left_semi")
-
-    of_countries = partial(keep, column="country_region", touched_column="country_region")
-    of_codes = partial(keep, column="iso_code", touched_column="iso3")
-    wide = {f"wide_{metric}": of_countries(pipeline.inputs[f"wide_{metric}"]) for metric in METRICS}
-    inputs = pipeline.inputs.replacing(**wide, testing_feed=of_codes(pipeline.inputs["testing_feed"]))
-    return RevisedPipeline(inputs, of_countries(pipeline.cell_winners), of_codes(pipeline.report_winners))

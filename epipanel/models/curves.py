@@ -1,6 +1,8 @@
 """Comparing outbreaks by their shape, whatever their size."""
 
-from pyspark.ml.clustering import KMeans
+from functools import partial
+
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +14,7 @@ from epipanel.operators.packed import increase
 from epipanel.operators.screening import computed_once
 from epipanel.plans.cases import LOCATION
 from epipanel.plans.pipeline import confirmed_series
+from epipanel.session import cached, run_together
 from epipanel.sources.inputs import Inputs
 from epipanel.sources.scratch import stage
 from epipanel.sources.store import Store
@@ -21,6 +24,9 @@ MIN_CURVE_CASES = 100
 NEIGHBOURS = 5
 CLUSTERS = 6
 
+# A start among outliers leaves k-means in a poor optimum, so the best of several starts is kept.
+STARTS = 5
+
 
 def outbreak_curves(series: DataFrame) -> DataFrame:
     """Each location's ``curve``: the share of its ``total_increase`` in each whole week, counted back from the end."""
@@ -50,11 +56,7 @@ def cluster_outbreak_curves(
     """Locations in six k-means clusters by the shape of their outbreak. The centres are stored."""
     curves = stage(outbreak_curves(confirmed_series(Inputs(spark, data_dir))), "curves")
     points = curves.withColumn("features", array_to_vector(F.col("curve")))
-    if curves.isEmpty():
-        assigned = points.withColumn("cluster", F.lit(0))
-    else:
-        k_means = KMeans(k=CLUSTERS, seed=seed, maxIter=50, tol=1e-3, predictionCol="cluster")
-        assigned = k_means.fit(points).transform(points)
+    assigned = points.withColumn("cluster", F.lit(0)) if curves.isEmpty() else _k_means(points, seed).transform(points)
     means = assigned.groupBy("cluster").agg(
         F.count("*").alias("locations"), vector_to_array(Summarizer.mean(F.col("features"))).alias("centre")
     )
@@ -62,3 +64,13 @@ def cluster_outbreak_curves(
     centres = F.broadcast(Store(spark, output_dir).publish(cluster_centres=means).read("cluster_centres"))
     distance = F.sqrt(squared_distance(F.col("curve"), F.col("centre"))).alias("distance")
     return assigned.join(centres, "cluster").select(*LOCATION, "total_increase", "cluster", distance)
+
+
+def _k_means(points: DataFrame, seed: int) -> KMeansModel:
+    def fit(start: int) -> KMeansModel:
+        k_means = KMeans(k=CLUSTERS, seed=seed * STARTS + start, maxIter=50, tol=1e-3, predictionCol="cluster")
+        return k_means.fit(vectors)
+
+    with cached(points.select("features")) as vectors:
+        models = run_together(points.sparkSession, *(partial(fit, start) for start in range(STARTS)))
+    return min(models, key=lambda model: model.summary.trainingCost)

@@ -76,7 +76,9 @@ def fit_resolution_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
         for horizon in HORIZONS
     ]
     fits = days.groupBy(*LOCATION).agg(
-        F.least(*options).alias("best"), loss(RESOLUTION_ROWS).alias("fixed"), F.max("recovered").alias("most_recovered")
+        F.least(*options).alias("best"),
+        loss(RESOLUTION_ROWS).alias("fixed"),
+        F.max("recovered").alias("most_recovered"),
     )
     return fits.where(F.col("most_recovered") > 0).select(
         *LOCATION,

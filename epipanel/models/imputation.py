@@ -39,7 +39,8 @@ def impute_tests(snapshot: DataFrame) -> tuple[DataFrame, LinearModel]:
     overall, *without_fold = run_together(snapshot.sparkSession, *(partial(fit, chosen) for chosen in selections))
     held_out = [F.when(labelled & (fold == number), model.score()) for number, model in enumerate(without_fold)]
     score = F.least(F.coalesce(*held_out, overall.score()), F.lit(MAX_LOG_TESTS))
-    return rows.select("lu_id", "tested_reported", labelled, clip_lower(F.expm1(score)).alias("predicted_tests")), overall
+    predicted = clip_lower(F.expm1(score)).alias("predicted_tests")
+    return rows.select("lu_id", "tested_reported", labelled, predicted), overall
 
 
 def impute_unreported_tests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

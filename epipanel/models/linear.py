@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -10,6 +11,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from epipanel.session import cached
 from epipanel.sources.store import Draft, Version
 
 log = logging.getLogger(__name__)
@@ -38,9 +40,10 @@ def fit_linear(examples: DataFrame, features: Sequence[str], label: Column, fami
     if examples.isEmpty():
         return LinearModel()
     rows = examples.select(array_to_vector(F.array(*features)).alias("features"), label.cast("double").alias("label"))
-    fitted = GeneralizedLinearRegression(family=family, regParam=PENALTY).fit(rows)
-    intercept, *weights = (round(float(value), COEFFICIENT_DIGITS) for value in (fitted.intercept, *fitted.coefficients))
-    return LinearModel(intercept, dict(zip(features, weights, strict=True)))
+    with nullcontext() if family == "gaussian" else cached(rows):
+        fitted = GeneralizedLinearRegression(family=family, regParam=PENALTY).fit(rows)
+    weights = (round(float(weight), COEFFICIENT_DIGITS) for weight in fitted.coefficients)
+    return LinearModel(round(fitted.intercept, COEFFICIENT_DIGITS), dict(zip(features, weights, strict=True)))
 
 
 def log_error(predicted: Column, actual: Column) -> Column:

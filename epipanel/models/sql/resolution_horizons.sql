@@ -1,6 +1,7 @@
 -- The delay from confirmation to outcome that fits each location best.
 WITH days AS (
-    SELECT *, row_number() OVER (PARTITION BY country_region, province_state ORDER BY date) AS place FROM {complete_cases}
+    SELECT *, row_number() OVER (PARTITION BY country_region, province_state ORDER BY date) AS place
+    FROM {complete_cases}
 ),
 losses AS (
     SELECT d.country_region, d.province_state, horizon,

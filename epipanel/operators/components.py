@@ -17,12 +17,12 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     )
     edges = stage(ordered.distinct(), "edges")
     while not _are_stars(edges):
-        edges = stage(_contract(edges), "edges")
+        edges = stage(_star_steps(edges), "edges")
     roots = edges.select("low").distinct()
     return edges.toDF("node", "root").union(roots.select("low", "low"))
 
 
-def _contract(edges: DataFrame) -> DataFrame:
+def _star_steps(edges: DataFrame) -> DataFrame:
     by_low, by_high = measure_keys(edges, ["low"], ["high"])
 
     def least_neighbour(of: DataFrame) -> DataFrame:

@@ -9,14 +9,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from epipanel.operators.statistics import frequent_values
 from epipanel.session import shuffle_width
 
 # A key with fewer rows than this is never worth splitting.
 MIN_HOT_ROWS = 1_000
 
-# Counters per shuffle partition in the frequency sketch; enough to miss no key with a full share.
-SKETCH_COUNTERS_PER_PARTITION = 32
-MAX_SKETCH_COUNTERS = 1_000_000
+# Parts are smaller than a partition's share of the rows, because several may hash to one partition.
+PARTS_PER_SHARE = 4
 
 
 def same_key(left: str, right: str, key: Sequence[str]) -> Column:
@@ -68,20 +68,19 @@ class JoinKey:
 
 
 def measure_keys(rows: DataFrame, *keys: Sequence[str]) -> list[JoinKey]:
-    """Find the hot values of each key in one pass, without shuffling the rows.
+    """Find the hot values of each key, without shuffling the rows.
 
     A value is hot if it alone would fill a shuffle partition, so there are no more hot values
-    than partitions. The counts come from a sketch; they steer the balance, never the result.
+    than partitions.
     """
     width = shuffle_width(rows.sparkSession)
-    counters = min(width * SKETCH_COUNTERS_PER_PARTITION, MAX_SKETCH_COUNTERS)
-    sketches = [F.call_function("approx_top_k", F.xxhash64(*key), F.lit(width), F.lit(counters)) for key in keys]
-    total, *frequent = rows.agg(F.count("*"), *sketches).first()
+    total, frequent = frequent_values(rows, [F.xxhash64(*key) for key in keys], width)
     share = max(total / width, MIN_HOT_ROWS)
-    return [
-        JoinKey(key, {key_hash: math.ceil(4 * count / share) for key_hash, count in values if count > share})
-        for key, values in zip(keys, frequent, strict=True)
-    ]
+
+    def split(sizes: Mapping[int, float]) -> dict[int, int]:
+        return {value: math.ceil(PARTS_PER_SHARE * size / share) for value, size in sizes.items() if size > share}
+
+    return [JoinKey(key, split(sizes)) for key, sizes in zip(keys, frequent, strict=True)]
 
 
 def balanced_join(

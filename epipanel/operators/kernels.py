@@ -44,7 +44,8 @@ def nearest_members(queries: pa.Table, members: pa.Table, count: int) -> pa.Tabl
     picked = np.argpartition(remoteness, count - 1, axis=1)[:, :count].ravel()
     asked = np.repeat(np.arange(len(asking)), count)
     distance = np.linalg.norm(asking[asked] - known[picked], axis=1)
-    return pa.table({"shape": queries["shape"].take(asked), "owners": members["owners"].take(picked), "distance": distance})
+    shapes, owners = queries["shape"].take(asked), members["owners"].take(picked)
+    return pa.table({"shape": shapes, "owners": owners, "distance": distance})
 
 
 def _pool_adjacent_violators(values: np.ndarray) -> np.ndarray:

@@ -101,7 +101,8 @@ def _descend(rows: DataFrame, overlap: float) -> DataFrame:
 def _search_cells(rows: DataFrame, count: int) -> DataFrame:
     """Search each cell's members for its visitors. A cell with many visitors is copied to several tasks."""
     queries = rows.select("cell", F.pmod(F.xxhash64("shape"), "tasks"), "shape", "vector")
-    members = rows.where("member").select("cell", F.explode(F.sequence(F.lit(0), F.col("tasks") - 1)), "owners", "vector")
+    each_task = F.explode(F.sequence(F.lit(0), F.col("tasks") - 1))
+    members = rows.where("member").select("cell", each_task, "owners", "vector")
     queries = queries.toDF("cell", "task", "shape", "vector").groupBy("cell", "task")
     members = members.toDF("cell", "task", "owners", "vector").groupBy("cell", "task")
 

@@ -82,7 +82,9 @@ def add_changes(series: DataFrame, changes: DataFrame, keys: Sequence[str]) -> D
     """
     names = [name for name in series.columns if name not in keys]
     renamed = changes.withColumnsRenamed({name: f"{name}_changes" for name in names})
-    all_days = {f"{name}_days": F.sort_array(F.array_union(days_of(name), F.map_keys(f"{name}_changes"))) for name in names}
+    all_days = {
+        f"{name}_days": F.sort_array(F.array_union(days_of(name), F.map_keys(f"{name}_changes"))) for name in names
+    }
 
     def changed(name: str) -> Column:
         stored, amounts, days = F.col(name), F.col(f"{name}_changes"), F.col(f"{name}_days")

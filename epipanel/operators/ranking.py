@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from epipanel.functions.arrays import literal_array
 from epipanel.operators.joins import measure_keys
+from epipanel.operators.statistics import quantiles
 from epipanel.session import shuffle_width
 
 RANGES_PER_PARTITION = 4
@@ -29,12 +30,10 @@ class Ranges:
 
     @classmethod
     def of(cls, rows: DataFrame, value: Column) -> "Ranges":
-        """Find the bounds in one pass over the rows."""
-        count = min(shuffle_width(rows.sparkSession) * RANGES_PER_PARTITION, MAX_RANGES)
-        fractions = literal_array((cut / count for cut in range(1, count)), "double")
-        summary = rows.agg(F.percentile_approx(value, fractions, 4 * count))
-        bounds = sorted(set(summary.first()[0] or []))
-        return cls(literal_array(bounds, summary.schema[0].dataType.elementType.simpleString()), len(bounds))
+        """Find the bounds for a value of the rows."""
+        bounds = quantiles(rows, value, min(shuffle_width(rows.sparkSession) * RANGES_PER_PARTITION, MAX_RANGES))
+        ((_, value_type),) = rows.select(value).dtypes
+        return cls(literal_array(bounds, value_type), len(bounds))
 
     def index(self, value: Column) -> Column:
         """How many bounds are at or below the value, by binary search; 0 for null."""

@@ -65,11 +65,12 @@ def insert_missing_days(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def add_neighbours(rows: DataFrame, series: WindowSpec, x: Column, y: Column, reach: int = 1) -> DataFrame:
     """Add each row's nearest known points, a point being a row whose ``y`` is not null.
 
-    The new columns are ``x``, ``y`` and the structs ``before_1``, ``after_1`` up to
-    ``before_<reach>``, ``after_<reach>``. A row is not its own neighbour. Offsets that skip nulls
-    take one pass over a series, where a frame that runs to its end would take one pass per row.
+    The new columns are structs of ``x`` and ``y``: ``here`` for the row itself, and ``before_1``,
+    ``after_1`` up to ``before_<reach>``, ``after_<reach>``. Offsets that skip nulls take one pass
+    over a series, where a frame that runs to its end would take one pass per row.
     """
-    points = rows.withColumns({"x": x, "y": y}).withColumn("_point", F.when(F.isnotnull("y"), F.struct("x", "y")))
+    here = F.struct(x.alias("x"), y.alias("y"))
+    points = rows.withColumn("here", here).withColumn("_point", F.when(F.isnotnull("here.y"), F.col("here")))
     neighbours = {
         f"{side}_{step}": F.expr(f"{function}(_point, {step}) IGNORE NULLS").over(series)
         for side, function in (("before", "lag"), ("after", "lead"))
@@ -91,13 +92,13 @@ def on_exponential(first: Column, second: Column, x: Column) -> Column:
 
 def interpolate_linear(rows: DataFrame, series: WindowSpec, x: Column, y: Column, name: str) -> DataFrame:
     """Add ``y`` with its inner gaps on the line between their neighbours. Outer gaps stay null."""
-    filled = F.coalesce("y", on_line(F.col("before_1"), F.col("after_1"), F.col("x")))
+    filled = F.coalesce("here.y", on_line(F.col("before_1"), F.col("after_1"), F.col("here.x")))
     return add_neighbours(rows, series, x, y).select(*rows.columns, filled.alias(name))
 
 
 def interpolate_exponential(rows: DataFrame, series: WindowSpec, x: Column, y: Column, name: str) -> DataFrame:
     """Add ``y`` with its inner gaps filled at a constant growth rate. Values up to 0 are gaps."""
-    filled = F.coalesce("y", on_exponential(F.col("before_1"), F.col("after_1"), F.col("x")))
+    filled = F.coalesce("here.y", on_exponential(F.col("before_1"), F.col("after_1"), F.col("here.x")))
     return add_neighbours(rows, series, x, positive(y)).select(*rows.columns, filled.alias(name))
 
 
@@ -108,9 +109,9 @@ def estimate_linear(rows: DataFrame, series: WindowSpec, x: Column, y: Column, n
     points, and nothing falls below 0. A single point is only carried forward.
     """
     before, earlier, after, later = map(F.col, ("before_1", "before_2", "after_1", "after_2"))
-    lines = [on_line(a, b, F.col("x")) for a, b in ((before, after), (earlier, before), (after, later))]
+    lines = [on_line(a, b, F.col("here.x")) for a, b in ((before, after), (earlier, before), (after, later))]
     has_company = before.isNotNull() | after.isNotNull()
-    fitted = F.coalesce(F.when(has_company, F.col("y")), *lines)
-    estimate = F.coalesce(clip_lower(F.col("_fitted")), "y", before["y"])
+    fitted = F.coalesce(F.when(has_company, F.col("here.y")), *lines)
+    estimate = F.coalesce(clip_lower(F.col("_fitted")), "here.y", before["y"])
     neighboured = add_neighbours(rows, series, x, y, reach=2)
     return neighboured.withColumn("_fitted", fitted).select(*rows.columns, estimate.alias(name))

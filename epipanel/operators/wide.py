@@ -19,11 +19,6 @@ DAY_COLUMN = re.compile(r"d_[0-9]+_[0-9]+_[0-9]+")
 BLOCK_DAYS = 32
 
 
-def day_column(day: dt.date) -> str:
-    """The name ``d_M_D_YY`` of a wide table's column for the day."""
-    return f"d_{day.month}_{day.day}_{day:%y}"
-
-
 def day_columns(wide: DataFrame) -> dict[dt.date, str]:
     """A wide table's day columns in date order. Years 69 to 99 are in the 1900s."""
     found: dict[dt.date, str] = {}

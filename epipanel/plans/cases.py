@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epipanel.operators.packed import one_per_row, unpack
+from epipanel.operators.screening import Screened, screen
 
 METRICS = ("confirmed", "recovered", "deaths")
 
@@ -17,9 +18,14 @@ def fill_province(rows: DataFrame) -> DataFrame:
     return rows.fillna({"province_state": ""})
 
 
+def screen_wide(rows: DataFrame) -> Screened:
+    """Accept the rows that name a country."""
+    return screen(rows, {"missing_country": F.isnull("country_region")})
+
+
 def located(rows: DataFrame) -> DataFrame:
     """The rows that name a country, with their province filled."""
-    return fill_province(rows.where(F.isnotnull("country_region")))
+    return fill_province(screen_wide(rows).accepted)
 
 
 def collapse(rows: DataFrame, collapse_list: DataFrame) -> DataFrame:
@@ -32,7 +38,8 @@ def collapse(rows: DataFrame, collapse_list: DataFrame) -> DataFrame:
 def without_collapsed_provinces(rows: DataFrame, collapse_list: DataFrame) -> DataFrame:
     """Drop the provinces of the listed countries, which can have no series of their own."""
     listed = collapse_list.select(F.col("country_region").alias("_listed"))
-    return rows.join(listed, (F.col("country_region") == F.col("_listed")) & (F.col("province_state") != ""), "left_anti")
+    is_listed_province = (F.col("country_region") == F.col("_listed")) & (F.col("province_state") != "")
+    return rows.join(listed, is_listed_province, "left_anti")
 
 
 def cells(series: DataFrame) -> DataFrame:

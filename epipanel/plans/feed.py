@@ -32,7 +32,8 @@ def daily_totals(usable: DataFrame, *more: Column) -> DataFrame:
 
     Every later step works on these rows, so a code with very many reporters is no longer hot.
     """
-    return usable.groupBy(*CODE_DAY).agg(summed_tests().alias("tested_reported"), F.count("*").alias("feed_rows"), *more)
+    totals = summed_tests().alias("tested_reported"), F.count("*").alias("feed_rows")
+    return usable.groupBy(*CODE_DAY).agg(*totals, *more)
 
 
 def estimate_tests(totals: DataFrame) -> DataFrame:
@@ -46,7 +47,8 @@ def estimate_tests(totals: DataFrame) -> DataFrame:
     announced = totals.select(*CODE_DAY, "tested_reported", carried_forward(report, series).alias("tested_announced"))
     estimated = estimate_linear(announced, series, position(series), report, "tested")
     whole = {
-        name: round_half_even(F.coalesce(name, F.lit(0.0))) for name in ("tested", "tested_reported", "tested_announced")
+        name: round_half_even(F.coalesce(name, F.lit(0.0)))
+        for name in ("tested", "tested_reported", "tested_announced")
     }
     return (
         estimated.withColumns({**whole, "tested_is_extrapolated": report.isNull().cast("long")})

@@ -1,6 +1,7 @@
 """The wiring from input tables to derived ones. Jobs and reports start here."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,13 +9,16 @@ from pyspark.sql import functions as F
 
 from epipanel.operators.packed import align
 from epipanel.operators.wide import WideRows
-from epipanel.plans.cases import LOCATION, METRICS, collapse, located, without_collapsed_provinces
+from epipanel.plans.cases import LOCATION, METRICS, collapse, located, screen_wide, without_collapsed_provinces
 from epipanel.plans.dimension import DIMENSION_COLUMNS, add_country_group, add_map_name, keep_reporting, number_lookup
 from epipanel.plans.feed import daily_totals, estimate_tests, screen_feed
 from epipanel.plans.history import daily_history, snapshot_of
 from epipanel.session import run_together
 from epipanel.sources.inputs import Inputs
 
+# Restricting the inputs broadcasts an 8-byte hash per location, so it is done for at most this many.
+MAX_RESTRICTING_LOCATIONS = 1_000_000
+
 
 def wide_rows(inputs: Inputs, metrics: Sequence[str] = METRICS) -> WideRows:
     """All rows of the metrics' wide tables, as delivered."""
@@ -36,11 +40,11 @@ def confirmed_series(inputs: Inputs) -> DataFrame:
     return collapsed_rows(inputs, ["confirmed"]).sum_by(LOCATION).select(*LOCATION, "confirmed.*")
 
 
+@dataclass
 class Pipeline:
     """The dashboard's tables for one set of inputs. Each opens only the inputs that it needs."""
 
-    def __init__(self, inputs: Inputs) -> None:
-        self.inputs = inputs
+    inputs: Inputs
 
     @staticmethod
     def from_folder(spark: SparkSession, data_dir: str) -> "Pipeline":
@@ -87,12 +91,23 @@ class Pipeline:
         """The history's rows for its latest date."""
         return snapshot_of(self.history(*attributes))
 
+    def restricted_to(self, locations: DataFrame) -> "Pipeline":
+        """A pipeline that yields the same history for these locations, and cheaply if they are few.
+
+        It drops the input rows of other countries and codes before any shuffle.
+        """
+        if locations.count() > min(MAX_RESTRICTING_LOCATIONS, self.inputs["location_lookup"].count() // 2):
+            return self
+        tables = {"testing_feed": _keep_values(self.inputs["testing_feed"], "iso_code", locations.select("iso3"))}
+        for name in (f"wide_{metric}" for metric in METRICS):
+            tables[name] = _keep_values(self.inputs[name], "country_region", locations.select("country_region"))
+        return replace(self, inputs=self.inputs.replacing(**tables))
+
     def audit_tables(self) -> dict[str, DataFrame]:
         """What a run keeps beside its outputs, by table name: the input rows that it could not use."""
-        countryless = wide_rows(self.inputs).packed().where(F.isnull("country_region"))
         return {
             "quarantined_feed": screen_feed(self.inputs["testing_feed"]).rejected,
-            "quarantined_series": countryless.withColumn("reason", F.lit("missing_country")),
+            "quarantined_series": screen_wide(wide_rows(self.inputs).packed()).rejected,
         }
 
     @cached_property
@@ -106,3 +121,8 @@ class Pipeline:
         if "country_region_map" in attributes:
             locations = add_map_name(locations, self.inputs["map_aliases"])
         return locations
+
+
+def _keep_values(rows: DataFrame, column: str, values: DataFrame) -> DataFrame:
+    hashes = F.broadcast(values.select(F.xxhash64("*").alias("_wanted")))
+    return rows.join(hashes, F.xxhash64(column) == F.col("_wanted"), "left_semi")

@@ -1,5 +1,6 @@
 """Both providers' revisions: which are valid, which wins, and the pipeline over revised inputs."""
 
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -40,7 +41,8 @@ def winning_cells(valid: DataFrame, *totals: Column) -> DataFrame:
 def winning_reports(usable: DataFrame) -> DataFrame:
     """Each revised reporter-day's winning revision. Withdrawals stay, to outrank older revisions."""
     total = finite_or_zero(F.col("total_tests")).alias("total_tests")
-    return latest_per_key(usable.select(*REPORTER_DAY, total, "withdrawn", *REVISION_ORDER), REPORTER_DAY, REVISION_ORDER)
+    revisions = usable.select(*REPORTER_DAY, total, "withdrawn", *REVISION_ORDER)
+    return latest_per_key(revisions, REPORTER_DAY, REVISION_ORDER)
 
 
 def reporter_days(feed: DataFrame) -> DataFrame:
@@ -85,13 +87,12 @@ def series_changes(inputs: Inputs, winners: DataFrame) -> DataFrame:
     return per_day.groupBy(*LOCATION).agg(*map(changes_of, METRICS))
 
 
+@dataclass
 class RevisedPipeline(Pipeline):
     """The pipeline over inputs to which the winning revisions of both providers are applied."""
 
-    def __init__(self, inputs: Inputs, cell_winners: DataFrame, report_winners: DataFrame) -> None:
-        super().__init__(inputs)
-        self.cell_winners = cell_winners
-        self.report_winners = report_winners
+    cell_winners: DataFrame
+    report_winners: DataFrame
 
     @classmethod
     def from_logs(cls, inputs: Inputs, series_revisions: DataFrame, feed_revisions: DataFrame) -> "RevisedPipeline":

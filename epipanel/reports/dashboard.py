@@ -36,7 +36,8 @@ def growth_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def growth_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight growth measures on every date, for the world, each country group and each country."""
-    return by_level(Pipeline.from_folder(spark, data_dir).history("country_group"), ["date"], measures.growth_measures())
+    history = Pipeline.from_folder(spark, data_dir).history("country_group")
+    return by_level(history, ["date"], measures.growth_measures())
 
 
 def positivity_latest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,14 +97,17 @@ def map_layer(spark: SparkSession, data_dir: str) -> DataFrame:
 def location_drilldown(spark: SparkSession, data_dir: str, lu_id: int | None = None) -> DataFrame:
     """One location's daily series with new cases, deaths and tests; by default the largest outbreak's."""
     pipeline = Pipeline.from_folder(spark, data_dir)
+    identity = ["lu_id", "iso3", *LOCATION]
     if lu_id is None:
-        details = stage(_daily_details(pipeline.history()), "details")
-        largest = F.max_by("lu_id", F.struct("date", "confirmed", -F.col("lu_id")))
-        rows = details.where(F.col("lu_id") == details.agg(largest).scalar())
+        chosen = pipeline.history("iso3").orderBy(F.desc("date"), F.desc("confirmed"), "lu_id").limit(1)
     else:
-        rows = _daily_details(pipeline.history(locations=pipeline.numbered_lookup.where(F.col("lu_id") == lu_id)))
-    leading = ["lu_id", *LOCATION, "date"]
-    return rows.select(*leading, position(by_date("lu_id")).alias("series_position"), *rows.columns[len(leading) :])
+        chosen = pipeline.numbered_lookup.where(F.col("lu_id") == lu_id)
+    location = stage(chosen.select(*identity), "location")
+    new = [(F.col(name) - F.col(f"lag_1_{name}")).alias(f"new_{name}") for name in ("confirmed", "deaths", "tested")]
+    place = position(by_date("iso3", "lu_id")).alias("series_position")
+    rows = pipeline.restricted_to(location).history("iso3", locations=location)
+    figures = ["confirmed", "active", "tested", "tested_is_extrapolated"]
+    return rows.select("lu_id", *LOCATION, "date", place, *figures, *new)
 
 
 def fastest_growing_countries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,10 +129,5 @@ def fastest_growing_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _daily_details(history: DataFrame) -> DataFrame:
-    new = [(F.col(name) - F.col(f"lag_1_{name}")).alias(f"new_{name}") for name in ("confirmed", "deaths", "tested")]
-    return history.select("lu_id", *LOCATION, "date", "confirmed", "active", "tested", "tested_is_extrapolated", *new)
-
-
 def _sums(*names: str) -> list[Column]:
     return [F.sum(name).alias(name) for name in names]

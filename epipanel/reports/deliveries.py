@@ -1,13 +1,27 @@
-"""The shape of the delivered files, seen before they are loaded."""
+"""How the providers deliver: drifting headers, rows that cannot be used, and how late counts still move."""
+
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epipanel.functions.dates import utc_date
 from epipanel.operators.ranking import rank_within
-from epipanel.plans.deliveries import WIDE_FILES
-from epipanel.sources.inputs import read_table
+from epipanel.plans.cases import METRICS, screen_wide
+from epipanel.plans.deliveries import FEED_FILES, GROUP_FILES, LOOKUP_FILES, WIDE_FILES, FileFormat
+from epipanel.plans.feed import screen_feed
+from epipanel.plans.revisions import add_starting_value, screen_cell_revisions, winning_cells
+from epipanel.session import run_together
+from epipanel.sources.inputs import Inputs, read_table
 from epipanel.sources.scratch import stage
 
+FILE_FORMATS = {
+    "wide_files": WIDE_FILES,
+    "lookup_files": LOOKUP_FILES,
+    "feed_files": FEED_FILES,
+    "group_files": GROUP_FILES,
+}
+
 
 def header_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the day columns change from one wide file of a metric to the next, and which headers are no dates."""
@@ -35,3 +49,40 @@ def header_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size(F.array_except(own, previous)).cast("long").alias("days_added"),
         F.size(F.array_except(previous, own)).cast("long").alias("days_removed"),
     )
+
+
+def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows of each input the jobs would quarantine, by reason. Nothing is loaded."""
+    inputs = Inputs(spark, data_dir)
+    raw_lines = inputs["raw_file_lines"]
+
+    def rejected_lines(file_format: FileFormat) -> DataFrame:
+        return file_format.rows(raw_lines, stage(file_format.files(raw_lines), "files")).rejected
+
+    of_files = run_together(spark, *(partial(rejected_lines, file_format) for file_format in FILE_FORMATS.values()))
+    rejected = {
+        **{f"wide_{metric}": screen_wide(inputs[f"wide_{metric}"]).rejected for metric in METRICS},
+        **{name: screen_feed(inputs[name]).rejected for name in ("testing_feed", "feed_revisions")},
+        "series_revisions": screen_cell_revisions(inputs["series_revisions"]).rejected,
+        **dict(zip(FILE_FORMATS, of_files, strict=True)),
+    }
+    reasons = (rows.select(F.lit(source).alias("source"), "reason") for source, rows in rejected.items())
+    return reduce(DataFrame.union, reasons).groupBy("source", "reason").agg(F.count("*").alias("rejected_rows"))
+
+
+def revision_maturity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often and how far published counts are still restated, by their age in whole weeks.
+
+    It tells how many recent weeks the dashboard should mark as provisional.
+    """
+    inputs = Inputs(spark, data_dir)
+    winners = winning_cells(screen_cell_revisions(inputs["series_revisions"]).accepted)
+    restated = add_starting_value(winners, inputs).dropna(subset=["starting_value"])
+    change = F.col("cumulative") - F.col("starting_value")
+    age = F.floor(F.datediff(utc_date(F.col("issued_at")), "date") / 7).alias("age_weeks")
+    return restated.groupBy("metric", age).agg(
+        F.count("*").alias("revised_cells"),
+        F.count_if(change > 0).alias("raised_cells"),
+        F.count_if(change < 0).alias("lowered_cells"),
+        F.try_divide(F.sum(F.abs(change)), F.sum(F.abs("starting_value"))).alias("moved_share"),
+    )

@@ -1,9 +1,9 @@
 """Gaps in reporting: where they are, the ways to fill them, and how well each way does."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epipanel.functions.numbers import finite, positive, zero_to_null
+from epipanel.functions.numbers import clip_lower, finite, positive, zero_to_null
 from epipanel.operators import series
 from epipanel.operators.joins import balanced_join
 from epipanel.operators.packed import unpack
@@ -36,7 +36,8 @@ def series_pct_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each province's day-to-day relative change in confirmed cases, empty cells bridged by the last count."""
     summed = detailed_rows(Inputs(spark, data_dir), ["confirmed"]).sum_by(LOCATION, keep_empty=True)
     days, window = unpack(summed.select(*LOCATION, "confirmed.*"), LOCATION, filled="counts"), series.by_date(*LOCATION)
-    return series.add_relative_change(series.forward_fill(days, window, ["filled"]), window, "filled", "relative_change")
+    filled = series.forward_fill(days, window, ["filled"])
+    return series.add_relative_change(filled, window, "filled", "relative_change")
 
 
 def calendar_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,21 +72,50 @@ def reporting_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def interpolation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The errors of carry, linear and geometric filling when each report is estimated from its neighbours."""
-    anchors = Pipeline.from_folder(spark, data_dir).feed_totals()
-    window = series.by_date("iso_code")
-    points = series.add_neighbours(anchors, window, series.position(window), positive(F.col("tested_reported")))
-    before, after, x, y = map(F.col, ("before_1", "after_1", "x", "y"))
-    estimates = {
-        "carry": before["y"],
-        "linear": series.on_line(before, after, x),
-        "geometric": series.on_exponential(before, after, x),
-    }
+    before, after, x = map(F.col, ("before_1", "after_1", "here.x"))
     span = after["x"] - before["x"]
-    trials = points.dropna(subset=["y", "before_1", "after_1"]).select(
+    errors = _trial_errors(
+        _report_points(spark, data_dir, reach=1).dropna(subset=["before_1", "after_1"]),
         first_that_applies({"short": span <= 2, "medium": span <= 7, "long": F.lit(True)}).alias("span_class"),
-        *((F.abs(estimate - y) / y).alias(method) for method, estimate in estimates.items()),
+        carry=before["y"],
+        linear=series.on_line(before, after, x),
+        geometric=series.on_exponential(before, after, x),
     )
-    errors = trials.unpivot("span_class", list(estimates), "method", "error")
     return errors.groupBy("method", "span_class").agg(
-        F.count("*").alias("trials"), F.avg("error").alias("mean_error"), F.max("error").alias("max_error")
+        F.count("*").alias("trials"),
+        F.avg(F.abs("error")).alias("mean_error"),
+        F.max(F.abs("error")).alias("max_error"),
     )
+
+
+def extrapolation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The errors of carrying and of extending the last two reports, when the next report comes.
+
+    The snapshot's test counts mostly lie after a series' last report, so they rest on this.
+    ``mean_bias`` is positive where a method overshoots.
+    """
+    earlier, before, x = map(F.col, ("before_2", "before_1", "here.x"))
+    ahead = x - before["x"]
+    errors = _trial_errors(
+        _report_points(spark, data_dir, reach=2).dropna(subset=["before_2"]),
+        first_that_applies({"next_row": ahead == 1, "week": ahead <= 7, "longer": F.lit(True)}).alias("horizon"),
+        carry=before["y"],
+        linear=clip_lower(series.on_line(earlier, before, x)),
+    )
+    return errors.groupBy("method", "horizon").agg(
+        F.count("*").alias("trials"), F.avg(F.abs("error")).alias("mean_error"), F.avg("error").alias("mean_bias")
+    )
+
+
+def _report_points(spark: SparkSession, data_dir: str, reach: int) -> DataFrame:
+    totals, window = Pipeline.from_folder(spark, data_dir).feed_totals(), series.by_date("iso_code")
+    points = series.add_neighbours(totals, window, series.position(window), positive(F.col("tested_reported")), reach)
+    return points.where(F.isnotnull("here.y"))
+
+
+def _trial_errors(trials: DataFrame, label: Column, **estimates: Column) -> DataFrame:
+    """One row per trial and ``method``, with the estimate's signed relative ``error``."""
+    actual = F.col("here.y")
+    errors = (((estimate - actual) / actual).alias(method) for method, estimate in estimates.items())
+    labelled = trials.select(label, *errors)
+    return labelled.unpivot(labelled.columns[0], list(estimates), "method", "error")

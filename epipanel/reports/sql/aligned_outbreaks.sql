@@ -1,5 +1,7 @@
 -- Countries by days since their hundredth case, beside their peers.
-WITH countries AS (SELECT country_region, date, sum(cumulative)::BIGINT AS confirmed FROM {confirmed_cells} GROUP BY ALL),
+WITH countries AS (
+    SELECT country_region, date, sum(cumulative)::BIGINT AS confirmed FROM {confirmed_cells} GROUP BY ALL
+),
 aligned AS (
     SELECT country_region,
            (date - min(date) FILTER (confirmed >= 100) OVER (PARTITION BY country_region))::INT AS outbreak_day,

@@ -13,5 +13,6 @@ rates AS (
     FROM increases
 )
 SELECT *, CASE WHEN incidence_7 IS NOT NULL
-               THEN rank() OVER (PARTITION BY country_group, date ORDER BY incidence_7 DESC NULLS LAST) END AS group_rank
+               THEN rank() OVER (PARTITION BY country_group, date ORDER BY incidence_7 DESC NULLS LAST)
+          END AS group_rank
 FROM rates

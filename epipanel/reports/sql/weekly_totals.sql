@@ -15,6 +15,7 @@ weeks AS (
     GROUP BY ALL
 )
 SELECT *, confirmed - lag(confirmed, 1, 0) OVER country AS new_confirmed,
-       recovered - lag(recovered, 1, 0) OVER country AS new_recovered, deaths - lag(deaths, 1, 0) OVER country AS new_deaths
+       recovered - lag(recovered, 1, 0) OVER country AS new_recovered,
+       deaths - lag(deaths, 1, 0) OVER country AS new_deaths
 FROM weeks
 WINDOW country AS (PARTITION BY country_region ORDER BY week_start)

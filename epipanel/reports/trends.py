@@ -10,6 +10,7 @@ from epipanel.operators.joins import balanced_join
 from epipanel.operators.packed import align, unpack, value_on
 from epipanel.operators.ranking import median_within, rank_within
 from epipanel.operators.screening import computed_once
+from epipanel.operators.series import by_date
 from epipanel.plans.cases import LOCATION, METRICS
 from epipanel.plans.pipeline import Pipeline, confirmed_series, detailed_rows
 from epipanel.sources.inputs import Inputs
@@ -85,3 +86,19 @@ def backlog_spike_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     return measured.where(new_cases > SPIKE_FACTOR * F.col("baseline")).select(
         *LOCATION, F.get("days", slot).alias("date"), new_cases, "baseline", stalled.cast("long").alias("stalled_days")
     )
+
+
+def spread_backlogs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily new cases, beside a version in which each large dump is shared with the stalled days before it.
+
+    A location's total stays the same, and growth rates lose the jump that the dump would give them.
+    """
+    series = confirmed_series(Inputs(spark, data_dir)).withColumn("new", differences(F.col("counts")))
+    days = unpack(series, LOCATION, new_cases="new").dropna(subset=["new_cases"])
+    # A stretch is a run of days without change and the day that ends it.
+    earlier = by_date(*LOCATION).rowsBetween(Window.unboundedPreceding, -1)
+    numbered = days.withColumn("stretch", F.count_if(F.col("new_cases") != 0).over(earlier))
+    stretch = Window.partitionBy(*LOCATION, "stretch")
+    is_dump = F.max("new_cases").over(stretch) >= SPIKE_MIN_CASES
+    spread = F.when(is_dump, F.avg("new_cases").over(stretch)).otherwise(F.col("new_cases"))
+    return numbered.select(*days.columns, spread.alias("spread_cases"))

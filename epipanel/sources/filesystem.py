@@ -19,6 +19,13 @@ def matches(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in files.globStatus(location) or []]
 
 
+def describe(spark: SparkSession, path: str) -> dict[str, Any]:
+    """The extent and age of a file or folder, by which a change to it shows."""
+    files, location = _open(spark, path)
+    content, modified = files.getContentSummary(location), files.getFileStatus(location).getModificationTime()
+    return {"path": path, "files": content.getFileCount(), "bytes": content.getLength(), "modified_ms": modified}
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     files, location = _open(spark, path)

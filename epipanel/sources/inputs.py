@@ -29,10 +29,15 @@ SCHEMAS = {
 }
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a table lies, as one file or a folder of files."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, which is one file or a folder of files."""
+    """Read a table, with its stated schema if it has one."""
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read.option("mergeSchema", True)
-    return reader.parquet(f"{data_dir}/{name}.parquet")
+    return reader.parquet(table_path(data_dir, name))
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:

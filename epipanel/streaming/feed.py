@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from epipanel.functions.dates import parse_iso_day, utc_date
 from epipanel.plans.feed import CODE_DAY, TEST_COLUMNS, daily_totals, estimate_tests, per_location, screen_feed
 from epipanel.plans.pipeline import Pipeline
-from epipanel.sources.inputs import read_stream, read_table
+from epipanel.sources.inputs import read_stream, read_table, table_path
 from epipanel.sources.scratch import stage
 from epipanel.sources.store import Draft, Store
 from epipanel.streaming.sinks import drain, into_quarantine, into_store
@@ -63,7 +63,8 @@ def keep_test_estimates(feed: DataFrame, locations: DataFrame, store: Store) ->
 def keep_lateness(feed: DataFrame, store: Store) -> DataFrame:
     """Keep ``feed_lateness`` current from a stream of feed rows, and return the table."""
     reported_on = F.when(F.isnotnull("iso_code"), parse_iso_day(F.col("report_date")))
-    delayed = feed.select("fetched_at", F.datediff(utc_date(F.col("fetched_at")), reported_on).cast("long").alias("delay"))
+    delay = F.datediff(utc_date(F.col("fetched_at")), reported_on).cast("long")
+    delayed = feed.select("fetched_at", delay.alias("delay"))
     windows = delayed.groupBy(F.window("fetched_at", MONITOR_WINDOW)["start"].alias("window_start")).agg(
         F.count("*").alias("feed_rows"),
         F.count_if(F.isnull("delay")).alias("unusable_rows"),
@@ -108,7 +109,7 @@ def _feed_backlog(data_dir: str, store: Store) -> DataFrame:
             draft = store.begin()
             rows_per_file = max(math.ceil(feed.count() / BACKLOG_BATCHES), 1)
             pieces = feed.write.option("maxRecordsPerFile", min(rows_per_file, MAX_BACKLOG_FILE_ROWS))
-            pieces.parquet(f"{draft.attach('backlog')}/{name}.parquet")
+            pieces.parquet(table_path(draft.attach("backlog"), name))
             draft.commit()
         data_dir = store.current().path("backlog")
     files = len(read_table(spark, data_dir, name).inputFiles())

@@ -51,7 +51,11 @@ def keep_revised_cells(revisions: DataFrame, store: Store) -> DataFrame:
         cells = winners.select(*CELL, "cumulative", "revision_id", "issued_at", F.col("total").alias("revisions"))
         draft.upsert("revised_cells", cells, CELL)
 
-    drain(store.spark, into_store(valid, store, "revised_cells", apply), into_quarantine(invalid, store, "revised_cells"))
+    drain(
+        store.spark,
+        into_store(valid, store, "revised_cells", apply),
+        into_quarantine(invalid, store, "revised_cells"),
+    )
     return store.read("revised_cells", if_absent=REVISED_CELLS_SCHEMA)
 
 

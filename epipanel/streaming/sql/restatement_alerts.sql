@@ -6,7 +6,8 @@ compared AS (
                                  WHERE k.country_region = r.country_region AND k.province_state = r.province_state)
                     THEN 'unknown_location'
                 WHEN r.cumulative IS NULL AND c.cumulative IS NOT NULL THEN 'blanked'
-                WHEN abs(r.cumulative - c.cumulative) >= 10 AND abs(r.cumulative - c.cumulative) * 10 > abs(c.cumulative)
+                WHEN abs(r.cumulative - c.cumulative) >= 10
+                     AND abs(r.cumulative - c.cumulative) * 10 > abs(c.cumulative)
                     THEN 'large_change'
            END AS alert,
            metric, country_region, province_state, date, c.cumulative AS published, r.cumulative AS revised

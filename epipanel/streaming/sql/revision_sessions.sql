@@ -1,6 +1,7 @@
 -- Each country's bursts of revisions.
 WITH pauses AS (
-    SELECT *, epoch_us(issued_at) - lag(epoch_us(issued_at)) OVER (PARTITION BY country_region ORDER BY issued_at) AS pause
+    SELECT *, epoch_us(issued_at) - lag(epoch_us(issued_at)) OVER (PARTITION BY country_region ORDER BY issued_at)
+                  AS pause
     FROM {valid_revisions}
 ),
 numbered AS (

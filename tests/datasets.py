@@ -7,7 +7,6 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from epipanel.operators.wide import day_column
 from epipanel.plans.cases import METRICS
 from epipanel.sources.inputs import SCHEMAS
 
@@ -40,8 +39,9 @@ def table(name: str, rows: list[dict]) -> pa.Table:
 
 def wide_table(days: list[dt.date], rows: list[tuple]) -> pa.Table:
     """A wide table from rows of country, province and one count per day."""
-    ids = [("province_state", pa.string()), ("country_region", pa.string()), ("lat", pa.float64()), ("lon", pa.float64())]
-    headers = [day_column(date) for date in days]
+    ids = [("province_state", pa.string()), ("country_region", pa.string())]
+    ids += [("lat", pa.float64()), ("lon", pa.float64())]
+    headers = [f"d_{date.month}_{date.day}_{date:%y}" for date in days]
     records = [
         {"country_region": country, "province_state": province, **dict(zip(headers, counts, strict=True))}
         for country, province, counts in rows
@@ -136,7 +136,7 @@ def awkward_tables(seed: int = 0) -> dict[str, pa.Table]:
         **{f"wide_{metric}": _awkward_wide(chance, metric) for metric in METRICS},
         "location_lookup": _awkward_lookup(chance),
         "country_groups": table("country_groups", [{"iso2": code, "country_group": name} for code, name in groups]),
-        "map_aliases": table("map_aliases", [{"country_region": a, "country_region_map": b} for a, b in aliases.items()]),
+        "map_aliases": pa.table({"country_region": list(aliases), "country_region_map": list(aliases.values())}),
         "collapse_list": table("collapse_list", [{"country_region": "Union"}, {"country_region": "Atlantis"}]),
         "testing_feed": _awkward_feed(chance),
         "series_revisions": _awkward_series_revisions(chance),
@@ -277,6 +277,7 @@ def _awkward_feed(chance: random.Random) -> pa.Table:
                 report = chance.choice([1, 1, 1, 1, -1]) * (100 * (number + 5) + chance.randrange(400) / 2)
                 silence = chance.choice([None, NAN, 0.0, INFINITY, -INFINITY])
                 odd_dates = [None, "", "2024-02-30", "2024-1-5", " 2024-01-05", "05/01/2024", "2024-01-05\n"]
+                fetch_day = number - 91 + chance.choice([-1, 0, 0, 9])
                 rows.append(
                     {
                         "iso_code": code,
@@ -287,7 +288,7 @@ def _awkward_feed(chance: random.Random) -> pa.Table:
                         "hospital_patients": chance.choice([None] * 5 + [0.0, 7.0]),
                         "tests_units": chance.choice([None] * 5 + ["", "people", "Samples"]),
                         "source_note": chance.choice([None] * 20 + ['a "note",\nin\ttwo\r\nlines\\']),
-                        "fetched_at": moment((number - 91 + chance.choice([-1, 0, 0, 9])) * 1440 + chance.randrange(8) * 180),
+                        "fetched_at": moment(fetch_day * 1440 + chance.randrange(8) * 180),
                     }
                 )
     return table("testing_feed", chance.sample(rows, len(rows)))
@@ -306,7 +307,8 @@ def _revision_log(chance: random.Random, name: str, changes: list[dict]) -> pa.T
 
 def _awkward_series_revisions(chance: random.Random) -> pa.Table:
     names = [(country, province) for country, province, _ in PLACES[:6]]
-    names += [("Union", "New"), ("Newland", None), ("Newland", ""), ("Only deaths", None), ("Unknown", "X"), (None, None)]
+    names += [("Union", "New"), ("Newland", None), ("Newland", ""), ("Only deaths", None)]
+    names += [("Unknown", "X"), (None, None)]
     changes = [
         {
             "metric": chance.choice([*METRICS * 6, "Confirmed", None]),

@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from epipanel.jobs import exports, ingest
+from epipanel.reports.deliveries import quarantine_summary
 from epipanel.sources import delimited
 from epipanel.sources.inputs import Inputs
 from epipanel.sources.provider_files import PROVIDER_FILES, read_delivery, write_delivery
 from epipanel.sources.store import Store
+from epipanel.statements import statement
 from tests.datasets import AWKWARD_FILES, MARK, NAN, lines_table, write_inputs
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, run_sql, tuples
 
 
 def test_export_bytes(spark, tmp_path):
@@ -29,7 +31,8 @@ def test_an_ordered_export_is_ordered_across_its_files(spark, tmp_path):
     keys = [int(line) for lines in files for line in lines[1:]]
     assert len(files) > 1 and {lines[0] for lines in files} == {f"{MARK}key"}
     assert keys == [key for (key,) in tuples(rows)]
-    assert tuples(delimited.read_ordered_export(spark, str(tmp_path / "out"), rows.schema, ["key"])) == list(enumerate(keys))
+    read_back = delimited.read_ordered_export(spark, str(tmp_path / "out"), rows.schema, ["key"])
+    assert tuples(read_back) == list(enumerate(keys))
 
 
 def test_exporting_twice_leaves_one_copy(spark, sound, tmp_path):
@@ -74,11 +77,12 @@ def test_a_provider_file_with_mark_crlf_padded_days_and_other_columns(spark, tmp
     wide = PROVIDER_FILES["wide_deaths"].read(spark, str(tmp_path))
     feed = PROVIDER_FILES["testing_feed"].read(spark, str(tmp_path))
     assert tuples(wide.select("province_state", "country_region", "d_01_02_24")) == [(None, "A, b", 3)]
-    assert tuples(feed.select("iso_code", "location_name", "report_date", "total_tests")) == [("AAA", None, "2024-01-02", 5)]
+    assert [row[:4] for row in tuples(feed)] == [("AAA", None, "2024-01-02", 5)]
 
 
 @pytest.mark.parametrize(
-    ("header", "complaint"), [("Province/State,Country/Region,Notes", "Notes"), ("Province/State,1/2/24", "Country/Region")]
+    ("header", "complaint"),
+    [("Province/State,Country/Region,Notes", "Notes"), ("Province/State,1/2/24", "Country/Region")],
 )
 def test_a_provider_file_with_a_wrong_header_is_refused(spark, tmp_path, header, complaint):
     (tmp_path / "deaths.csv").write_text(header + "\n")
@@ -109,3 +113,18 @@ def test_loading_in_overlapping_instalments_equals_loading_at_once(spark, awkwar
     some_files = {file_id: AWKWARD_FILES[file_id] for file_id in (1, 9, 12, 14)}
     load(spark, write_inputs(tmp_path / "some", {"raw_file_lines": lines_table(some_files)}), str(tmp_path / "store"))
     assert_same_rows(load(spark, awkward, str(tmp_path / "store")), load(spark, awkward))
+
+
+def test_the_quarantine_summary_accounts_for_every_unused_row(spark, awkward):
+    def count(source):
+        return run_sql(awkward, f"SELECT count(*) AS n FROM {source}")["n"][0].as_py()
+
+    summary = quarantine_summary(spark, awkward).toPandas().set_index(["source", "reason"]).rejected_rows
+    assert summary["testing_feed"].sum() == count("testing_feed") - count(f"({statement('usable_feed')})")
+    invalid = f"series_revisions ANTI JOIN ({statement('valid_revisions')}) USING (revision_id)"
+    assert summary["series_revisions"].sum() == count(invalid)
+    assert summary["wide_deaths"].to_dict() == {"missing_country": 1}
+    assert summary["group_files"].to_dict() == {"wrong_field_count": 2, "broken_quoting": 1}
+    assert summary["feed_files"].to_dict() == {"bad_report_date": 2, "bad_total_tests": 2, "broken_header": 1}
+    lookup_faults = {"missing_uid": 1, "missing_country_region": 1, "bad_uid": 1, "bad_lat": 3, "bad_population": 1}
+    assert summary["lookup_files"].to_dict() == lookup_faults

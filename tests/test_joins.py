@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from epipanel.operators.joins import balanced_join, full_join, measure_keys, update_from
+from epipanel.operators.joins import PARTS_PER_SHARE, balanced_join, full_join, measure_keys, update_from
 from tests.support import assert_same_rows, tuples
 
 ROWS = 30_000
@@ -23,11 +23,19 @@ def test_only_frequent_keys_are_split(many):
     assert (len(by_key.parts), len(by_id.parts)) == (2, 0)
 
 
+def test_hot_keys_are_found_from_a_sample_on_wide_clusters(spark):
+    wide = spark.newSession()
+    wide.conf.set("spark.sql.shuffle.partitions", 300)
+    (key,) = measure_keys(wide.range(3_000_000).selectExpr("if(id % 3 = 0, 0, id) AS key"), ["key"])
+    assert list(key.parts.values()) == pytest.approx([PARTS_PER_SHARE * 100], rel=0.05)
+
+
 @pytest.mark.parametrize("match_nulls", [False, True])
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_balanced_join_equals_the_plain_one(many, few, how, match_nulls):
     condition = many.key.eqNullSafe(few.key) if match_nulls else many.key == few.key
-    assert_same_rows(balanced_join(many, few, ["key"], ["id"], how, match_nulls), many.join(few, condition, how).drop(few.key))
+    plain = many.join(few, condition, how).drop(few.key)
+    assert_same_rows(balanced_join(many, few, ["key"], ["id"], how, match_nulls), plain)
 
 
 def test_no_task_gets_a_whole_hot_key(many, few):
@@ -43,7 +51,8 @@ def test_joins_that_would_show_the_copies_are_refused(many, few):
 
 def test_full_join_matches_nulls_and_keeps_both_sides(many, few):
     plain = many.join(few, many.key.eqNullSafe(few.key), "full")
-    assert_same_rows(full_join(many, few, ["key"]), plain.select(F.coalesce(many.key, few.key).alias("key"), "id", "payload"))
+    either_key = F.coalesce(many.key, few.key).alias("key")
+    assert_same_rows(full_join(many, few, ["key"]), plain.select(either_key, "id", "payload"))
 
 
 def test_update_touches_only_listed_keys(spark):

@@ -46,16 +46,16 @@ def test_edit_distance_join_misses_no_pair(spark, max_distance, small_side):
         return {chance.choice(stems) + "".join(chance.choices(letters, k=chance.randrange(8))) for _ in range(130)}
 
     left, right = draw(), draw()
-    expected = sorted((a, b, distance) for a in left for b in right if (distance := edit_distance(a, b)) <= max_distance)
+    all_pairs = ((a, b, edit_distance(a, b)) for a in left for b in right)
+    expected = sorted(pair for pair in all_pairs if pair[2] <= max_distance)
     joined = fuzzy.edit_distance_join(texts(spark, [*left, None]), texts(spark, right), max_distance, small_side)
     assert tuples(joined) == expected
 
 
 def test_a_long_shared_stem_does_not_make_all_pairs_candidates(spark, monkeypatch):
     def named(first):
-        return spark.range(first, first + 1_000).select(
-            F.concat(F.lit("the sovereign and perpetual realm of "), F.substring(F.md5(F.col("id").cast("string")), 1, 12)).alias("text")
-        )
+        name = F.concat(F.lit("the sovereign and perpetual realm of "), F.md5(F.col("id").cast("string")).substr(1, 12))
+        return spark.range(first, first + 1_000).select(name.alias("text"))
 
     formed, form_pairs = [], fuzzy._pairs
     monkeypatch.setattr(fuzzy, "_pairs", lambda rows: formed.append(form_pairs(rows)) or formed[-1])
@@ -64,7 +64,7 @@ def test_a_long_shared_stem_does_not_make_all_pairs_candidates(spark, monkeypatc
 
 
 def found_and_true_distances(spark, vectors, **options):
-    points = spark.createDataFrame([(n, vector.tolist()) for n, vector in enumerate(vectors)], "id long, at array<double>")
+    points = spark.createDataFrame(list(enumerate(vectors.tolist())), "id long, at array<double>")
     found = neighbours.nearest_neighbours(points, ["id"], "at", 5, **options).select("id", "neighbour.id", "distance")
     own, other, distance = (np.array(values) for values in zip(*tuples(found), strict=True))
     true = np.linalg.norm(vectors[:, None] - vectors[None], axis=2)

@@ -47,10 +47,8 @@ def test_a_stopped_merge_can_be_run_again(spark, awkward, tmp_path, monkeypatch)
 def test_a_few_revisions_restate_only_their_locations(spark, tmp_path):
     sent = {"issued_at": moment(0), "received_at": moment(1)}
     cell = {"metric": "deaths", "country_region": "Land A", "series_date": day(3), "cumulative": 99}
-    withdrawals = [
-        {**sent, "revision_id": n, "iso_code": "BBB", "location_name": "Land B", "report_date": str(day(n)), "withdrawn": True}
-        for n in range(1, 31)
-    ]
+    withdrawn = {**sent, "iso_code": "BBB", "location_name": "Land B", "withdrawn": True}
+    withdrawals = [{**withdrawn, "revision_id": n, "report_date": str(day(n))} for n in range(1, 31)]
     logs = {
         "series_revisions": table("series_revisions", [{**sent, "revision_id": 1, **cell}]),
         "feed_revisions": table("feed_revisions", withdrawals),

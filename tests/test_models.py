@@ -18,7 +18,8 @@ KEY = list(LOCATION)
 
 def confirmed(data_dir) -> pd.DataFrame:
     """Locations by dates."""
-    return run_sql(data_dir, statement("confirmed_cells")).to_pandas().pivot(index=KEY, columns="date", values="cumulative")
+    cells = run_sql(data_dir, statement("confirmed_cells")).to_pandas()
+    return cells.pivot(index=KEY, columns="date", values="cumulative")
 
 
 def weekly_increases(data_dir) -> pd.DataFrame:
@@ -45,7 +46,7 @@ def test_repair_equals_the_max_min_formula(spark, awkward):
     for _, rows in repaired.groupby(KEY):
         sums, size = np.r_[0, rows.cumulative.cumsum()], len(rows)
         expected = [
-            max(min((sums[end + 1] - sums[start]) / (end + 1 - start) for end in range(at, size)) for start in range(at + 1))
+            max(min((sums[b] - sums[a]) / (b - a) for b in range(at + 1, size + 1)) for a in range(at + 1))
             for at in range(size)
         ]
         assert rows.repaired.tolist() == pytest.approx(expected)
@@ -65,7 +66,7 @@ def test_planted_waves_are_found_despite_weekends_blanks_and_a_backlog(spark, tm
     data_dir = write_inputs(tmp_path, {"wide_confirmed": wide_table([day(int(n)) for n in days], rows)})
 
     found = waves.segment_epidemic_waves(spark, data_dir)
-    assert tuples(found.select("country_region", "wave_no")) == [("Rising", 1), ("Rising", 2), ("Trickle", 1), ("Two", 1), ("Two", 2)]
+    assert tuples(found.groupBy("country_region").count()) == [("Rising", 2), ("Trickle", 1), ("Two", 2)]
     assert tuples(found.where("country_region = 'Rising'").select("wave_no", "ongoing")) == [(1, False), (2, True)]
     peaks = [(peak - day(0)).days for (peak,) in tuples(found.where("country_region = 'Two'").select("peak_date"))]
     assert peaks == pytest.approx([30, 100], abs=3)
@@ -78,7 +79,8 @@ def test_waves_cover_each_curve_without_overlap(spark, awkward):
     assert found.groupby(KEY).cases.sum().to_dict() == rises.to_dict()
     assert ((found.start_date <= found.peak_date) & (found.peak_date <= found.end_date)).all()
     for _, own in found.groupby(KEY):
-        covered = [date for wave in own.itertuples() for date in counts.columns if wave.start_date <= date <= wave.end_date]
+        spans = zip(own.start_date, own.end_date, strict=True)
+        covered = [date for start, end in spans for date in counts.columns if start <= date <= end]
         assert covered == list(counts.columns[1:])
 
 
@@ -112,7 +114,10 @@ def test_equal_curves_share_a_cluster(spark, sound):
 def test_the_forecast_beats_repeating_the_last_week(spark, small, tmp_path):
     found, weeks = by_location(forecasts.forecast_weekly_cases(spark, small, str(tmp_path))), weekly_increases(small)
     assert (found[["last_week", "actual"]].values == weeks.iloc[:, -2:].values).all()
-    errors = {"model_error": log_error(found.predicted, found.actual), "baseline_error": log_error(found.last_week, found.actual)}
+    errors = {
+        "model_error": log_error(found.predicted, found.actual),
+        "baseline_error": log_error(found.last_week, found.actual),
+    }
     assert errors["model_error"] < errors["baseline_error"]
     assert Store(spark, str(tmp_path)).current().notes["held_out"] == pytest.approx(errors)
 
@@ -157,7 +162,7 @@ def test_imputed_tests_beat_the_median(spark, small):
 
 def imputed(spark, label_of):
     rows = [(n, f"C{n // 2}", 1_000 * (n + 1), 10 * n, -1, 0, label_of(n)) for n in range(-1, 40)]
-    schema = "lu_id long, iso3 string, population long, confirmed long, recovered long, deaths long, tested_reported long"
+    schema = ["lu_id", "iso3", "population", "confirmed", "recovered", "deaths", "tested_reported"]
     predictions, _ = imputation.impute_tests(spark.createDataFrame(rows, schema))
     return [predicted for _, predicted in tuples(predictions.select("lu_id", "predicted_tests"))]
 

@@ -59,7 +59,8 @@ def test_validity_spans_of_a_key_that_runs_through_all_stretches(spark, change_r
     ends = [time for _, time, _ in changes[1:]] + [None]
     expected = [("hot", number + 1, value, time, ends[number]) for number, (_, time, value) in enumerate(changes)]
 
-    spans = validity_spans(spark.createDataFrame(entries, "key string, at timestamp, value int"), ["key"], "at", "value")
+    log = spark.createDataFrame(entries, "key string, at timestamp, value int")
+    spans = validity_spans(log, ["key"], "at", "value")
     assert_same_rows(spans, spark.createDataFrame(expected, spans.schema))
 
 

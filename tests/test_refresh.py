@@ -22,7 +22,7 @@ def published(spark, sound, tmp_path_factory):
 
 def test_a_sound_run_publishes_tables_exports_and_manifest(published, sound):
     run = published.current()
-    assert run.notes["inputs"] == {"tables": sound}
+    assert run.notes["inputs"]["testing_feed"]["bytes"] == Path(sound, "testing_feed.parquet").stat().st_size
     assert Path(run.path("run_stamp.txt")).read_text() == "01/04/2024 00:30:00"
     assert_same_rows(run.read("manifest"), run_sql(sound, statement("run_manifest")))
     for output, stated in {"dimension": "dimension", "history": "daily_history", "snapshot": "snapshot"}.items():
@@ -40,12 +40,20 @@ def test_repeating_a_run_changes_nothing(spark, published, sound):
     assert published.current() == before
 
 
+def test_changed_inputs_make_a_new_version_even_at_the_same_run_time(spark, tmp_path):
+    tables, store = sound_tables(), Store(spark, str(tmp_path / "out"))
+    for groups in (tables["country_groups"], table("country_groups", [])):
+        refresh.refresh_publish(spark, write_inputs(tmp_path / "in", tables | {"country_groups": groups}), store.root)
+    assert [store.version(n).read("dimension").where("country_group = 'North'").count() for n in (1, 2)] == [1, 0]
+
+
 def test_a_refused_run_is_on_record_but_hidden(spark, published, awkward):
     before = published.current()
     assert cli.main(["refresh", "--input", awkward, "--output", published.root]) == 1
     (refused,) = published.refused()
     assert refused.notes["failed_checks"] == ["lookup_coverage", "null_iso3", "same_keys", "single_group"]
-    assert tuples(refused.read("quarantined_series").select("province_state", "reason")) == [("Adrift", "missing_country")] * 3
+    quarantined = refused.read("quarantined_series").select("province_state", "reason")
+    assert tuples(quarantined) == [("Adrift", "missing_country")] * 3
     assert published.current() == before
 
 

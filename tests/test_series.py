@@ -47,7 +47,7 @@ def estimates(spark):
         for code, (reports, *_) in ESTIMATES.items()
         for place, report in enumerate(reports)
     ]
-    return estimate_tests(spark.createDataFrame(totals, "iso_code string, date date, tested_reported double")).toPandas()
+    return estimate_tests(spark.createDataFrame(totals, ["iso_code", "date", "tested_reported"])).toPandas()
 
 
 @pytest.mark.parametrize("case", ESTIMATES)
@@ -67,7 +67,8 @@ def test_lags_fill_absent_rows_and_nulls_with_zero(spark, window):
 
 def test_forward_fill_stays_inside_each_series(spark):
     texts = [_, "a", _, "", _, _, _, "4.71", _]
-    rows = spark.createDataFrame(zip(range(9), [1, 1, 1, 3, 3, 2, 2, 2, 2], texts, strict=True), "n int, key int, text string")
+    keys = [1, 1, 1, 3, 3, 2, 2, 2, 2]
+    rows = spark.createDataFrame(zip(range(9), keys, texts, strict=True), "n int, key int, text string")
     filled = series.forward_fill(rows, Window.partitionBy("key").orderBy("n"), ["text"])
     assert [row[2] for row in tuples(filled)] == [_, "a", "a", "", "", _, _, "4.71", "4.71"]
 

@@ -72,7 +72,8 @@ def test_layers_are_merged_before_they_pile_up(store, rows, monkeypatch):
 
 
 def test_staged_rows_lie_in_the_shared_folder(spark):
-    assert all(shared_folder(spark).removeprefix("file:") in path for path in stage(spark.range(3), "test").inputFiles())
+    folder = shared_folder(spark).removeprefix("file:")
+    assert all(folder in path for path in stage(spark.range(3), "test").inputFiles())
 
 
 def test_a_cluster_must_name_its_shared_folder():

@@ -86,7 +86,8 @@ def test_a_late_revision_joins_two_sessions(spark, tmp_path):
         cell = {"metric": "deaths", "country_region": "Land", "series_date": day(1), "received_at": moment(999)}
         log = [{**cell, "revision_id": minute, "issued_at": moment(minute)} for minute in minutes]
         deliver(tmp_path / "in", "series_revisions", table("series_revisions", log))
-        return tuples(revisions.stream_revision_sessions(spark, str(tmp_path / "in"), str(tmp_path / "store")).select("revisions"))
+        sessions = revisions.stream_revision_sessions(spark, str(tmp_path / "in"), str(tmp_path / "store"))
+        return tuples(sessions.select("revisions"))
 
     assert sessions_after(5, 65) == [(1,), (1,)]
     assert sessions_after(35, 65) == [(3,)]

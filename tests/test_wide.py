@@ -16,11 +16,9 @@ def stacked(spark, **tables):
 
 @pytest.fixture
 def ragged(spark):
-    return stacked(
-        spark,
-        a=([day(5), day(1), day(2)], [("both", None, [5, 1, None]), ("both", "x", [50, 10, None]), ("a", None, [3, 1, 2])]),
-        b=([day(2), day(3), day(5)], [("both", None, [7, 8, 9])]),
-    )
+    a = [("both", None, [5, 1, None]), ("both", "x", [50, 10, None]), ("a", None, [3, 1, 2])]
+    b = [("both", None, [7, 8, 9])]
+    return stacked(spark, a=([day(5), day(1), day(2)], a), b=([day(2), day(3), day(5)], b))
 
 
 def test_days_come_from_the_schema_in_date_order(spark):
