@@ -83,7 +83,10 @@ def history_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def incremental_fact_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Bring the stored daily history up to date with both providers' revisions."""
+    """Bring the stored daily history up to date with both providers' revisions.
+
+    The result equals a full rebuild on the revised inputs. No validation gate applies.
+    """
     inputs, store = Inputs(spark, data_dir), Store(spark, output_dir)
     start_history(store, inputs)
     draft = store.begin()
@@ -92,7 +95,10 @@ def incremental_fact_refresh(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def restated_history_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The published history rows that the revisions add, remove or restate."""
+    """The published history rows that the revisions add, remove or restate.
+
+    A row can be restated without any revision of its own, because estimates and lags reach across days.
+    """
     inputs = Inputs(spark, data_dir)
     published = Pipeline(inputs)
     revised = RevisedPipeline.from_logs(inputs, inputs["series_revisions"], inputs["feed_revisions"])

@@ -39,25 +39,39 @@ def load_new_files(
 
 
 def ingest_wide_series_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load wide CSV files, whose day columns differ, as one typed row per line and day."""
+    """Load wide CSV files, whose day columns differ, as one typed row per line and day.
+
+    A file is rejected whole if a day header is no date or is repeated, and a line if its quoting, its
+    field count or a count is wrong. Nothing is summed or deduplicated.
+    """
     raw_lines = read_table(spark, data_dir, "raw_file_lines")
     return load_new_files(Store(spark, output_dir), raw_lines, WIDE_FILES, "delivered_cells")
 
 
 def ingest_lookup_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load CSV files of the location lookup as typed rows."""
+    """Load CSV files of the location lookup as typed rows.
+
+    Columns are found by name. A line needs a UID and a country, and its numbers must be numbers.
+    """
     raw_lines = read_table(spark, data_dir, "raw_file_lines")
     return load_new_files(Store(spark, output_dir), raw_lines, LOOKUP_FILES, "delivered_lookup")
 
 
 def ingest_feed_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Append CSV files of the testing feed to one table, matching their columns by name."""
+    """Append CSV files of the testing feed to one table, matching their columns by name.
+
+    A column that a file lacks is null. A line is rejected for a date or a total that cannot be read.
+    """
     raw_lines = read_table(spark, data_dir, "raw_file_lines")
     return load_new_files(Store(spark, output_dir), raw_lines, FEED_FILES, "delivered_feed")
 
 
 def ingest_group_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load TSV files of country groups, keeping each code's latest assignment."""
+    """Load TSV files of country groups, keeping each code's latest assignment.
+
+    The last line of the last file wins, even if its group is empty. ``deliveries`` counts a code's
+    lines.
+    """
     raw_lines = read_table(spark, data_dir, "raw_file_lines")
     return load_new_files(Store(spark, output_dir), raw_lines, GROUP_FILES, "group_assignments", _assign_groups)
 

@@ -1,8 +1,8 @@
 """Merging revisions and patches into stored tables.
 
 A stored row remembers the revision that set it, and only a newer one replaces it. Revisions may
-therefore come in any order, in any batches and more than once. A merge writes only the rows that
-change. The starting table is written the first time that a store is used.
+therefore come in any order, in any batches and more than once. Merging them writes only the rows
+that change. The starting table is written the first time that a store is used.
 """
 
 from functools import partial
@@ -69,7 +69,10 @@ def cell_versions(inputs: Inputs) -> DataFrame:
 
 
 def merge_series_revisions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Upsert restated and new case cells into the stored province-level panel."""
+    """Upsert restated and new case cells into the stored province-level panel.
+
+    Returns the whole panel, with the ``revision_id`` that set each cell, if any did.
+    """
     inputs, store = Inputs(spark, data_dir), Store(spark, output_dir)
     if "panel" not in store:
         store.publish(panel=unrevised(cells(detailed_rows(inputs).sum_by(LOCATION))))
@@ -79,7 +82,11 @@ def merge_series_revisions(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def merge_feed_revisions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply corrections, additions and withdrawals to the stored testing feed."""
+    """Apply corrections, additions and withdrawals to the stored testing feed.
+
+    A revision replaces the whole total of its reporter and day. Withdrawn rows stay stored but hidden,
+    so that an older revision cannot bring them back.
+    """
     inputs, store = Inputs(spark, data_dir), Store(spark, output_dir)
     if "feed" not in store:
         store.publish(feed=unrevised(reporter_days(inputs["testing_feed"]).withColumn("withdrawn", F.lit(False))))
@@ -89,7 +96,11 @@ def merge_feed_revisions(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def merge_lookup_stable_ids(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Upsert delivered lookup files into the stored lookup without moving any surrogate id."""
+    """Upsert delivered lookup files into the stored lookup without moving any surrogate id.
+
+    Ids by file position would shift with every insertion and break the stored history. ``outcome`` says
+    whether a row was kept, replaced or inserted.
+    """
     inputs, store = Inputs(spark, data_dir), Store(spark, output_dir)
     if "lookup" not in store:
         undelivered = {"outcome": F.lit("kept"), **dict.fromkeys(LINE, F.lit(None).cast("long"))}
@@ -98,7 +109,11 @@ def merge_lookup_stable_ids(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def update_estimates_from_join(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Overwrite stored announced test counts with geometric estimates, where a location has two reports."""
+    """Overwrite stored announced test counts with geometric estimates, where a location has two reports.
+
+    Rows outside the span of a location's reports keep their value, and ``overwritten`` tells the two
+    apart.
+    """
     pipeline, store = Pipeline.from_folder(spark, data_dir), Store(spark, output_dir)
     locations, totals = run_together(
         spark,
@@ -119,7 +134,11 @@ def update_estimates_from_join(spark: SparkSession, data_dir: str, output_dir: s
 
 
 def series_cell_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write every version of each revised case cell with its validity span."""
+    """Write every version of each revised case cell with its validity span.
+
+    Any earlier state of the panel can be read from it. The starting value has no ``valid_from``, and
+    the current one no ``valid_to``.
+    """
     return Store(spark, output_dir).publish(cell_versions=cell_versions(Inputs(spark, data_dir))).read("cell_versions")
 
 

@@ -16,12 +16,20 @@ from epipanel.sources.store import Store
 
 
 def clean_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three wide tables as one panel of metric, location and date, listed countries collapsed."""
+    """The three wide tables as one panel of metric, location and date, listed countries collapsed.
+
+    Rows of one location add up, empty cells count 0, and rows without a country are dropped. Countries
+    are collapsed because the three tables list different provinces for them, and tests come per
+    country.
+    """
     return cells(Pipeline.from_folder(spark, data_dir).series())
 
 
 def clean_series_detailed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every cell of the three wide tables as a row. Nothing is dropped, collapsed or summed."""
+    """Every cell of the three wide tables as a row. Nothing is dropped, collapsed or summed.
+
+    This is the view for tracing a figure back to what the provider sent: empty cells stay null.
+    """
     series = fill_province(wide_rows(Inputs(spark, data_dir)).packed())
     return unpack(series, [F.col("source").alias("metric"), *LOCATION], cumulative="counts")
 
@@ -33,20 +41,30 @@ def build_dimension(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def conform_test_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """One test total per code and day. Feed rows without a code or a real date are quarantined."""
+    """One test total per code and day. Feed rows without a code or a real date are quarantined.
+
+    All reporters of a code are added up, repeated rows included. A total of 0 is no report.
+    """
     usable, unusable = screen_feed(read_table(spark, data_dir, "testing_feed"))
     Store(spark, output_dir).publish(quarantined_feed=unusable)
     return daily_totals(usable).withColumn("is_report", F.col("tested_reported") != 0)
 
 
 def build_test_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cumulative tests for every location and feed day, estimated from the sparse reports."""
+    """Cumulative tests for every location and feed day, estimated from the sparse reports.
+
+    Most countries report tests only now and then, and positivity needs a figure for every day.
+    """
     pipeline = Pipeline.from_folder(spark, data_dir)
     return per_location(pipeline.locations(), estimate_tests(pipeline.feed_totals()))
 
 
 def build_daily_fact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the 27-column daily history: cases, outcomes, test estimates and their lags."""
+    """Write the 27-column daily history: cases, outcomes, test estimates and their lags.
+
+    One row per location and day that both providers have. The lags are stored so that every dashboard
+    measure is a ratio of plain sums.
+    """
     history = Pipeline.from_folder(spark, data_dir).history()
     return Store(spark, output_dir).publish(history=history).read("history")
 

@@ -40,7 +40,10 @@ def outbreak_curves(series: DataFrame) -> DataFrame:
 
 
 def similar_outbreak_curves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every location, the five locations whose outbreak ran most alike."""
+    """For every location, the five locations whose outbreak ran most alike.
+
+    The search is approximate, but each distance that it returns is the true Euclidean one.
+    """
     curves = stage(outbreak_curves(confirmed_series(Inputs(spark, data_dir))), "curves")
     return nearest_neighbours(curves, LOCATION, "curve", NEIGHBOURS).select(
         *LOCATION,
@@ -53,7 +56,10 @@ def similar_outbreak_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_outbreak_curves(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 0
 ) -> DataFrame:
-    """Locations in six k-means clusters by the shape of their outbreak. The centres are stored."""
+    """Locations in six k-means clusters by the shape of their outbreak. The centres are stored.
+
+    A data-driven alternative to the hand-kept country groups. ``distance`` is to the mean of its cluster.
+    """
     curves = stage(outbreak_curves(confirmed_series(Inputs(spark, data_dir))), "curves")
     points = curves.withColumn("features", array_to_vector(F.col("curve")))
     assigned = points.withColumn("cluster", F.lit(0)) if curves.isEmpty() else _k_means(points, seed).transform(points)

@@ -22,14 +22,20 @@ HORIZONS = range(7, 36)
 
 
 def monotone_series_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Confirmed cases beside the nearest series that never falls (isotonic regression)."""
+    """Confirmed cases beside the nearest series that never falls (isotonic regression).
+
+    Each falling stretch is replaced by its mean, so a location's sum stays the same.
+    """
     repaired = F.pandas_udf(isotonic_fits, "array<double>")("counts")
     series = confirmed_series(Inputs(spark, data_dir)).withColumn("fit", repaired)
     return unpack(series, LOCATION, cumulative="counts", repaired="fit")
 
 
 def smooth_new_cases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily new cases with a recursive average that damps weekend dips and backlog dumps."""
+    """Daily new cases with a recursive average that damps weekend dips and backlog dumps.
+
+    It looks only backwards, so later days never change a level that was already shown.
+    """
 
     @F.pandas_udf("array<double>")
     def smoothed(new_cases: pd.Series) -> pd.Series:
@@ -44,7 +50,11 @@ def smooth_new_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_growth_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An exponential trend per location and month: steadier than a ratio of two days."""
+    """An exponential trend per location and month: steadier than a ratio of two days.
+
+    ``daily_factor`` is 1 without growth. Only positive counts are fitted, and a month needs seven of
+    them.
+    """
     cells = unpack(confirmed_series(Inputs(spark, data_dir)), LOCATION, cumulative="counts")
     points = cells.where(F.col("cumulative") > 0).select(
         *LOCATION,
@@ -62,7 +72,11 @@ def fit_growth_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_resolution_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each location's best-fitting delay from confirmation to outcome, beside the fixed 21 rows."""
+    """Each location's best-fitting delay from confirmation to outcome, beside the fixed 21 rows.
+
+    A horizon's loss is the summed gap between the cases confirmed that many rows earlier and the
+    outcomes so far. Locations that report no recoveries are left out.
+    """
     cases = align(Pipeline.from_folder(spark, data_dir).series(), LOCATION)
     days = cases.select(*LOCATION, "confirmed", "deaths", F.posexplode("recovered").alias("slot", "recovered"))
     resolved = F.col("recovered") + F.get("deaths", "slot")

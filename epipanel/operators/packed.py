@@ -21,6 +21,14 @@ def unpack(series: DataFrame, keep: Sequence[str | Column], **values: str | Colu
     return series.select(*keep, F.inline(F.arrays_zip("days", *arrays)).alias("date", *values))
 
 
+def never_broadcast(series: DataFrame) -> DataFrame:
+    """Mark packed series, or rows unpacked from them, as a join side that must be shuffled.
+
+    Spark sizes an array as one element, so it takes such rows for a small fraction of what they are.
+    """
+    return series.hint("merge")
+
+
 def day_slot(days: Column, day: Column) -> Column:
     """The zero-based place of a day in a sorted array, or -1. Searches only if days are missing."""
     expected = F.datediff(day, F.get(days, 0))

@@ -89,7 +89,8 @@ def rank_within(
         F.sum("_rows").over(group).alias("group_size"),
     )
     rank = F.col("_offset") + rank_in(*piece)
-    return pieces.join(offsets, piece).select(*rows.columns, rank.alias(name), "group_size")
+    # The window needs the shuffle and the sort of a merge join anyway.
+    return pieces.hint("merge").join(offsets, piece).select(*rows.columns, rank.alias(name), "group_size")
 
 
 def median_within(rows: DataFrame, groups: Sequence[str], value: str, spread_by: Sequence[str]) -> DataFrame:

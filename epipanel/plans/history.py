@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from epipanel.functions.measures import PERIODS, active_cases, probably_recovered
 from epipanel.operators.joins import measure_keys
 from epipanel.operators.latest import on_greatest
-from epipanel.operators.packed import day_slot, unpack
+from epipanel.operators.packed import day_slot, never_broadcast, unpack
 from epipanel.operators.series import add_lags, by_date
 from epipanel.plans.cases import LOCATION, METRICS
 from epipanel.plans.feed import TEST_COLUMNS
@@ -44,7 +44,7 @@ def daily_history(
     """
     coded = locations.where(F.isnotnull("iso3")).select(*dict.fromkeys(["lu_id", "iso3", *LOCATION, *attributes]))
     by_location, by_code = measure_keys(coded, LOCATION, ["iso3"])
-    with_cases = by_location.join(coded, cases, ["lu_id"])
+    with_cases = by_location.join(coded, never_broadcast(cases), ["lu_id"])
     days = (
         by_code.join(with_cases, estimates.withColumnRenamed("iso_code", "iso3"), ["lu_id"])
         .withColumn("_slot", day_slot(F.col("days"), F.col("date")))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from epipanel.functions.numbers import finite_or_zero
 from epipanel.operators.joins import same_key
 from epipanel.operators.latest import latest_per_key
-from epipanel.operators.packed import add_changes, value_on
+from epipanel.operators.packed import add_changes, never_broadcast, value_on
 from epipanel.operators.screening import Screened, computed_once, screen
 from epipanel.plans.cases import CELL, LOCATION, METRICS, collapse, fill_province
 from epipanel.plans.feed import REPORTER_DAY, daily_totals, screen_feed, summed_tests
@@ -64,7 +64,8 @@ def pick_starting_value(joined: DataFrame) -> DataFrame:
 
 def add_starting_value(distinct_cells: DataFrame, inputs: Inputs) -> DataFrame:
     """Add ``starting_value``, or null, to one row per cell, without unpacking the cells that nobody revised."""
-    return pick_starting_value(distinct_cells.join(detailed_rows(inputs).sum_by(LOCATION), list(LOCATION), "left"))
+    series = never_broadcast(detailed_rows(inputs).sum_by(LOCATION))
+    return pick_starting_value(distinct_cells.join(series, list(LOCATION), "left"))
 
 
 def series_changes(inputs: Inputs, winners: DataFrame) -> DataFrame:

@@ -53,7 +53,10 @@ def positivity_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def outcome_breakdown_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Confirmed cases split into active, recovered, probably recovered and dead, per date and level."""
+    """Confirmed cases split into active, recovered, probably recovered and dead, per date and level.
+
+    The four parts add up to the confirmed cases. A location without a row on a date adds nothing to it.
+    """
     aggregates = [
         F.count("*").alias("locations"),
         *_sums("confirmed", "active", "recovered", "probably_recovered", "deaths"),
@@ -63,7 +66,10 @@ def outcome_breakdown_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def estimated_tests_share_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each group's test count is modelled, beside a positivity from reported counts only."""
+    """How much of each group's test count is modelled, beside a positivity from reported counts only.
+
+    A row is solid if tests were reported both on it and seven rows earlier.
+    """
     estimated = F.col("tested_is_extrapolated") == 1
     solid = ~estimated & (F.col("lag_7_tested_is_extrapolated") == 0) & (F.col("lag_7_tested") > 0)
     history = Pipeline.from_folder(spark, data_dir).history("country_group")
@@ -95,7 +101,10 @@ def map_layer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def location_drilldown(spark: SparkSession, data_dir: str, lu_id: int | None = None) -> DataFrame:
-    """One location's daily series with new cases, deaths and tests; by default the largest outbreak's."""
+    """One location's daily series with new cases, deaths and tests; by default the largest outbreak's.
+
+    The first row shows its whole counts as new, so the new cases add up to the last count.
+    """
     pipeline = Pipeline.from_folder(spark, data_dir)
     identity = ["lu_id", "iso3", *LOCATION]
     if lu_id is None:
@@ -111,7 +120,10 @@ def location_drilldown(spark: SparkSession, data_dir: str, lu_id: int | None = N
 
 
 def fastest_growing_countries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every date, the ten countries whose confirmed cases grew fastest over the past week."""
+    """For every date, the ten countries whose confirmed cases grew fastest over the past week.
+
+    A country needs 100 cases at both ends of the week. Ties go by name.
+    """
     now, week_ago = F.col("confirmed"), F.col("lag_7_confirmed")
     history = Pipeline.from_folder(spark, data_dir).history()
     countries = history.groupBy("date", "country_region").agg(*_sums("confirmed", "lag_7_confirmed"))

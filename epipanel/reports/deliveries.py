@@ -24,7 +24,10 @@ FILE_FORMATS = {
 
 
 def header_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the day columns change from one wide file of a metric to the next, and which headers are no dates."""
+    """How the day columns change from one wide file of a metric to the next, and which headers are no dates.
+
+    Days that vanish or headers that change form are the first sign that a provider altered its format.
+    """
     no_days = F.array().cast("array<date>")
     headers = F.coalesce("days", no_days)
     described = WIDE_FILES.files(read_table(spark, data_dir, "raw_file_lines")).select(

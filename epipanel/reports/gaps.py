@@ -18,7 +18,11 @@ FEED_TEXTS = ("tests_units", "source_note")
 
 
 def forward_fill_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed with one row per reporter and day, each column carrying its last known value forward."""
+    """The feed with one row per reporter and day, each column carrying its last known value forward.
+
+    Rows of one reporter and day merge first, each column taking its greatest value. 0 and '' are
+    values.
+    """
     usable = screen_feed(read_table(spark, data_dir, "testing_feed")).accepted
     known = usable.withColumns({name: finite(F.col(name)) for name in FEED_NUMBERS})
     columns = [*FEED_NUMBERS, *FEED_TEXTS]
@@ -27,7 +31,10 @@ def forward_fill_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def interpolate_geometric(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each code's tests with inner gaps filled at a constant growth rate, and their relative change."""
+    """Each code's tests with inner gaps filled at a constant growth rate, and their relative change.
+
+    It suits the early phase of an outbreak better than a straight line. Nothing is extrapolated.
+    """
     filled = geometric_tests(Pipeline.from_folder(spark, data_dir).feed_totals()).select(*CODE_DAY, "tested_geometric")
     return series.add_relative_change(filled, series.by_date("iso_code"), "tested_geometric", "relative_change")
 
@@ -41,7 +48,10 @@ def series_pct_change(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def calendar_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each code's tests on every calendar day, interpolated by days instead of row positions."""
+    """Each code's tests on every calendar day, interpolated by days instead of row positions.
+
+    Missing dates are inserted, which row positions would skip. Nothing is extrapolated or clipped.
+    """
     totals = Pipeline.from_folder(spark, data_dir).feed_totals().select(*CODE_DAY, "tested_reported")
     window, report = series.by_date("iso_code"), zero_to_null(F.col("tested_reported"))
     last_report = series.carried_forward(F.when(report.isNotNull(), F.col("date")), window)
@@ -52,7 +62,10 @@ def calendar_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reporting_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per location, how often tests are reported, the longest silence, and the estimation rule that applies."""
+    """Per location, how often tests are reported, the longest silence, and the estimation rule that applies.
+
+    It tells how far a location's estimated tests can be trusted. Silences are counted in feed rows.
+    """
     pipeline = Pipeline.from_folder(spark, data_dir)
     window, is_report = series.by_date("iso_code"), F.col("tested_reported") != 0
     last_report = F.coalesce(series.carried_forward(F.when(is_report, F.col("place")), window), F.lit(-1))
@@ -71,7 +84,10 @@ def reporting_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def interpolation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The errors of carry, linear and geometric filling when each report is estimated from its neighbours."""
+    """The errors of carry, linear and geometric filling when each report is estimated from its neighbours.
+
+    Errors are relative to the hidden report, and grouped by how many rows lie between the neighbours.
+    """
     before, after, x = map(F.col, ("before_1", "after_1", "here.x"))
     span = after["x"] - before["x"]
     errors = _trial_errors(

@@ -22,7 +22,11 @@ MAX_NAME_EDITS = 2
 
 
 def unmatched_codes_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The country codes and names that only one of the two providers has, shown as 'missing'."""
+    """The country codes and names that only one of the two providers has, shown as 'missing'.
+
+    Tests under such a code are lost, and such a location has no history. Findings do not stop a
+    refresh.
+    """
     reporters, locations = _reporters_and_locations(Pipeline.from_folder(spark, data_dir))
     reporters = reporters.withColumn("code", F.col("iso_code")).fillna(MISSING, reporters.columns)
     coded = locations.where(F.isnotnull("iso3"))
@@ -41,7 +45,11 @@ def unmatched_codes_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lookup_outer_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole lookup joined to the alias and group lists, keeping stale entries that match nothing."""
+    """The whole lookup joined to the alias and group lists, keeping stale entries that match nothing.
+
+    ``origin`` says where a row comes from. A null code matches a null code, and a code listed twice
+    gives two rows.
+    """
     inputs = Inputs(spark, data_dir)
     lookup = stage(number_lookup(inputs["location_lookup"]).select("lu_id", "iso2", *LOCATION), "lookup")
     aliased = stage(full_join(lookup, inputs["map_aliases"], ["country_region"]), "aliased-lookup")
@@ -55,7 +63,11 @@ def lookup_outer_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def link_provider_identities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clusters of codes and names that hang together through renames and code changes."""
+    """The clusters of codes and names that hang together through renames and code changes.
+
+    Each feed or lookup row links its code to its name. A cluster is named after its least code, and one
+    with several codes is a lead for repairing an unmatched code.
+    """
     inputs = Inputs(spark, data_dir)
     pairs = inputs["testing_feed"].select("iso_code", "location_name")
     pairs = pairs.union(inputs["location_lookup"].select("iso3", "country_region")).dropna()
@@ -74,7 +86,11 @@ def link_provider_identities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_unmatched_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each feed code that the lookup lacks, the location without tests whose name is nearest."""
+    """For each feed code that the lookup lacks, the location without tests whose name is nearest.
+
+    Names may differ by two edits, outer spaces and ASCII case. Ties go to the least ``lu_id``, and
+    without a match the location is null.
+    """
     reporters, locations = _reporters_and_locations(Pipeline.from_folder(spark, data_dir))
     own_name = F.when(F.col("province_state") == "", F.col("country_region")).otherwise(F.col("province_state"))
     named = locations.select("lu_id", F.col("iso3").alias("iso_code"), own_name.alias("matched_name"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from epipanel.functions.numbers import finite, round_half_even
 from epipanel.operators.joins import balanced_join
-from epipanel.operators.packed import combined_days, one_per_row, unpack
+from epipanel.operators.packed import combined_days, never_broadcast, one_per_row, unpack
 from epipanel.operators.screening import first_that_applies
 from epipanel.operators.series import by_date
 from epipanel.plans.cases import LOCATION, METRICS, located
@@ -24,7 +24,10 @@ _union_filling = partial(DataFrame.unionByName, allowMissingColumns=True)
 
 
 def check_same_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The location-days that the three metric tables do not share, before and after collapsing."""
+    """The location-days that the three metric tables do not share, before and after collapsing.
+
+    The history has only days with all three metrics, so the collapsed findings are rows that it loses.
+    """
     inputs = Inputs(spark, data_dir)
     findings = [
         unshared_days(rows_at(inputs).days_by(LOCATION)).select(F.lit(name).alias("stage"), "*")
@@ -34,7 +37,10 @@ def check_same_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_lookup_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reporting locations that the lookup lacks or holds twice, before and after collapsing."""
+    """The reporting locations that the lookup lacks or holds twice, before and after collapsing.
+
+    A missing location drops out of the dashboard, and a duplicate is counted twice.
+    """
     inputs = Inputs(spark, data_dir)
     reporting = [
         rows_at(inputs, ["confirmed"]).rows.select(F.lit(name).alias("stage"), *LOCATION)
@@ -44,7 +50,11 @@ def check_lookup_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_join_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The repeated join keys that would multiply or double-count rows in a refresh."""
+    """The repeated join keys that would multiply or double-count rows in a refresh.
+
+    The keys are country and province for the wide tables and the lookup, code and date for the feed,
+    and the code alone for the groups and the dimension.
+    """
     pipeline = Pipeline.from_folder(spark, data_dir)
     inputs, no_second_key = pipeline.inputs, F.lit("")
     by_location = [*(f"wide_{metric}" for metric in METRICS), "location_lookup"]
@@ -84,7 +94,10 @@ def profile_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def falling_counts_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days on which a cumulative count fell, and when it regained its earlier level."""
+    """The days on which a cumulative count fell, and when it regained its earlier level.
+
+    A blank cell counts 0, so it shows as a fall that is regained the next day. A real correction lasts.
+    """
     series = one_per_row(Pipeline.from_folder(spark, data_dir).series(), LOCATION, "metric")
 
     def fall_at(count: Column, slot: Column) -> Column:
@@ -103,7 +116,11 @@ def falling_counts_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per location, the days lost to gaps in the feed, and why it is missing from history or snapshot."""
+    """Per location, the days lost to gaps in the feed, and why it is missing from history or snapshot.
+
+    ``stretched_week_lags`` counts the rows whose seven-row lag reaches back more than seven days, which
+    overstates their weekly growth.
+    """
     pipeline = Pipeline.from_folder(spark, data_dir)
     week_span = F.datediff("date", F.lag("date", 7).over(by_date("iso3", "lu_id")))
     spans = pipeline.history("iso3").withColumn("week_span", week_span)
@@ -141,7 +158,11 @@ def fact_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shared_code_double_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per date, how far locations that share one national test series inflate the world's test total."""
+    """Per date, how far locations that share one national test series inflate the world's test total.
+
+    The dashboard adds a code's tests once per location. This sets that beside adding them once per
+    code.
+    """
     history = Pipeline.from_folder(spark, data_dir).history("iso3")
     per_code = history.groupBy("iso3", "date").agg(
         F.sum("confirmed").alias("confirmed"), F.max("tested").alias("tested"), F.count("*").alias("locations")
@@ -159,10 +180,14 @@ def shared_code_double_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def provider_case_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per code, how the two providers' cumulative cases differ, and how often the feed runs a day behind."""
+    """Per code, how the two providers' cumulative cases differ, and how often the feed runs a day behind.
+
+    A large difference suggests that the code means different places to the two, and its positivity is
+    off.
+    """
     pipeline = Pipeline.from_folder(spark, data_dir)
     places = pipeline.locations().where(F.isnotnull("iso3")).select("iso3", *LOCATION).distinct()
-    series = balanced_join(places, confirmed_series(pipeline.inputs), LOCATION, ["iso3"])
+    series = balanced_join(places, never_broadcast(confirmed_series(pipeline.inputs)), LOCATION, ["iso3"])
     feed = screen_feed(pipeline.inputs["testing_feed"]).accepted.select(
         F.col("iso_code").alias("iso3"), "date", finite(F.col("total_cases")).alias("fed")
     )

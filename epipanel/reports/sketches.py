@@ -49,7 +49,10 @@ def approx_reporting_codes(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def approx_growth_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every date, percentile bands of the weekly growth ratio of confirmed cases across locations."""
+    """For every date, percentile bands of the weekly growth ratio of confirmed cases across locations.
+
+    The world's growth is that of its largest outbreaks. The bands show how the typical location does.
+    """
     history = Pipeline.from_folder(spark, data_dir).history().where(F.col("lag_7_confirmed") > 0)
     ratio, fractions = F.col("confirmed") / F.col("lag_7_confirmed"), [percentile / 100 for percentile in PERCENTILES]
     dates = history.groupBy("date").agg(
@@ -60,7 +63,10 @@ def approx_growth_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_heavy_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The codes that hold about 1.5% of the feed's rows or more, found in one pass without a shuffle of rows."""
+    """The codes that hold about 1.5% of the feed's rows or more, found in one pass without a shuffle of rows.
+
+    Such a code has many reporters, whose rows are all summed into one test total.
+    """
     coded = read_table(spark, data_dir, "testing_feed").where(F.isnotnull("iso_code"))
     # Twice as many as can be heavy at once, so no heavy code is left out.
     listed = round(2 / HEAVY_SHARE)

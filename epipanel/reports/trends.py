@@ -7,7 +7,7 @@ from epipanel.functions.arrays import differences, sorted_median
 from epipanel.functions.dates import week_start
 from epipanel.functions.measures import per_100k
 from epipanel.operators.joins import balanced_join
-from epipanel.operators.packed import align, unpack, value_on
+from epipanel.operators.packed import align, never_broadcast, unpack, value_on
 from epipanel.operators.ranking import median_within, rank_within
 from epipanel.operators.screening import computed_once
 from epipanel.operators.series import by_date
@@ -25,11 +25,14 @@ SPIKE_CONTEXT_DAYS = 7
 
 
 def rolling_incidence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """New cases, seven-day averages and incidence per 100,000, ranked in each country group every day."""
+    """New cases, seven-day averages and incidence per 100,000, ranked in each country group every day.
+
+    Spans are calendar days. The highest seven-day incidence has rank 1, and ties share a rank.
+    """
     pipeline = Pipeline.from_folder(spark, data_dir)
     locations = pipeline.locations("country_group").select("lu_id", *LOCATION, "country_group", "population")
-    series = balanced_join(locations, confirmed_series(pipeline.inputs), LOCATION, ["lu_id"]).drop(*LOCATION)
-    days = stage(series, "series").select("*", F.posexplode("days").alias("slot", "date"))
+    series = balanced_join(locations, never_broadcast(confirmed_series(pipeline.inputs)), LOCATION, ["lu_id"])
+    days = stage(series.drop(*LOCATION), "series").select("*", F.posexplode("days").alias("slot", "date"))
 
     def new_cases(span: int) -> Column:
         earlier = value_on(F.col("days"), F.col("counts"), F.date_sub("date", span))
@@ -43,7 +46,11 @@ def rolling_incidence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekly_country_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Closing counts and increases per country and Monday-to-Sunday week."""
+    """Closing counts and increases per country and Monday-to-Sunday week.
+
+    A week closes with the counts of its last date. A country's first week shows its whole counts as
+    new.
+    """
     key = ["country_region"]
     series = align(detailed_rows(Inputs(spark, data_dir)).sum_by(key), key, "full")
     days = unpack(series, key, **{metric: metric for metric in METRICS})
@@ -55,7 +62,10 @@ def weekly_country_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def outbreak_aligned_curves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Countries aligned by days since their hundredth case, each beside the median of its peers."""
+    """Countries aligned by days since their hundredth case, each beside the median of its peers.
+
+    Outbreaks start at different times; this compares them at the same stage. The median is exact.
+    """
     key = ["country_region"]
     series = detailed_rows(Inputs(spark, data_dir), ["confirmed"]).sum_by(key).select(*key, "confirmed.*")
     start = F.get(F.filter("days", lambda _, slot: F.get("counts", slot) >= OUTBREAK_START_CASES), 0)
@@ -73,7 +83,10 @@ def outbreak_aligned_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backlog_spike_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days on which a location dumped a backlog of cases, and how long it had stalled before."""
+    """The days on which a location dumped a backlog of cases, and how long it had stalled before.
+
+    Such days distort the growth measures. ``baseline`` is the median of the seven days on each side.
+    """
     series = computed_once(confirmed_series(Inputs(spark, data_dir)), new=differences(F.col("counts")))
     days = series.select(*LOCATION, "days", "new", F.posexplode("new").alias("slot", "new_cases"))
     slot, new_cases = F.col("slot"), F.col("new_cases")

@@ -96,7 +96,8 @@ class Version:
         *older, newest = (
             self._scan(table, layer.rows).withColumn("_depth", F.lit(depth)) for depth, layer in enumerate(table.layers)
         )
-        rows, keys = reduce(DataFrame.union, older).alias("row"), reduce(DataFrame.union, hidden).alias("key")
+        rows = reduce(DataFrame.union, older).alias("row")
+        keys = reduce(DataFrame.union, hidden).distinct().alias("key")
         is_replaced = same_key("row", "key", table.key) & (F.col("_depth") < F.col("_hidden_below"))
         return rows.join(keys, is_replaced, "left_anti").union(newest).drop("_depth")
 

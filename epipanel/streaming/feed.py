@@ -92,7 +92,10 @@ def stream_test_estimates(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def stream_feed_lateness(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The arriving feed in six-hour windows: volume, unusable rows and reporting delay."""
+    """The arriving feed in six-hour windows: volume, unusable rows and reporting delay.
+
+    A row is late if it was fetched more than a day after the day that it reports on.
+    """
     return keep_lateness(read_stream(spark, data_dir, "testing_feed"), Store(spark, output_dir))
 
 

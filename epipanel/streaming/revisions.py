@@ -147,7 +147,11 @@ def stream_revision_sessions(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def stream_restatement_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """One alert for each revision that blanks a published cell, moves it by over a tenth, or has no location."""
+    """One alert for each revision that blanks a published cell, moves it by over a tenth, or has no location.
+
+    Revisions are compared with the wide tables as fetched, not with each other, so their order does not
+    matter.
+    """
     published_series = stage(detailed_rows(Inputs(spark, data_dir)).sum_by(LOCATION), "published-series")
     return keep_alerts(read_stream(spark, data_dir, "series_revisions"), published_series, Store(spark, output_dir))
 

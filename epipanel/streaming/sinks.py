@@ -2,7 +2,7 @@
 
 Every stream processes what has arrived and then stops; run it again when more has. Its checkpoint
 lies in the store's folder. No stream sets a watermark: providers restate days that are months old,
-and a late row must still count. State is therefore kept per key for good, on disk.
+and a late row must still count. Streaming aggregates therefore keep each key's state for good, on disk.
 """
 
 import datetime as dt

@@ -105,6 +105,7 @@ PLACES = [
     (' Realm, "Free" \\ Zone ', None, "NA"),
     ("Two\nLines", "Carriage\rReturn", "TWO"),
     ("#Hash", None, "HSH"),
+    ("#Hash", "#Tag", "HSH"),
     ("Ωρμέν", None, "ΩΡΜ"),
     ("\N{FULLWIDTH LATIN CAPITAL LETTER A}land", None, "FWA"),
     ("\N{GOTHIC LETTER AHSA}land", None, "GOT"),
@@ -131,7 +132,7 @@ def awkward_tables(seed: int = 0) -> dict[str, pa.Table]:
     chance = random.Random(seed)
     aliases = {"Isles": "The Isles", "isles": "The Isles", "Atlantis": "Sunk"}
     groups = [("UN", "North"), ("IS", "South"), ("IS", "North"), ("IS", "North"), (None, "Afloat"), ("NA", None)]
-    groups += [("ZZ", "Stale"), ("", "Blank")]
+    groups += [("ZZ", "Stale"), ("", "Blank"), (None, None)]
     return {
         **{f"wide_{metric}": _awkward_wide(chance, metric) for metric in METRICS},
         "location_lookup": _awkward_lookup(chance),

@@ -1,6 +1,7 @@
 """The shapes of plans that decide whether a job scales, checked with automatic broadcasts off."""
 
 import re
+from itertools import takewhile
 
 import pytest
 
@@ -55,6 +56,15 @@ def test_jobs_about_keys_read_no_day_column(large, sound, plan_of, name):
     assert "d_1_1_24" not in plan_of(JOBS[name](large, sound))
 
 
+@pytest.mark.parametrize("name", ["growth_history", "provider_case_reconciliation", "revision_maturity"])
+def test_packed_series_are_not_broadcast_on_sparks_low_estimate(spark, sound, plan_of, name):
+    steps = [(re.search(r"\w", line).start(), line) for line in plan_of(JOBS[name](spark, sound)).splitlines() if line]
+    for place, (depth, step) in enumerate(steps):
+        if "BroadcastExchange" in step:
+            below = takewhile(lambda later, depth=depth: later[0] > depth, steps[place + 1 :])
+            assert not any("collect_list" in line for _, line in below)
+
+
 def test_the_top_ten_is_cut_before_its_shuffle(large, sound, plan_of):
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan_of(JOBS["fastest_growing_countries"](large, sound)))
 
