@@ -1,14 +1,12 @@
 """Streams over the arriving testing feed: daily totals, test estimates and a lateness monitor."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epipanel.functions.dates import parse_iso_day, utc_date
 from epipanel.plans.feed import CODE_DAY, TEST_COLUMNS, daily_totals, estimate_tests, per_location, screen_feed
 from epipanel.plans.pipeline import Pipeline
-from epipanel.sources.inputs import read_stream, read_table, table_path
+from epipanel.sources.inputs import read_stream
 from epipanel.sources.scratch import stage
 from epipanel.sources.store import Draft, Store
 from epipanel.streaming.sinks import drain, into_quarantine, into_store
@@ -20,10 +18,6 @@ MONITOR_WINDOW = "6 hours"
 # A row is expected by the day after the one that it reports on.
 USUAL_DELAY_DAYS = 1
 
-# A backlog of feed files is worked off in about this many batches, so estimates appear before it is done.
-BACKLOG_BATCHES = 3
-MAX_BACKLOG_FILE_ROWS = 250_000
-
 
 def keep_daily_totals(feed: DataFrame, store: Store) -> DataFrame:
     """Keep ``daily_totals`` current from a stream of feed rows, and return the table."""
@@ -47,6 +41,7 @@ def keep_test_estimates(feed: DataFrame, locations: DataFrame, store: Store) ->
     One row can move estimates anywhere in its code's series. So each batch adds its sums to the
     stored ones, and the locations of the codes that it touches are estimated again in full.
     """
+    codes = stage(locations.select("lu_id", "iso3"), "codes")
 
     def apply(draft: Draft, batch: DataFrame) -> None:
         arrived = draft.append("batch_totals", daily_totals(batch))
@@ -54,7 +49,7 @@ def keep_test_estimates(feed: DataFrame, locations: DataFrame, store: Store) ->
         # A code has at most one row per day and batch here, so one shuffle serves the sum and the windows.
         by_code = touched.repartition("iso_code")
         totals = by_code.groupBy(*CODE_DAY).agg(F.sum("tested_reported").alias("tested_reported"))
-        draft.upsert("test_estimates", per_location(locations, estimate_tests(totals)), ["lu_id"])
+        draft.upsert("test_estimates", per_location(codes, estimate_tests(totals)), ["lu_id"])
 
     drain(store.spark, into_store(screen_feed(feed).accepted, store, "test_estimates", apply))
     return store.read("test_estimates", if_absent=ESTIMATES_SCHEMA)
@@ -86,9 +81,8 @@ def stream_feed_daily_totals(spark: SparkSession, data_dir: str, output_dir: str
 
 def stream_test_estimates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every location's test estimates, restated as reports arrive."""
-    store = Store(spark, output_dir)
-    locations = stage(Pipeline.from_folder(spark, data_dir).locations().select("lu_id", "iso3"), "locations")
-    return keep_test_estimates(_feed_backlog(data_dir, store), locations, store)
+    locations = Pipeline.from_folder(spark, data_dir).locations()
+    return keep_test_estimates(read_stream(spark, data_dir, "testing_feed"), locations, Store(spark, output_dir))
 
 
 def stream_feed_lateness(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -97,23 +91,3 @@ def stream_feed_lateness(spark: SparkSession, data_dir: str, output_dir: str | N
     A row is late if it was fetched more than a day after the day that it reports on.
     """
     return keep_lateness(read_stream(spark, data_dir, "testing_feed"), Store(spark, output_dir))
-
-
-def _feed_backlog(data_dir: str, store: Store) -> DataFrame:
-    """The feed as a stream of several batches.
-
-    A batch takes whole files. A folder is read where it lies; a feed that is one single file is
-    first copied, once, into the store as many small ones.
-    """
-    spark, name = store.spark, "testing_feed"
-    feed = read_table(spark, data_dir, name)
-    if [path.rpartition("/")[2] for path in feed.inputFiles()] == [f"{name}.parquet"]:
-        if "backlog" not in store:
-            draft = store.begin()
-            rows_per_file = max(math.ceil(feed.count() / BACKLOG_BATCHES), 1)
-            pieces = feed.write.option("maxRecordsPerFile", min(rows_per_file, MAX_BACKLOG_FILE_ROWS))
-            pieces.parquet(table_path(draft.attach("backlog"), name))
-            draft.commit()
-        data_dir = store.current().path("backlog")
-    files = len(read_table(spark, data_dir, name).inputFiles())
-    return read_stream(spark, data_dir, name, math.ceil(files / BACKLOG_BATCHES))

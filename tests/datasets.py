@@ -1,5 +1,6 @@
 """Small input folders. All names and figures here, and the damaged lines, are made up for the tests."""
 
+import csv
 import datetime as dt
 import random
 from pathlib import Path
@@ -9,6 +10,7 @@ import pyarrow.parquet as pq
 
 from epipanel.plans.cases import METRICS
 from epipanel.sources.inputs import SCHEMAS
+from epipanel.sources.provider_files import PROVIDER_FILES
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -59,6 +61,19 @@ def write_inputs(folder: Path, tables: dict[str, pa.Table]) -> str:
     return str(folder)
 
 
+def write_delivery(folder: Path, tables: dict[str, pa.Table]) -> str:
+    """Write the six tables that the providers deliver as their delimited files."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, file in PROVIDER_FILES.items():
+        columns = tables[name].column_names
+        headers = {column: column[2:].replace("_", "/") for column in columns if column.startswith("d_")} | file.headers
+        with open(folder / file.name, "w", encoding="utf-8", newline="") as text:
+            writer = csv.writer(text, delimiter=file.separator, lineterminator="\n", quoting=csv.QUOTE_NONNUMERIC)
+            writer.writerow(headers.get(column, column) for column in columns)
+            writer.writerows(row.values() for row in tables[name].to_pylist())
+    return str(folder)
+
+
 def sound_tables() -> dict[str, pa.Table]:
     """Inputs that pass every check: six countries with a code and two ships without, over 30 days."""
     days = [day(number) for number in range(1, 31)]

@@ -10,10 +10,10 @@ from epipanel.jobs import exports, ingest
 from epipanel.reports.deliveries import quarantine_summary
 from epipanel.sources import delimited
 from epipanel.sources.inputs import Inputs
-from epipanel.sources.provider_files import PROVIDER_FILES, read_delivery, write_delivery
+from epipanel.sources.provider_files import PROVIDER_FILES, read_delivery
 from epipanel.sources.store import Store
 from epipanel.statements import statement
-from tests.datasets import AWKWARD_FILES, MARK, NAN, lines_table, write_inputs
+from tests.datasets import AWKWARD_FILES, MARK, NAN, awkward_tables, lines_table, write_delivery, write_inputs
 from tests.support import assert_same_rows, run_sql, tuples
 
 
@@ -66,8 +66,7 @@ def test_na_is_text_unless_listed_as_null(spark, tmp_path):
 
 def test_a_delivery_reads_back_as_written(spark, awkward, tmp_path):
     inputs = Inputs(spark, awkward)
-    write_delivery(inputs, str(tmp_path))
-    for name, rows in read_delivery(spark, str(tmp_path)).items():
+    for name, rows in read_delivery(spark, write_delivery(tmp_path, awkward_tables())).items():
         assert_same_rows(rows, inputs[name].replace("", None))
 
 

@@ -4,11 +4,9 @@ import pytest
 
 from epipanel import cli
 from epipanel.jobs import refresh
-from epipanel.sources.inputs import Inputs
-from epipanel.sources.provider_files import write_delivery
 from epipanel.sources.store import Store
 from epipanel.statements import statement
-from tests.datasets import MARK, day, moment, sound_tables, table, write_inputs
+from tests.datasets import MARK, day, moment, sound_tables, table, write_delivery, write_inputs
 from tests.support import assert_same_rows, run_sql, tuples
 
 
@@ -84,7 +82,7 @@ def test_a_refused_run_does_not_block_a_later_one(spark, tmp_path):
 
 
 def test_the_command_line_refreshes_from_a_delivery(spark, sound, tmp_path):
-    write_delivery(Inputs(spark, sound), str(tmp_path / "files"))
+    write_delivery(tmp_path / "files", sound_tables())
     only_lists = write_inputs(tmp_path / "lists", {})
     options = ["--input", only_lists, "--delivery", str(tmp_path / "files"), "--output", str(tmp_path / "out")]
     assert cli.main(["refresh", *options, "--run-time", "2024-05-06T07:08:09"]) == 0

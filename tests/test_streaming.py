@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from epipanel.sources.inputs import read_stream
 from epipanel.sources.store import Draft, Store
 from epipanel.statements import statement
 from epipanel.streaming import feed, revisions
@@ -75,10 +76,14 @@ def test_every_feed_row_is_counted_or_quarantined(spark, awkward, tmp_path):
     assert tuples(quarantined.select("reason").distinct()) == [("bad_date",), ("missing_code",)]
 
 
-def test_a_feed_in_one_file_is_worked_off_in_several_batches_once(spark, sound, tmp_path):
+def test_a_backlog_is_worked_off_in_batches_and_only_once(spark, tmp_path):
+    deliver_half(tmp_path / "in", 0)
+    deliver_half(tmp_path / "in", 1)
+    store = Store(spark, str(tmp_path / "store"))
     for _ in range(2):
-        feed.stream_test_estimates(spark, sound, str(tmp_path))
-        assert Store(spark, str(tmp_path)).current().last_batches == {"test_estimates": feed.BACKLOG_BATCHES - 1}
+        totals = feed.keep_daily_totals(read_stream(spark, str(tmp_path / "in"), "testing_feed", 1), store)
+        assert store.current().number == 2
+        assert_same_rows(totals, run_sql(tmp_path / "in", statement("fetched_totals")))
 
 
 def test_a_late_revision_joins_two_sessions(spark, tmp_path):
