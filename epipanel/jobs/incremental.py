@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epipanel.jobs.merges import merge_cells, merge_reports
-from epipanel.operators.joins import measure_keys
 from epipanel.operators.latest import on_greatest
 from epipanel.operators.screening import first_that_applies
 from epipanel.plans.cases import LOCATION, collapse
+from epipanel.plans.dimension import LookupKeys
 from epipanel.plans.pipeline import Pipeline
 from epipanel.plans.revisions import RevisedPipeline
 from epipanel.session import run_together
@@ -41,24 +41,21 @@ def restate_history(draft: Draft, inputs: Inputs, series_revisions: DataFrame, f
         partial(merge_cells, draft, "applied_series_revisions", series_revisions),
         partial(merge_reports, draft, "applied_feed_revisions", feed_revisions),
     )
-    changed_series = collapse(changed_cells, inputs["collapse_list"])
-    touched = draft.replace("touched", touched_locations(draft.read("locations"), changed_series, changed_reports))
-    size = touched.count()
-    if size == 0:
-        return 0
-
     revised = RevisedPipeline(inputs, draft.read("applied_series_revisions"), draft.read("applied_feed_revisions"))
-    draft.upsert("history", revised.restricted_to(touched).history(locations=touched), ["lu_id"], replacing=touched)
-    draft.replace("snapshot", on_greatest(draft.read("history"), "date"))
+    changes = collapse(changed_cells, inputs["collapse_list"]), changed_reports
+    touched = draft.replace("touched", touched_locations(draft.read("locations"), *changes, revised.keys))
+    size = touched.count()
+    if size:
+        draft.upsert("history", revised.restricted_to(touched).history(locations=touched), ["lu_id"], replacing=touched)
+        draft.replace("snapshot", on_greatest(draft.read("history"), "date"))
     return size
 
 
-def touched_locations(locations: DataFrame, changed_series: DataFrame, changed_reports: DataFrame) -> DataFrame:
-    """The locations whose case series changed, or whose code's test reports did."""
-    series = changed_series.select(*LOCATION).distinct().withColumn("cases_changed", F.lit(True))
-    codes = changed_reports.select(F.col("iso_code").alias("iso3")).distinct().withColumn("tests_changed", F.lit(True))
-    by_location, by_code = measure_keys(locations, LOCATION, ["iso3"])
-    flagged = by_code.join(by_location.join(locations, series, ["lu_id"], "left"), codes, ["lu_id"], "left")
+def touched_locations(locations: DataFrame, cells: DataFrame, reports: DataFrame, keys: LookupKeys) -> DataFrame:
+    """The locations with one of the changed ``cells``, or whose code has one of the changed ``reports``."""
+    series = cells.select(*LOCATION).distinct().withColumn("cases_changed", F.lit(True))
+    codes = reports.select(F.col("iso_code").alias("iso3")).distinct().withColumn("tests_changed", F.lit(True))
+    flagged = keys.iso3.join(keys.location.join(locations, series, ["lu_id"], "left"), codes, ["lu_id"], "left")
     return flagged.where(F.col("cases_changed") | F.col("tests_changed")).fillna(False)
 
 

@@ -123,11 +123,11 @@ def update_estimates_from_join(spark: SparkSession, data_dir: str, output_dir: s
     key = ["lu_id", "date"]
     if "estimates" not in store:
         announced = F.col("tested_announced").cast("double").alias("tested_estimated")
-        estimates = per_location(locations, estimate_tests(totals))
+        estimates = per_location(locations, estimate_tests(totals), pipeline.keys)
         store.publish(estimates=estimates.select(*key, announced, F.lit(False).alias("overwritten")))
 
     chosen = geometric_tests(totals).where((F.col("reports") >= 2) & F.isnotnull("tested_geometric"))
-    patch = per_location(locations, chosen).select(
+    patch = per_location(locations, chosen, pipeline.keys).select(
         *key, F.col("tested_geometric").alias("tested_estimated"), F.lit(True).alias("overwritten")
     )
     return store.publish(estimates=update_from(store.read("estimates"), patch, key)).read("estimates")

@@ -1,9 +1,11 @@
 """The location dimension: lookup rows with surrogate ids, map names and country groups."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epipanel.operators.joins import balanced_join
+from epipanel.operators.joins import JoinKey, measure_keys
 from epipanel.operators.ranking import number_rows
 from epipanel.plans.cases import LOCATION, fill_province
 
@@ -22,6 +24,19 @@ LOOKUP_COLUMNS = (
 DIMENSION_COLUMNS = ("lu_id", *LOOKUP_COLUMNS, "country_region_map", "country_group")
 
 
+class LookupKeys(NamedTuple):
+    """The keys on which other tables join to lookup rows. Districts repeat them, so any may be hot."""
+
+    location: JoinKey
+    iso2: JoinKey
+    iso3: JoinKey
+
+    @classmethod
+    def measure(cls, lookup: DataFrame) -> "LookupKeys":
+        """Measure all three in one pass. The result also serves for any part of these rows."""
+        return cls(*measure_keys(lookup, LOCATION, ["iso2"], ["iso3"]))
+
+
 def number_lookup(lookup: DataFrame, start: int = 0) -> DataFrame:
     """Give every lookup row its ``lu_id``: its place in the provider's file, which is ``uid`` order.
 
@@ -30,23 +45,18 @@ def number_lookup(lookup: DataFrame, start: int = 0) -> DataFrame:
     return number_rows(fill_province(lookup), "uid", "lu_id", start).select("lu_id", *lookup.columns)
 
 
-def keep_reporting(lookup: DataFrame, reporting: DataFrame) -> DataFrame:
-    """The lookup rows of the distinct locations in ``reporting``."""
-    return balanced_join(lookup, reporting, LOCATION, ["uid"], "left_semi")
-
-
 def add_map_name(locations: DataFrame, aliases: DataFrame) -> DataFrame:
     """Add ``country_region_map``: the country's alias for the map, else its own name."""
     joined = locations.join(aliases, "country_region", "left")
     return joined.withColumn("country_region_map", F.coalesce("country_region_map", "country_region"))
 
 
-def add_country_group(locations: DataFrame, groups: DataFrame) -> DataFrame:
+def add_country_group(locations: DataFrame, groups: DataFrame, keys: LookupKeys) -> DataFrame:
     """Add ``country_group`` by ``iso2``, null matching null; '' for a code without a group.
 
     The list is kept by hand. A code that it holds twice takes its least group, so that no
     location is counted twice.
     """
     assigned = groups.groupBy("iso2").agg(F.min("country_group").alias("country_group"))
-    joined = balanced_join(locations, assigned, ["iso2"], ["uid"], "left", match_nulls=True)
+    joined = keys.iso2.join(locations, assigned, ["uid"], "left", match_nulls=True)
     return joined.fillna({"country_group": ""})

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from epipanel.functions.dates import parse_iso_day
 from epipanel.functions.numbers import finite_or_zero, round_half_even, zero_to_null
-from epipanel.operators.joins import balanced_join
 from epipanel.operators.screening import Screened, screen
 from epipanel.operators.series import by_date, carried_forward, estimate_linear, interpolate_exponential, position
+from epipanel.plans.dimension import LookupKeys
 
 CODE_DAY = ("iso_code", "date")
 REPORTER_DAY = ("iso_code", "location_name", "date")
@@ -65,7 +65,7 @@ def geometric_tests(totals: DataFrame) -> DataFrame:
     return filled.withColumn("reports", reports)
 
 
-def per_location(locations: DataFrame, per_code: DataFrame) -> DataFrame:
+def per_location(locations: DataFrame, per_code: DataFrame, keys: LookupKeys) -> DataFrame:
     """Re-key rows from ``iso_code`` to ``lu_id``. Locations that share a code each get all its rows."""
-    codes = locations.where(F.isnotnull("iso3")).select("lu_id", F.col("iso3").alias("iso_code"))
-    return balanced_join(codes, per_code, ["iso_code"], ["lu_id"]).drop("iso_code")
+    codes = locations.select("lu_id", "iso3")
+    return keys.iso3.join(codes, per_code.withColumnRenamed("iso_code", "iso3"), ["lu_id"]).drop("iso3")

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from epipanel.functions.measures import PERIODS, active_cases, probably_recovered
-from epipanel.operators.joins import measure_keys
 from epipanel.operators.latest import on_greatest
 from epipanel.operators.packed import day_slot, never_broadcast, unpack
 from epipanel.operators.series import add_lags, by_date
 from epipanel.plans.cases import LOCATION, METRICS
+from epipanel.plans.dimension import LookupKeys
 from epipanel.plans.feed import TEST_COLUMNS
 from epipanel.sources.scratch import stage
 
@@ -31,7 +31,7 @@ HISTORY_COLUMNS = ("lu_id", *LOCATION, "date", *FIGURES)
 
 
 def daily_history(
-    locations: DataFrame, cases: DataFrame, estimates: DataFrame, attributes: Sequence[str] = ()
+    locations: DataFrame, cases: DataFrame, estimates: DataFrame, keys: LookupKeys, attributes: Sequence[str] = ()
 ) -> DataFrame:
     """One row per location and day on which both providers have data.
 
@@ -43,10 +43,9 @@ def daily_history(
     only if so many locations share one code that it has to be split.
     """
     coded = locations.where(F.isnotnull("iso3")).select(*dict.fromkeys(["lu_id", "iso3", *LOCATION, *attributes]))
-    by_location, by_code = measure_keys(coded, LOCATION, ["iso3"])
-    with_cases = by_location.join(coded, never_broadcast(cases), ["lu_id"])
+    with_cases = keys.location.join(coded, never_broadcast(cases), ["lu_id"])
     days = (
-        by_code.join(with_cases, estimates.withColumnRenamed("iso_code", "iso3"), ["lu_id"])
+        keys.iso3.join(with_cases, estimates.withColumnRenamed("iso_code", "iso3"), ["lu_id"])
         .withColumn("_slot", day_slot(F.col("days"), F.col("date")))
         .where(F.col("_slot") >= 0)
         .select(*coded.columns, "date", *(F.get(metric, "_slot").alias(metric) for metric in METRICS), *TEST_COLUMNS)

@@ -1,8 +1,9 @@
 """The wiring from input tables to derived ones. Jobs and reports start here."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from epipanel.operators.packed import align
 from epipanel.operators.wide import WideRows
 from epipanel.plans.cases import LOCATION, METRICS, collapse, located, screen_wide, without_collapsed_provinces
-from epipanel.plans.dimension import DIMENSION_COLUMNS, add_country_group, add_map_name, keep_reporting, number_lookup
+from epipanel.plans.dimension import DIMENSION_COLUMNS, LookupKeys, add_country_group, add_map_name, number_lookup
 from epipanel.plans.feed import daily_totals, estimate_tests, screen_feed
 from epipanel.plans.history import daily_history, snapshot_of
 from epipanel.session import run_together
@@ -69,7 +70,8 @@ class Pipeline:
 
     def locations(self, *attributes: str) -> DataFrame:
         """The numbered lookup rows that have a series, with map name and group if asked for."""
-        return self._describe(keep_reporting(self.numbered_lookup, self.reporting()), attributes)
+        lookup, keys, reporting = self._declare(lambda: self.numbered_lookup, lambda: self.keys, self.reporting)
+        return self._describe(keys.location.join(lookup, reporting, ["uid"], "left_semi"), attributes)
 
     def dimension(self) -> DataFrame:
         """The whole location dimension."""
@@ -77,15 +79,14 @@ class Pipeline:
 
     def history(self, *attributes: str, locations: DataFrame | None = None) -> DataFrame:
         """The daily history with some dimension ``attributes``, for all or the given locations."""
-        # Declaring a side runs small jobs that read schemas and count ids, so the three are declared at once.
-        sides = run_together(
-            self.inputs.spark,
-            # The join with the cases drops the lookup rows without a series by itself.
-            lambda: self._describe(self.numbered_lookup, attributes) if locations is None else locations,
+        # The join with the cases drops the lookup rows without a series by itself.
+        lookup, keys, cases, estimates = self._declare(
+            lambda: self.numbered_lookup if locations is None else locations,
+            lambda: self.keys,
             lambda: align(self.series(), LOCATION),
             lambda: estimate_tests(self.feed_totals()),
         )
-        return daily_history(*sides, attributes)
+        return daily_history(self._describe(lookup, attributes), cases, estimates, keys, attributes)
 
     def snapshot(self, *attributes: str) -> DataFrame:
         """The history's rows for its latest date."""
@@ -115,10 +116,21 @@ class Pipeline:
         """The lookup rows that could have a series, with their ids."""
         return without_collapsed_provinces(number_lookup(self.inputs["location_lookup"]), self.inputs["collapse_list"])
 
+    @cached_property
+    def keys(self) -> LookupKeys:
+        """How to join other tables to locations without overloading a task."""
+        lookup = located(self.inputs["location_lookup"])
+        return LookupKeys.measure(without_collapsed_provinces(lookup, self.inputs["collapse_list"]))
+
+    def _declare(self, *parts: Callable[[], Any]) -> list[Any]:
+        # Declaring a part runs small jobs that read schemas and count keys, so all are declared at once.
+        return run_together(self.inputs.spark, *parts)
+
     def _describe(self, locations: DataFrame, attributes: Sequence[str]) -> DataFrame:
-        if "country_group" in attributes:
-            locations = add_country_group(locations, self.inputs["country_groups"])
-        if "country_region_map" in attributes:
+        wanted = set(attributes) - set(locations.columns)
+        if "country_group" in wanted:
+            locations = add_country_group(locations, self.inputs["country_groups"], self.keys)
+        if "country_region_map" in wanted:
             locations = add_map_name(locations, self.inputs["map_aliases"])
         return locations
 

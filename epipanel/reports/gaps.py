@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from epipanel.functions.numbers import clip_lower, finite, positive, zero_to_null
 from epipanel.operators import series
-from epipanel.operators.joins import balanced_join
 from epipanel.operators.packed import unpack
 from epipanel.operators.screening import first_that_applies
 from epipanel.plans.cases import LOCATION
@@ -78,7 +77,7 @@ def reporting_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max(F.when(is_report, F.col("date"))).alias("last_report"),
         F.max("silent_rows").alias("longest_gap_rows"),
     )
-    profiles = balanced_join(pipeline.locations().select("lu_id", "iso3"), per_code, ["iso3"], ["lu_id"], "left")
+    profiles = pipeline.keys.iso3.join(pipeline.locations().select("lu_id", "iso3"), per_code, ["lu_id"], "left")
     rules = {"none": F.col("reports") == 0, "carry": F.col("reports") == 1, "linear": F.lit(True)}
     return profiles.fillna(0).select("lu_id", *per_code.columns, first_that_applies(rules).alias("estimation_rule"))
 

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epipanel.functions.numbers import finite, round_half_even
-from epipanel.operators.joins import balanced_join
 from epipanel.operators.packed import combined_days, never_broadcast, one_per_row, unpack
 from epipanel.operators.screening import first_that_applies
 from epipanel.operators.series import by_date
@@ -133,7 +132,7 @@ def fact_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     complete_days = F.size(combined_days(METRICS, "inner")).cast("long").alias("series_days")
     available = pipeline.series_days().select(*LOCATION, complete_days)
     audited = (
-        balanced_join(pipeline.locations(), available, LOCATION, ["lu_id"])
+        pipeline.keys.location.join(pipeline.locations(), available, ["lu_id"])
         .join(covered, "lu_id", "left")
         .fillna(0, ["history_rows", "stretched_week_lags"])
         .withColumn("days_behind", F.datediff(covered.agg(F.max("last_date")).scalar(), "last_date").cast("long"))
@@ -187,7 +186,7 @@ def provider_case_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
     """
     pipeline = Pipeline.from_folder(spark, data_dir)
     places = pipeline.locations().where(F.isnotnull("iso3")).select("iso3", *LOCATION).distinct()
-    series = balanced_join(places, never_broadcast(confirmed_series(pipeline.inputs)), LOCATION, ["iso3"])
+    series = pipeline.keys.location.join(places, never_broadcast(confirmed_series(pipeline.inputs)), ["iso3"])
     feed = screen_feed(pipeline.inputs["testing_feed"]).accepted.select(
         F.col("iso_code").alias("iso3"), "date", finite(F.col("total_cases")).alias("fed")
     )

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from epipanel.functions.arrays import differences, sorted_median
 from epipanel.functions.dates import week_start
 from epipanel.functions.measures import per_100k
-from epipanel.operators.joins import balanced_join
 from epipanel.operators.packed import align, never_broadcast, unpack, value_on
 from epipanel.operators.ranking import median_within, rank_within
 from epipanel.operators.screening import computed_once
@@ -31,7 +30,7 @@ def rolling_incidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     pipeline = Pipeline.from_folder(spark, data_dir)
     locations = pipeline.locations("country_group").select("lu_id", *LOCATION, "country_group", "population")
-    series = balanced_join(locations, never_broadcast(confirmed_series(pipeline.inputs)), LOCATION, ["lu_id"])
+    series = pipeline.keys.location.join(locations, never_broadcast(confirmed_series(pipeline.inputs)), ["lu_id"])
     days = stage(series.drop(*LOCATION), "series").select("*", F.posexplode("days").alias("slot", "date"))
 
     def new_cases(span: int) -> Column:

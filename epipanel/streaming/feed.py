@@ -35,13 +35,13 @@ def keep_daily_totals(feed: DataFrame, store: Store) -> DataFrame:
     return store.read("daily_totals", if_absent=totals.schema)
 
 
-def keep_test_estimates(feed: DataFrame, locations: DataFrame, store: Store) -> DataFrame:
+def keep_test_estimates(feed: DataFrame, pipeline: Pipeline, store: Store) -> DataFrame:
     """Keep ``test_estimates`` current from a stream of feed rows, and return the table.
 
-    One row can move estimates anywhere in its code's series. So each batch adds its sums to the
-    stored ones, and the locations of the codes that it touches are estimated again in full.
+    ``pipeline`` gives the locations. One row can move estimates anywhere in its code's series, so
+    each batch adds its sums to the stored ones and the codes that it touches are estimated again.
     """
-    codes = stage(locations.select("lu_id", "iso3"), "codes")
+    codes = stage(pipeline.locations().select("lu_id", "iso3"), "codes")
 
     def apply(draft: Draft, batch: DataFrame) -> None:
         arrived = draft.append("batch_totals", daily_totals(batch))
@@ -49,7 +49,7 @@ def keep_test_estimates(feed: DataFrame, locations: DataFrame, store: Store) ->
         # A code has at most one row per day and batch here, so one shuffle serves the sum and the windows.
         by_code = touched.repartition("iso_code")
         totals = by_code.groupBy(*CODE_DAY).agg(F.sum("tested_reported").alias("tested_reported"))
-        draft.upsert("test_estimates", per_location(codes, estimate_tests(totals)), ["lu_id"])
+        draft.upsert("test_estimates", per_location(codes, estimate_tests(totals), pipeline.keys), ["lu_id"])
 
     drain(store.spark, into_store(screen_feed(feed).accepted, store, "test_estimates", apply))
     return store.read("test_estimates", if_absent=ESTIMATES_SCHEMA)
@@ -81,8 +81,8 @@ def stream_feed_daily_totals(spark: SparkSession, data_dir: str, output_dir: str
 
 def stream_test_estimates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every location's test estimates, restated as reports arrive."""
-    locations = Pipeline.from_folder(spark, data_dir).locations()
-    return keep_test_estimates(read_stream(spark, data_dir, "testing_feed"), locations, Store(spark, output_dir))
+    pipeline = Pipeline.from_folder(spark, data_dir)
+    return keep_test_estimates(read_stream(spark, data_dir, "testing_feed"), pipeline, Store(spark, output_dir))
 
 
 def stream_feed_lateness(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
