@@ -12,7 +12,7 @@ from epipanel.plans.checks import EXPECTED_CODELESS_LOCATIONS
 from epipanel.session import build_session
 
 # Options of ``run`` that only some jobs take, by the name of the job's parameter.
-JOB_OPTIONS = {"output_dir": "--output", "lu_id": "--lu-id", "seed": "--seed"}
+JOB_OPTIONS = {"output_dir": "--output", "lu_id": "--lu-id", "seed": "--seed", "as_of": "--as-of"}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -80,5 +80,6 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output", dest="output_dir", help="store that the job keeps its tables in")
     run.add_argument("--lu-id", type=int, help="location to drill into")
     run.add_argument("--seed", type=int, help="seed of a sample or a clustering")
+    run.add_argument("--as-of", type=dt.datetime.fromisoformat, help="ISO time up to which revisions count")
     run.set_defaults(command=_run)
     return parser

@@ -39,10 +39,11 @@ def week_start(day: Column) -> Column:
     return F.date_sub(day, F.weekday(day))
 
 
+def in_utc(time: dt.datetime) -> dt.datetime:
+    """The same instant in UTC. A time without a zone is taken to be UTC already."""
+    return time.astimezone(dt.UTC) if time.tzinfo else time.replace(tzinfo=dt.UTC)
+
+
 def run_stamp(run_time: dt.datetime | None) -> str | None:
-    """Format a run time in UTC. A time without a zone is taken to be UTC already."""
-    if run_time is None:
-        return None
-    if run_time.tzinfo is not None:
-        run_time = run_time.astimezone(dt.UTC)
-    return run_time.strftime(RUN_STAMP_FORMAT)
+    """Format a run time in UTC."""
+    return None if run_time is None else in_utc(run_time).strftime(RUN_STAMP_FORMAT)

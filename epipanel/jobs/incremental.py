@@ -6,13 +6,15 @@ those winners. Its whole series is replaced, because one report moves estimates
 days. A store therefore belongs to one fetch of those tables; after the next, start a new one.
 """
 
+import datetime as dt
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epipanel.functions.dates import in_utc
 from epipanel.jobs.merges import merge_cells, merge_reports
-from epipanel.operators.latest import on_greatest
+from epipanel.operators.latest import newest_instant, on_greatest
 from epipanel.operators.screening import first_that_applies
 from epipanel.plans.cases import LOCATION, collapse
 from epipanel.plans.dimension import LookupKeys
@@ -100,3 +102,19 @@ def restated_history_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     published = Pipeline(inputs)
     revised = RevisedPipeline.from_logs(inputs, inputs["series_revisions"], inputs["feed_revisions"])
     return history_changes(published.history(), revised.history(locations=published.numbered_lookup))
+
+
+def snapshot_as_of(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """The snapshot with only the revisions issued by some instant; by default a day before the newest.
+
+    It reproduces what the dashboard could have shown then, without any stored version.
+    """
+    inputs = Inputs(spark, data_dir)
+    series_log, feed_log = inputs["series_revisions"], inputs["feed_revisions"]
+    if as_of is None:
+        newest = newest_instant(series_log.select("issued_at").union(feed_log.select("issued_at")), "issued_at")
+        if newest is None:
+            return Pipeline(inputs).snapshot()
+        as_of = newest - dt.timedelta(days=1)
+    issued = F.col("issued_at") <= in_utc(as_of)
+    return RevisedPipeline.from_logs(inputs, series_log.where(issued), feed_log.where(issued)).snapshot()

@@ -8,6 +8,7 @@ large for the location, so that noise around a few cases a day makes no waves.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from epipanel.functions.arrays import array_sum
 from epipanel.operators.packed import unpack
 from epipanel.operators.screening import computed_once
 from epipanel.operators.series import by_date
@@ -47,20 +48,25 @@ def waves(levels: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list(F.struct("date", "new_cases", "level"))).alias("curve"),
         F.greatest(MIN_SWING_SHARE * F.max("level"), F.lit(MIN_SWING_CASES)).alias("min_swing"),
         F.sum("new_cases").alias("total"),
-        F.max("date").alias("last_date"),
     )
-    cut = computed_once(curves.where(F.col("total") > 0), starts=_later_starts(F.col("curve"), F.col("min_swing")))
-    days = cut.select(*LOCATION, "total", "last_date", "starts", F.inline("curve"))
-    wave_no = 1 + F.size(F.filter("starts", lambda start: start <= F.col("date")))
-    is_last = F.max("date") == F.max("last_date")
-    return days.groupBy(*LOCATION, wave_no.alias("wave_no")).agg(
-        F.min("date").alias("start_date"),
-        F.min_by("date", F.struct(-F.col("level"), "date")).alias("peak_date"),
-        F.max("date").alias("end_date"),
-        F.max("level").alias("peak_daily_cases"),
-        F.sum("new_cases").alias("cases"),
-        (F.sum("new_cases") / F.max("total")).alias("share_of_cases"),
-        (is_last & (SWING_FACTOR * F.max_by("level", "date") > F.max("level"))).alias("ongoing"),
+    # Each wave is a slice of its location's curve, from its own start up to the next wave's.
+    cut = computed_once(curves.where(F.col("total") > 0), starts=_starts(F.col("curve.level"), F.col("min_swing")))
+    numbered = cut.select("*", F.posexplode("starts").alias("wave", "start"))
+    next_start = F.get("starts", F.col("wave") + 1)
+    length = F.coalesce(next_start, F.size("curve")) - F.col("start")
+    sliced = numbered.withColumn("days", F.slice("curve", F.col("start") + 1, length))
+    sized = sliced.withColumns({"peak": F.array_max("days.level"), "cases": array_sum(F.col("days.new_cases"), "long")})
+    last_day = F.element_at("days", -1)
+    return sized.select(
+        *LOCATION,
+        (F.col("wave") + 1).alias("wave_no"),
+        F.get("days", 0)["date"].alias("start_date"),
+        F.element_at("days", F.array_position("days.level", F.col("peak")).cast("int"))["date"].alias("peak_date"),
+        last_day["date"].alias("end_date"),
+        F.col("peak").alias("peak_daily_cases"),
+        "cases",
+        (F.col("cases") / F.col("total")).alias("share_of_cases"),
+        (next_start.isNull() & (SWING_FACTOR * last_day["level"] > F.col("peak"))).alias("ongoing"),
     )
 
 
@@ -69,27 +75,28 @@ def segment_epidemic_waves(spark: SparkSession, data_dir: str) -> DataFrame:
     return waves(daily_levels(confirmed_series(Inputs(spark, data_dir))))
 
 
-def _later_starts(curve: Column, min_swing: Column) -> Column:
-    """The first days of all waves but the first, from one walk along the curve.
+def _starts(levels: Column, min_swing: Column) -> Column:
+    """The zero-based places at which waves start, from one walk along the levels.
 
-    The walk holds the ``extreme`` so far: a peak while ``low_on`` is null, else the low of that day.
+    The walk holds the ``extreme`` so far: a peak while ``low_at`` is null, else the low at that place.
     """
-    rising = F.lit(None).cast("date")
+    rising = F.lit(None).cast("int")
 
-    def state(extreme: Column, low_on: Column, starts: Column) -> Column:
-        return F.struct(extreme.alias("extreme"), low_on.alias("low_on"), starts.alias("starts"))
+    def state(extreme: Column, low_at: Column, starts: Column) -> Column:
+        return F.struct(extreme.alias("extreme"), low_at.alias("low_at"), starts.alias("starts"))
 
     def is_swing(low: Column, high: Column) -> Column:
         return (high >= SWING_FACTOR * low) & (high - low >= min_swing)
 
     def step(walk: Column, day: Column) -> Column:
-        extreme, low_on, starts, level = walk["extreme"], walk["low_on"], walk["starts"], day["level"]
-        is_new_low = F.when(low_on.isNull(), is_swing(level, extreme)).otherwise(level <= extreme)
+        extreme, low_at, starts, level = walk["extreme"], walk["low_at"], walk["starts"], day["level"]
+        is_new_low = F.when(low_at.isNull(), is_swing(level, extreme)).otherwise(level <= extreme)
         return (
-            F.when(is_new_low, state(level, day["date"], starts))
-            .when(low_on.isNull(), state(F.greatest(extreme, level), rising, starts))
-            .when(is_swing(extreme, level), state(level, rising, F.array_append(starts, low_on)))
+            F.when(is_new_low, state(level, day["place"], starts))
+            .when(low_at.isNull(), state(F.greatest(extreme, level), rising, starts))
+            .when(is_swing(extreme, level), state(level, rising, F.array_append(starts, low_at)))
             .otherwise(walk)
         )
 
-    return F.aggregate(curve, state(F.lit(0.0), rising, F.array().cast("array<date>")), step)["starts"]
+    days = F.arrays_zip(levels.alias("level"), F.sequence(F.lit(0), F.size(levels) - 1).alias("place"))
+    return F.aggregate(days, state(F.lit(0.0), rising, F.array(F.lit(0))), step)["starts"]

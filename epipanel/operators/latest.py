@@ -1,5 +1,6 @@
 """Picking the newest of several rows: per key, against a stored table, or across a whole table."""
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -34,3 +35,9 @@ def newer_than(candidates: DataFrame, stored: DataFrame, key: Sequence[str], ord
 def on_greatest(rows: DataFrame, column: str) -> DataFrame:
     """The rows that hold the whole table's greatest value of a column."""
     return rows.where(F.col(column) == rows.agg(F.max(column)).scalar())
+
+
+def newest_instant(rows: DataFrame, column: str) -> dt.datetime | None:
+    """The greatest value of a timestamp column, in UTC whatever the machine's zone; None without rows."""
+    (micros,) = rows.agg(F.unix_micros(F.max(column))).first()
+    return None if micros is None else dt.datetime.fromtimestamp(0, dt.UTC) + dt.timedelta(microseconds=micros)

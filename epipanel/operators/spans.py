@@ -48,7 +48,8 @@ def validity_spans(entries: DataFrame, key: Sequence[str], time: str, value: str
             F.expr("lead(_changed_at) IGNORE NULLS").over(across).alias("_later"),
         )
     )
-    versions = changes.join(links, stretch).where((F.col("_place") > 1) | ~repeats)
+    # The changes already lie sorted by stretch, and there can be as many links as changes.
+    versions = changes.join(links.hint("merge"), stretch).where((F.col("_place") > 1) | ~repeats)
     return versions.select(
         *key,
         (F.col("_offset") + F.col("_place")).cast("int").alias("version_no"),

@@ -61,6 +61,14 @@ def test_a_few_revisions_restate_only_their_locations(spark, tmp_path):
     assert history.where("country_region = 'Land B'").isEmpty()
 
 
+def test_an_earlier_snapshot_has_the_revisions_issued_by_then(spark, tmp_path):
+    cell = {"metric": "deaths", "country_region": "Land A", "series_date": day(30), "received_at": moment(99)}
+    log = [{**cell, "revision_id": minute, "issued_at": moment(minute), "cumulative": minute} for minute in (10, 11)]
+    data_dir = write_inputs(tmp_path, {**sound_tables(), "series_revisions": table("series_revisions", log)})
+    snapshot = incremental.snapshot_as_of(spark, data_dir, moment(10).replace(tzinfo=None))
+    assert snapshot.where("country_region = 'Land A'").first().deaths == 10
+
+
 def test_later_lookup_files_move_no_id(spark, awkward, tmp_path):
     first_file = {"raw_file_lines": lines_table({8: AWKWARD_FILES[8]})}
     store = str(tmp_path / "store")

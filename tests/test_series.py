@@ -1,4 +1,8 @@
+import bisect
+
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -60,6 +64,30 @@ def test_estimated_tests(estimates, case):
     assert rows.tested_is_extrapolated.tolist() == [int(report == 0) for report in reports]
 
 
+def estimated_one_by_one(reports):
+    known = [place for place, report in enumerate(reports) if report]
+    for place, report in enumerate(reports):
+        if len(known) < 2:
+            yield round(sum(reports[: place + 1]))
+        else:
+            segment = min(max(bisect.bisect(known, place) - 1, 0), len(known) - 2)
+            a, b = known[segment : segment + 2]
+            yield round(max(report or (reports[b] - reports[a]) / (b - a) * (place - a) + reports[a], 0))
+
+
+REPORTS = st.one_of(st.just(0.0), st.integers(-20, 200).map(lambda halves: halves / 2), st.floats(0, 1e15))
+SERIES = st.lists(REPORTS, max_size=12)
+
+
+@settings(max_examples=10, deadline=None, database=None)
+@given(all_reports=st.lists(SERIES, min_size=20, max_size=20), chance=st.randoms(use_true_random=True))
+def test_estimates_of_any_series_in_any_row_order(spark, all_reports, chance):
+    rows = [(f"{code:02}", day(n), report) for code, own in enumerate(all_reports) for n, report in enumerate(own)]
+    totals = spark.createDataFrame(chance.sample(rows, len(rows)), "iso_code string, date date, tested_reported double")
+    estimated = [tested for _, _, tested in tuples(estimate_tests(totals).select("iso_code", "date", "tested"))]
+    assert estimated == [value for reports in all_reports for value in estimated_one_by_one(reports)]
+
+
 def test_lags_fill_absent_rows_and_nulls_with_zero(spark, window):
     lagged = series.add_lags(one_series(spark, [1, _, 3, 4]), window, ["value"], [1, 2])
     assert (column(lagged, "lag_1_value"), column(lagged, "lag_2_value")) == ([0, 1, 0, 3], [0, 0, 1, 0])
