@@ -1,6 +1,8 @@
 """Small metadata files on whatever Hadoop file system holds the tables."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -60,6 +62,17 @@ def create_temporary_folder(spark: SparkSession, parent: str, label: str) -> str
     return path
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, label: str) -> Iterator[str]:
+    """Make a new, uniquely named folder in ``parent``, and remove it when the block ends."""
+    path = create_temporary_folder(spark, parent, label)
+    try:
+        yield path
+    finally:
+        files, location = _open(spark, path)
+        files.delete(location, True)
+
+
 def _open(spark: SparkSession, path: str) -> tuple[Any, Any]:
     context = spark.sparkContext
     location = context._jvm.org.apache.hadoop.fs.Path(path)

@@ -1,13 +1,18 @@
 """Intermediate tables in the cluster's shared folder, where they outlive any executor."""
 
+import itertools
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epipanel.sources.filesystem import create_temporary_folder
+from epipanel.sources.filesystem import create_temporary_folder, temporary_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+Keep = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without one."""
@@ -31,6 +36,17 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
 
     Unlike a checkpoint, the table has a known size and can be read one column at a time.
     """
-    path = f"{scratch_folder(rows.sparkSession, label)}/rows"
+    return _written(rows, f"{scratch_folder(rows.sparkSession, label)}/rows")
+
+
+@contextmanager
+def workspace(spark: SparkSession, label: str) -> Iterator[Keep]:
+    """A function like ``stage`` whose tables are removed when the block ends."""
+    numbers = itertools.count()
+    with temporary_folder(spark, shared_folder(spark), f"epipanel-{label}") as folder:
+        yield lambda rows: _written(rows, f"{folder}/{next(numbers)}")
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
