@@ -115,7 +115,7 @@ def _place(pieces: DataFrame, capacity: int, keep: Keep) -> DataFrame:
     is_placed, opened = ~_is_gap() & F.col("sequence").isNotNull(), 0
     while line := _Line.of(unsettled, capacity):
         new_sequence, opened = line.openings(capacity, opened)
-        outcome = keep(_shrink_gaps(line.matched(new_sequence)))
+        outcome = keep(_update_gaps(line.matched(new_sequence), capacity))
         placed.append(outcome.where(is_placed))
         unsettled = outcome.where(~is_placed)
     return reduce(DataFrame.union, placed)
@@ -207,9 +207,16 @@ def _offers(unsettled: DataFrame, waiting: np.ndarray, gaps: np.ndarray) -> tupl
     return unsettled.where(F.col("size") >= shortest).withColumn("offered", F.explode(sizes)), offered
 
 
-def _shrink_gaps(matched: DataFrame) -> DataFrame:
-    """The pieces, and each gap once, less the pieces that it has just taken."""
-    sequence = Window.partitionBy(F.coalesce("sequence", -1 - F.col("piece")))
-    taken = F.sum(F.when(_is_gap(), 0).otherwise(F.col("size"))).over(sequence)
-    size = F.col("size") - F.when(_is_gap(), taken).otherwise(0)
-    return matched.where(F.col("offered") == F.col("size")).select("piece", "sequence", size.cast("int").alias("size"))
+def _update_gaps(matched: DataFrame, capacity: int) -> DataFrame:
+    """The pieces, and one gap per open sequence: its room less the pieces that it has just taken.
+
+    A group is one sequence's pieces, so at most ``capacity`` rows, or one waiting piece.
+    """
+    piece = F.when(~_is_gap(), F.struct("piece", "size"))
+    groups = matched.groupBy("sequence", F.when(F.col("sequence").isNull(), F.col("piece")).alias("waiting"))
+    room = F.coalesce(F.max(F.when(_is_gap(), F.col("size"))), F.lit(capacity))
+    left = room - F.coalesce(F.sum(piece["size"]), F.lit(0))
+    gap = F.struct(F.lit(None).cast("long").alias("piece"), F.col("left").cast("int").alias("size"))
+    members = F.when(F.col("sequence").isNull(), F.col("pieces")).otherwise(F.array_append("pieces", gap))
+    updated = groups.agg(F.collect_list(piece).alias("pieces"), left.alias("left"))
+    return updated.select("sequence", F.inline(members)).select("piece", "sequence", "size")
