@@ -9,11 +9,15 @@ from pyspark.sql import functions as F
 
 from epipanel.llm.decontamination import find_contamination
 from epipanel.llm.language import fit_languages, identify_languages
+from epipanel.llm.near_duplicates import find_near_duplicates
 from epipanel.llm.packing import cut_pieces, pack
 from epipanel.llm.sharding import assign_shards
 from epipanel.llm.token_counts import count_tokens
 from epipanel.llm.tokenizing import tokenizer_path
+from epipanel.llm.toxicity import fit_toxicity, score_toxicity
+from epipanel.llm.urls import ALLOW, BLOCK, Rule, fit_segmenter, fit_url_model, has_host_word, judge_urls
 from epipanel.sources.inputs import read_table
+from epipanel.sources.scratch import stage
 
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 COUNTING_TOKENIZER = "word_bpe_49k.json"
@@ -21,6 +25,13 @@ END_OF_DOCUMENT_ID = 2
 
 FOLDS = 5
 
+URL_RULES = (
+    Rule(BLOCK, "net", "/"),
+    Rule(ALLOW, "example.net", "/en/"),
+    Rule(BLOCK, "example.com", "/de/"),
+    Rule(ALLOW, "org", "/fr/"),
+)
+
 
 def is_held_out() -> Column:
     """True for the fifth of the documents that no model learns from, so that they can measure it."""
@@ -69,3 +80,24 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The bytes and tokens of every document, and whether it is longer than 2,048 tokens."""
     return count_tokens(read_table(spark, data_dir, "documents"), tokenizer_path(COUNTING_TOKENIZER, tokenizer_dir))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of every document with its evidence, learned from the labels that are not held out."""
+    documents = read_table(spark, data_dir, "documents")
+    scored = score_toxicity(documents, fit_toxicity(documents, read_table(spark, data_dir, "labels").where(~is_held_out())))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted, "neighbours", "terms")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of every document, when those that share 85% of their five-word shingles are linked."""
+    return find_near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to allow or block every page: by the rules, else by a model that seed words have taught."""
+    pages = read_table(spark, data_dir, "pages")
+    segmenter = fit_segmenter(pages, "html")
+    labelled = stage(pages.select("url", has_host_word("url", segmenter).alias("blocked")), "addresses")
+    return judge_urls(pages, URL_RULES, fit_url_model(labelled, segmenter))
