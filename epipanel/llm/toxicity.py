@@ -1,12 +1,14 @@
 """Toxicity scores from the nearest labelled examples, by exact TF-IDF cosine in a block-max index.
 
 Most words of a toxic text are harmless, so over all words its nearest neighbours merely share its
-topic. The vocabulary is therefore the terms that the labels tie to toxicity. A term is a word or a
+topic. The vocabulary is therefore the terms that the labels tie to toxicity, and all other words
+count as one more term, so that a stray insult weighs less in a long text. A term is a word or a
 stem, the first letters of a word, which lets rare forms of one insult count as one. Neighbours vote
 by their similarity, and a logistic curve fitted on other examples turns the vote into a probability.
 """
 
 from dataclasses import dataclass, replace
+from functools import cache
 from itertools import pairwise
 
 import numpy as np
@@ -30,6 +32,9 @@ STEM_MARK = "-"
 LEAST_LIFT = 12
 LEAST_EVIDENCE = 10.83
 
+# What stands in for the inverse document frequency of the one term for all other words.
+OTHER_WORDS_WEIGHT = 0.5
+
 CALIBRATION_SHARE = 0.2
 
 # A vote's weight is the cosine to this power. The doubt counts as a clean vote, so remote neighbours decide nothing.
@@ -45,29 +50,35 @@ _SCORED = "score double, neighbours array<struct<doc_id: long, similarity: doubl
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The terms and their inverse document frequencies."""
+    """The terms and their inverse document frequencies. The number after the last term's stands for all other words."""
 
     terms: pa.Array
     idf: np.ndarray
 
     def vectors(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The offsets, term numbers and weights of the texts' unit TF-IDF vectors, with ``1 + ln`` of each count."""
+        """The offsets, term numbers and weights of the texts' unit vectors: IDF times the root of each count."""
         owners, numbers, batch_terms = _term_occurrences(texts)
         known = pc.index_in(batch_terms, self.terms).fill_null(-1).to_numpy()[numbers]
         cells, counts = np.unique(owners[known >= 0] << 32 | known[known >= 0], return_counts=True)
-        owners, terms = cells >> 32, cells & 0xFFFFFFFF
-        weights = (1 + np.log(counts)) * self.idf[terms]
+        of_words = slice(len(owners) // 2)
+        others = np.bincount(owners[of_words][known[of_words] < 0])
+        cells = np.append(cells, np.flatnonzero(others) << 32 | len(self.terms))
+        in_order = np.argsort(cells)
+        owners, terms = cells[in_order] >> 32, cells[in_order] & 0xFFFFFFFF
+        weights = np.sqrt(np.append(counts, others[others > 0])[in_order])
+        weights *= np.append(self.idf, OTHER_WORDS_WEIGHT)[terms]
         norms = np.sqrt(np.bincount(owners, weights**2))
         return np.searchsorted(owners, np.arange(len(texts) + 1)), terms, weights / norms[owners]
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """An index of examples, each with its least ``doc_ids`` value and the ``toxic`` share of those with its vector."""
+    """An index of the examples' distinct vectors, each with its examples' least id, number and ``toxic`` share."""
 
     vocabulary: Vocabulary
     index: BlockMaxIndex
     doc_ids: np.ndarray
+    examples: np.ndarray
     toxic: np.ndarray
     neighbours: int
     curve: tuple[float, float] = PRIOR_CURVE
@@ -75,18 +86,25 @@ class ToxicityModel:
     def votes(self, texts: pa.Array) -> list:
         """For each text: its neighbours' weighted toxic share, the neighbours, and its terms in the vocabulary."""
         offsets, terms, weights = self.vocabulary.vectors(texts)
-        nobody = np.empty(0, np.int64), np.empty(0)
-        found = [
-            self.index.nearest(terms[first:end], weights[first:end], self.neighbours) if end > first else nobody
-            for first, end in pairwise(offsets.tolist())
-        ]
-        rows, cosines = map(np.concatenate, zip(*found, strict=True))
-        starts = offsets_of([len(near) for near, _ in found])
-        voters, strength = owners_of(starts), cosines**VOTE_POWER
+        # Most texts have only other words, and so the same vector.
+        search = cache(self._nearest_examples)
+        found = [search(terms[a:b].tobytes(), weights[a:b].tobytes()) for a, b in pairwise(offsets.tolist())]
+        rows, cosines, seats = map(np.concatenate, zip(*found, strict=True))
+        starts = offsets_of([len(near) for near, _, _ in found])
+        voters, strength = owners_of(starts), seats * cosines**VOTE_POWER
         ayes, cast = (np.bincount(voters, part, len(texts)) for part in (strength * self.toxic[rows], strength))
+
         evidence = [self.doc_ids[rows], cosines, self.toxic[rows]]
-        neighbours = pa.StructArray.from_arrays(evidence, ["doc_id", "similarity", "toxic"])
-        return [ayes / (cast + DOUBT), list_array(starts, neighbours), list_array(offsets, self.vocabulary.terms.take(terms))]
+        neighbours = list_array(starts, pa.StructArray.from_arrays(evidence, ["doc_id", "similarity", "toxic"]))
+        telling = terms < len(self.vocabulary.terms)
+        named = list_array(offsets_of(telling)[offsets], self.vocabulary.terms.take(terms[telling]))
+        return [ayes / (cast + DOUBT), neighbours, named]
+
+    def _nearest_examples(self, terms: bytes, weights: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The vectors of the nearest examples, their cosines, and how many of those examples have each."""
+        rows, cosines = self.index.nearest(np.frombuffer(terms, np.int64), np.frombuffer(weights), self.neighbours)
+        seats = np.diff(np.minimum(offsets_of(self.examples[rows]), self.neighbours))
+        return rows[seats > 0], cosines[seats > 0], seats[seats > 0]
 
     def scores(self, texts: pa.Array) -> list:
         """As ``votes``, with each vote turned into a probability."""
@@ -133,10 +151,10 @@ def fit_toxicity(
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Each row's ``doc_id``, its ``score`` from 0 to 1, and as evidence its ``neighbours`` and telling ``terms``.
 
-    Only the text decides, all of it. A text without any term of the vocabulary, such as a null or
-    empty one, has no neighbours and the lowest score; so has every text if no toxic example was
-    seen. Of equally near examples those with the least ids vote. Nothing is shuffled. Repeated
-    rows are all returned; other columns are ignored.
+    Only the text decides, all of it. A text without words, such as a null one, has no neighbours and
+    the lowest score, which every text gets if no toxic example was seen. Of equally near examples
+    those with the least ids vote. Nothing is shuffled. Repeated rows are all returned; other columns
+    are ignored.
     """
     return documents.select("doc_id", _scored(model).alias("scored")).select("doc_id", "scored.*")
 
@@ -191,8 +209,9 @@ def _weighted(terms: pa.Array, texts: DataFrame) -> Vocabulary:
     unweighted = Vocabulary(terms, np.ones(len(terms)))
 
     def count(batch: pa.Array) -> list:
-        numbers, seen = np.unique(unweighted.vectors(batch)[1], return_counts=True)
-        return [np.append(numbers, len(terms)), np.append(seen, len(batch))]
+        seen = np.bincount(unweighted.vectors(batch)[1], minlength=len(terms) + 1)
+        seen[-1] = len(batch)
+        return [np.flatnonzero(seen), seen[seen > 0]]
 
     # One row per term, and a last one for the number of texts.
     seen = np.zeros(len(terms) + 1)
@@ -212,7 +231,7 @@ def _vectors(examples: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def _model(vocabulary: Vocabulary, examples: pa.Table, neighbours: int) -> ToxicityModel:
-    """Index the examples. Those with the same vector become one, so that they cannot crowd out all others."""
+    """Index the examples' vectors, each distinct one once."""
     examples = examples.sort_by("doc_id")
     offsets = offsets_of(pc.list_value_length(examples["terms"]).to_numpy())
     terms, weights = (pc.list_flatten(examples[name]).to_numpy() for name in ("terms", "weights"))
@@ -222,9 +241,9 @@ def _model(vocabulary: Vocabulary, examples: pa.Table, neighbours: int) -> Toxic
     rows, merged, copies = np.unique(firsts, return_inverse=True, return_counts=True)
     sizes = np.diff(offsets)[rows]
     postings = ranges(offsets[rows], sizes)
-    index = BlockMaxIndex(offsets_of(sizes), terms[postings], weights[postings], len(vocabulary.terms))
+    index = BlockMaxIndex(offsets_of(sizes), terms[postings], weights[postings], len(vocabulary.terms) + 1)
     toxic = np.bincount(merged, examples["toxic"].to_numpy()) / copies
-    return ToxicityModel(vocabulary, index, examples["doc_id"].to_numpy()[rows], toxic, neighbours)
+    return ToxicityModel(vocabulary, index, examples["doc_id"].to_numpy()[rows], copies, toxic, neighbours)
 
 
 def _logistic(values: np.ndarray) -> np.ndarray:
