@@ -61,8 +61,9 @@ class LanguageFilter:
         if not total or not self.languages:
             return UNDETERMINED, 0.0
         hits = (masks @ bits_of_mask).ravel()[: len(self.languages)]
-        shares = (hits / total - self.false_positive_rates) / np.maximum(1 - self.false_positive_rates, 1e-9)
-        return self.languages[shares.argmax()], min(max(shares.max(), 0.0), 1.0)
+        by_chance = self.false_positive_rates
+        shares = np.maximum(hits / total - by_chance, 0) / np.maximum(1 - by_chance, 1e-9)
+        return self.languages[shares.argmax()], shares.max()
 
 
 def fit_languages(
