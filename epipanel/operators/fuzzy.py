@@ -18,6 +18,23 @@ from epipanel.sources.scratch import stage
 SMALL_SIDE = 16
 
 
+def nearest_texts(left: DataFrame, right: DataFrame, max_distance: int) -> DataFrame:
+    """As ``edit_distance_join``, but only each left text's nearest partners.
+
+    Distances are settled from 0 upwards, and only texts still without a partner go on, so the many
+    pairs at a greater distance than a text's best are never formed.
+    """
+    waiting, known = left.select("text").distinct(), right.select("text").distinct()
+    equal = waiting.join(known, "text").select("text", "text", F.lit(0)).toDF("left_text", "right_text", "distance")
+    found = [stage(equal, "pairs")]
+    for distance in range(1, max_distance + 1):
+        waiting = stage(waiting.join(found[-1], F.col("text") == F.col("left_text"), "left_anti"), "unmatched")
+        if waiting.isEmpty():
+            break
+        found.append(stage(edit_distance_join(waiting, known, distance), "pairs"))
+    return reduce(DataFrame.union, found)
+
+
 def edit_distance_join(left: DataFrame, right: DataFrame, max_distance: int, small_side: int = SMALL_SIDE) -> DataFrame:
     """All pairs ``left_text``, ``right_text`` of the two ``text`` columns with their ``distance``, up to a maximum."""
     # A bucket holds right texts of one length; ``target`` is the length of what is left of them.

@@ -1,14 +1,16 @@
 """Approximate nearest neighbours by a spill tree (Liu, Moore, Gray and Yang, 2004).
 
 The points are split around a few of their own, the pivots, until every cell fits in a task. Each
-point has one home cell, and also visits the cells whose border it is close to. No number of
-candidates is capped: a larger ``overlap`` visits more cells, and a very large one is exact.
+point first searches its home cell, which tells how far its neighbours can be at most. It then goes
+down the tree once more, into the cells whose borders lie within a share of that distance. No number
+of candidates is capped: a larger ``overlap`` visits more cells, and a very large one is exact.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epipanel.functions.arrays import squared_distance
@@ -19,16 +21,17 @@ from epipanel.sources.scratch import stage
 
 CELL_SIZE = 2_048
 FAN_OUT = 32
+OVERLAP = 0.5
 QUERIES_PER_TASK = 4_096
 
 
 def nearest_neighbours(
-    points: DataFrame, key: Sequence[str], vector: str, k: int, overlap: float = 0.5, cell_size: int = CELL_SIZE
+    points: DataFrame, key: Sequence[str], vector: str, k: int, overlap: float = OVERLAP, cell_size: int = CELL_SIZE
 ) -> DataFrame:
     """For each point, ``k`` near other points: its ``key``, the ``neighbour``'s, and their true ``distance``.
 
-    A point visits a cell if it lies within ``overlap`` halves of the distance between two pivots
-    from their border. Equal vectors are searched once, however many points have them.
+    A point visits a cell if the borders on the way there lie within ``overlap`` times the distance
+    to its ``k``-th neighbour at home. Equal vectors are searched once, however many points have them.
     ``points`` is read three times, so stage it if it is costly to compute.
     """
     shaped = points.select(
@@ -39,7 +42,11 @@ def nearest_neighbours(
     owners = shaped.withColumn("place", place).where(F.col("place") <= k + 1)
     shapes = owners.groupBy("shape").agg(F.first("vector").alias("vector"), F.collect_list("point").alias("owners"))
 
-    found = _search_cells(_place_in_cells(shapes, k + 1, overlap, cell_size), k + 1)
+    homes, members, levels = _build_tree(shapes, k + 1, cell_size)
+    found = stage(_search_cells(homes, members, k + 1), "near-home")
+    if levels:
+        radii = found.groupBy("shape").agg(F.max("distance").alias("radius"))
+        found = found.union(_search_cells(_visits(homes.join(radii, "shape"), levels, overlap), members, k + 1))
     nearest = (
         found.repartition("shape")
         .select("shape", F.explode("owners").alias("neighbour"), "distance")
@@ -52,62 +59,85 @@ def nearest_neighbours(
     return balanced_join(shaped.drop("vector"), nearest, ["shape"], ["point"]).select("point.*", F.inline(others))
 
 
-def _place_in_cells(shapes: DataFrame, least_pivots: int, overlap: float, cell_size: int) -> DataFrame:
-    """One row per shape and cell that it visits, with the number of ``tasks`` that the cell needs."""
-    rows = shapes.withColumns({"cell": F.lit(""), "home": F.lit(True), "member": F.lit(True)})
+def _build_tree(shapes: DataFrame, least_pivots: int, cell_size: int) -> tuple[DataFrame, DataFrame, list[DataFrame]]:
+    """The shapes with their home ``cell``, each cell's members, and per level the pivots of the cells that split.
+
+    Only the rows of crowded cells go on to the next level. A pivot is also a member of its
+    siblings' cells, so no cell has too few members to answer from.
+    """
+    rows, homes, lent, levels = shapes.withColumn("cell", F.lit("")), [], [], []
     while True:
         rows = stage(rows, "cells")
-        sizes = rows.groupBy("cell").agg(F.count_if("home").alias("homes"), F.count("*").alias("visits"))
-        crowded = sizes.where(F.col("homes") > max(cell_size, least_pivots))
+        crowded = stage(rows.groupBy("cell").count().where(F.col("count") > max(cell_size, least_pivots)), "crowded")
+        if levels:
+            lent.append(_sibling_pivots(levels[-1]).join(crowded, "cell", "left_anti"))
         if crowded.isEmpty():
-            tasks = sizes.select("cell", F.ceil(F.col("visits") / QUERIES_PER_TASK).alias("tasks"))
-            return balanced_join(rows, tasks, ["cell"], ["shape"])
+            placed = reduce(DataFrame.unionByName, [rows, *homes])
+            return placed, reduce(DataFrame.unionByName, lent, placed.drop("shape")), levels
         draw = F.row_number().over(Window.partitionBy("cell").orderBy(F.xxhash64("cell", "shape")))
-        drawn = rows.where("home").withColumn("draw", draw).where(F.col("draw") <= max(FAN_OUT, least_pivots))
-        wanted = F.greatest(F.lit(least_pivots), 4 * F.col("homes") / cell_size)
+        drawn = rows.withColumn("draw", draw).where(F.col("draw") <= max(FAN_OUT, least_pivots))
+        wanted = F.greatest(F.lit(least_pivots), 4 * F.col("count") / cell_size)
         chosen = drawn.join(crowded, "cell").where(F.col("draw") <= wanted)
-        pivots = stage(chosen.groupBy("cell").agg(F.collect_list("vector").alias("pivots")), "pivots")
-        rows = _descend(balanced_join(rows, pivots, ["cell"], ["shape"], "left"), overlap)
+        pivots = chosen.groupBy("cell").agg(F.collect_list(F.struct("vector", "owners")).alias("drawn"))
+        levels.append(stage(pivots.select("cell", F.col("drawn.vector").alias("pivots"), "drawn.owners"), "pivots"))
+        joined = balanced_join(rows, levels[-1].drop("owners"), ["cell"], ["shape"], "left")
+        homes.append(stage(joined.where(F.isnull("pivots")).drop("pivots"), "homes"))
+        rows = _measured(joined.where(F.isnotnull("pivots"))).select(*shapes.columns, _child_cell("nearest"))
+
+
+def _sibling_pivots(pivots: DataFrame) -> DataFrame:
+    children = pivots.withColumn("child", F.explode(F.sequence(F.lit(0), F.size("pivots") - 1)))
+    siblings = children.select("*", F.posexplode("pivots").alias("sibling", "vector")).where("sibling != child")
+    return siblings.select(_child_cell("child"), "vector", F.get("owners", "sibling").alias("owners"))
 
 
-def _descend(rows: DataFrame, overlap: float) -> DataFrame:
-    """Move the rows of each split cell into its children. Rows of other cells stay as they are."""
+def _measured(rows: DataFrame) -> DataFrame:
+    """Add each row's squared distances ``to_pivots``, the ``least`` of them, and which is ``nearest``."""
     to_pivots = F.transform("pivots", lambda pivot: squared_distance(F.col("vector"), pivot))
     least = F.array_min("to_pivots")
-    measured = computed_once(rows, to_pivots=to_pivots)
-    measured = computed_once(measured, least=least, nearest=(F.array_position("to_pivots", least) - 1).cast("int"))
-
-    # A pivot is a member of all its siblings' cells, so no cell has too few members to answer from.
-    is_pivot = F.col("home") & (F.col("least") == 0)
-    visited = F.filter(
-        F.sequence(F.lit(0), F.array_size("pivots") - 1),
-        lambda child: is_pivot
-        | (
-            F.get("to_pivots", child) - F.col("least")
-            <= overlap * squared_distance(F.get("pivots", child), F.get("pivots", "nearest"))
-        ),
-    )
-    home = F.col("home") & F.col("child").eqNullSafe(F.col("nearest"))
-    return measured.withColumn("child", F.explode_outer(visited)).select(
-        "shape",
-        "vector",
-        "owners",
-        F.concat_ws("/", "cell", "child").alias("cell"),
-        home.alias("home"),
-        F.when(F.isnull("child"), F.col("member")).otherwise(home | is_pivot).alias("member"),
-    )
+    nearest = (F.array_position("to_pivots", least) - 1).cast("int")
+    return computed_once(computed_once(rows, to_pivots=to_pivots), least=least, nearest=nearest)
+
+
+def _child_cell(number: str) -> Column:
+    return F.concat_ws("/", "cell", number).alias("cell")
+
+
+def _visits(homes: DataFrame, levels: Sequence[DataFrame], overlap: float) -> DataFrame:
+    """One row per shape and cell, other than its home, that it can reach.
+
+    A shape starts with its squared reach to spend, and each border costs its squared distance from
+    the shape. Borders on several levels add up, so the copies do not multiply from level to level.
+    """
+    reach = ((overlap * F.col("radius")) ** 2).alias("reach")
+    rows, arrived = homes.select("shape", "vector", F.col("cell").alias("home"), F.lit("").alias("cell"), reach), []
+
+    def left_after(pivot: Column, child: Column) -> Column:
+        apart = squared_distance(pivot, F.get("pivots", "nearest"))
+        cost = F.try_divide((F.get("to_pivots", child) - F.col("least")) ** 2, 4 * apart)
+        return F.col("reach") - F.coalesce(cost, F.lit(0.0))
+
+    for pivots in levels:
+        joined = balanced_join(rows, pivots.drop("owners"), ["cell"], ["shape"], "left")
+        arrived.append(joined.where(F.isnull("pivots")).select(*rows.columns))
+        ways = F.posexplode(F.transform("pivots", left_after)).alias("child", "left")
+        onward = _measured(joined.where(F.isnotnull("pivots"))).select("*", ways).where(F.col("left") >= 0)
+        rows = stage(onward.select("shape", "vector", "home", _child_cell("child"), "left").toDF(*rows.columns), "ways")
+    return stage(reduce(DataFrame.union, arrived, rows).where(F.col("cell") != F.col("home")), "visits")
 
 
-def _search_cells(rows: DataFrame, count: int) -> DataFrame:
+def _search_cells(visitors: DataFrame, members: DataFrame, count: int) -> DataFrame:
     """Search each cell's members for its visitors. A cell with many visitors is copied to several tasks."""
-    queries = rows.select("cell", F.pmod(F.xxhash64("shape"), "tasks"), "shape", "vector")
+    tasks = visitors.groupBy("cell").agg(F.ceil(F.count("*") / QUERIES_PER_TASK).alias("tasks"))
+    dealt = balanced_join(visitors, tasks, ["cell"], ["shape"])
+    queries = dealt.select("cell", F.pmod(F.xxhash64("shape"), "tasks"), "shape", "vector")
     each_task = F.explode(F.sequence(F.lit(0), F.col("tasks") - 1))
-    members = rows.where("member").select("cell", each_task, "owners", "vector")
+    copies = members.join(tasks, "cell").select("cell", each_task, "owners", "vector")
     queries = queries.toDF("cell", "task", "shape", "vector").groupBy("cell", "task")
-    members = members.toDF("cell", "task", "owners", "vector").groupBy("cell", "task")
+    copies = copies.toDF("cell", "task", "owners", "vector").groupBy("cell", "task")
 
     def search(asking: pa.Table, known: pa.Table) -> pa.Table:
         return nearest_members(asking, known, count)
 
-    schema = rows.select("shape", "owners").schema.add("distance", "double")
-    return queries.cogroup(members).applyInArrow(search, schema)
+    schema = visitors.select("shape").schema.add(members.schema["owners"]).add("distance", "double")
+    return queries.cogroup(copies).applyInArrow(search, schema)

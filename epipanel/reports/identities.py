@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epipanel.operators.components import connected_components
-from epipanel.operators.fuzzy import edit_distance_join
+from epipanel.operators.fuzzy import nearest_texts
 from epipanel.operators.joins import balanced_join, full_join, unmatched
 from epipanel.operators.screening import first_that_applies
 from epipanel.plans.cases import LOCATION
@@ -27,7 +27,7 @@ def unmatched_codes_report(spark: SparkSession, data_dir: str) -> DataFrame:
     Tests under such a code are lost, and such a location has no history. Findings do not stop a
     refresh.
     """
-    reporters, locations = _reporters_and_locations(Pipeline.from_folder(spark, data_dir))
+    reporters, locations = reporters_and_locations(Pipeline.from_folder(spark, data_dir))
     reporters = reporters.withColumn("code", F.col("iso_code")).fillna(MISSING, reporters.columns)
     coded = locations.where(F.isnotnull("iso3"))
     countries = coded.select("iso3", "country_region", F.col("iso3").alias("code")).distinct()
@@ -91,7 +91,11 @@ def match_unmatched_names(spark: SparkSession, data_dir: str) -> DataFrame:
     Names may differ by two edits, outer spaces and ASCII case. Ties go to the least ``lu_id``, and
     without a match the location is null.
     """
-    reporters, locations = _reporters_and_locations(Pipeline.from_folder(spark, data_dir))
+    return nearest_locations(*reporters_and_locations(Pipeline.from_folder(spark, data_dir)))
+
+
+def nearest_locations(reporters: DataFrame, locations: DataFrame) -> DataFrame:
+    """The rows of ``match_unmatched_names`` for the tables of ``reporters_and_locations``."""
     own_name = F.when(F.col("province_state") == "", F.col("country_region")).otherwise(F.col("province_state"))
     named = locations.select("lu_id", F.col("iso3").alias("iso_code"), own_name.alias("matched_name"))
 
@@ -99,7 +103,7 @@ def match_unmatched_names(spark: SparkSession, data_dir: str) -> DataFrame:
         return stage(unmatched(rows, other, ["iso_code"]).withColumn("text", _comparable(name)), "unmatched")
 
     strangers, candidates = run_together(
-        spark,
+        reporters.sparkSession,
         lambda: without_partner(reporters.dropna(), named, "location_name"),
         lambda: without_partner(named, reporters, "matched_name"),
     )
@@ -107,7 +111,7 @@ def match_unmatched_names(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min(F.struct("lu_id", "matched_name")).alias("location")
     )
     best = (
-        edit_distance_join(strangers, candidates, MAX_NAME_EDITS)
+        nearest_texts(strangers, candidates, MAX_NAME_EDITS)
         .join(first_per_text, "right_text")
         .groupBy(F.col("left_text").alias("text"))
         .agg(F.min(F.struct("distance", "location")).alias("best"))
@@ -116,7 +120,7 @@ def match_unmatched_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return matched.select("iso_code", "location_name", "best.location.*", F.col("best.distance").alias("edit_distance"))
 
 
-def _reporters_and_locations(pipeline: Pipeline) -> list[DataFrame]:
+def reporters_and_locations(pipeline: Pipeline) -> list[DataFrame]:
     """The feed's distinct codes and names, and the dimension's; each read from its source once."""
     reporters = pipeline.inputs["testing_feed"].select("iso_code", "location_name").distinct()
     return run_together(

@@ -52,6 +52,14 @@ def test_edit_distance_join_misses_no_pair(spark, max_distance, small_side):
     assert tuples(joined) == expected
 
 
+def test_only_the_nearest_texts_are_paired(spark):
+    known = [f"ward {number:03d}" for number in range(0, 400, 2)]
+    asked = [*known[:150], "ward 001", "word 0x2", "elsewhere"]
+    distances = {a: {b: edit_distance(a, b) for b in known} for a in asked}
+    expected = [(a, b, to[b]) for a, to in distances.items() for b in known if to[b] == min(*to.values(), 2)]
+    assert tuples(fuzzy.nearest_texts(texts(spark, asked), texts(spark, known), 2)) == sorted(expected)
+
+
 def test_a_long_shared_stem_does_not_make_all_pairs_candidates(spark, monkeypatch):
     def named(first):
         name = F.concat(F.lit("the sovereign and perpetual realm of "), F.md5(F.col("id").cast("string")).substr(1, 12))
