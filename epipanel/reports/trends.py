@@ -86,31 +86,40 @@ def backlog_spike_detection(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Such days distort the growth measures. ``baseline`` is the median of the seven days on each side.
     """
-    series = computed_once(confirmed_series(Inputs(spark, data_dir)), new=differences(F.col("counts")))
-    days = series.select(*LOCATION, "days", "new", F.posexplode("new").alias("slot", "new_cases"))
-    slot, new_cases = F.col("slot"), F.col("new_cases")
-    around = [F.get("new", slot + step) for step in range(-SPIKE_CONTEXT_DAYS, SPIKE_CONTEXT_DAYS + 1) if step]
-
-    # The median is no less than the least value, which rules out most days without sorting anything.
-    suspects = days.where((new_cases >= SPIKE_MIN_CASES) & (new_cases > SPIKE_FACTOR * F.least(*around)))
-    measured = computed_once(suspects, baseline=sorted_median(F.sort_array(F.array_compact(F.array(*around)))))
-    stalled = F.aggregate(F.slice("new", 1, slot), F.lit(0), lambda run, new: F.when(new == 0, run + 1).otherwise(0))
-    return measured.where(new_cases > SPIKE_FACTOR * F.col("baseline")).select(
-        *LOCATION, F.get("days", slot).alias("date"), new_cases, "baseline", stalled.cast("long").alias("stalled_days")
-    )
+    earlier = F.slice("new", 1, F.col("slot"))
+    stalled = F.aggregate(earlier, F.lit(0), lambda run, new: F.when(new == 0, run + 1).otherwise(0))
+    spikes = _judged_days(Inputs(spark, data_dir)).where("is_spike")
+    return spikes.select(*LOCATION, "date", "new_cases", "baseline", stalled.cast("long").alias("stalled_days"))
 
 
 def spread_backlogs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily new cases, beside a version in which each large dump is shared with the stalled days before it.
 
-    A location's total stays the same, and growth rates lose the jump that the dump would give them.
+    A dump is a spike of ``backlog_spike_detection``. A count has stalled only if it stood above 0 and
+    at its highest so far: the days before a first case are no stall, nor are blank days before a
+    rebound. A location's total stays the same.
     """
-    series = confirmed_series(Inputs(spark, data_dir)).withColumn("new", differences(F.col("counts")))
-    days = unpack(series, LOCATION, new_cases="new").dropna(subset=["new_cases"])
+    before = F.get("counts", F.col("slot") - 1)
+    stood_high = (before > 0) & (before == F.array_max(F.slice("counts", 1, F.col("slot"))))
+    judged = _judged_days(Inputs(spark, data_dir)).dropna(subset=["new_cases"])
+    days = judged.select(*LOCATION, "date", "new_cases", (F.col("is_spike") & stood_high).alias("is_dump"))
     # A stretch is a run of days without change and the day that ends it.
     earlier = by_date(*LOCATION).rowsBetween(Window.unboundedPreceding, -1)
     numbered = days.withColumn("stretch", F.count_if(F.col("new_cases") != 0).over(earlier))
     stretch = Window.partitionBy(*LOCATION, "stretch")
-    is_dump = F.max("new_cases").over(stretch) >= SPIKE_MIN_CASES
-    spread = F.when(is_dump, F.avg("new_cases").over(stretch)).otherwise(F.col("new_cases"))
-    return numbered.select(*days.columns, spread.alias("spread_cases"))
+    spread = F.when(F.bool_or("is_dump").over(stretch), F.avg("new_cases").over(stretch)).otherwise(F.col("new_cases"))
+    return numbered.select(*LOCATION, "date", "new_cases", spread.alias("spread_cases"))
+
+
+def _judged_days(inputs: Inputs) -> DataFrame:
+    """Each day's ``new_cases`` and whether it ``is_spike``, with its ``slot`` in ``counts`` and ``new``."""
+    series = computed_once(confirmed_series(inputs), new=differences(F.col("counts")))
+    days = series.select("*", F.posexplode("new").alias("slot", "new_cases"))
+    slot, new_cases = F.col("slot"), F.col("new_cases")
+    around = [F.get("new", slot + step) for step in range(-SPIKE_CONTEXT_DAYS, SPIKE_CONTEXT_DAYS + 1) if step]
+
+    # The median is no less than the least value, which rules out most days without sorting anything.
+    is_suspect = (new_cases >= SPIKE_MIN_CASES) & (new_cases > SPIKE_FACTOR * F.least(*around))
+    baseline = F.when(is_suspect, sorted_median(F.sort_array(F.array_compact(F.array(*around)))))
+    is_spike = F.coalesce(new_cases > SPIKE_FACTOR * F.col("baseline"), F.lit(False))
+    return days.withColumn("baseline", baseline).withColumns({"date": F.get("days", slot), "is_spike": is_spike})
