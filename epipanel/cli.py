@@ -6,13 +6,27 @@ import inspect
 import logging
 from collections.abc import Sequence
 
+from pyspark.sql import DataFrame
+
 from epipanel.catalog import runnable
-from epipanel.jobs.refresh import OUTPUTS, refresh_delivery, refresh_tables
+from epipanel.jobs.maintenance import KEPT_VERSIONS, maintain
+from epipanel.jobs.refresh import OUTPUTS, export_of, refresh_delivery, refresh_tables
 from epipanel.plans.checks import EXPECTED_CODELESS_LOCATIONS
+from epipanel.reports.published import measures
 from epipanel.session import build_session
+from epipanel.sources.store import Store
 
 # Options of ``run`` that only some jobs take, by the name of the job's parameter.
-JOB_OPTIONS = {"output_dir": "--output", "lu_id": "--lu-id", "seed": "--seed", "as_of": "--as-of"}
+JOB_OPTIONS = {
+    "output_dir": "--output",
+    "folded_dir": "--folded",
+    "deliveries_dir": "--deliveries",
+    "batch_bytes": "--batch-bytes",
+    "keep": "--keep",
+    "lu_id": "--lu-id",
+    "seed": "--seed",
+    "as_of": "--as-of",
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -39,33 +53,52 @@ def _refresh(options: argparse.Namespace) -> int:
     run.read("checks").show(truncate=False)
     run.read("manifest").show(truncate=False)
     print(f"Published as version {run.number}:" if run.notes["published"] else "Refused; kept for inspection:")
-    print(*(run.path(f"{name}.tsv") for name in OUTPUTS), sep="\n")
+    print(*(export_of(run, name) for name in OUTPUTS), sep="\n")
     return 0 if run.notes["published"] else 1
 
 
+def _measures(options: argparse.Namespace) -> int:
+    store = Store(build_session(options.master), options.store)
+    version = store.version(options.version) if options.version else store.current()
+    if version is None:
+        raise SystemExit(f"Nothing is published in {store.root}")
+    return _deliver(measures(version, options.table, options.where, options.by), options.result)
+
+
+def _retire(options: argparse.Namespace) -> int:
+    for folder in maintain(Store(build_session(options.master), options.store), options.keep).unneeded:
+        print(folder)
+    return 0
+
+
 def _run(options: argparse.Namespace) -> int:
     job = runnable()[options.name]
     given = {name: value for name in JOB_OPTIONS if (value := getattr(options, name)) is not None}
     if unknown := [JOB_OPTIONS[name] for name in given if name not in inspect.signature(job).parameters]:
         raise SystemExit(f"{options.name} does not take {', '.join(unknown)}")
-    result = job(build_session(options.master), options.input, **given)
-    if options.result:
-        result.write.parquet(options.result)
+    return _deliver(job(build_session(options.master), options.input, **given), options.result)
+
+
+def _deliver(result: DataFrame, path: str | None) -> int:
+    if path:
+        result.write.parquet(path)
     else:
         result.show(truncate=40)
     return 0
 
 
 def _parser() -> argparse.ArgumentParser:
-    shared = argparse.ArgumentParser(add_help=False)
-    shared.add_argument("--input", required=True, help="folder of the input tables")
-    shared.add_argument("--master", help="Spark master, if spark-submit does not give one")
+    session, inputs, store, result = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    session.add_argument("--master", help="Spark master, if spark-submit does not give one")
+    inputs.add_argument("--input", required=True, help="folder of the input tables")
+    store.add_argument("--store", required=True, help="folder that a refresh has published into")
+    result.add_argument("--result", help="new folder for the result as Parquet; default is to show its first rows")
 
     parser = argparse.ArgumentParser(prog="epipanel", description="Epidemic dashboard tables on Spark.")
     commands = parser.add_subparsers(required=True)
     commands.add_parser("list", help="name every job and report").set_defaults(command=_list)
 
-    refresh = commands.add_parser("refresh", parents=[shared], help="validate, recompute and publish")
+    refresh = commands.add_parser("refresh", parents=[session, inputs], help="validate, recompute and publish")
     refresh.add_argument("--output", dest="output_dir", required=True, help="store to publish into")
     refresh.add_argument("--delivery", help="folder of the providers' six files, to read in place of their tables")
     refresh.add_argument("--run-time", type=dt.datetime.fromisoformat, help="ISO time that names the run; default now")
@@ -74,10 +107,24 @@ def _parser() -> argparse.ArgumentParser:
     )
     refresh.set_defaults(command=_refresh)
 
-    run = commands.add_parser("run", parents=[shared], help="run one job or report")
+    answer = commands.add_parser("measures", parents=[session, store, result], help="query a published version")
+    answer.add_argument("--table", choices=("history", "snapshot"), default="snapshot")
+    answer.add_argument("--where", help="SQL condition on the table's and the dimension's columns")
+    answer.add_argument("--by", nargs="*", default=[], help="columns to group by, beside the date")
+    answer.add_argument("--version", type=int, help="default is the current one")
+    answer.set_defaults(command=_measures)
+
+    retire = commands.add_parser("retire", parents=[session, store], help="retire old versions; list what can go")
+    retire.add_argument("--keep", type=int, default=KEPT_VERSIONS, help="number of newest versions to keep")
+    retire.set_defaults(command=_retire)
+
+    run = commands.add_parser("run", parents=[session, inputs, result], help="run one job or report")
     run.add_argument("name", choices=runnable(), metavar="NAME")
-    run.add_argument("--result", help="new folder for the result as Parquet; default is to show its first rows")
     run.add_argument("--output", dest="output_dir", help="store that the job keeps its tables in")
+    run.add_argument("--folded", dest="folded_dir", help="store of folded tables to start from")
+    run.add_argument("--deliveries", dest="deliveries_dir", help="folder of raw_file_lines, if not the input folder")
+    run.add_argument("--batch-bytes", type=int, help="most bytes of input that a stream takes in one batch")
+    run.add_argument("--keep", type=int, help="number of newest versions to keep")
     run.add_argument("--lu-id", type=int, help="location to drill into")
     run.add_argument("--seed", type=int, help="seed of a sample or a clustering")
     run.add_argument("--as-of", type=dt.datetime.fromisoformat, help="ISO time up to which revisions count")

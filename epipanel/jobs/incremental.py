@@ -1,9 +1,13 @@
 """Keeping the stored history current by restating only the locations that revisions touch.
 
-The store holds the history, its snapshot, the numbered lookup, and the winning revisions so far.
-The providers' tables are never rewritten: a touched location is recomputed from them and from
-those winners. Its whole series is replaced, because one report moves estimates and lags on many
-days. A store therefore belongs to one fetch of those tables; after the next, start a new one.
+The providers' tables are read once, and stored as sums in hash buckets. A batch of revisions then
+reads and rewrites only the buckets of its keys, at each of three levels::
+
+    revised cells  ->  series (one packed row per location)  ->  history
+    reports        ->  feed_totals (one row per code and day)  ->  history
+
+A touched location's whole history is replaced, because one report moves estimates and lags on many
+days. Beyond its buckets, a batch scans only the list of locations and the snapshot.
 """
 
 import datetime as dt
@@ -13,44 +17,92 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epipanel.functions.dates import in_utc
+from epipanel.jobs.folding import FOLDED_CELLS, FOLDED_REPORTS, FOLDED_TABLES, folded_inputs
 from epipanel.jobs.merges import merge_cells, merge_reports
-from epipanel.operators.latest import newest_instant, on_greatest
+from epipanel.operators.latest import latest_per_key, newest_instant, on_greatest
+from epipanel.operators.packed import add_changes, align
 from epipanel.operators.screening import first_that_applies
-from epipanel.plans.cases import LOCATION, collapse
+from epipanel.plans.cases import CELL, LOCATION, collapse
 from epipanel.plans.dimension import LookupKeys
-from epipanel.plans.pipeline import Pipeline
-from epipanel.plans.revisions import RevisedPipeline
+from epipanel.plans.feed import CODE_DAY, REPORTER_DAY, daily_totals, estimate_tests
+from epipanel.plans.history import daily_history
+from epipanel.plans.pipeline import Pipeline, province_series
+from epipanel.plans.revisions import (
+    REVISION_ORDER,
+    RevisedPipeline,
+    cell_changes,
+    series_changes,
+    starting_reports,
+    winning_reports,
+)
 from epipanel.session import run_together
-from epipanel.sources.inputs import Inputs
-from epipanel.sources.store import Draft, Store
+from epipanel.sources.inputs import Inputs, describe_tables
+from epipanel.sources.scratch import stage
+from epipanel.sources.store import Draft, Store, Version
+
+APPLIED_CELLS = "applied_series_revisions"
+
+# The stream that feeds revisions to the history. It must start over whenever the history does.
+HISTORY_STREAM = "dashboard"
+
 
+def start_history(store: Store, data_dir: str, folded: Version | None = None) -> None:
+    """Publish the sums, history and snapshot of the inputs, unless the store began with the inputs as they are now.
 
-def start_history(store: Store, inputs: Inputs) -> None:
-    """Publish the history and the snapshot of the unrevised inputs, unless the store has them."""
-    if "locations" in store:
+    With ``folded``, a version written by ``fold_revisions``, its tables stand in for the providers'
+    and its revisions count as applied.
+    """
+    spark, draft = store.spark, store.begin()
+    sources = describe_tables(spark, data_dir, ["location_lookup", "collapse_list", *([] if folded else FOLDED_TABLES)])
+    sources["folded"] = folded and folded.draft_id
+    if draft.sources.get("history") == sources:
         return
-    draft, pipeline = store.begin(), Pipeline(inputs)
-    locations = draft.replace("locations", pipeline.numbered_lookup.select("lu_id", "iso3", *LOCATION))
-    history = draft.replace("history", pipeline.history(locations=locations))
-    draft.replace("snapshot", on_greatest(history, "date"))
+    inputs = folded_inputs(folded, data_dir) if folded else Inputs(spark, data_dir)
+    pipeline, reports = Pipeline(inputs), starting_reports(inputs["testing_feed"])
+    draft.drop(APPLIED_CELLS, HISTORY_STREAM)
+    if folded:
+        draft.replace(APPLIED_CELLS, folded.read(FOLDED_CELLS), CELL)
+        applied = winning_reports(folded.read(FOLDED_REPORTS))
+        reports = latest_per_key(reports.unionByName(applied), REPORTER_DAY, REVISION_ORDER)
+
+    def write_history() -> None:
+        parts = run_together(
+            spark,
+            lambda: draft.replace("locations", pipeline.numbered_lookup.select("lu_id", "iso2", "iso3", *LOCATION)),
+            lambda: draft.replace("series", pipeline.series(), LOCATION),
+            lambda: draft.replace("feed_totals", pipeline.feed_totals().drop("feed_rows"), ["iso_code"]),
+            lambda: pipeline.keys,
+        )
+        draft.replace("snapshot", on_greatest(draft.replace("history", _history(*parts), ["lu_id"]), "date"))
+
+    run_together(
+        spark,
+        write_history,
+        lambda: draft.replace("province_series", province_series(inputs), LOCATION),
+        lambda: draft.replace("reports", reports, CODE_DAY),
+        lambda: draft.replace("collapse_list", inputs["collapse_list"]),
+    )
+    draft.sources["history"] = sources
     draft.commit()
 
 
-def restate_history(draft: Draft, inputs: Inputs, series_revisions: DataFrame, feed_revisions: DataFrame) -> int:
-    """Apply a batch of revisions to the history and the snapshot. Returns how many locations it touched."""
-    changed_cells, changed_reports = run_together(
-        inputs.spark,
-        partial(merge_cells, draft, "applied_series_revisions", series_revisions),
-        partial(merge_reports, draft, "applied_feed_revisions", feed_revisions),
+def restate_history(draft: Draft, series_revisions: DataFrame, feed_revisions: DataFrame) -> None:
+    """Apply a batch of revisions to the history and the snapshot. The table ``touched`` lists whom it affected."""
+    locations = draft.read("locations")
+    changed_series, changed_codes, keys = run_together(
+        draft.store.spark,
+        partial(_revise_series, draft, series_revisions),
+        partial(_revise_feed_totals, draft, feed_revisions),
+        partial(LookupKeys.measure, locations),
     )
-    revised = RevisedPipeline(inputs, draft.read("applied_series_revisions"), draft.read("applied_feed_revisions"))
-    changes = collapse(changed_cells, inputs["collapse_list"]), changed_reports
-    touched = draft.replace("touched", touched_locations(draft.read("locations"), *changes, revised.keys))
-    size = touched.count()
-    if size:
-        draft.upsert("history", revised.restricted_to(touched).history(locations=touched), ["lu_id"], replacing=touched)
-        draft.replace("snapshot", on_greatest(draft.read("history"), "date"))
-    return size
+    touched = draft.replace("touched", touched_locations(locations, changed_series, changed_codes, keys))
+    series, totals = run_together(
+        draft.store.spark,
+        partial(draft.read_matching, "series", touched.select(*LOCATION).distinct()),
+        partial(draft.read_matching, "feed_totals", touched.select(F.col("iso3").alias("iso_code")).distinct()),
+    )
+    rewritten = draft.replace_keys("history", touched.select("lu_id"), _history(touched, series, totals, keys))
+    _renew_snapshot(draft, touched, rewritten)
 
 
 def touched_locations(locations: DataFrame, cells: DataFrame, reports: DataFrame, keys: LookupKeys) -> DataFrame:
@@ -81,16 +133,22 @@ def history_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def incremental_fact_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def incremental_fact_refresh(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, folded_dir: str | None = None
+) -> DataFrame:
     """Bring the stored daily history up to date with both providers' revisions.
 
-    The result equals a full rebuild on the revised inputs. No validation gate applies.
+    The result equals a full rebuild on the revised inputs. No validation gate applies. With
+    ``folded_dir``, the output of ``fold_revisions_into_tables``, the history starts from those tables.
     """
     inputs, store = Inputs(spark, data_dir), Store(spark, output_dir)
-    start_history(store, inputs)
+    folded = Store(spark, folded_dir).current() if folded_dir else None
+    if folded_dir and not folded:
+        raise FileNotFoundError(f"Nothing is published in {folded_dir}")
+    start_history(store, data_dir, folded)
     draft = store.begin()
-    touched = restate_history(draft, inputs, inputs["series_revisions"], inputs["feed_revisions"])
-    return draft.commit(touched_locations=touched).read("history")
+    restate_history(draft, inputs["series_revisions"], inputs["feed_revisions"])
+    return draft.commit().read("history")
 
 
 def restated_history_diff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,9 +163,10 @@ def restated_history_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_as_of(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
-    """The snapshot with only the revisions issued by some instant; by default a day before the newest.
+    """The snapshot as the dashboard could have shown it at some instant; by default a day before the newest revision.
 
-    It reproduces what the dashboard could have shown then, without any stored version.
+    It uses the feed rows fetched and the revisions issued by then, and no later day than that
+    instant's in UTC. The wide tables do not say when a count arrived, so each counts from its own day.
     """
     inputs = Inputs(spark, data_dir)
     series_log, feed_log = inputs["series_revisions"], inputs["feed_revisions"]
@@ -116,5 +175,49 @@ def snapshot_as_of(spark: SparkSession, data_dir: str, as_of: dt.datetime | None
         if newest is None:
             return Pipeline(inputs).snapshot()
         as_of = newest - dt.timedelta(days=1)
-    issued = F.col("issued_at") <= in_utc(as_of)
-    return RevisedPipeline.from_logs(inputs, series_log.where(issued), feed_log.where(issued)).snapshot()
+    instant = in_utc(as_of)
+    fetched = inputs.replacing(testing_feed=inputs["testing_feed"].where(F.col("fetched_at") <= instant))
+    logs = (log.where(F.col("issued_at") <= instant) for log in (series_log, feed_log))
+    return RevisedPipeline.from_logs(fetched, *logs).snapshot(until=instant.date())
+
+
+def _history(locations: DataFrame, series: DataFrame, totals: DataFrame, keys: LookupKeys) -> DataFrame:
+    return daily_history(locations, align(series, LOCATION), estimate_tests(totals), keys)
+
+
+def _revise_series(draft: Draft, revisions: DataFrame) -> DataFrame:
+    """Add the differences that new winning revisions make to the stored series. Returns their locations."""
+    before = Version(draft.store, draft.number, draft.draft_id, dict(draft.tables))
+    changed, earlier = merge_cells(draft, APPLIED_CELLS, revisions), None
+    if APPLIED_CELLS in before:
+        changed, earlier = stage(changed, "changed-cells"), F.col("earlier")
+        applied = before.read_matching(APPLIED_CELLS, changed.select(*CELL))
+        changed = changed.join(applied.select(*CELL, F.col("cumulative").alias("earlier")), list(CELL), "left")
+    provinces = draft.read_matching("province_series", changed.select(*LOCATION).distinct())
+    differences = collapse(cell_changes(changed, provinces, earlier), draft.read("collapse_list"))
+    changes = stage(series_changes(differences), "series-changes")
+    locations = changes.select(*LOCATION)
+    draft.rewrite("series", locations, lambda stored: add_changes(stored, changes, LOCATION))
+    return locations
+
+
+def _revise_feed_totals(draft: Draft, revisions: DataFrame) -> DataFrame:
+    """Sum the code-days with a new winning revision again, and return them.
+
+    Totals are floating-point, so adding differences would not give the exact 0 that means no report.
+    """
+    days = stage(merge_reports(draft, "reports", revisions).select(*CODE_DAY).distinct(), "changed-days")
+    standing = draft.read_matching("reports", days).where(~F.col("withdrawn"))
+    draft.replace_keys("feed_totals", days, daily_totals(standing).drop("feed_rows"))
+    return days
+
+
+def _renew_snapshot(draft: Draft, touched: DataFrame, rewritten: DataFrame) -> None:
+    """Take the snapshot from its untouched rows and the restated ones. Only if its date recedes can others return."""
+    old = draft.read("snapshot")
+    candidates = old.join(touched, "lu_id", "left_anti").union(rewritten.join(touched, "lu_id", "left_semi"))
+    (was,), (latest,) = run_together(draft.store.spark, *(rows.agg(F.max("date")).first for rows in (old, candidates)))
+    if was and (latest is None or latest < was):
+        draft.replace("snapshot", on_greatest(draft.read("history"), "date"))
+    else:
+        draft.replace("snapshot", candidates.where(F.col("date") == latest))

@@ -1,7 +1,7 @@
 """Loading text deliveries into typed tables, with a quarantine for what cannot be loaded.
 
-The rows of a file, its rejected lines and the record that it was loaded are committed together.
-Loading a file again therefore adds nothing.
+The rows of a file, its rejected lines and the record of which lines were loaded are committed
+together. Loading a file again therefore adds nothing, but for lines that have arrived since.
 """
 
 from collections.abc import Callable
@@ -24,16 +24,20 @@ def load_new_files(
     table: str,
     write: Callable[[Draft, str, DataFrame], DataFrame] = Draft.append,
 ) -> DataFrame:
-    """Load the files that ``table`` has not seen yet, and return the table.
+    """Load the lines that ``table`` has not seen yet, and return the table.
 
     ``<table>_files`` lists every file, with the fault for which it was rejected, if any.
     ``<table>_quarantine`` holds the rejected lines with their reasons.
     """
     draft = store.begin()
-    new_files = draft.append_unseen(f"{table}_files", file_format.files(raw_lines), "file_id")
-    accepted, rejected = file_format.rows(raw_lines, new_files)
+    draft.append_unseen(f"{table}_files", file_format.files(raw_lines), "file_id")
+    files, new_lines = draft.read(f"{table}_files"), draft.unseen(f"{table}_lines", raw_lines, LINE)
+    accepted, rejected = file_format.rows(new_lines, files)
     run_together(
-        store.spark, partial(write, draft, table, accepted), partial(draft.append, f"{table}_quarantine", rejected)
+        store.spark,
+        partial(write, draft, table, accepted),
+        partial(draft.append, f"{table}_quarantine", rejected),
+        partial(draft.append, f"{table}_lines", new_lines.select(*LINE).join(files, "file_id", "left_semi"), LINE),
     )
     return draft.commit().read(table)
 

@@ -1,10 +1,11 @@
 """Merging revisions and patches into stored tables.
 
 A stored row remembers the revision that set it, and only a newer one replaces it. Revisions may
-therefore come in any order, in any batches and more than once. Merging them writes only the rows
-that change. The starting table is written the first time that a store is used.
+therefore come in any order, in any batches and more than once. Merging them rewrites only the
+buckets that they touch. A table is started from the providers' tables, and again after a new fetch of those.
 """
 
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,22 +15,22 @@ from epipanel.jobs.ingest import load_new_files
 from epipanel.operators.joins import update_from
 from epipanel.operators.latest import latest_per_key, newer_than
 from epipanel.operators.spans import validity_spans
-from epipanel.plans.cases import CELL, LOCATION, cells, fill_province
+from epipanel.plans.cases import CELL, LOCATION, WIDE_TABLES, cells, fill_province
 from epipanel.plans.deliveries import LINE, LOOKUP_FILES
-from epipanel.plans.dimension import number_lookup
-from epipanel.plans.feed import REPORTER_DAY, estimate_tests, geometric_tests, per_location, screen_feed
-from epipanel.plans.pipeline import Pipeline, detailed_rows
+from epipanel.plans.dimension import identify_delivered, number_lookup
+from epipanel.plans.feed import CODE_DAY, REPORTER_DAY, estimate_tests, geometric_tests, per_location, screen_feed
+from epipanel.plans.pipeline import Pipeline, province_series
 from epipanel.plans.revisions import (
     REVISION_ORDER,
     add_starting_value,
-    reporter_days,
     screen_cell_revisions,
+    starting_reports,
     unrevised,
     winning_cells,
     winning_reports,
 )
 from epipanel.session import run_together
-from epipanel.sources.inputs import Inputs
+from epipanel.sources.inputs import Inputs, describe_tables
 from epipanel.sources.scratch import stage
 from epipanel.sources.store import Draft, Store
 
@@ -38,32 +39,34 @@ def merge_cells(draft: Draft, table: str, revisions: DataFrame) -> DataFrame:
     """Merge series revisions into a table of cells. Returns the cells that changed."""
     valid, invalid = screen_cell_revisions(revisions)
     merge = partial(draft.upsert_newer, table, winning_cells(valid), CELL, REVISION_ORDER)
-    return run_together(draft.store.spark, merge, partial(_quarantine, draft, table, invalid))[0]
+    return run_together(draft.store.spark, merge, partial(quarantine_revisions, draft, table, invalid))[0]
 
 
 def merge_reports(draft: Draft, table: str, revisions: DataFrame) -> DataFrame:
     """Merge feed revisions into a table of reporter-days. Returns the rows that changed."""
     usable, unusable = screen_feed(revisions)
     merge = partial(draft.upsert_newer, table, winning_reports(usable), REPORTER_DAY, REVISION_ORDER)
-    return run_together(draft.store.spark, merge, partial(_quarantine, draft, table, unusable))[0]
+    return run_together(draft.store.spark, merge, partial(quarantine_revisions, draft, table, unusable))[0]
 
 
 def merge_lookup_rows(draft: Draft, table: str, delivered: DataFrame) -> DataFrame:
     """Merge delivered rows into a numbered lookup. Known uids keep their id; new ones get the next."""
     stored = draft.read(table)
     latest = newer_than(latest_per_key(fill_province(delivered), ["uid"], LINE), stored, ["uid"], LINE)
-    matched = stage(latest.join(stored.select("uid", "lu_id"), "uid", "left"), "delivered-lookup")
-    replaced = matched.where(F.isnotnull("lu_id")).withColumn("outcome", F.lit("replaced"))
-    numbered = number_lookup(matched.where(F.isnull("lu_id")).drop("lu_id"), start=stored.count())
-    changed = replaced.unionByName(numbered.withColumn("outcome", F.lit("inserted")))
-    return draft.upsert(table, changed, ["uid"])
+    changed = identify_delivered(stored, latest)
+    return draft.replace_keys(table, changed.select("uid"), changed)
+
+
+def quarantine_revisions(draft: Draft, table: str, rejected: DataFrame) -> None:
+    """Add rejected revisions to ``<table>_quarantine``, each once however often it is delivered."""
+    draft.append_unseen(f"{table}_quarantine", rejected.distinct(), "revision_id")
 
 
 def cell_versions(inputs: Inputs) -> DataFrame:
     """Every value that each revised cell has had, with the span in which it was valid."""
     valid = screen_cell_revisions(inputs["series_revisions"]).accepted.fillna({"cumulative": 0})
     revised = latest_per_key(valid, [*CELL, "issued_at"], ["revision_id"])
-    starting = add_starting_value(valid.select(*CELL).distinct(), inputs).where(F.isnotnull("starting_value"))
+    starting = add_starting_value(valid.select(*CELL).distinct(), province_series(inputs)).dropna()
     entries = revised.unionByName(unrevised(starting.withColumnRenamed("starting_value", "cumulative")))
     return validity_spans(stage(entries.drop("revision_id"), "cell-entries"), CELL, "issued_at", "cumulative")
 
@@ -74,8 +77,7 @@ def merge_series_revisions(spark: SparkSession, data_dir: str, output_dir: str |
     Returns the whole panel, with the ``revision_id`` that set each cell, if any did.
     """
     inputs, store = Inputs(spark, data_dir), Store(spark, output_dir)
-    if "panel" not in store:
-        store.publish(panel=unrevised(cells(detailed_rows(inputs).sum_by(LOCATION))))
+    _start(store, "panel", data_dir, WIDE_TABLES, lambda: unrevised(cells(province_series(inputs))), LOCATION)
     draft = store.begin()
     merge_cells(draft, "panel", inputs["series_revisions"])
     return draft.commit().read("panel").drop("issued_at")
@@ -88,8 +90,7 @@ def merge_feed_revisions(spark: SparkSession, data_dir: str, output_dir: str | N
     so that an older revision cannot bring them back.
     """
     inputs, store = Inputs(spark, data_dir), Store(spark, output_dir)
-    if "feed" not in store:
-        store.publish(feed=unrevised(reporter_days(inputs["testing_feed"]).withColumn("withdrawn", F.lit(False))))
+    _start(store, "feed", data_dir, ["testing_feed"], lambda: starting_reports(inputs["testing_feed"]), CODE_DAY)
     draft = store.begin()
     merge_reports(draft, "feed", inputs["feed_revisions"])
     return draft.commit().read("feed").where(~F.col("withdrawn")).drop("withdrawn", "issued_at")
@@ -99,12 +100,18 @@ def merge_lookup_stable_ids(spark: SparkSession, data_dir: str, output_dir: str
     """Upsert delivered lookup files into the stored lookup without moving any surrogate id.
 
     Ids by file position would shift with every insertion and break the stored history. ``outcome`` says
-    whether a row was kept, replaced or inserted.
+    whether a row was kept, replaced or inserted. Starting again would move ids too, so a
+    ``location_lookup`` other than the one that the store began with is an error.
     """
     inputs, store = Inputs(spark, data_dir), Store(spark, output_dir)
-    if "lookup" not in store:
+
+    def starting_lookup() -> DataFrame:
+        if "lookup" in store:
+            raise ValueError(f"{store.root} began with another location_lookup; deliver its changes as lookup files")
         undelivered = {"outcome": F.lit("kept"), **dict.fromkeys(LINE, F.lit(None).cast("long"))}
-        store.publish(lookup=number_lookup(inputs["location_lookup"]).withColumns(undelivered))
+        return number_lookup(inputs["location_lookup"]).withColumns(undelivered)
+
+    _start(store, "lookup", data_dir, ["location_lookup"], starting_lookup, ["uid"])
     return load_new_files(store, inputs["raw_file_lines"], LOOKUP_FILES, "lookup", merge_lookup_rows).drop(*LINE)
 
 
@@ -121,11 +128,14 @@ def update_estimates_from_join(spark: SparkSession, data_dir: str, output_dir: s
         lambda: stage(pipeline.feed_totals(), "feed-totals"),
     )
     key = ["lu_id", "date"]
-    if "estimates" not in store:
+
+    def announced_estimates() -> DataFrame:
         announced = F.col("tested_announced").cast("double").alias("tested_estimated")
         estimates = per_location(locations, estimate_tests(totals), pipeline.keys)
-        store.publish(estimates=estimates.select(*key, announced, F.lit(False).alias("overwritten")))
+        return estimates.select(*key, announced, F.lit(False).alias("overwritten"))
 
+    sources = ["wide_confirmed", "collapse_list", "location_lookup", "testing_feed"]
+    _start(store, "estimates", data_dir, sources, announced_estimates)
     chosen = geometric_tests(totals).where((F.col("reports") >= 2) & F.isnotnull("tested_geometric"))
     patch = per_location(locations, chosen, pipeline.keys).select(
         *key, F.col("tested_geometric").alias("tested_estimated"), F.lit(True).alias("overwritten")
@@ -142,5 +152,17 @@ def series_cell_history(spark: SparkSession, data_dir: str, output_dir: str | No
     return Store(spark, output_dir).publish(cell_versions=cell_versions(Inputs(spark, data_dir))).read("cell_versions")
 
 
-def _quarantine(draft: Draft, table: str, rejected: DataFrame) -> None:
-    draft.append_unseen(f"{table}_quarantine", rejected.distinct(), "revision_id")
+def _start(
+    store: Store,
+    table: str,
+    data_dir: str,
+    sources: Sequence[str],
+    rows: Callable[[], DataFrame],
+    bucket_by: Sequence[str] = (),
+) -> None:
+    """Publish a table's starting rows, unless the stored table began with the source tables as they are now."""
+    draft, described = store.begin(), describe_tables(store.spark, data_dir, sources)
+    if draft.sources.get(table) != described:
+        draft.replace(table, rows(), bucket_by)
+        draft.sources[table] = described
+        draft.commit()

@@ -3,7 +3,7 @@
 import datetime as dt
 import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from typing import Any
 
@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epipanel.functions.arrays import literal_array
+from epipanel.operators.packed import value_on
+from epipanel.operators.screening import computed_once
 
 DAY_COLUMN = re.compile(r"d_[0-9]+_[0-9]+_[0-9]+")
 
@@ -18,6 +20,12 @@ DAY_COLUMN = re.compile(r"d_[0-9]+_[0-9]+_[0-9]+")
 # whole-stage code generation, however many day columns the deliveries have grown to.
 BLOCK_DAYS = 32
 
+# The days that a column name with a two-digit year can stand for.
+FIRST_DAY, LAST_DAY = dt.date(1969, 1, 1), dt.date(2068, 12, 31)
+
+# The comment on the day columns of a table in which null means that a series lacks the day, not that it counts 0.
+NULL_IS_ABSENT = "null where the series lacks this day"
+
 
 def day_columns(wide: DataFrame) -> dict[dt.date, str]:
     """A wide table's day columns in date order. Years 69 to 99 are in the 1900s."""
@@ -39,6 +47,7 @@ class WideRows:
 
     rows: DataFrame
     days: Mapping[str, Sequence[dt.date]]
+    null_is_absent: frozenset[str] = frozenset()
 
     @classmethod
     def stack(cls, tables: Mapping[str, DataFrame], id_columns: Sequence[str]) -> "WideRows":
@@ -48,11 +57,16 @@ class WideRows:
             table.select(*id_columns, F.lit(name).alias("source"), _counts(columns[name].values()).alias("counts"))
             for name, table in tables.items()
         ]
-        return cls(reduce(DataFrame.union, rows), {name: list(days) for name, days in columns.items()})
+        marked = frozenset(
+            name
+            for name, table in tables.items()
+            if any(field.metadata.get("comment") == NULL_IS_ABSENT for field in table.schema)
+        )
+        return cls(reduce(DataFrame.union, rows), {name: list(days) for name, days in columns.items()}, marked)
 
     def transform(self, step: Callable[..., DataFrame], *arguments: Any) -> "WideRows":
         """Filter the rows or change their id columns."""
-        return WideRows(step(self.rows, *arguments), self.days)
+        return replace(self, rows=step(self.rows, *arguments))
 
     def packed(self) -> DataFrame:
         """Every row as a packed series of its own. Nothing is summed, and empty cells stay null."""
@@ -67,7 +81,8 @@ class WideRows:
         """
         longest = max(map(len, self.days.values()))
         starts = F.sequence(F.lit(0), F.lit(max(longest - 1, 0)), F.lit(BLOCK_DAYS))
-        total = "sum(get(counts, _start + {}))" if keep_empty else "coalesce(sum(get(counts, _start + {})), 0L)"
+        nulls_stay = keep_empty or self.null_is_absent
+        total = "sum(get(counts, _start + {}))" if nulls_stay else "coalesce(sum(get(counts, _start + {})), 0L)"
         blocks = (
             self.rows.withColumn("_start", F.explode(starts))
             .groupBy(*keys, "source", "_start")
@@ -79,10 +94,15 @@ class WideRows:
             counts = F.slice(F.flatten(F.sort_array(own)["_sums"]), 1, len(self.days[name]))
             return F.when(F.size(own) > 0, F.struct(self._days_of(name).alias("days"), counts.alias("counts")))
 
-        return blocks.groupBy(*keys).agg(*(series(name).alias(name) for name in self.days))
+        summed = blocks.groupBy(*keys).agg(*(series(name).alias(name) for name in self.days))
+        if self.null_is_absent and not keep_empty:
+            return summed.withColumns({name: self._without_nulls(name) for name in self.days})
+        return summed
 
     def days_by(self, keys: Sequence[str]) -> DataFrame:
-        """As ``sum_by``, with only ``days`` in the structs. It reads no day column."""
+        """As ``sum_by``, with only ``days`` in the structs. It reads day columns only if nulls are absent."""
+        if self.null_is_absent:
+            return self.sum_by(keys)
         return self.rows.groupBy(*keys).agg(
             *(
                 F.when(F.bool_or(F.col("source") == name), F.struct(self._days_of(name).alias("days"))).alias(name)
@@ -90,10 +110,32 @@ class WideRows:
             )
         )
 
+    def _without_nulls(self, name: str) -> Column:
+        series, counts = F.col(name), F.col(name)["counts"]
+        if name not in self.null_is_absent:
+            return series.withField("counts", F.transform(counts, lambda count: F.coalesce(count, F.lit(0))))
+        days = F.filter(series["days"], lambda _, slot: counts[slot].isNotNull())
+        return series.withField("days", days).withField("counts", F.array_compact(counts))
+
     def _days_of(self, name: str) -> Column:
         return literal_array(self.days[name], "date")
 
 
+def widen(series: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Packed ``days`` and ``counts`` as a wide table with a column for each day that any series has.
+
+    Days that no column can name are left out, so at most a century of days reaches the driver.
+    """
+    found = series.select(F.explode("days").alias("day")).where(F.col("day").between(FIRST_DAY, LAST_DAY)).distinct()
+    days = sorted(day for (day,) in found.collect())
+    cells = F.transform(literal_array(days, "date"), lambda day: value_on(F.col("days"), F.col("counts"), day))
+    columns = [
+        F.col("_cells")[slot].alias(f"d_{day.month}_{day.day}_{day:%y}", metadata={"comment": NULL_IS_ABSENT})
+        for slot, day in enumerate(days)
+    ]
+    return computed_once(series, _cells=cells).select(*keep, *columns)
+
+
 def _counts(elements: Iterable[str]) -> Column:
     # One SQL expression costs one call to the JVM, however many elements there are.
     return F.expr(f"array({', '.join(elements)})").cast("array<bigint>")

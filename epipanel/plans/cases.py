@@ -7,6 +7,7 @@ from epipanel.operators.packed import one_per_row, unpack
 from epipanel.operators.screening import Screened, screen
 
 METRICS = ("confirmed", "recovered", "deaths")
+WIDE_TABLES = tuple(f"wide_{metric}" for metric in METRICS)
 
 # Names are compared exactly: no trimming, case folding or Unicode normalisation.
 LOCATION = ("country_region", "province_state")

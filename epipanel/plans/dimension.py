@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from epipanel.operators.joins import JoinKey, measure_keys
 from epipanel.operators.ranking import number_rows
 from epipanel.plans.cases import LOCATION, fill_province
+from epipanel.sources.scratch import stage
 
 LOOKUP_COLUMNS = (
     "uid",
@@ -45,6 +46,14 @@ def number_lookup(lookup: DataFrame, start: int = 0) -> DataFrame:
     return number_rows(fill_province(lookup), "uid", "lu_id", start).select("lu_id", *lookup.columns)
 
 
+def identify_delivered(numbered: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Give delivered rows, one per uid, an ``lu_id`` and ``outcome``. Known uids keep their id; new ones follow."""
+    matched = stage(delivered.join(numbered.select("uid", "lu_id"), "uid", "left"), "delivered-lookup")
+    replaced = matched.where(F.isnotnull("lu_id")).withColumn("outcome", F.lit("replaced"))
+    inserted = number_lookup(matched.where(F.isnull("lu_id")).drop("lu_id"), start=numbered.count())
+    return replaced.unionByName(inserted.withColumn("outcome", F.lit("inserted")))
+
+
 def add_map_name(locations: DataFrame, aliases: DataFrame) -> DataFrame:
     """Add ``country_region_map``: the country's alias for the map, else its own name."""
     joined = locations.join(aliases, "country_region", "left")

@@ -72,16 +72,13 @@ def add_outcomes_and_lags(days: DataFrame, series: WindowSpec) -> DataFrame:
 
 
 def snapshot_of(history: DataFrame) -> DataFrame:
-    """The rows on the history's greatest date. A location that ends earlier is absent.
+    """The rows on the greatest date of a history with ``iso3``. A location that ends earlier is absent.
 
-    Only a location's last row can qualify. Setting those rows aside finds the date and the rows
-    in one pass over the history.
+    Only a location's last row can qualify. The window of the lags finds those too, and setting them
+    aside gives the date and the rows in one pass over the history.
     """
-    constant = [name for name in history.columns if name not in ("date", *FIGURES)]
-    last_rows = history.groupBy(*constant).agg(
-        F.max("date").alias("date"), *(F.max_by(name, "date").alias(name) for name in FIGURES)
-    )
-    return on_greatest(stage(last_rows, "last-rows"), "date").select(*history.columns)
+    ended = history.withColumn("_last", F.lead("date").over(by_date("iso3", "lu_id")).isNull())
+    return on_greatest(stage(ended.where("_last").drop("_last"), "last-rows"), "date")
 
 
 def sparse_history(locations: DataFrame, cases: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """The wiring from input tables to derived ones. Jobs and reports start here."""
 
+import datetime as dt
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
@@ -10,16 +11,21 @@ from pyspark.sql import functions as F
 
 from epipanel.operators.packed import align
 from epipanel.operators.wide import WideRows
-from epipanel.plans.cases import LOCATION, METRICS, collapse, located, screen_wide, without_collapsed_provinces
+from epipanel.plans.cases import (
+    LOCATION,
+    METRICS,
+    WIDE_TABLES,
+    collapse,
+    located,
+    screen_wide,
+    without_collapsed_provinces,
+)
 from epipanel.plans.dimension import DIMENSION_COLUMNS, LookupKeys, add_country_group, add_map_name, number_lookup
 from epipanel.plans.feed import daily_totals, estimate_tests, screen_feed
-from epipanel.plans.history import daily_history, snapshot_of
+from epipanel.plans.history import HISTORY_COLUMNS, daily_history, snapshot_of
 from epipanel.session import run_together
 from epipanel.sources.inputs import Inputs
 
-# Restricting the inputs broadcasts an 8-byte hash per location, so it is done for at most this many.
-MAX_RESTRICTING_LOCATIONS = 1_000_000
-
 
 def wide_rows(inputs: Inputs, metrics: Sequence[str] = METRICS) -> WideRows:
     """All rows of the metrics' wide tables, as delivered."""
@@ -36,6 +42,11 @@ def collapsed_rows(inputs: Inputs, metrics: Sequence[str] = METRICS) -> WideRows
     return detailed_rows(inputs, metrics).transform(collapse, inputs["collapse_list"])
 
 
+def province_series(inputs: Inputs) -> DataFrame:
+    """One row per province, with the three metrics' packed series side by side. Nothing is collapsed."""
+    return detailed_rows(inputs).sum_by(LOCATION)
+
+
 def confirmed_series(inputs: Inputs) -> DataFrame:
     """Confirmed cases as one packed series per location, the listed countries collapsed."""
     return collapsed_rows(inputs, ["confirmed"]).sum_by(LOCATION).select(*LOCATION, "confirmed.*")
@@ -88,21 +99,17 @@ class Pipeline:
         )
         return daily_history(self._describe(lookup, attributes), cases, estimates, keys, attributes)
 
-    def snapshot(self, *attributes: str) -> DataFrame:
-        """The history's rows for its latest date."""
-        return snapshot_of(self.history(*attributes))
+    def snapshot(self, *attributes: str, until: dt.date | None = None) -> DataFrame:
+        """The history's rows for its latest date, or its latest up to ``until``."""
+        history = self.history(*dict.fromkeys(["iso3", *attributes]))
+        days = history.where(F.col("date") <= until) if until else history
+        return snapshot_of(days).select(*HISTORY_COLUMNS, *attributes)
 
-    def restricted_to(self, locations: DataFrame) -> "Pipeline":
-        """A pipeline that yields the same history for these locations, and cheaply if they are few.
-
-        It drops the input rows of other countries and codes before any shuffle.
-        """
-        if locations.count() > min(MAX_RESTRICTING_LOCATIONS, self.inputs["location_lookup"].count() // 2):
-            return self
-        tables = {"testing_feed": _keep_values(self.inputs["testing_feed"], "iso_code", locations.select("iso3"))}
-        for name in (f"wide_{metric}" for metric in METRICS):
-            tables[name] = _keep_values(self.inputs[name], "country_region", locations.select("country_region"))
-        return replace(self, inputs=self.inputs.replacing(**tables))
+    def restricted_to(self, country: str | None, code: str | None) -> "Pipeline":
+        """A pipeline with the same history for the locations of one country and code. The scans skip the rest."""
+        tables = {name: self.inputs[name].where(F.col("country_region") == country) for name in WIDE_TABLES}
+        feed = self.inputs["testing_feed"].where(F.col("iso_code") == code)
+        return replace(self, inputs=self.inputs.replacing(**tables, testing_feed=feed))
 
     def audit_tables(self) -> dict[str, DataFrame]:
         """What a run keeps beside its outputs, by table name: the input rows that it could not use."""
@@ -113,8 +120,10 @@ class Pipeline:
 
     @cached_property
     def numbered_lookup(self) -> DataFrame:
-        """The lookup rows that could have a series, with their ids."""
-        return without_collapsed_provinces(number_lookup(self.inputs["location_lookup"]), self.inputs["collapse_list"])
+        """The lookup rows that could have a series, with the ids that they came with or else new ones."""
+        lookup = self.inputs["location_lookup"]
+        numbered = lookup if "lu_id" in lookup.columns else number_lookup(lookup)
+        return without_collapsed_provinces(numbered, self.inputs["collapse_list"])
 
     @cached_property
     def keys(self) -> LookupKeys:
@@ -133,8 +142,3 @@ class Pipeline:
         if "country_region_map" in wanted:
             locations = add_map_name(locations, self.inputs["map_aliases"])
         return locations
-
-
-def _keep_values(rows: DataFrame, column: str, values: DataFrame) -> DataFrame:
-    hashes = F.broadcast(values.select(F.xxhash64("*").alias("_wanted")))
-    return rows.join(hashes, F.xxhash64(column) == F.col("_wanted"), "left_semi")

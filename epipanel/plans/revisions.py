@@ -6,6 +6,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from epipanel.functions.dates import utc_date
 from epipanel.functions.numbers import finite_or_zero
 from epipanel.operators.joins import same_key
 from epipanel.operators.latest import latest_per_key
@@ -13,7 +14,7 @@ from epipanel.operators.packed import add_changes, never_broadcast, value_on
 from epipanel.operators.screening import Screened, computed_once, screen
 from epipanel.plans.cases import CELL, LOCATION, METRICS, collapse, fill_province
 from epipanel.plans.feed import REPORTER_DAY, daily_totals, screen_feed, summed_tests
-from epipanel.plans.pipeline import Pipeline, detailed_rows
+from epipanel.plans.pipeline import Pipeline, province_series
 from epipanel.sources.inputs import Inputs
 from epipanel.sources.scratch import stage
 
@@ -55,6 +56,11 @@ def unrevised(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"issued_at": F.lit(None).cast("timestamp"), "revision_id": F.lit(None).cast("long")})
 
 
+def starting_reports(feed: DataFrame) -> DataFrame:
+    """The feed's reporter-days with the columns of ``winning_reports``."""
+    return unrevised(reporter_days(feed).withColumn("withdrawn", F.lit(False)))
+
+
 def pick_starting_value(joined: DataFrame) -> DataFrame:
     """For cells joined to their location's series side by side, swap those for the cell's ``starting_value``."""
     own = F.coalesce(*(F.when(F.col("metric") == metric, F.col(metric)) for metric in METRICS))
@@ -62,24 +68,30 @@ def pick_starting_value(joined: DataFrame) -> DataFrame:
     return computed_once(joined.withColumn("_own", own), starting_value=value).drop("_own", *METRICS)
 
 
-def add_starting_value(distinct_cells: DataFrame, inputs: Inputs) -> DataFrame:
+def add_starting_value(distinct_cells: DataFrame, series: DataFrame) -> DataFrame:
     """Add ``starting_value``, or null, to one row per cell, without unpacking the cells that nobody revised."""
-    series = never_broadcast(detailed_rows(inputs).sum_by(LOCATION))
-    return pick_starting_value(distinct_cells.join(series, list(LOCATION), "left"))
+    return pick_starting_value(distinct_cells.join(never_broadcast(series), list(LOCATION), "left"))
 
 
-def series_changes(inputs: Inputs, winners: DataFrame) -> DataFrame:
-    """Per collapsed location and metric, a map from day to the amount by which revisions move its sum.
+def cell_changes(winners: DataFrame, series: DataFrame, earlier: Column | None = None) -> DataFrame:
+    """The ``change`` of each revised cell from its ``earlier`` revised value, else from its value in ``series``.
 
     A revision replaces one province's cell. As a difference it can be added up like the cells
     themselves, so a collapsed country is corrected without its other provinces.
     """
-    change = F.col("cumulative") - F.coalesce("starting_value", F.lit(0))
-    per_day = (
-        collapse(add_starting_value(winners, inputs), inputs["collapse_list"])
-        .groupBy(*CELL)
-        .agg(F.sum(change).alias("change"))
-    )
+    before = F.coalesce(F.lit(earlier), "starting_value", F.lit(0))
+    return add_starting_value(winners, series).select(*CELL, (F.col("cumulative") - before).alias("change"))
+
+
+def issued_on_first_day(series_log: DataFrame, feed_log: DataFrame) -> list[DataFrame]:
+    """Both logs up to the end of the UTC day on which the first series revision was issued."""
+    (first_day,) = series_log.agg(utc_date(F.min("issued_at"))).first()
+    return [log.where(utc_date(F.col("issued_at")) <= F.lit(first_day)) for log in (series_log, feed_log)]
+
+
+def series_changes(changes: DataFrame) -> DataFrame:
+    """Per location and metric, a map from day to the sum of its cells' ``change``."""
+    per_day = changes.groupBy(*CELL).agg(F.sum("change").alias("change"))
 
     def changes_of(metric: str) -> Column:
         entries = F.collect_list(F.when(F.col("metric") == metric, F.struct("date", "change")))
@@ -121,5 +133,5 @@ class RevisedPipeline(Pipeline):
 
     @cached_property
     def _revised_series(self) -> DataFrame:
-        changes = series_changes(self.inputs, self.cell_winners)
-        return stage(add_changes(super().series(), changes, LOCATION), "revised-series")
+        changes = collapse(cell_changes(self.cell_winners, province_series(self.inputs)), self.inputs["collapse_list"])
+        return stage(add_changes(super().series(), series_changes(changes), LOCATION), "revised-series")

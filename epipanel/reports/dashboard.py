@@ -114,7 +114,8 @@ def location_drilldown(spark: SparkSession, data_dir: str, lu_id: int | None = N
     location = stage(chosen.select(*identity), "location")
     new = [(F.col(name) - F.col(f"lag_1_{name}")).alias(f"new_{name}") for name in ("confirmed", "deaths", "tested")]
     place = position(by_date("iso3", "lu_id")).alias("series_position")
-    rows = pipeline.restricted_to(location).history("iso3", locations=location)
+    country, code = location.select("country_region", "iso3").first() or (None, None)
+    rows = pipeline.restricted_to(country, code).history("iso3", locations=location)
     figures = ["confirmed", "active", "tested", "tested_is_extrapolated"]
     return rows.select("lu_id", *LOCATION, "date", place, *figures, *new)
 

@@ -2,15 +2,17 @@
 
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epipanel.functions.dates import utc_date
+from epipanel.operators.latest import latest_per_key
 from epipanel.operators.ranking import rank_within
-from epipanel.plans.cases import METRICS, screen_wide
+from epipanel.plans.cases import CELL, METRICS, cells, screen_wide
 from epipanel.plans.deliveries import FEED_FILES, GROUP_FILES, LOOKUP_FILES, WIDE_FILES, FileFormat
 from epipanel.plans.feed import screen_feed
-from epipanel.plans.revisions import add_starting_value, screen_cell_revisions, winning_cells
+from epipanel.plans.pipeline import province_series
+from epipanel.plans.revisions import REVISION_ORDER, add_starting_value, screen_cell_revisions
 from epipanel.session import run_together
 from epipanel.sources.inputs import Inputs, read_table
 from epipanel.sources.scratch import stage
@@ -76,16 +78,38 @@ def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def revision_maturity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often and how far published counts are still restated, by their age in whole weeks.
 
-    It tells how many recent weeks the dashboard should mark as provisional.
+    It tells how many recent weeks the dashboard should mark as provisional. ``published_cells`` are
+    those that had the age at some time while the log was kept. Each revision counts at the age that
+    its cell had when it was issued. ``revised_share`` is the part of those cells that was restated,
+    and ``moved_share`` how far they then stood from their published counts, against all those counts.
     """
     inputs = Inputs(spark, data_dir)
-    winners = winning_cells(screen_cell_revisions(inputs["series_revisions"]).accepted)
-    restated = add_starting_value(winners, inputs).dropna(subset=["starting_value"])
+    valid = screen_cell_revisions(inputs["series_revisions"]).accepted.fillna({"cumulative": 0})
+    issued, series = utc_date(F.col("issued_at")), stage(province_series(inputs), "series")
+
+    def age_on(day: Column) -> Column:
+        return F.floor(F.datediff(day, "date") / 7)
+
+    aged = valid.distinct().withColumn("age_weeks", age_on(issued))
+    latest = latest_per_key(aged, [*CELL, "age_weeks"], REVISION_ORDER, F.count("*").alias("revisions"))
     change = F.col("cumulative") - F.col("starting_value")
-    age = F.floor(F.datediff(utc_date(F.col("issued_at")), "date") / 7).alias("age_weeks")
-    return restated.groupBy("metric", age).agg(
+    restated = add_starting_value(latest, series).dropna(subset=["starting_value"])
+    group = ["metric", "age_weeks"]
+    revised = restated.groupBy(*group).agg(
+        F.sum("revisions").alias("revisions"),
         F.count("*").alias("revised_cells"),
         F.count_if(change > 0).alias("raised_cells"),
         F.count_if(change < 0).alias("lowered_cells"),
-        F.try_divide(F.sum(F.abs(change)), F.sum(F.abs("starting_value"))).alias("moved_share"),
+        F.sum(F.abs(change)).alias("moved"),
     )
+
+    log_ends = (F.lit(day).cast("date") for day in valid.agg(F.min(issued), F.max(issued)).first())
+    sizes = F.count("*").alias("cells"), F.sum(F.abs("cumulative")).alias("counted")
+    days = cells(series).groupBy("metric", "date").agg(*sizes)
+    watched = days.withColumn("age_weeks", F.explode(F.sequence(*map(age_on, log_ends))))
+    published = watched.groupBy(*group).agg(F.sum("cells").alias("published_cells"), F.sum("counted").alias("counted"))
+    rates = {
+        "revised_share": F.col("revised_cells") / F.col("published_cells"),
+        "moved_share": F.try_divide("moved", "counted"),
+    }
+    return published.join(revised, group, "left").fillna(0).withColumns(rates).drop("moved", "counted")

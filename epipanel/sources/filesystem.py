@@ -43,16 +43,26 @@ def read_text(spark: SparkSession, path: str) -> str:
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Make a small UTF-8 file appear whole, by renaming. Fails if the path is taken."""
     files, location = _open(spark, path)
-    _, unfinished = _open(spark, f"{location.getParent().toString()}/_unfinished-{uuid.uuid4().hex}")
-    stream = files.create(unfinished, False)
-    try:
-        stream.write(text.encode("utf-8"))
-    finally:
-        stream.close()
+    _, unfinished = _open(spark, _written_beside(spark, path, text))
     if files.exists(location) or not files.rename(unfinished, location):
         raise FileExistsError(path)
 
 
+def overwrite_text(spark: SparkSession, path: str, text: str) -> None:
+    """Give a small UTF-8 file its new content in one step."""
+    overwrite_file(spark, _written_beside(spark, path, text), path)
+
+
+def overwrite_file(spark: SparkSession, finished: str, path: str) -> None:
+    """Make a finished file the content of ``path`` in one step. Both lie on the same file system."""
+    (files, source), (_, target) = _open(spark, finished), _open(spark, path)
+    context, hadoop = spark.sparkContext, spark.sparkContext._jvm.org.apache.hadoop.fs
+    options = context._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    files.mkdirs(target.getParent())
+    hadoop.FileContext.getFileContext(files.getUri(), files.getConf()).rename(source, target, options)
+
+
 def create_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
     """Make a new, uniquely named folder in ``parent`` that lasts until the application ends."""
     path = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
@@ -69,8 +79,24 @@ def temporary_folder(spark: SparkSession, parent: str, label: str) -> Iterator[s
     try:
         yield path
     finally:
-        files, location = _open(spark, path)
-        files.delete(location, True)
+        remove_own_folder(spark, path)
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has itself made, under a unique name, in this run."""
+    files, location = _open(spark, path)
+    files.delete(location, True)
+
+
+def _written_beside(spark: SparkSession, path: str, text: str) -> str:
+    unfinished = f"{path.rpartition('/')[0]}/_unfinished-{uuid.uuid4().hex}"
+    files, location = _open(spark, unfinished)
+    stream = files.create(location, False)
+    try:
+        stream.write(text.encode("utf-8"))
+    finally:
+        stream.close()
+    return unfinished
 
 
 def _open(spark: SparkSession, path: str) -> tuple[Any, Any]:

@@ -1,9 +1,18 @@
 """The providers' tables: their names, their schemas and how to read them from a folder."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from epipanel.sources.filesystem import describe
+
+# How much of a backlog a stream takes in one batch.
+BATCH_BYTES = 64 << 30
+
+SCAN_TASK_BYTES = 128 << 20
+
 # The wide tables are not listed: every delivery adds day columns, so their files state the schema.
 SCHEMAS = {
     "location_lookup": (
@@ -40,23 +49,29 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
-def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Read a table as a stream of the files that arrive in it."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+def read_stream(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Read a table as a stream of the files that arrive in it, at most ``batch_bytes`` or one file per batch."""
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
     # A file stream takes a single file only if the path is a glob, which the braces make it.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
+def describe_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[str, Any]:
+    """The extent and age of some tables' files, by which a new fetch of them shows."""
+    return {name: describe(spark, table_path(data_dir, name)) for name in names}
+
+
 def spread_small_scan(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Deal the rows of a table of few files out to all cores, ahead of costly work per row.
+    """Deal the rows of a small table out to all cores, ahead of costly work per row.
 
     Spark sizes scan tasks by compressed bytes, and repetitive text compresses to very few.
-    A table of many files is left where it is.
+    A table with a file or a full scan task for every core is left where it is.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *by) if len(rows.inputFiles()) < cores else rows
+    spark, files = rows.sparkSession, rows.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if len(files) >= cores or sum(describe(spark, unquote(file))["bytes"] for file in files) >= cores * SCAN_TASK_BYTES:
+        return rows
+    return rows.repartition(cores, *by)
 
 
 class Inputs:

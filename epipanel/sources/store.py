@@ -1,61 +1,80 @@
 """Publishing several Parquet tables as one version.
 
-A job writes into a folder of its own and then commits a small manifest that names the folders of
+A job writes into folders of its own and then commits a small manifest that names the folders of
 every table. Readers go through the newest manifest, so they see all of a job's changes or none,
-and a job that stops half way leaves nothing to undo. Nothing is overwritten or deleted::
+and a job that stops half way leaves nothing to undo::
 
     <root>/data/<draft>/<table>/   Parquet files
     <root>/versions/<number>.json  one manifest per published version
     <root>/refused/<draft>.json    manifests of drafts that were held back
+    <root>/retired/<number>        says that the versions up to that one may no longer be read
 
-An upsert writes only the changed rows, as a layer that hides older rows with the same key.
-A store takes one writer at a time; a commit on top of an outdated version fails.
+A table that gets updates lies in hash buckets, one folder each. An update reads and rewrites only
+the buckets of its keys, and the new version shares the others with the old one. So reading a table
+is always a plain scan. A store takes one writer at a time; a commit on an outdated version fails.
 """
 
 import json
 import uuid
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field
-from functools import partial, reduce
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import asdict, dataclass, field, replace
+from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from epipanel.operators.joins import same_key
 from epipanel.operators.latest import newer_than
-from epipanel.session import run_together
+from epipanel.session import run_together, shuffle_width
 from epipanel.sources import filesystem
-from epipanel.sources.scratch import scratch_folder
+from epipanel.sources.scratch import scratch_folder, stage
 
-# An upsert that would leave a table with more layers than this rewrites it as one.
-MAX_LAYERS = 16
+# This many appended parts of like size are merged into one, so a table's parts grow with the logarithm of its appends.
+PARTS_PER_MERGE = 4
+
+_INHERITED = ("tables", "attachments", "sources", "checkpoints", "last_batches")
+
+
+class RetiredVersionError(LookupError):
+    """A version was asked for whose files may be gone."""
 
 
 @dataclass(frozen=True)
-class Layer:
-    """A folder of rows and, after an upsert, the folder of the keys that they replace."""
+class Part:
+    """A folder of rows: those of one ``bucket``, or of some number of ``appends``."""
 
-    rows: str
-    replaces: str | None = None
+    folder: str
+    bucket: int | None = None
+    appends: int = 1
 
 
 @dataclass(frozen=True)
 class Table:
-    """A manifest's entry for one table. Layers run from oldest to newest."""
+    """A manifest's entry for one table."""
 
     schema: str
-    layers: list[Layer]
-    key: list[str] = field(default_factory=list)
+    parts: list[Part]
+    bucket_by: list[str] = field(default_factory=list)
+    buckets: int = 0
+
+    def bucket(self) -> Column:
+        """A row's bucket. Spark's shuffle uses the same hash, so one task writes one bucket."""
+        return F.pmod(F.hash(*self.bucket_by), F.lit(self.buckets))
+
+    def buckets_of(self, keys: DataFrame) -> set[int]:
+        """The buckets that some keys fall into."""
+        return set(keys.agg(F.collect_set(self.bucket())).first()[0])
 
 
 @dataclass
 class Version:
     """A store at one commit.
 
-    ``attachments`` are files and folders other than tables, such as exports. ``last_batches`` says
-    how far each stream has come, and ``notes`` are whatever the job recorded about this commit.
+    ``attachments`` are files and folders other than tables. ``sources`` describes the inputs that
+    a table was started from. ``checkpoints`` and ``last_batches`` say how far each stream has come,
+    and ``notes`` are whatever the job recorded about this commit.
     """
 
     store: "Store"
@@ -63,6 +82,8 @@ class Version:
     draft_id: str
     tables: dict[str, Table] = field(default_factory=dict)
     attachments: dict[str, str] = field(default_factory=dict)
+    sources: dict[str, Any] = field(default_factory=dict)
+    checkpoints: dict[str, str] = field(default_factory=dict)
     last_batches: dict[str, int] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
 
@@ -71,7 +92,7 @@ class Version:
         """The version that a manifest describes."""
         manifest = json.loads(filesystem.read_text(store.spark, manifest_path))
         tables = {
-            name: Table(entry["schema"], [Layer(**layer) for layer in entry["layers"]], entry["key"])
+            name: Table(**entry | {"parts": [Part(**part) for part in entry["parts"]]})
             for name, entry in manifest.pop("tables").items()
         }
         return Version(store, tables=tables, **manifest)
@@ -81,82 +102,118 @@ class Version:
 
     def path(self, name: str) -> str:
         """Where an attachment lies."""
-        return self._resolve(self.attachments[name])
+        return self.store.data_path(self.attachments[name])
+
+    def folders(self) -> set[str]:
+        """Everything under ``data`` that this version needs."""
+        return {*self.attachments.values(), *(part.folder for table in self.tables.values() for part in table.parts)}
 
     def read(self, name: str) -> DataFrame:
         """The rows of a table."""
+        return self._scan(self.tables[name], self.tables[name].parts)
+
+    def read_matching(self, name: str, keys: DataFrame) -> DataFrame:
+        """The rows of a bucketed table that agree with one of ``keys`` in all its columns, from their buckets alone."""
         table = self.tables[name]
-        hidden = [
-            self._scan(table, layer.replaces).select(*table.key, F.lit(depth).alias("_hidden_below"))
-            for depth, layer in enumerate(table.layers)
-            if layer.replaces
-        ]
-        if not hidden:
-            return self._scan(table, *(layer.rows for layer in table.layers))
-        *older, newest = (
-            self._scan(table, layer.rows).withColumn("_depth", F.lit(depth)) for depth, layer in enumerate(table.layers)
-        )
-        rows = reduce(DataFrame.union, older).alias("row")
-        keys = reduce(DataFrame.union, hidden).distinct().alias("key")
-        is_replaced = same_key("row", "key", table.key) & (F.col("_depth") < F.col("_hidden_below"))
-        return rows.join(keys, is_replaced, "left_anti").union(newest).drop("_depth")
-
-    def _scan(self, table: Table, *folders: str) -> DataFrame:
-        return self.store.spark.read.schema(table.schema).parquet(*map(self._resolve, folders))
-
-    def _resolve(self, folder: str) -> str:
-        return f"{self.store.root}/data/{folder}"
+        return _joined(self._scan_buckets(table, table.buckets_of(keys)), keys, "left_semi")
+
+    def unseen(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The rows whose key a table lacks. Only its range of the first key column, an integer, is read."""
+        if name not in self:
+            return rows
+        least, greatest = rows.agg(F.min(key[0]), F.max(key[0])).first()
+        seen = self.read(name).where(F.col(key[0]).between(least, greatest)).select(*key)
+        return rows.join(seen, list(key), "left_anti").select(*rows.columns)
+
+    def _scan_buckets(self, table: Table, buckets: set[int]) -> DataFrame:
+        return self._scan(table, [part for part in table.parts if part.bucket in buckets])
+
+    def _scan(self, table: Table, parts: Iterable[Part]) -> DataFrame:
+        paths = (self.store.data_path(part.folder) for part in parts)
+        return self.store.spark.read.schema(table.schema).parquet(*paths)
 
 
 class Draft(Version):
-    """The next version while it is being written.
+    """The next version while it is being written."""
 
-    Each write returns the rows that it added, read back from their files.
-    """
+    def replace(self, name: str, rows: DataFrame, bucket_by: Sequence[str] = ()) -> DataFrame:
+        """Make the rows the whole content of a table, and return them as written.
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Make the rows the whole content of a table."""
-        self.tables[name] = Table(rows.schema.toDDL(), [Layer(self._write(name, rows))])
+        With ``bucket_by``, columns of which no value is hot, it gets one bucket per shuffle partition.
+        """
+        table = Table(rows.schema.toDDL(), [], list(bucket_by), shuffle_width(self.store.spark) if bucket_by else 0)
+        self.tables[name] = replace(table, parts=self._write(name, table, rows))
+        self.sources.pop(name, None)
         return self.read(name)
 
     def replace_all(self, **tables: DataFrame) -> None:
         """Replace several tables, writing them at the same time."""
         run_together(self.store.spark, *(partial(self.replace, name, rows) for name, rows in tables.items()))
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a table, creating it if need be."""
+    def drop(self, *names: str) -> None:
+        """Leave the tables, and the progress of the streams, of these names out of the new version."""
+        for name in names:
+            for entries in _INHERITED:
+                getattr(self, entries).pop(name, None)
+
+    def append(self, name: str, rows: DataFrame, order: Sequence[str] = ()) -> DataFrame:
+        """Add rows to a table, creating it if need be, and return them as written.
+
+        Merged parts are sorted by ``order``, so that a scan for a range of it can skip the rest.
+        """
         if name not in self:
             return self.replace(name, rows)
-        return self._add_layer(name, Layer(self._write(name, rows)), self.tables[name].key)
+        table = self.tables[name]
+        added = self._write(name, table, rows)
+        parts = [*table.parts, *added]
+        while [part.appends for part in parts[-PARTS_PER_MERGE:]] == [parts[-1].appends] * PARTS_PER_MERGE:
+            alike = self._scan(table, parts[-PARTS_PER_MERGE:])
+            (merged,) = self._write(name, table, alike.orderBy(*order) if order else alike.hint("rebalance"))
+            parts[-PARTS_PER_MERGE:] = [replace(merged, appends=PARTS_PER_MERGE * parts[-1].appends)]
+        self.tables[name] = replace(table, parts=parts)
+        return self._scan(table, added)
 
     def append_unseen(self, name: str, rows: DataFrame, key: str) -> DataFrame:
         """Append those rows, one per key, whose key the table lacks."""
-        if name in self:
-            # Narrowing the stored keys first lets Spark broadcast a small batch instead of shuffling the table.
-            seen = self.read(name).select(key).join(rows.select(key), key, "left_semi")
-            rows = rows.join(seen, key, "left_anti").select(*rows.columns)
-        return self.append(name, rows)
+        return self.append(name, self.unseen(name, rows, [key]), [key])
 
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str], replacing: DataFrame | None = None) -> DataFrame:
-        """Put rows in the place of all stored rows with the same key, null matching null.
+    def rewrite(self, name: str, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Replace the buckets that ``keys`` fall into by a ``change`` of their rows, and return them as written."""
+        buckets = self.tables[name].buckets_of(keys)
+        return self._replace_buckets(name, buckets, change(self._scan_buckets(self.tables[name], buckets)))
 
-        ``replacing`` lists the keys to take out where they are more than those of ``rows``,
-        which deletes the others. All upserts into one table must use the same key.
+    def replace_keys(self, name: str, keys: DataFrame, rows: DataFrame) -> DataFrame:
+        """Put ``rows`` in the place of those that agree with one of ``keys``, a written table that has all their keys.
+
+        Returns the buckets that were rewritten, whole.
+        """
+        return self.rewrite(name, keys, lambda stored: _joined(stored, keys, "left_anti").unionByName(rows))
+
+    def merge(
+        self, name: str, rows: DataFrame, bucket_by: Sequence[str], combine: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """Store ``combine`` of the stored rows and ``rows``, a written table. It must group by ``bucket_by`` at least.
+
+        Returns the buckets that were rewritten, whole.
         """
         if name not in self:
-            return self.replace(name, rows)
-        if self.tables[name].key not in ([], list(key)):
-            raise ValueError(f"Table {name!r} is keyed by {self.tables[name].key}, not by {list(key)}")
-        folder = self._write(name, rows)
-        keys = folder if replacing is None else self._write(f"{name}_keys", replacing.select(*key))
-        added = self._add_layer(name, Layer(folder, keys), key)
-        if len(self.tables[name].layers) > MAX_LAYERS:
-            self.replace(name, self.read(name))
-        return added
+            return self.replace(name, combine(rows), bucket_by)
+        count = self.tables[name].buckets
+        return self.rewrite(name, rows, lambda stored: combine(stored.unionByName(rows).repartition(count, *bucket_by)))
 
     def upsert_newer(self, name: str, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-        """Upsert those rows, one per key, that are greater in ``order`` than the stored ones."""
-        return self.upsert(name, newer_than(rows, self.read(name), key, order) if name in self else rows, key)
+        """Store those rows, one per key, that are greater in ``order`` than the stored ones, and return them.
+
+        A table that does not exist yet is bucketed by the key.
+        """
+        if name not in self:
+            return self.replace(name, rows, key)
+        candidates, table = stage(rows, name), self.tables[name]
+        buckets = table.buckets_of(candidates)
+        stored = self._scan_buckets(table, buckets)
+        newer = newer_than(candidates, stored, key, order)
+        self._replace_buckets(name, buckets, _joined(stored, newer.select(*key), "left_anti").unionByName(newer))
+        return newer
 
     def attach(self, name: str) -> str:
         """A new path to write an attachment to. It takes the place of any earlier one of that name."""
@@ -171,35 +228,41 @@ class Draft(Version):
         """Keep the draft on record without showing it to readers."""
         return self._record(f"{self.store.root}/refused/{self.draft_id}.json", notes)
 
-    def _write(self, name: str, rows: DataFrame) -> str:
-        folder = f"{self.draft_id}/{name}-{uuid.uuid4().hex[:8]}"
-        rows.write.parquet(self._resolve(folder))
-        return folder
+    def _replace_buckets(self, name: str, buckets: set[int], rows: DataFrame) -> DataFrame:
+        table = self.tables[name]
+        written = self._write(name, table, rows) if buckets else []
+        self.tables[name] = replace(table, parts=[part for part in table.parts if part.bucket not in buckets] + written)
+        return self._scan(table, written)
 
-    def _add_layer(self, name: str, layer: Layer, key: Sequence[str]) -> DataFrame:
-        stored = self.tables[name]
-        self.tables[name] = Table(stored.schema, [*stored.layers, layer], list(key))
-        return self._scan(stored, layer.rows)
+    def _write(self, name: str, table: Table, rows: DataFrame) -> list[Part]:
+        folder = f"{self.draft_id}/{name}-{uuid.uuid4().hex[:8]}"
+        path, parts = self.store.data_path(folder), [Part(folder)]
+        if table.buckets:
+            bucketed = rows.repartition(table.buckets, *table.bucket_by).withColumn("bucket", table.bucket())
+            bucketed.write.partitionBy("bucket").parquet(path)
+            filled = (int(found.rpartition("=")[2]) for found in filesystem.matches(self.store.spark, f"{path}/*=*"))
+            parts = [Part(f"{folder}/bucket={number}", number) for number in filled]
+        else:
+            rows.write.parquet(path)
+        self.store.written.update([folder, *(part.folder for part in parts)])
+        return parts
 
     def _record(self, path: str, notes: dict[str, Any]) -> Version:
-        manifest = {
-            "number": self.number,
-            "draft_id": self.draft_id,
-            "notes": notes,
-            "last_batches": self.last_batches,
-            "attachments": self.attachments,
-            "tables": {name: asdict(table) for name, table in self.tables.items()},
-        }
-        filesystem.create_text(self.store.spark, path, json.dumps(manifest, indent=2))
+        manifest = {name: getattr(self, name) for name in ("number", "draft_id", *_INHERITED)}
+        filesystem.create_text(self.store.spark, path, json.dumps({"notes": notes, **manifest}, default=asdict))
         return Version.load(self.store, path)
 
 
 class Store:
-    """A folder of versioned tables. Without a ``root`` it is a scratch folder."""
+    """A folder of versioned tables. Without a ``root`` it is a scratch folder.
+
+    ``written`` holds the folders under ``data`` that this object's drafts have made.
+    """
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
         self.root = root.rstrip("/") if root else scratch_folder(spark, "store")
+        self.written: set[str] = set()
 
     def __contains__(self, name: str) -> bool:
         version = self.current()
@@ -209,6 +272,10 @@ class Store:
         """Where the manifest of a version lies."""
         return f"{self.root}/versions/{number:010d}.json"
 
+    def data_path(self, folder: str) -> str:
+        """Where a folder that a manifest names lies."""
+        return f"{self.root}/data/{folder}"
+
     def current(self) -> Version | None:
         """What readers see now; None while nothing is published."""
         path = filesystem.last_match(self.spark, f"{self.root}/versions/*.json")
@@ -216,8 +283,19 @@ class Store:
 
     def version(self, number: int) -> Version:
         """A published version. They are numbered from 1."""
+        if number <= (retired := self.last_retired()):
+            raise RetiredVersionError(f"Version {number} of {self.root} is retired; the oldest kept is {retired + 1}")
         return Version.load(self, self.manifest_path(number))
 
+    def last_retired(self) -> int:
+        """The number of the newest retired version, or 0."""
+        return int((filesystem.last_match(self.spark, f"{self.root}/retired/[0-9]*") or "0").rpartition("/")[2])
+
+    def retire_through(self, number: int) -> None:
+        """Declare that the versions up to this one may no longer be read. No file is touched."""
+        if number > self.last_retired():
+            filesystem.create_text(self.spark, f"{self.root}/retired/{number:010d}", "")
+
     def refused(self) -> list[Version]:
         """The drafts that were held back."""
         return [Version.load(self, path) for path in filesystem.matches(self.spark, f"{self.root}/refused/*.json")]
@@ -238,11 +316,21 @@ class Store:
         """Start the next version, with the content of the current one or empty."""
         base = self.current()
         number = base.number + 1 if base else 1
-        content = (base.tables, base.attachments, base.last_batches) if base and inherit else ()
-        return Draft(self, number, f"{number:010d}-{uuid.uuid4().hex[:12]}", *content)
+        content = {name: getattr(base, name) for name in _INHERITED} if base and inherit else {}
+        return Draft(self, number, f"{number:010d}-{uuid.uuid4().hex[:12]}", **content)
 
     def publish(self, **tables: DataFrame) -> Version:
         """Replace some tables in one new version."""
         draft = self.begin()
         draft.replace_all(**tables)
         return draft.commit()
+
+    def require_empty(self) -> "Store":
+        """The store itself, for a job that must number its versions from 1."""
+        if self.current():
+            raise FileExistsError(f"{self.root} already holds published versions")
+        return self
+
+
+def _joined(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    return rows.alias("row").join(keys.alias("key"), same_key("row", "key", keys.columns), how)

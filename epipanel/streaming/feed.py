@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from epipanel.functions.dates import parse_iso_day, utc_date
 from epipanel.plans.feed import CODE_DAY, TEST_COLUMNS, daily_totals, estimate_tests, per_location, screen_feed
 from epipanel.plans.pipeline import Pipeline
-from epipanel.sources.inputs import read_stream
-from epipanel.sources.scratch import stage
+from epipanel.session import run_together
+from epipanel.sources.inputs import BATCH_BYTES, read_stream
+from epipanel.sources.scratch import stage, workspace
 from epipanel.sources.store import Draft, Store
-from epipanel.streaming.sinks import drain, into_quarantine, into_store
+from epipanel.streaming.sinks import drain_into
 
+TOTALS_SCHEMA = "iso_code string, date date, tested_reported double, feed_rows bigint, last_fetched_at timestamp"
 ESTIMATES_SCHEMA = ", ".join(["lu_id bigint", "date date", *(f"{name} bigint" for name in TEST_COLUMNS)])
 
 MONITOR_WINDOW = "6 hours"
@@ -20,19 +22,24 @@ USUAL_DELAY_DAYS = 1
 
 
 def keep_daily_totals(feed: DataFrame, store: Store) -> DataFrame:
-    """Keep ``daily_totals`` current from a stream of feed rows, and return the table."""
-    usable, unusable = screen_feed(feed)
-    totals = daily_totals(usable, F.max("fetched_at").alias("last_fetched_at"))
+    """Keep ``daily_totals`` and ``daily_totals_quarantine`` current from a stream of feed rows; return the totals."""
 
-    def apply(draft: Draft, changed: DataFrame) -> None:
-        draft.upsert("daily_totals", changed, CODE_DAY)
+    def added_up(totals: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in ("tested_reported", "feed_rows"))
+        return totals.groupBy(*CODE_DAY).agg(*sums, F.max("last_fetched_at").alias("last_fetched_at"))
 
-    drain(
-        store.spark,
-        into_store(totals, store, "daily_totals", apply, "update"),
-        into_quarantine(unusable, store, "daily_totals"),
-    )
-    return store.read("daily_totals", if_absent=totals.schema)
+    def apply(draft: Draft, batch: DataFrame) -> None:
+        usable, unusable = screen_feed(batch)
+        totals = daily_totals(usable, F.max("fetched_at").alias("last_fetched_at"))
+        with workspace(store.spark, "batch") as keep:
+            run_together(
+                store.spark,
+                lambda: draft.merge("daily_totals", keep(totals), CODE_DAY, added_up),
+                lambda: draft.append("daily_totals_quarantine", unusable),
+            )
+
+    drain_into(store, "daily_totals", feed, apply)
+    return store.read("daily_totals", if_absent=TOTALS_SCHEMA)
 
 
 def keep_test_estimates(feed: DataFrame, pipeline: Pipeline, store: Store) -> DataFrame:
@@ -43,15 +50,21 @@ def keep_test_estimates(feed: DataFrame, pipeline: Pipeline, store: Store) -> Da
     """
     codes = stage(pipeline.locations().select("lu_id", "iso3"), "codes")
 
+    def added_up(totals: DataFrame) -> DataFrame:
+        return totals.groupBy(*CODE_DAY).agg(F.sum("tested_reported").alias("tested_reported"))
+
     def apply(draft: Draft, batch: DataFrame) -> None:
-        arrived = draft.append("batch_totals", daily_totals(batch))
-        touched = draft.read("batch_totals").join(arrived.select("iso_code").distinct(), "iso_code", "left_semi")
-        # A code has at most one row per day and batch here, so one shuffle serves the sum and the windows.
-        by_code = touched.repartition("iso_code")
-        totals = by_code.groupBy(*CODE_DAY).agg(F.sum("tested_reported").alias("tested_reported"))
-        draft.upsert("test_estimates", per_location(codes, estimate_tests(totals), pipeline.keys), ["lu_id"])
-
-    drain(store.spark, into_store(screen_feed(feed).accepted, store, "test_estimates", apply))
+        with workspace(store.spark, "batch") as keep:
+            arrived = keep(daily_totals(batch).drop("feed_rows"))
+            touched = arrived.select("iso_code").distinct()
+            totals = draft.merge("code_totals", arrived, ["iso_code"], added_up).join(touched, "iso_code", "left_semi")
+            estimates = per_location(codes, estimate_tests(totals), pipeline.keys)
+            if "test_estimates" in draft:
+                draft.replace_keys("test_estimates", keep(per_location(codes, touched, pipeline.keys)), estimates)
+            else:
+                draft.replace("test_estimates", estimates, ["lu_id"])
+
+    drain_into(store, "test_estimates", screen_feed(feed).accepted, apply)
     return store.read("test_estimates", if_absent=ESTIMATES_SCHEMA)
 
 
@@ -67,27 +80,34 @@ def keep_lateness(feed: DataFrame, store: Store) -> DataFrame:
         F.max("delay").alias("max_delay_days"),
     )
 
-    def apply(draft: Draft, changed: DataFrame) -> None:
-        draft.upsert("feed_lateness", changed, ["window_start"])
+    def apply(draft: Draft, all_windows: DataFrame) -> None:
+        draft.replace("feed_lateness", all_windows.hint("rebalance"))
 
-    drain(store.spark, into_store(windows, store, "feed_lateness", apply, "update"))
+    # Four rows a day, however large the feed, so Spark can hold them all as the stream's state.
+    drain_into(store, "feed_lateness", windows, apply, "complete")
     return store.read("feed_lateness", if_absent=windows.schema)
 
 
-def stream_feed_daily_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_feed_daily_totals(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Test totals per code and day, kept current as feed rows arrive, however late."""
-    return keep_daily_totals(read_stream(spark, data_dir, "testing_feed"), Store(spark, output_dir))
+    return keep_daily_totals(read_stream(spark, data_dir, "testing_feed", batch_bytes), Store(spark, output_dir))
 
 
-def stream_test_estimates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_test_estimates(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Every location's test estimates, restated as reports arrive."""
-    pipeline = Pipeline.from_folder(spark, data_dir)
-    return keep_test_estimates(read_stream(spark, data_dir, "testing_feed"), pipeline, Store(spark, output_dir))
+    feed = read_stream(spark, data_dir, "testing_feed", batch_bytes)
+    return keep_test_estimates(feed, Pipeline.from_folder(spark, data_dir), Store(spark, output_dir))
 
 
-def stream_feed_lateness(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_feed_lateness(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """The arriving feed in six-hour windows: volume, unusable rows and reporting delay.
 
     A row is late if it was fetched more than a day after the day that it reports on.
     """
-    return keep_lateness(read_stream(spark, data_dir, "testing_feed"), Store(spark, output_dir))
+    return keep_lateness(read_stream(spark, data_dir, "testing_feed", batch_bytes), Store(spark, output_dir))

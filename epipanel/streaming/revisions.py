@@ -10,17 +10,19 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epipanel.jobs.incremental import restate_history, start_history
+from epipanel.jobs.incremental import HISTORY_STREAM, restate_history, start_history
+from epipanel.jobs.merges import quarantine_revisions
 from epipanel.operators.joins import balanced_join
 from epipanel.operators.screening import first_that_applies
 from epipanel.operators.spans import merge_close_spans
 from epipanel.plans.cases import CELL, LOCATION
-from epipanel.plans.pipeline import detailed_rows
+from epipanel.plans.pipeline import province_series
 from epipanel.plans.revisions import pick_starting_value, screen_cell_revisions, winning_cells
-from epipanel.sources.inputs import Inputs, read_stream
-from epipanel.sources.scratch import stage
+from epipanel.session import run_together
+from epipanel.sources.inputs import BATCH_BYTES, Inputs, read_stream
+from epipanel.sources.scratch import stage, workspace
 from epipanel.sources.store import Draft, Store
-from epipanel.streaming.sinks import drain, into_quarantine, into_store
+from epipanel.streaming.sinks import drain_into
 
 SESSION_GAP = dt.timedelta(minutes=30)
 
@@ -39,23 +41,22 @@ SESSIONS_SCHEMA = (
 
 def keep_revised_cells(revisions: DataFrame, store: Store) -> DataFrame:
     """Keep ``revised_cells`` current from a stream of series revisions, and return the table."""
-    valid, invalid = screen_cell_revisions(revisions)
+
+    def winners(contenders: DataFrame) -> DataFrame:
+        won = winning_cells(contenders, F.sum("revisions").alias("total"))
+        return won.select(*CELL, "cumulative", "revision_id", "issued_at", F.col("total").alias("revisions"))
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        fresh = draft.append_unseen("revised_cells_seen", batch.distinct(), "revision_id")
-        contenders = fresh.withColumn("revisions", F.lit(1))
-        if "revised_cells" in draft:
-            touched = draft.read("revised_cells").join(fresh.select(*CELL).distinct(), list(CELL), "left_semi")
-            contenders = contenders.unionByName(touched)
-        winners = winning_cells(contenders, F.sum("revisions").alias("total"))
-        cells = winners.select(*CELL, "cumulative", "revision_id", "issued_at", F.col("total").alias("revisions"))
-        draft.upsert("revised_cells", cells, CELL)
-
-    drain(
-        store.spark,
-        into_store(valid, store, "revised_cells", apply),
-        into_quarantine(invalid, store, "revised_cells"),
-    )
+        valid, invalid = screen_cell_revisions(batch)
+        fresh, _ = run_together(
+            store.spark,
+            lambda: draft.append_unseen("revised_cells_seen", valid.distinct(), "revision_id"),
+            lambda: quarantine_revisions(draft, "revised_cells", invalid),
+        )
+        with workspace(store.spark, "batch") as keep:
+            draft.merge("revised_cells", keep(winners(fresh.withColumn("revisions", F.lit(1)))), LOCATION, winners)
+
+    drain_into(store, "revised_cells", revisions, apply)
     return store.read("revised_cells", if_absent=REVISED_CELLS_SCHEMA)
 
 
@@ -69,6 +70,11 @@ def keep_sessions(revisions: DataFrame, store: Store) -> DataFrame:
     valid = screen_cell_revisions(revisions).accepted.select("revision_id", "country_region", "issued_at", "date")
     country = ["country_region"]
 
+    def sessions(spans: DataFrame) -> DataFrame:
+        totals = {"revisions": F.sum, "oldest_date": F.min, "newest_date": F.max}
+        aggregates = [total(name).alias(name) for name, total in totals.items()]
+        return merge_close_spans(spans, country, "session_start", "session_end", SESSION_GAP, *aggregates)
+
     def apply(draft: Draft, batch: DataFrame) -> None:
         fresh = draft.append_unseen("revision_sessions_seen", batch.distinct(), "revision_id")
         slots = fresh.groupBy(*country, F.window("issued_at", f"{SESSION_GAP.seconds} seconds")).agg(
@@ -78,16 +84,10 @@ def keep_sessions(revisions: DataFrame, store: Store) -> DataFrame:
             F.min("date").alias("oldest_date"),
             F.max("date").alias("newest_date"),
         )
-        spans = slots.drop("window")
-        if "revision_sessions" in draft:
-            touched = draft.read("revision_sessions").join(fresh.select(*country).distinct(), country, "left_semi")
-            spans = spans.unionByName(touched)
-        totals = {"revisions": F.sum, "oldest_date": F.min, "newest_date": F.max}
-        aggregates = [total(name).alias(name) for name, total in totals.items()]
-        sessions = merge_close_spans(spans, country, "session_start", "session_end", SESSION_GAP, *aggregates)
-        draft.upsert("revision_sessions", sessions, country)
+        with workspace(store.spark, "batch") as keep:
+            draft.merge("revision_sessions", keep(slots.drop("window")), country, sessions)
 
-    drain(store.spark, into_store(valid, store, "revision_sessions", apply))
+    drain_into(store, "revision_sessions", valid, apply)
     return store.read("revision_sessions", if_absent=SESSIONS_SCHEMA)
 
 
@@ -113,50 +113,63 @@ def keep_alerts(revisions: DataFrame, published_series: DataFrame, store: Store)
         fresh = draft.append_unseen("restatement_alerts_seen", batch.distinct(), "revision_id")
         draft.append("restatement_alerts", restatement_alerts(fresh, published_series))
 
-    drain(store.spark, into_store(screen_cell_revisions(revisions).accepted, store, "restatement_alerts", apply))
+    drain_into(store, "restatement_alerts", screen_cell_revisions(revisions).accepted, apply)
     return store.read("restatement_alerts", if_absent=ALERTS_SCHEMA)
 
 
-def keep_dashboard(series_revisions: DataFrame, feed_revisions: DataFrame, inputs: Inputs, store: Store) -> DataFrame:
-    """Keep ``history`` and ``snapshot`` current from both streams of revisions, and return the snapshot.
+def keep_dashboard(series_revisions: DataFrame, feed_revisions: DataFrame, store: Store) -> DataFrame:
+    """Keep a started ``history`` and its ``snapshot`` current from both streams of revisions; return the snapshot.
 
     The two streams run as one query, so the store has one writer and each refresh is one version.
     """
-    start_history(store, inputs)
     arrivals = series_revisions.select(F.struct("*").alias("series")).unionByName(
         feed_revisions.select(F.struct("*").alias("feed")), allowMissingColumns=True
     )
 
     def apply(draft: Draft, batch: DataFrame) -> None:
         arrived = draft.replace("last_arrivals", batch)
-        of_series, of_feed = (arrived.where(F.isnotnull(kind)).select(f"{kind}.*") for kind in ("series", "feed"))
-        restate_history(draft, inputs, of_series, of_feed)
+        restate_history(draft, *(arrived.where(F.isnotnull(kind)).select(f"{kind}.*") for kind in ("series", "feed")))
 
-    drain(store.spark, into_store(arrivals, store, "dashboard", apply))
+    drain_into(store, HISTORY_STREAM, arrivals, apply)
     return store.read("snapshot")
 
 
-def stream_series_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_series_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """The latest value of every revised case cell, kept current as revisions arrive."""
-    return keep_revised_cells(read_stream(spark, data_dir, "series_revisions"), Store(spark, output_dir))
+    return keep_revised_cells(read_stream(spark, data_dir, "series_revisions", batch_bytes), Store(spark, output_dir))
 
 
-def stream_revision_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_revision_sessions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Each country's revisions grouped into publishing bursts, with how far back each burst reaches."""
-    return keep_sessions(read_stream(spark, data_dir, "series_revisions"), Store(spark, output_dir))
+    return keep_sessions(read_stream(spark, data_dir, "series_revisions", batch_bytes), Store(spark, output_dir))
 
 
-def stream_restatement_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_restatement_alerts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """One alert for each revision that blanks a published cell, moves it by over a tenth, or has no location.
 
     Revisions are compared with the wide tables as fetched, not with each other, so their order does not
     matter.
     """
-    published_series = stage(detailed_rows(Inputs(spark, data_dir)).sum_by(LOCATION), "published-series")
-    return keep_alerts(read_stream(spark, data_dir, "series_revisions"), published_series, Store(spark, output_dir))
+    published_series = stage(province_series(Inputs(spark, data_dir)), "published-series")
+    revisions = read_stream(spark, data_dir, "series_revisions", batch_bytes)
+    return keep_alerts(revisions, published_series, Store(spark, output_dir))
 
 
-def stream_refresh_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The dashboard's snapshot, refreshed together with its history whenever revisions have arrived."""
-    streams = (read_stream(spark, data_dir, name) for name in ("series_revisions", "feed_revisions"))
-    return keep_dashboard(*streams, Inputs(spark, data_dir), Store(spark, output_dir))
+def stream_refresh_snapshot(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """The dashboard's snapshot, refreshed together with its history whenever revisions have arrived.
+
+    After a new fetch of the providers' tables, or a full refresh into the same store, the history
+    starts again and all revisions are applied to it again.
+    """
+    store = Store(spark, output_dir)
+    start_history(store, data_dir)
+    streams = (read_stream(spark, data_dir, name, batch_bytes) for name in ("series_revisions", "feed_revisions"))
+    return keep_dashboard(*streams, store)

@@ -1,36 +1,31 @@
 """Running streams into a store, exactly once.
 
-Every stream processes what has arrived and then stops; run it again when more has. Its checkpoint
-lies in the store's folder. No stream sets a watermark: providers restate days that are months old,
-and a late row must still count. Streaming aggregates therefore keep each key's state for good, on disk.
+Every stream processes what has arrived, in batches of bounded size, and then stops; run it again
+when more has. No stream sets a watermark: providers restate days that are months old, and a late
+row must still count. What a stream must remember lies in the store's tables, and a batch reads
+only the buckets or the range of ids that it touches.
 """
 
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import DataFrame
 
 from epipanel.functions.dates import run_stamp
 from epipanel.sources.store import Draft, Store
 
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
 
-
-def into_store(
-    stream: DataFrame, store: Store, name: str, apply: Callable[[Draft, DataFrame], object], mode: str = "append"
-) -> DataStreamWriter:
+def drain_into(
+    store: Store, name: str, stream: DataFrame, apply: Callable[[Draft, DataFrame], object], mode: str = "append"
+) -> None:
     """Publish each batch as one version, after ``apply`` has made its changes to the draft.
 
     The batch's number is committed with the changes, so a batch that Spark repeats after a
-    restart is recognised and not applied twice.
+    restart is recognised and not applied twice. The checkpoint's name is committed too. If a later
+    version has dropped the stream's work, the stream takes a new checkpoint and reads everything again.
     """
+    upcoming = store.begin()
+    checkpoint = upcoming.checkpoints.get(name, f"{name}-{upcoming.draft_id}")
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
         draft = store.begin()
@@ -39,40 +34,12 @@ def into_store(
             batch.write.format("noop").mode("append").save()
             return
         apply(draft, batch)
-        draft.last_batches[name] = batch_id
+        draft.checkpoints[name], draft.last_batches[name] = checkpoint, batch_id
         draft.commit(run_stamp=run_stamp(dt.datetime.now(dt.UTC)))
 
-    return _writer(stream, store, name).outputMode(mode).foreachBatch(commit_batch)
-
-
-def into_quarantine(rejected: DataFrame, store: Store, name: str) -> DataStreamWriter:
-    """Append the rows that a stream rejects to Parquet files at ``quarantine_path``."""
-    return _writer(rejected, store, f"{name}_quarantine").format("parquet").option("path", quarantine_path(store, name))
-
-
-def quarantine_path(store: Store, name: str) -> str:
-    """Where a stream's rejected rows lie."""
-    return f"{store.root}/quarantine/{name}"
-
-
-def drain(spark: SparkSession, *writers: DataStreamWriter) -> None:
-    """Run streams side by side until each has processed what has arrived."""
-    # A stream copies the session's settings as it starts. Those that the session states itself stand.
-    borrowed = {name: value for name, value in STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
-    running: list[StreamingQuery] = []
+    writer = stream.writeStream.option("checkpointLocation", f"{store.root}/streams/{checkpoint}")
+    query = writer.trigger(availableNow=True).outputMode(mode).foreachBatch(commit_batch).start()
     try:
-        for name, value in borrowed.items():
-            spark.conf.set(name, value)
-        for writer in writers:
-            running.append(writer.start())
-        for query in running:
-            query.awaitTermination()
+        query.awaitTermination()
     finally:
-        for query in running:
-            query.stop()
-        for name in borrowed:
-            spark.conf.unset(name)
-
-
-def _writer(stream: DataFrame, store: Store, name: str) -> DataStreamWriter:
-    return stream.writeStream.option("checkpointLocation", f"{store.root}/streams/{name}").trigger(availableNow=True)
+        query.stop()

@@ -27,6 +27,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -40,6 +42,13 @@ def small(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd(data_root) -> str:
+    if not (data_root / "odd").is_dir():
+        pytest.skip("TEST_DATA_DIR has no folder of tables with nulls and repeated rows")
+    return str(data_root / "odd")
+
+
 @pytest.fixture(scope="session")
 def awkward(tmp_path_factory) -> str:
     return write_inputs(tmp_path_factory.mktemp("awkward"), awkward_tables())

@@ -61,6 +61,12 @@ def write_inputs(folder: Path, tables: dict[str, pa.Table]) -> str:
     return str(folder)
 
 
+def rewrite_inputs(data_dir: str, **tables: pa.Table) -> None:
+    """Write some tables of an input folder anew, and leave the files of the others as they are."""
+    for name, rows in tables.items():
+        pq.write_table(rows, Path(data_dir, f"{name}.parquet"))
+
+
 def write_delivery(folder: Path, tables: dict[str, pa.Table]) -> str:
     """Write the six tables that the providers deliver as their delimited files."""
     folder.mkdir(parents=True, exist_ok=True)

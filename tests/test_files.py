@@ -1,14 +1,16 @@
 """Exports, provider files and the loading of raw deliveries. All file contents are made up."""
 
+import csv
 import datetime as dt
+import random
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from epipanel.jobs import exports, ingest
 from epipanel.reports.deliveries import quarantine_summary
-from epipanel.sources import delimited
+from epipanel.sources import delimited, records
 from epipanel.sources.inputs import Inputs
 from epipanel.sources.provider_files import PROVIDER_FILES, read_delivery
 from epipanel.sources.store import Store
@@ -35,9 +37,22 @@ def test_an_ordered_export_is_ordered_across_its_files(spark, tmp_path):
     assert tuples(read_back) == list(enumerate(keys))
 
 
-def test_exporting_twice_leaves_one_copy(spark, sound, tmp_path):
-    first = exports.export_dimension_tsv(spark, sound, str(tmp_path)).toArrow()
-    assert_same_rows(exports.export_dimension_tsv(spark, sound, str(tmp_path)), first)
+@pytest.mark.parametrize("export", [exports.export_dimension_tsv, exports.export_sorted_history])
+def test_exporting_twice_leaves_one_copy_at_the_same_path(spark, awkward, sound, tmp_path, export):
+    export(spark, awkward, str(tmp_path))
+    first_files = set(tmp_path.rglob("part-*"))
+    rows = export(spark, sound, str(tmp_path)).count()
+    assert set(tmp_path.rglob("part-*")) == first_files
+    assert sum(len(file.read_text().splitlines()) - 1 for file in first_files) == rows
+
+
+def test_a_smaller_export_leaves_no_earlier_row_and_touches_no_other_file(spark, tmp_path):
+    folder = Path(exports.export_table(spark.range(9, numPartitions=3), str(tmp_path), "ids"))
+    (folder / "_notes").write_text("mine")
+    exports.export_table(spark.range(20, 22, numPartitions=1), str(tmp_path), "ids")
+    contents = [file.read_text().removeprefix(MARK) for file in sorted(folder.glob("[_p]*"))]
+    assert contents == ["mine", "id\n20\n21\n", "id\n", "id\n"]
+    assert tuples(delimited.read_export(spark, str(folder))) == [("20",), ("21",)]
 
 
 def test_types_are_conformed_by_type_alone(spark):
@@ -57,28 +72,47 @@ def test_other_types_are_refused_by_name(spark, kind):
         delimited.conform_types(spark.createDataFrame([], f"fine int, odd {kind}"))
 
 
-def test_na_is_text_unless_listed_as_null(spark, tmp_path):
-    (tmp_path / "codes.csv").write_text("iso2,n\nNA,1\n")
-    arguments = spark, str(tmp_path / "codes.csv"), StructType.fromDDL("iso2 string, n long")
-    assert tuples(delimited.read_delimited(*arguments)) == [("NA", 1)]
-    assert tuples(delimited.read_delimited(*arguments, null_values=["NA"])) == [(None, 1)]
-
-
 def test_a_delivery_reads_back_as_written(spark, awkward, tmp_path):
     inputs = Inputs(spark, awkward)
-    for name, rows in read_delivery(spark, write_delivery(tmp_path, awkward_tables())).items():
+    tables, rejected = read_delivery(spark, write_delivery(tmp_path, awkward_tables()))
+    assert rejected.isEmpty()
+    for name, rows in tables.items():
         assert_same_rows(rows, inputs[name].replace("", None))
 
 
 def test_a_provider_file_with_mark_crlf_padded_days_and_other_columns(spark, tmp_path):
     (tmp_path / "deaths.csv").write_text(f'{MARK}Province/State,Country/Region,01/02/24\r\n,"A, b",3\r\n', newline="")
     (tmp_path / "feed.csv").write_text('total_tests,other.column,date,iso_code\n5.0,"two\nlines",2024-01-02,AAA\n')
-    wide = PROVIDER_FILES["wide_deaths"].read(spark, str(tmp_path))
-    feed = PROVIDER_FILES["testing_feed"].read(spark, str(tmp_path))
+    wide = PROVIDER_FILES["wide_deaths"].read(spark, str(tmp_path)).accepted
+    feed = PROVIDER_FILES["testing_feed"].read(spark, str(tmp_path)).accepted
     assert tuples(wide.select("province_state", "country_region", "d_01_02_24")) == [(None, "A, b", 3)]
     assert [row[:4] for row in tuples(feed)] == [("AAA", None, "2024-01-02", 5)]
 
 
+def test_counts_written_as_floats_load_and_bad_lines_are_set_aside_alone(spark, tmp_path):
+    lines = ["Province/State,Country/Region,1/2/24", ",NA,12.0", ',"Open,1', ",Between,2", ",Text,many", ",Short"]
+    (tmp_path / "deaths.csv").write_text("\n".join([*lines, ',"Two', 'Lines",3', ',Mid"dle,4', ",Last,"]))
+    accepted, rejected = PROVIDER_FILES["wide_deaths"].read(spark, str(tmp_path))
+    loaded = [("Between", 2), ("Last", None), ("NA", 12), ("Two\nLines", 3)]
+    assert tuples(accepted.select("country_region", "d_1_2_24")) == loaded
+    reasons = [(2, "broken_quoting"), (4, "bad_count"), (5, "wrong_field_count"), (8, "broken_quoting")]
+    assert tuples(rejected.select("line_no", "reason")) == reasons
+
+
+@pytest.mark.parametrize("parts", [["a", ",", '"', "\n", "\r\n", "\n" * 3_000], ["\n"]], ids=["mixed", "ambiguous"])
+def test_one_large_file_with_quoted_line_breaks_is_read_by_many_tasks(spark, tmp_path, parts):
+    chance, weights = random.Random(0), [1 / len(part) for part in parts]
+    rows = [(f"C{number:04d}", "".join(chance.choices(parts, weights, k=6))) for number in range(3_000)]
+    with open(tmp_path / "feed.csv", "w", newline="") as text:
+        text.write("iso_code,source_note,date,total_tests\n")
+        csv.writer(text).writerows((*row, "", "") for row in rows)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "2k")
+    assert records._numbered_lines(session, str(tmp_path / "feed.csv")).select("split").distinct().count() > 20
+    accepted, rejected = PROVIDER_FILES["testing_feed"].read(session, str(tmp_path))
+    assert tuples(accepted.select("iso_code", "source_note")) == rows and rejected.isEmpty()
+
+
 @pytest.mark.parametrize(
     ("header", "complaint"),
     [("Province/State,Country/Region,Notes", "Notes"), ("Province/State,1/2/24", "Country/Region")],
@@ -114,6 +148,15 @@ def test_loading_in_overlapping_instalments_equals_loading_at_once(spark, awkwar
     assert_same_rows(load(spark, awkward, str(tmp_path / "store")), load(spark, awkward))
 
 
+def test_lines_that_arrive_after_their_file_was_loaded_are_loaded_too(spark, tmp_path):
+    lines = ["iso_code,total_tests", "A,1", "B,2", "C,x", "D,4"]
+    for arrived in ([None, *lines[1:2]], [lines[0], None, lines[2]], lines, lines):
+        data_dir = write_inputs(tmp_path / "in", {"raw_file_lines": lines_table({1: ("feed", arrived)})})
+        loaded = ingest.ingest_feed_files(spark, data_dir, str(tmp_path / "store"))
+    assert tuples(loaded.select("iso_code")) == [("A",), ("B",), ("D",)]
+    assert Store(spark, str(tmp_path / "store")).read("delivered_feed_quarantine").count() == 1
+
+
 def test_the_quarantine_summary_accounts_for_every_unused_row(spark, awkward):
     def count(source):
         return run_sql(awkward, f"SELECT count(*) AS n FROM {source}")["n"][0].as_py()

@@ -1,14 +1,32 @@
 """Merging in instalments, out of order and twice must give the same table as merging once."""
 
+from functools import partial
+from pathlib import Path
+
 import pytest
 
-from epipanel.jobs import incremental, merges
+from epipanel.jobs import folding, incremental, merges
+from epipanel.plans.pipeline import Pipeline
+from epipanel.sources.inputs import Inputs
 from epipanel.sources.store import Draft, Store
 from epipanel.statements import statement
-from tests.datasets import AWKWARD_FILES, awkward_tables, day, lines_table, moment, sound_tables, table, write_inputs
+from tests.datasets import (
+    AWKWARD_FILES,
+    awkward_tables,
+    day,
+    lines_table,
+    moment,
+    rewrite_inputs,
+    sound_tables,
+    table,
+    write_inputs,
+)
 from tests.stated import STATEMENTS
 from tests.support import assert_same_rows, run_sql, tuples
 
+LOGS = ("series_revisions", "feed_revisions")
+SENT = {"issued_at": moment(0), "received_at": moment(1)}
+
 
 def stated(data_dir, job):
     return run_sql(data_dir, statement(STATEMENTS[job.__name__]))
@@ -20,14 +38,16 @@ def stated(data_dir, job):
         (merges.merge_series_revisions, "panel"),
         (merges.merge_feed_revisions, "feed"),
         (incremental.incremental_fact_refresh, "applied_series_revisions"),
+        (folding.fold_revisions_into_tables, "folded_feed_revisions"),
     ],
 )
 def test_instalments_and_repeats(spark, awkward, tmp_path, job, merged_table):
     tables, store = awkward_tables(), Store(spark, str(tmp_path / "store"))
-    some = {name: tables[name][:150] for name in ("series_revisions", "feed_revisions")}
-    job(spark, write_inputs(tmp_path / "some", tables | some), store.root)
-    for _ in range(2):
-        assert_same_rows(job(spark, awkward, store.root), stated(awkward, job))
+    data_dir = write_inputs(tmp_path / "in", tables | {name: tables[name][:150] for name in LOGS})
+    job(spark, data_dir, store.root)
+    for first_row in (150, 0):
+        rewrite_inputs(data_dir, **{name: tables[name][first_row:] for name in LOGS})
+        assert_same_rows(job(spark, data_dir, store.root), stated(awkward, job))
     quarantined = store.read(f"{merged_table}_quarantine").toPandas()
     assert len(quarantined) and quarantined.revision_id.is_unique and quarantined.reason.notna().all()
 
@@ -38,19 +58,18 @@ def test_a_stopped_merge_can_be_run_again(spark, awkward, tmp_path, monkeypatch)
 
     job = merges.merge_feed_revisions
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Draft, "_add_layer", stop)
+        patch.setattr(Draft, "_replace_buckets", stop)
         job(spark, awkward, str(tmp_path))
     assert Store(spark, str(tmp_path)).read("feed").where("revision_id IS NOT NULL").isEmpty()
     assert_same_rows(job(spark, awkward, str(tmp_path)), stated(awkward, job))
 
 
 def test_a_few_revisions_restate_only_their_locations(spark, tmp_path):
-    sent = {"issued_at": moment(0), "received_at": moment(1)}
     cell = {"metric": "deaths", "country_region": "Land A", "series_date": day(3), "cumulative": 99}
-    withdrawn = {**sent, "iso_code": "BBB", "location_name": "Land B", "withdrawn": True}
+    withdrawn = {**SENT, "iso_code": "BBB", "location_name": "Land B", "withdrawn": True}
     withdrawals = [{**withdrawn, "revision_id": n, "report_date": str(day(n))} for n in range(1, 31)]
     logs = {
-        "series_revisions": table("series_revisions", [{**sent, "revision_id": 1, **cell}]),
+        "series_revisions": table("series_revisions", [{**SENT, "revision_id": 1, **cell}]),
         "feed_revisions": table("feed_revisions", withdrawals),
     }
     data_dir, store = write_inputs(tmp_path / "in", sound_tables() | logs), Store(spark, str(tmp_path / "store"))
@@ -61,22 +80,90 @@ def test_a_few_revisions_restate_only_their_locations(spark, tmp_path):
     assert history.where("country_region = 'Land B'").isEmpty()
 
 
-def test_an_earlier_snapshot_has_the_revisions_issued_by_then(spark, tmp_path):
-    cell = {"metric": "deaths", "country_region": "Land A", "series_date": day(30), "received_at": moment(99)}
-    log = [{**cell, "revision_id": minute, "issued_at": moment(minute), "cumulative": minute} for minute in (10, 11)]
-    data_dir = write_inputs(tmp_path, {**sound_tables(), "series_revisions": table("series_revisions", log)})
-    snapshot = incremental.snapshot_as_of(spark, data_dir, moment(10).replace(tzinfo=None))
-    assert snapshot.where("country_region = 'Land A'").first().deaths == 10
+def test_a_batch_for_one_location_reads_no_raw_table_and_rewrites_one_bucket(spark, tmp_path):
+    cell = {"metric": "deaths", "country_region": "Land A", "series_date": day(3), "cumulative": 99}
+    report = {"iso_code": "AAA", "location_name": "Land A", "report_date": str(day(7)), "total_tests": 777.0}
+    tables = sound_tables() | {
+        "series_revisions": table("series_revisions", [{**SENT, "revision_id": 1, **cell}]),
+        "feed_revisions": table("feed_revisions", [{**SENT, "revision_id": 1, "withdrawn": False, **report}]),
+    }
+    raw, intact = (write_inputs(tmp_path / name, tables) for name in ("raw", "intact"))
+    store = Store(spark, str(tmp_path / "store"))
+    incremental.start_history(store, raw)
+    for file in Path(raw).iterdir():
+        # Deliberately corrupted, so that any scan of a raw table fails.
+        file.write_text("unreadable")
+    before, draft = store.current(), store.begin()
+    incremental.restate_history(draft, *(Inputs(spark, intact)[name] for name in LOGS))
+    assert_same_rows(draft.commit().read("history"), stated(intact, incremental.incremental_fact_refresh))
+    for name in ("series", "reports", "feed_totals", "history"):
+        assert len(set(before.tables[name].parts) - set(draft.tables[name].parts)) == 1 < len(before.tables[name].parts)
+
+
+def test_untouched_locations_return_to_the_snapshot_when_its_date_recedes(spark, tmp_path):
+    tables, late = sound_tables(), {"iso_code": "AAA", "location_name": "Land A", "report_date": str(day(30))}
+    earlier = [row for row in tables["testing_feed"].to_pylist() if row["report_date"] != late["report_date"]]
+    tables["testing_feed"] = table("testing_feed", [*earlier, {**late, "fetched_at": moment(0)}])
+    tables["feed_revisions"] = table("feed_revisions", [{**SENT, "revision_id": 1, **late, "withdrawn": True}])
+    incremental.incremental_fact_refresh(spark, write_inputs(tmp_path / "in", tables), str(tmp_path / "store"))
+    snapshots = (Store(spark, str(tmp_path / "store")).version(number).read("snapshot") for number in (1, 2))
+    assert [tuples(rows.groupBy("date").count()) for rows in snapshots] == [[(day(30), 1)], [(day(29), 6)]]
 
 
-def test_later_lookup_files_move_no_id(spark, awkward, tmp_path):
-    first_file = {"raw_file_lines": lines_table({8: AWKWARD_FILES[8]})}
-    store = str(tmp_path / "store")
-    before = merges.merge_lookup_stable_ids(spark, write_inputs(tmp_path / "in", awkward_tables() | first_file), store)
-    after = merges.merge_lookup_stable_ids(spark, awkward, store)
-    ids = tuples(before.select("lu_id", "uid"))
+@pytest.mark.parametrize(
+    "job",
+    [
+        incremental.incremental_fact_refresh,
+        merges.merge_series_revisions,
+        merges.merge_feed_revisions,
+        merges.update_estimates_from_join,
+        folding.fold_revisions_into_tables,
+    ],
+)
+def test_a_new_fetch_of_the_providers_tables_starts_the_store_again(spark, awkward, tmp_path, job):
+    job(spark, write_inputs(tmp_path / "in", sound_tables()), str(tmp_path / "store"))
+    refetched = write_inputs(tmp_path / "in", awkward_tables())
+    assert_same_rows(job(spark, refetched, str(tmp_path / "store")), stated(awkward, job))
+
+
+def test_refreshes_from_folded_tables_equal_the_restated_history(spark, awkward, tmp_path):
+    tables, expected = awkward_tables(), stated(awkward, incremental.incremental_fact_refresh)
+    data_dir = write_inputs(tmp_path / "in", tables | {name: tables[name][:150] for name in LOGS})
+    store = Store(spark, str(tmp_path / "folded"))
+    folding.fold_revisions(store, data_dir)
+    rewrite_inputs(data_dir, **{name: tables[name][150:] for name in LOGS})
+    assert_same_rows(incremental.incremental_fact_refresh(spark, data_dir, folded_dir=store.root), expected)
+    folded = folding.folded_inputs(folding.fold_revisions(store, data_dir), data_dir)
+    assert_same_rows(Pipeline(folded).history(), expected)
+    assert folded["testing_feed"].dtypes == Inputs(spark, awkward)["testing_feed"].dtypes
+
+
+def test_an_earlier_snapshot_has_only_what_was_known_by_then(spark, tmp_path):
+    cell = {"metric": "deaths", "country_region": "Land A", "series_date": day(9), "received_at": moment(99)}
+    log = [{**cell, "revision_id": minute, "issued_at": moment(minute), "cumulative": -minute} for minute in (9, 10)]
+    tables = {**sound_tables(), "series_revisions": table("series_revisions", log)}
+    # The feed row of day n is fetched in minute n, and the only report by minute 9 is day 5's.
+    snapshot = incremental.snapshot_as_of(spark, write_inputs(tmp_path, tables), moment(9).replace(tzinfo=None))
+    assert tuples(snapshot.where("lu_id = 0").select("date", "deaths", "tested")) == [(day(9), -9, 500)]
+
+    long_ago = [{**row, "fetched_at": moment(-200 * 1440)} for row in tables["testing_feed"].to_pylist()]
+    rewrite_inputs(str(tmp_path), testing_feed=table("testing_feed", long_ago))
+    snapshot = incremental.snapshot_as_of(spark, str(tmp_path), moment(-80 * 1440))
+    assert tuples(snapshot.select("date").distinct()) == [(day(12),)]
+
+
+def test_later_lookup_files_move_no_id_and_another_lookup_is_refused(spark, tmp_path):
+    tables = awkward_tables()
+    data_dir = write_inputs(tmp_path / "in", tables | {"raw_file_lines": lines_table({8: AWKWARD_FILES[8]})})
+    merge = partial(merges.merge_lookup_stable_ids, spark, data_dir, str(tmp_path / "store"))
+    ids = tuples(merge().select("lu_id", "uid"))
+    rewrite_inputs(data_dir, raw_file_lines=tables["raw_file_lines"])
+    after = merge()
     assert tuples(after.select("lu_id", "uid")) == [*ids, (len(ids), -900), (len(ids) + 1, 1000)]
-    assert_same_rows(merges.merge_lookup_stable_ids(spark, awkward, store), after)
+    assert_same_rows(merge(), after)
+    rewrite_inputs(data_dir, location_lookup=tables["location_lookup"][1:])
+    with pytest.raises(ValueError, match="another location_lookup"):
+        merge()
 
 
 def test_patching_twice_changes_nothing_more(spark, sound, tmp_path):

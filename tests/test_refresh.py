@@ -4,9 +4,12 @@ import pytest
 
 from epipanel import cli
 from epipanel.jobs import refresh
+from epipanel.jobs.overlay import refresh_from_deliveries
+from epipanel.reports.dashboard import growth_history
+from epipanel.reports.published import measures
 from epipanel.sources.store import Store
 from epipanel.statements import statement
-from tests.datasets import MARK, day, moment, sound_tables, table, write_delivery, write_inputs
+from tests.datasets import MARK, day, lines_table, moment, sound_tables, table, write_delivery, write_inputs
 from tests.support import assert_same_rows, run_sql, tuples
 
 
@@ -21,15 +24,20 @@ def published(spark, sound, tmp_path_factory):
 def test_a_sound_run_publishes_tables_exports_and_manifest(published, sound):
     run = published.current()
     assert run.notes["inputs"]["testing_feed"]["bytes"] == Path(sound, "testing_feed.parquet").stat().st_size
-    assert Path(run.path("run_stamp.txt")).read_text() == "01/04/2024 00:30:00"
+    assert Path(published.root, "exports/run_stamp.txt").read_text() == "01/04/2024 00:30:00"
     assert_same_rows(run.read("manifest"), run_sql(sound, statement("run_manifest")))
     for output, stated in {"dimension": "dimension", "history": "daily_history", "snapshot": "snapshot"}.items():
         rows = run.read(output)
         assert_same_rows(rows, run_sql(sound, statement(stated)))
-        files = [file.read_text().splitlines() for file in Path(run.path(f"{output}.tsv")).glob("part-*")]
+        files = [file.read_text().splitlines() for file in Path(published.root).glob(f"exports/{output}.tsv/part-*")]
         assert {lines[0] for lines in files} == {MARK + "\t".join(rows.columns)}
         assert sum(len(lines) - 1 for lines in files) == rows.count()
     assert tuples(run.read("quarantined_feed").groupBy("reason").count()) == [("missing_code", 60)]
+    assert_same_rows(refresh.exported_history(run), run.read("history"))
+
+
+def exported_files(root: str) -> dict[Path, bytes]:
+    return {file: file.read_bytes() for file in Path(root, "exports").rglob("*") if file.is_file()}
 
 
 def test_repeating_a_run_changes_nothing(spark, published, sound):
@@ -43,11 +51,13 @@ def test_changed_inputs_make_a_new_version_even_at_the_same_run_time(spark, tmp_
     for groups in (tables["country_groups"], table("country_groups", [])):
         refresh.refresh_publish(spark, write_inputs(tmp_path / "in", tables | {"country_groups": groups}), store.root)
     assert [store.version(n).read("dimension").where("country_group = 'North'").count() for n in (1, 2)] == [1, 0]
+    assert [b"North" in file.read_bytes() for file in Path(store.root).rglob("dimension.tsv/part-*")] == [False]
 
 
 def test_a_refused_run_is_on_record_but_hidden(spark, published, awkward):
-    before = published.current()
+    before, exports = published.current(), exported_files(published.root)
     assert cli.main(["refresh", "--input", awkward, "--output", published.root]) == 1
+    assert exported_files(published.root) == exports
     (refused,) = published.refused()
     assert refused.notes["failed_checks"] == ["lookup_coverage", "null_iso3", "same_keys", "single_group"]
     quarantined = refused.read("quarantined_series").select("province_state", "reason")
@@ -68,6 +78,53 @@ def test_a_stopped_run_publishes_nothing_and_a_restart_completes_it(spark, sound
     assert_same_rows(store.version(1).read("history"), run_sql(sound, statement("daily_history")))
 
 
+def test_a_run_stopped_among_its_exports_completes_them_on_restart(spark, sound, tmp_path, monkeypatch):
+    def stop_at_the_history(spark, finished, path, columns, overwrite=refresh.overwrite_export):
+        if "history" in path:
+            raise InterruptedError
+        overwrite(spark, finished, path, columns)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(refresh, "overwrite_export", stop_at_the_history)
+        refresh.refresh_tables(spark, sound, str(tmp_path), moment(0))
+    assert not (tmp_path / "exports/run_stamp.txt").exists()
+    run = refresh.refresh_tables(spark, sound, str(tmp_path), moment(0))
+    assert (run.number, refresh.exported_history(run).count()) == (1, 180)
+    assert (tmp_path / "exports/run_stamp.txt").read_text() == "01/04/2024 00:00:00"
+
+
+def test_measures_come_from_the_published_tables_alone(spark, published, sound, capsys):
+    by_group = measures(published.current(), "history", by=["country_group"])
+    recomputed = growth_history(spark, sound).where("level = 'group'").withColumnRenamed("member", "country_group")
+    assert_same_rows(by_group.select(*recomputed.columns[1:]), recomputed.drop("level"))
+    assert all(published.root in file for file in by_group.inputFiles())
+
+    filtered = measures(published.current(), "history", "lu_id = 0 AND confirmed = 80")
+    assert tuples(filtered.select("date", "locations", "growth_day_confirmed")) == [(day(8), 1, 80 / 70 - 1)]
+    filtered.explain()
+    assert "Join" not in capsys.readouterr().out
+    assert cli.main(["measures", "--store", published.root, "--where", "iso2 = 'AA'", "--by", "country_group"]) == 0
+    assert "North" in capsys.readouterr().out
+
+
+def test_deliveries_are_laid_over_the_inputs_and_bad_lines_stop_nothing(spark, tmp_path):
+    header = "Province/State,Country/Region,Lat,Long,1/30/24,1/30/99"
+    files = {
+        1: ("deaths", [header, ",Land A,,,500,1", ",Land B,,,12.0,1"]),
+        2: ("deaths", [header, ",Land A,,,3,", ",Land A,,,4,", ",Land B,,,many,"]),
+        3: ("feed", ["iso_code,location,date,total_tests", "AAA,Land A,2024-01-30,9000", "BBB,Land B,2024-01-30,"]),
+        4: ("groups", ["iso2\tcountry_group", "AA\tSouth"]),
+    }
+    data_dir = write_inputs(tmp_path / "in", sound_tables() | {"raw_file_lines": lines_table(files)})
+    history = refresh_from_deliveries(spark, data_dir, str(tmp_path / "out")).where("lu_id < 2 AND day(date) = 30")
+    shown = history.select("lu_id", "deaths", "tested", "country_group", "published")
+    assert tuples(shown) == [(0, 7, 9_000, "South", True), (1, 12, 3_000, "", True)]
+    run = Store(spark, str(tmp_path / "out")).current()
+    set_aside = (run.read(name).groupBy("reason").count() for name in ("quarantined_lines", "skipped_cells"))
+    assert list(map(tuples, set_aside)) == [[("bad_count", 1)], [("before_first_day", 4)]]
+    assert run.read("delivered_files").count() == 4
+
+
 def test_a_refused_run_does_not_block_a_later_one(spark, tmp_path):
     # The first day brings a new cell of one metric, and the second day those of the other two.
     cell = {"country_region": "Land A", "series_date": day(31), "cumulative": 400, "received_at": moment(9_000)}

@@ -1,10 +1,12 @@
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from epipanel.sources import store as store_module
-from epipanel.sources.scratch import shared_folder, stage
-from epipanel.sources.store import Store
+from epipanel.jobs.maintenance import maintain
+from epipanel.sources import filesystem
+from epipanel.sources.scratch import shared_folder, stage, workspace
+from epipanel.sources.store import PARTS_PER_MERGE, RetiredVersionError, Store
 from tests.support import tuples
 
 
@@ -44,31 +46,88 @@ def test_a_commit_on_an_outdated_version_fails(store, rows):
     assert "a" in store
 
 
-def test_upserts_replace_whole_keys_and_can_delete(store, rows):
+def test_an_update_replaces_whole_keys_and_can_delete(store, rows):
     draft = store.begin()
-    draft.upsert("a", rows((None, 0), ("x", 1), ("x", 2), ("y", 3), ("z", 4)), ["key"])
-    draft.upsert("a", rows((None, 5), ("x", 6)), ["key"])
-    draft.upsert("a", rows(("x", 7)), ["key"], replacing=rows(("x", 0), ("y", 0)))
+    draft.replace("a", rows((None, 0), ("x", 1), ("x", 2), ("y", 3), ("z", 4)), ["key"])
+    draft.replace_keys("a", rows((None, 0), ("x", 0), ("y", 0)).select("key"), rows((None, 5), ("x", 7)))
     assert tuples(draft.commit().read("a")) == [(None, 5), ("x", 7), ("z", 4)]
-    with pytest.raises(ValueError, match="keyed by"):
-        store.begin().upsert("a", rows(), ["value"])
 
 
-def test_only_newer_rows_are_written(store, rows):
+def test_an_update_reads_and_rewrites_only_the_buckets_of_its_keys(store, rows):
     draft = store.begin()
-    draft.replace("a", rows(("x", 5), ("y", 5), ("z", None)))
+    draft.replace("a", rows(*((str(value), value) for value in range(100))), ["key"])
+    before, draft = draft.commit(), store.begin()
+    assert len(before.read_matching("a", rows(("7", 0)).select("key")).inputFiles()) == 1
+    draft.upsert_newer("a", rows(("7", 700)), ["key"], ["value"])
+    after = draft.commit()
+    assert (len(after.folders()), len(after.folders() - before.folders())) == (8, 1)
+    assert tuples(after.read("a").exceptAll(before.read("a"))) == [("7", 700)]
+
+
+def test_only_newer_rows_are_stored(store, rows):
+    draft = store.begin()
+    draft.replace("a", rows(("x", 5), ("y", 5), ("z", None)), ["key"])
     written = draft.upsert_newer("a", rows(("w", 1), ("x", 5), ("y", 6), ("z", 1)), ["key"], ["value"])
     assert tuples(written) == [("w", 1), ("y", 6), ("z", 1)]
     assert tuples(draft.read("a")) == [("w", 1), ("x", 5), ("y", 6), ("z", 1)]
 
 
-def test_layers_are_merged_before_they_pile_up(store, rows, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_LAYERS", 3)
-    for value in range(5):
+def test_appended_parts_are_merged_before_they_pile_up_and_no_row_is_lost(store, rows):
+    counts = []
+    for value in range(PARTS_PER_MERGE**2):
+        draft = store.begin()
+        draft.append_unseen("a", rows(("first", value), ("again", value // 2)).dropDuplicates(["value"]), "value")
+        counts.append(len(draft.commit().tables["a"].parts))
+    assert (max(counts), counts[-1]) == (2 * (PARTS_PER_MERGE - 1), 1)
+    assert tuples(store.read("a").select("value")) == [(value,) for value in range(PARTS_PER_MERGE**2)]
+
+
+@pytest.fixture
+def three_versions(store, rows):
+    """The content of each version. The later two share most of their buckets with the first."""
+    contents = []
+    for batch in ([(str(value), value) for value in range(50)], [("1", 100)], [("2", 200)]):
         draft = store.begin()
-        draft.upsert("a", rows(("same", value), (f"own {value}", value)), ["key"])
-        assert len(draft.commit().tables["a"].layers) <= 3
-    assert tuples(store.read("a")) == [*((f"own {value}", value) for value in range(5)), ("same", 4)]
+        draft.upsert_newer("a", rows(*batch), ["key"], ["value"])
+        contents.append(tuples(draft.commit().read("a")))
+    return contents
+
+
+def test_maintenance_frees_what_no_kept_version_needs(store, three_versions):
+    report = maintain(store, keep=2)
+    assert [tuples(store.version(number).read("a")) for number in report.kept] == three_versions[1:]
+    needed = {Path(file).name for number in report.kept for file in store.version(number).read("a").inputFiles()}
+    assert {file.name for file in Path(store.root, "data").rglob("*.parquet")} == needed
+    assert report.bytes_after < report.bytes_before and report.unneeded == []
+    with pytest.raises(RetiredVersionError, match="oldest kept is 2"):
+        store.version(1)
+    again = maintain(store, keep=3)
+    assert (again.kept, again.files_before, again.files_after) == (report.kept, report.files_after, report.files_after)
+
+
+def test_maintenance_only_lists_the_folders_of_earlier_runs(spark, store, three_versions):
+    report = maintain(Store(spark, store.root), keep=1)
+    assert report.files_after == report.files_before
+    assert len(report.unneeded) == 2 and all(Path(folder).is_dir() for folder in report.unneeded)
+    assert not set(report.unneeded) & set(map(store.data_path, store.current().folders()))
+
+
+def test_a_stopped_maintenance_leaves_the_kept_versions_readable(store, three_versions, monkeypatch):
+    def remove_one_and_stop(*arguments, remove=filesystem.remove_own_folder):
+        remove(*arguments)
+        raise InterruptedError
+
+    monkeypatch.setattr(filesystem, "remove_own_folder", remove_one_and_stop)
+    with pytest.raises(InterruptedError):
+        maintain(store, keep=1)
+    assert tuples(store.read("a")) == three_versions[-1]
+
+
+def test_the_tables_of_a_workspace_go_with_it(spark):
+    with workspace(spark, "test") as keep:
+        file = Path(keep(spark.range(3)).inputFiles()[0].removeprefix("file://"))
+        assert file.exists()
+    assert not file.exists()
 
 
 def test_staged_rows_lie_in_the_shared_folder(spark):

@@ -6,12 +6,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from epipanel.sources.inputs import read_stream
+from epipanel.jobs.refresh import refresh_publish
 from epipanel.sources.store import Draft, Store
 from epipanel.statements import statement
 from epipanel.streaming import feed, revisions
-from epipanel.streaming.sinks import STATE_SETTINGS, quarantine_path
-from tests.datasets import awkward_tables, day, moment, table
+from tests.datasets import awkward_tables, day, moment, sound_tables, table, write_inputs
 from tests.stated import STATEMENTS
 from tests.support import assert_same_rows, run_sql, tuples
 
@@ -66,24 +65,37 @@ def test_a_stream_resumes_without_losing_or_repeating_input(spark, tmp_path, mon
     deliver_half(folder, 1)
     assert_same_rows(job(*arguments), run_sql(folder, sql))
     assert not spark.streams.active
-    assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
 
 
 def test_every_feed_row_is_counted_or_quarantined(spark, awkward, tmp_path):
     (counted,) = feed.stream_feed_daily_totals(spark, awkward, str(tmp_path)).groupBy().sum("feed_rows").first()
-    quarantined = spark.read.parquet(quarantine_path(Store(spark, str(tmp_path)), "daily_totals"))
+    quarantined = Store(spark, str(tmp_path)).read("daily_totals_quarantine")
     assert counted + quarantined.count() == awkward_tables()["testing_feed"].num_rows
     assert tuples(quarantined.select("reason").distinct()) == [("bad_date",), ("missing_code",)]
 
 
-def test_a_backlog_is_worked_off_in_batches_and_only_once(spark, tmp_path):
-    deliver_half(tmp_path / "in", 0)
-    deliver_half(tmp_path / "in", 1)
+@pytest.mark.parametrize(
+    "job", [feed.stream_feed_daily_totals, feed.stream_test_estimates, revisions.stream_series_upsert]
+)
+def test_a_backlog_is_worked_off_in_batches_once_and_in_few_parts(spark, tmp_path, job):
+    for name, rows in TABLES.items():
+        for piece in [rows[first::5] for first in range(5)] if name in STREAMED else [rows]:
+            deliver(tmp_path / "in", name, piece)
     store = Store(spark, str(tmp_path / "store"))
     for _ in range(2):
-        totals = feed.keep_daily_totals(read_stream(spark, str(tmp_path / "in"), "testing_feed", 1), store)
-        assert store.current().number == 2
-        assert_same_rows(totals, run_sql(tmp_path / "in", statement("fetched_totals")))
+        result = job(spark, str(tmp_path / "in"), store.root, batch_bytes=1)
+        assert store.current().number == 5
+    assert_same_rows(result, run_sql(tmp_path / "in", statement(STATEMENTS[job.__name__])))
+    assert all(len(stored.parts) <= (stored.buckets or 2) for stored in store.current().tables.values())
+
+
+def test_revisions_are_applied_again_after_a_full_refresh_into_the_same_store(spark, tmp_path):
+    cell = {"metric": "deaths", "country_region": "Land A", "series_date": day(30), "cumulative": 99}
+    log = table("series_revisions", [{**cell, "revision_id": 1, "issued_at": moment(0), "received_at": moment(1)}])
+    arguments = spark, write_inputs(tmp_path / "in", sound_tables() | {"series_revisions": log}), str(tmp_path / "out")
+    revisions.stream_refresh_snapshot(*arguments)
+    assert refresh_publish(*arguments).first().published
+    assert revisions.stream_refresh_snapshot(*arguments).where("lu_id = 0").first().deaths == 99
 
 
 def test_a_late_revision_joins_two_sessions(spark, tmp_path):
