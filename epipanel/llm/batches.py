@@ -27,10 +27,10 @@ def per_text(text: Column | str, kernel: Kernel, fields: str, max_bytes: int = B
     """A struct of ``fields`` for each text. ``kernel`` maps an array of texts to one sequence per field."""
     schema = _prepared(fields)
 
-    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            for part in _slices(texts, max_bytes):
-                yield _record_batch(kernel(texts[part]), schema).to_struct_array()
+    # Spark runs several such functions in one Python worker. Functions of iterators would each need their own.
+    def run(texts: pa.Array) -> pa.Array:
+        batches = [_record_batch(kernel(texts[part]), schema) for part in _slices(texts, max_bytes)]
+        return pa.chunked_array([batch.to_struct_array() for batch in batches], pa.struct(schema)).combine_chunks()
 
     return F.arrow_udf(run, StructType.fromDDL(fields))(_readable(text))
 
