@@ -37,7 +37,7 @@ class BlockMaxIndex:
         self._first_segments = offsets_of(self._segment_counts)
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` most similar rows that share a term with a unit vector, and their cosines; ties go to earlier rows."""
+        """The ``k`` nearest rows that share a term with a unit vector, and their cosines. Earlier rows win ties."""
         segments = ranges(self._first_segments[terms], self._segment_counts[terms])
         factors, blocks = np.repeat(weights, self._segment_counts[terms]), self._blocks[segments]
         bounds = np.bincount(blocks, factors * self._maxima[segments])

@@ -83,15 +83,15 @@ def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The toxicity of every document with its evidence, learned from the labels that are not held out."""
-    documents = read_table(spark, data_dir, "documents")
-    scored = score_toxicity(documents, fit_toxicity(documents, read_table(spark, data_dir, "labels").where(~is_held_out())))
+    documents, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    scored = score_toxicity(documents, fit_toxicity(documents, labels.where(~is_held_out())))
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted, "neighbours", "terms")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of every document, when those that share 85% of their five-word shingles are linked."""
-    return find_near_duplicates(read_table(spark, data_dir, "documents"))
+    return find_near_duplicates(read_table(spark, data_dir, "documents"), percent=85)
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

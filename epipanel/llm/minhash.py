@@ -39,8 +39,8 @@ class MinHasher:
     @property
     def band_shape(self) -> tuple[int, int]:
         """The number of bands and the samples in each: the longest bands that keep to ``MISS_CHANCE``."""
-        shapes = ((SAMPLES // rows, rows) for rows in range(SAMPLES, 0, -1))
-        return next((bands, rows) for bands, rows in shapes if (1 - (self.percent / 100) ** rows) ** bands <= MISS_CHANCE)
+        shapes, alike = ((SAMPLES // rows, rows) for rows in range(SAMPLES, 0, -1)), self.percent / 100
+        return next((bands, rows) for bands, rows in shapes if (1 - alike**rows) ** bands <= MISS_CHANCE)
 
     @property
     def max_odd_distance(self) -> int:

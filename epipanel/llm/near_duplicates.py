@@ -22,7 +22,7 @@ from epipanel.operators.joins import measure_keys
 from epipanel.session import shuffle_width
 from epipanel.sources.scratch import Keep, stage, workspace
 
-SIMILARITY_PERCENT = 85
+SIMILARITY_PERCENT = 80
 SHINGLE_WORDS = 5
 
 # A block of a bucket holds about this many shingles, a short document counting as a thousand.
@@ -108,7 +108,7 @@ def _links_to_hubs(members: DataFrame, profiles: DataFrame, hasher: MinHasher, k
     differing = sum(F.bit_count(F.col("odd")[at].bitwiseXOR(F.col("hub_odd")[at])) for at in range(ODD_BITS // 64))
     plausible = with_both(pairs, "odd").where(differing <= hasher.max_odd_distance).select("node", "hub")
     common, sizes = F.size(F.array_intersect("shingles", "hub_shingles")), F.size("shingles") + F.size("hub_shingles")
-    is_similar = (100 + hasher.percent) * common.cast("long") >= hasher.percent * F.greatest(sizes, F.lit(1)).cast("long")
+    is_similar = (100.0 + hasher.percent) * common >= float(hasher.percent) * F.greatest(sizes, F.lit(1))
     return with_both(plausible, "shingles").where(is_similar).select("node", "hub")
 
 

@@ -93,7 +93,8 @@ def _entry(depths: range) -> Column:
 
 def _directory(sizes: DataFrame, depths: range, max_bytes: int) -> DataFrame:
     """For each prefix in use at the last of ``depths``, its shortest prefix that needs no split; null if none."""
-    entries = sizes.groupBy(_entry(depths).alias("entry")).agg(F.sum("bytes").alias("bytes"), F.count("*").alias("rows"))
+    totals = F.sum("bytes").alias("bytes"), F.count("*").alias("rows")
+    entries = sizes.groupBy(_entry(depths).alias("entry")).agg(*totals)
     prefixes = F.array(*(F.shiftright("entry", depths[-1] - depth) for depth in depths))
     paths = entries.withColumn("shard_id", F.explode(prefixes))
     buckets = paths.groupBy("shard_id").agg(F.sum("bytes").alias("shard_bytes"), F.sum("rows").alias("shard_rows"))
@@ -108,4 +109,5 @@ def _told_apart(rows: DataFrame, depths: range) -> DataFrame:
     """Fill the unused bits behind the key's from each row's own number. Stable only once it is written."""
     unused = ADDRESS_BITS - max(depths[-1], KEY_BITS)
     own_bits = F.shiftrightunsigned(F.xxhash64(F.monotonically_increasing_id()), 64 - unused)
-    return rows.select("row", (F.shiftleft(F.shiftright("address", unused), unused) + own_bits).alias("address"), "bytes")
+    used_bits = F.shiftleft(F.shiftright("address", unused), unused)
+    return rows.select("row", (used_bits + own_bits).alias("address"), "bytes")

@@ -97,7 +97,7 @@ class UrlModel:
 
 
 def host_and_path(url: str) -> tuple[str, str]:
-    """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z lower-cased; and the rest up to ``?`` or ``#``."""
+    """What follows the first ``://`` up to any of ``/?#``, with A-Z lower-cased, and the rest up to any of ``?#``."""
     found = _ADDRESS.search(url)
     return (found[1].encode().lower().decode(), found[2]) if found else ("", "")
 
@@ -113,7 +113,8 @@ def fit_segmenter(
     def count(batch: pa.Array) -> list[pa.Array]:
         found = Words.of_any_script(pc.replace_substring_regex(batch, _MARKUP, " ")).strings().value_counts()
         words = found.field("values")
-        return found.filter(pc.and_(pc.utf8_is_alpha(words), pc.less_equal(pc.utf8_length(words), MAX_WORD_LETTERS))).flatten()
+        is_short = pc.less_equal(pc.utf8_length(words), MAX_WORD_LETTERS)
+        return found.filter(pc.and_(pc.utf8_is_alpha(words), is_short)).flatten()
 
     counted = summarise_texts(texts.select(column), count, "word string, seen long")
     totals = counted.groupBy("word").agg(F.sum("seen").alias("seen"))
@@ -171,8 +172,8 @@ def judge_urls(pages: DataFrame, rules: Iterable[Rule], model: UrlModel, thresho
     rule_for = _rule_finder(rules)
 
     def judge(urls: pa.Array) -> list[tuple]:
-        rows = []
-        for (host, path), tokens in zip(map(host_and_path, urls.to_pylist()), model.segmenter.tokens(urls), strict=True):
+        rows, parts = [], map(host_and_path, urls.to_pylist())
+        for (host, path), tokens in zip(parts, model.segmenter.tokens(urls), strict=True):
             rule, score = rule_for(host, path), model.chance(tokens)
             verdict = rule.verdict if rule else BLOCK if score > threshold else ALLOW
             rows.append((host, path, rule.host + rule.path if rule else None, verdict, score, tokens))

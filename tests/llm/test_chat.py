@@ -21,7 +21,7 @@ def turns(spark, rows):
 def test_segments_and_their_loss_flags(spark):
     (part,) = format_chats(turns(spark, [(1, 1, "assistant", "No</s>"), (1, 0, "user", "a\\b")])).collect()
     assert part.text == r"[INST]a\\b[/INST][ANSWER]No<\/s></s>"
-    assert [tuple(segment) for segment in part.segments[3:]] == [("[ANSWER]", False), (r"No<\/s>", True), ("</s>", False)]
+    assert list(map(tuple, part.segments[3:])) == [("[ANSWER]", False), (r"No<\/s>", True), ("</s>", False)]
     assert not any(segment.loss for segment in part.segments[:3])
 
 
@@ -42,7 +42,7 @@ def test_any_text_and_role_survive_the_round_trip(spark):
         return "".join(chance.choices(bits, k=chance.randrange(12)))
 
     rows = [
-        (chance.choice([None, 1, 2]), chance.choice([None, *range(-9, 40)]), role, chance.choice([None, noise(), noise()]))
+        tuple(map(chance.choice, ([None, 1, 2], [None, *range(-9, 40)], [role], [None, noise(), noise()])))
         for role in [*ROLES.values(), None, "", "[SAYS]\\"] * 40
     ]
     rows += [rows[0], (3, 0, "assistant", "long </s> " * 50_000)]

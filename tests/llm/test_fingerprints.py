@@ -29,7 +29,8 @@ def test_short_texts_are_measured_exactly(spark):
 
 
 def test_long_texts_are_estimated_closely(spark):
-    estimated, too_small = compared(spark, [(stretch(0, 40_004), stretch(10_000, 60_000)), ("a", stretch(0, 60_000))], 1024)
+    pairs = [(stretch(0, 40_004), stretch(10_000, 60_000)), ("a", stretch(0, 60_000))]
+    estimated, too_small = compared(spark, pairs, 1024)
     assert estimated == pytest.approx((0.5, 0.75, 40_000), rel=0.1)
     assert too_small == (0, None, 1)
 

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from epipanel.llm.minhash import ODD_BITS, SAMPLES, MinHasher
-from epipanel.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
+from epipanel.llm.near_duplicates import BLOCK_SHINGLES, drop_near_duplicates, find_near_duplicates
 from epipanel.llm.words import shingle_sets
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 from tests.support import tuples
@@ -54,8 +54,10 @@ def test_pairs_at_the_threshold_share_a_band_and_have_close_odd_sketches():
     assert estimates.mean() == pytest.approx(0.85, abs=0.005) and estimates.std() < 0.03
 
 
-@pytest.mark.parametrize(("percent", "block_shingles"), [(85, 250_000), (80, 8_000)], ids=["whole buckets", "tiles"])
-def test_components_equal_brute_force(spark, percent, block_shingles):
+@pytest.mark.parametrize(("percent", "block_shingles"), [(85, 250_000), (80, 8_000)], ids=["small", "as if large"])
+def test_components_equal_brute_force(spark, request, percent, block_shingles):
+    if block_shingles < BLOCK_SHINGLES:
+        request.getfixturevalue("salted_joins")
     chance = random.Random(percent)
     crowd, chain = prose(chance, 150), [prose(chance, 100)]
     for _ in range(25):

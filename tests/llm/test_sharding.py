@@ -31,7 +31,7 @@ def test_only_oversized_buckets_split(spark):
     assert [(row.key, row.shard_rows) for row in found if row.oversized] == [(None, 1)]
 
 
-def test_a_key_with_a_third_of_the_rows_is_split_too(spark):
+def test_a_key_with_a_third_of_the_rows_is_split_too(spark, salted_joins):
     rows = sized(spark, [(7, 10)] * 1_000 + [(key, 10) for key in range(10, 2_010)] + [(1, None)] * 2)
     shards = defaultdict(list)
     for row in assign_shards(rows, "key", F.col("bytes"), 500).collect():

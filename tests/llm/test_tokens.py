@@ -18,7 +18,8 @@ from tests.support import tuples
 
 both_tokenizers = pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 
-PARTS = [*"aeZ7é.,' \n\t\r\x1c\x85\xa0\u2003\u2028\u3000\u0301\u0323İΣß中\u1100\u1161😀", "'ll", "  ", "<|endoftext|>", "the "]
+PARTS = [*"aeZ7é.,' \n\t\r\x1c\x85\xa0\u2003\u2028\u3000\u0301\u0323İΣß中\u1100\u1161😀"]
+PARTS += ["'ll", "  ", "<|endoftext|>", "the "]
 tricky_texts = st.lists(st.sampled_from(PARTS), max_size=300).map("".join)
 
 
@@ -64,7 +65,8 @@ def test_spliced_chunks_count_as_the_whole_text_wherever_the_seams_fall(name):
     chance, splices, widenings = random.Random(1), 0, 0
     for _ in range(400):
         text = "".join(part * chance.choice([1, 1, 1, 1, 30]) for part in chance.choices(PARTS, k=80))
-        tokens, *steps = ChunkedCounter(encoder(name), chance.randint(60, 90), chance.randint(1, 59)).count_spliced(text)
+        counter = ChunkedCounter(encoder(name), chance.randint(60, 90), chance.randint(1, 59))
+        tokens, *steps = counter.count_spliced(text)
         assert tokens == len(whole(encoder(name), text))
         splices, widenings = splices + steps[0], widenings + steps[1]
     assert splices > 400 and widenings > 400
