@@ -19,6 +19,7 @@ from epipanel.sources.store import Store
 # Options of ``run`` that only some jobs take, by the name of the job's parameter.
 JOB_OPTIONS = {
     "output_dir": "--output",
+    "published_dir": "--published",
     "folded_dir": "--folded",
     "deliveries_dir": "--deliveries",
     "batch_bytes": "--batch-bytes",
@@ -59,9 +60,7 @@ def _refresh(options: argparse.Namespace) -> int:
 
 def _measures(options: argparse.Namespace) -> int:
     store = Store(build_session(options.master), options.store)
-    version = store.version(options.version) if options.version else store.current()
-    if version is None:
-        raise SystemExit(f"Nothing is published in {store.root}")
+    version = store.version(options.version) if options.version else store.latest()
     return _deliver(measures(version, options.table, options.where, options.by), options.result)
 
 
@@ -121,6 +120,7 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", parents=[session, inputs, result], help="run one job or report")
     run.add_argument("name", choices=runnable(), metavar="NAME")
     run.add_argument("--output", dest="output_dir", help="store that the job keeps its tables in")
+    run.add_argument("--published", dest="published_dir", help="store that a dashboard report reads instead")
     run.add_argument("--folded", dest="folded_dir", help="store of folded tables to start from")
     run.add_argument("--deliveries", dest="deliveries_dir", help="folder of raw_file_lines, if not the input folder")
     run.add_argument("--batch-bytes", type=int, help="most bytes of input that a stream takes in one batch")

@@ -55,7 +55,7 @@ def start_history(store: Store, data_dir: str, folded: Version | None = None) ->
     spark, draft = store.spark, store.begin()
     sources = describe_tables(spark, data_dir, ["location_lookup", "collapse_list", *([] if folded else FOLDED_TABLES)])
     sources["folded"] = folded and folded.draft_id
-    if draft.sources.get("history") == sources:
+    if draft.sources.get("history") == draft.sources.get("snapshot") == sources:
         return
     inputs = folded_inputs(folded, data_dir) if folded else Inputs(spark, data_dir)
     pipeline, reports = Pipeline(inputs), starting_reports(inputs["testing_feed"])
@@ -82,7 +82,7 @@ def start_history(store: Store, data_dir: str, folded: Version | None = None) ->
         lambda: draft.replace("reports", reports, CODE_DAY),
         lambda: draft.replace("collapse_list", inputs["collapse_list"]),
     )
-    draft.sources["history"] = sources
+    draft.sources.update(history=sources, snapshot=sources)
     draft.commit()
 
 
@@ -103,6 +103,7 @@ def restate_history(draft: Draft, series_revisions: DataFrame, feed_revisions: D
     )
     rewritten = draft.replace_keys("history", touched.select("lu_id"), _history(touched, series, totals, keys))
     _renew_snapshot(draft, touched, rewritten)
+    draft.sources["snapshot"] = draft.sources["history"]
 
 
 def touched_locations(locations: DataFrame, cells: DataFrame, reports: DataFrame, keys: LookupKeys) -> DataFrame:
@@ -142,10 +143,7 @@ def incremental_fact_refresh(
     ``folded_dir``, the output of ``fold_revisions_into_tables``, the history starts from those tables.
     """
     inputs, store = Inputs(spark, data_dir), Store(spark, output_dir)
-    folded = Store(spark, folded_dir).current() if folded_dir else None
-    if folded_dir and not folded:
-        raise FileNotFoundError(f"Nothing is published in {folded_dir}")
-    start_history(store, data_dir, folded)
+    start_history(store, data_dir, Store(spark, folded_dir).latest() if folded_dir else None)
     draft = store.begin()
     restate_history(draft, inputs["series_revisions"], inputs["feed_revisions"])
     return draft.commit().read("history")

@@ -43,10 +43,9 @@ def maintain(store: Store, keep: int = KEPT_VERSIONS) -> Maintenance:
     reported as ``unneeded``, for its owner to delete. Versions are retired before any folder goes,
     so a stop at any point leaves every kept version readable. No job may be writing meanwhile.
     """
-    current = store.current()
-    if keep < 1 or current is None:
-        raise ValueError(f"Maintenance keeps at least one published version of {store.root}")
-    before = filesystem.describe(store.spark, store.data_path(""))
+    if keep < 1:
+        raise ValueError("At least the current version must be kept")
+    current, before = store.latest(), filesystem.describe(store.spark, store.data_path(""))
     store.retire_through(current.number - keep)
     kept = range(store.last_retired() + 1, current.number + 1)
     needed = {folder for version in (*map(store.version, kept), *store.refused()) for folder in version.folders()}

@@ -124,7 +124,7 @@ class WideRows:
 def widen(series: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Packed ``days`` and ``counts`` as a wide table with a column for each day that any series has.
 
-    Days that no column can name are left out, so at most a century of days reaches the driver.
+    Days that no column can name are left out, so there is at most a century of them.
     """
     found = series.select(F.explode("days").alias("day")).where(F.col("day").between(FIRST_DAY, LAST_DAY)).distinct()
     days = sorted(day for (day,) in found.collect())

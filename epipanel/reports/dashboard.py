@@ -1,4 +1,8 @@
-"""What the dashboard shows: growth, positivity, outcomes, the map, rankings and one location's detail."""
+"""What the dashboard shows: growth, positivity, outcomes, the map, rankings and one location's detail.
+
+A report computes the history from the inputs. Given a ``published_dir``, it reads that store's
+current version instead, and no input.
+"""
 
 from collections.abc import Sequence
 
@@ -10,7 +14,9 @@ from epipanel.functions.numbers import positive
 from epipanel.operators.series import by_date, position
 from epipanel.plans.cases import LOCATION
 from epipanel.plans.pipeline import Pipeline
+from epipanel.reports.published import Published
 from epipanel.sources.scratch import stage
+from epipanel.sources.store import Store
 
 # The dashboard's levels, and the column that names a level's members. The world has just one.
 LEVELS = {"total": None, "group": "country_group", "country": "country_region"}
@@ -29,30 +35,31 @@ def by_level(rows: DataFrame, dimensions: Sequence[str], aggregates: Sequence[Co
     return rows.select("*", F.inline(F.array(*memberships))).groupBy("level", "member", *dimensions).agg(*aggregates)
 
 
-def growth_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+def growth_latest(spark: SparkSession, data_dir: str, published_dir: str | None = None) -> DataFrame:
     """The eight current growth measures for the world, each country group and each country."""
-    return by_level(Pipeline.from_folder(spark, data_dir).snapshot("country_group"), [], measures.growth_measures())
+    snapshot = _tables(spark, data_dir, published_dir).snapshot("country_group")
+    return by_level(snapshot, [], measures.growth_measures())
 
 
-def growth_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def growth_history(spark: SparkSession, data_dir: str, published_dir: str | None = None) -> DataFrame:
     """The eight growth measures on every date, for the world, each country group and each country."""
-    history = Pipeline.from_folder(spark, data_dir).history("country_group")
+    history = _tables(spark, data_dir, published_dir).history("country_group")
     return by_level(history, ["date"], measures.growth_measures())
 
 
-def positivity_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+def positivity_latest(spark: SparkSession, data_dir: str, published_dir: str | None = None) -> DataFrame:
     """The three current positive-test rates for the world, each country group and each country."""
-    snapshot = Pipeline.from_folder(spark, data_dir).snapshot("country_group")
+    snapshot = _tables(spark, data_dir, published_dir).snapshot("country_group")
     return by_level(snapshot, [], measures.positivity_measures())
 
 
-def positivity_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def positivity_history(spark: SparkSession, data_dir: str, published_dir: str | None = None) -> DataFrame:
     """The three positive-test rates on every date, for the world, each country group and each country."""
-    history = Pipeline.from_folder(spark, data_dir).history("country_group")
+    history = _tables(spark, data_dir, published_dir).history("country_group")
     return by_level(history, ["date"], measures.positivity_measures())
 
 
-def outcome_breakdown_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def outcome_breakdown_history(spark: SparkSession, data_dir: str, published_dir: str | None = None) -> DataFrame:
     """Confirmed cases split into active, recovered, probably recovered and dead, per date and level.
 
     The four parts add up to the confirmed cases. A location without a row on a date adds nothing to it.
@@ -62,17 +69,17 @@ def outcome_breakdown_history(spark: SparkSession, data_dir: str) -> DataFrame:
         *_sums("confirmed", "active", "recovered", "probably_recovered", "deaths"),
         F.try_divide(F.sum("deaths"), F.sum("confirmed")).alias("fatality_ratio"),
     ]
-    return by_level(Pipeline.from_folder(spark, data_dir).history("country_group"), ["date"], aggregates)
+    return by_level(_tables(spark, data_dir, published_dir).history("country_group"), ["date"], aggregates)
 
 
-def estimated_tests_share_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def estimated_tests_share_history(spark: SparkSession, data_dir: str, published_dir: str | None = None) -> DataFrame:
     """How much of each group's test count is modelled, beside a positivity from reported counts only.
 
     A row is solid if tests were reported both on it and seven rows earlier.
     """
     estimated = F.col("tested_is_extrapolated") == 1
     solid = ~estimated & (F.col("lag_7_tested_is_extrapolated") == 0) & (F.col("lag_7_tested") > 0)
-    history = Pipeline.from_folder(spark, data_dir).history("country_group")
+    history = _tables(spark, data_dir, published_dir).history("country_group")
     return history.groupBy("country_group", "date").agg(
         F.count("*").alias("locations"),
         F.count_if(estimated).alias("estimated_locations"),
@@ -83,7 +90,7 @@ def estimated_tests_share_history(spark: SparkSession, data_dir: str) -> DataFra
     )
 
 
-def map_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+def map_layer(spark: SparkSession, data_dir: str, published_dir: str | None = None) -> DataFrame:
     """Current counts and rates per 100,000 people under each country's map name.
 
     A location without a known population adds to the counts but not to the rates.
@@ -94,7 +101,7 @@ def map_layer(spark: SparkSession, data_dir: str) -> DataFrame:
         measures.per_100k(F.sum(F.when(F.col("population") > 0, F.col(name))), population).alias(f"{name}_per_100k")
         for name in shown
     ]
-    snapshot = Pipeline.from_folder(spark, data_dir).snapshot("country_region_map", "population")
+    snapshot = _tables(spark, data_dir, published_dir).snapshot("country_region_map", "population")
     return snapshot.groupBy("country_region_map").agg(
         F.count("*").alias("locations"), *_sums(*shown), population.alias("population"), *rates
     )
@@ -120,13 +127,13 @@ def location_drilldown(spark: SparkSession, data_dir: str, lu_id: int | None = N
     return rows.select("lu_id", *LOCATION, "date", place, *figures, *new)
 
 
-def fastest_growing_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+def fastest_growing_countries(spark: SparkSession, data_dir: str, published_dir: str | None = None) -> DataFrame:
     """For every date, the ten countries whose confirmed cases grew fastest over the past week.
 
     A country needs 100 cases at both ends of the week. Ties go by name.
     """
     now, week_ago = F.col("confirmed"), F.col("lag_7_confirmed")
-    history = Pipeline.from_folder(spark, data_dir).history()
+    history = _tables(spark, data_dir, published_dir).history()
     countries = history.groupBy("date", "country_region").agg(*_sums("confirmed", "lag_7_confirmed"))
     # Spark applies the limit on the rank in each task, before the rows of a date are brought together.
     rank = F.row_number().over(Window.partitionBy("date").orderBy((now / week_ago).desc(), "country_region"))
@@ -142,5 +149,9 @@ def fastest_growing_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _tables(spark: SparkSession, data_dir: str, published_dir: str | None) -> Pipeline | Published:
+    return Published(Store(spark, published_dir).latest()) if published_dir else Pipeline.from_folder(spark, data_dir)
+
+
 def _sums(*names: str) -> list[Column]:
     return [F.sum(name).alias(name) for name in names]

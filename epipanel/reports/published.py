@@ -1,6 +1,7 @@
 """The dashboard's measures at any selection, from a published version alone."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from epipanel.functions.measures import growth_measures, positivity_measures
 from epipanel.jobs.refresh import write_tables
 from epipanel.plans.cases import LOCATION
+from epipanel.plans.history import HISTORY_COLUMNS
 from epipanel.plans.pipeline import Pipeline
 from epipanel.sources.store import Store, Version
 
@@ -20,35 +22,51 @@ SELECTIONS = {
 }
 
 
-def published_rows(version: Version, table: str, where: Column | str | None = None) -> DataFrame:
-    """The rows of a version's ``history`` or ``snapshot`` that pass a filter, with all the dimension's columns.
+@dataclass(frozen=True)
+class Published:
+    """The history and snapshot of a version, offered as a ``Pipeline`` offers those that it computes."""
 
-    Lags are stored, so a filter never changes one. The dimension is grouped by its key, which lets
-    Spark drop the join from a query that uses none of its columns.
-    """
-    dimension = version.read("dimension").drop(*LOCATION)
-    attributes = dimension.groupBy("lu_id").agg(*(F.first(name).alias(name) for name in dimension.columns[1:]))
-    rows = version.read(table).join(attributes, "lu_id", "left")
-    return rows if where is None else rows.where(where)
+    version: Version
+
+    def history(self, *attributes: str) -> DataFrame:
+        """The daily history with some dimension ``attributes``."""
+        return self.described("history").select(*HISTORY_COLUMNS, *attributes)
+
+    def snapshot(self, *attributes: str) -> DataFrame:
+        """The history's rows for its latest date."""
+        return self.described("snapshot").select(*HISTORY_COLUMNS, *attributes)
+
+    def described(self, table: str) -> DataFrame:
+        """Either table with all the dimension's columns.
+
+        The dimension is grouped by its key, which lets Spark drop the join from a query that uses none of them.
+        """
+        dimension = self.version.read("dimension").drop(*LOCATION)
+        attributes = dimension.groupBy("lu_id").agg(*(F.first(name).alias(name) for name in dimension.columns[1:]))
+        return self.version.read(table).join(attributes, "lu_id", "left")
 
 
 def measures(version: Version, table: str, where: Column | str | None = None, by: Sequence[str] = ()) -> DataFrame:
-    """The number of ``locations`` and all growth and positivity measures, per date and any other columns."""
-    groups = published_rows(version, table, where).groupBy(*by, "date")
+    """The number of ``locations`` and all growth and positivity measures, per date and any other columns.
+
+    ``table`` is ``history`` or ``snapshot``, and ``where`` any condition on its and the dimension's
+    columns. Lags are stored, so a filter never changes one.
+    """
+    groups = Published(version).described(table).where("true" if where is None else where).groupBy(*by, "date")
     return groups.agg(F.count("*").alias("locations"), *growth_measures(), *positivity_measures())
 
 
 def measures_from_published(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The measures of the dashboard's standing selections, answered from the store's current version.
 
-    Only a store that has no dashboard tables yet gets them from the inputs first, without validation.
+    Only an empty store gets the dashboard's tables from the inputs first, without validation.
     """
     store = Store(spark, output_dir)
-    if "snapshot" not in store or "dimension" not in store:
+    if store.current() is None:
         draft = store.begin()
         write_tables(Pipeline.from_folder(spark, data_dir), draft)
         draft.commit()
-    version = store.current()
+    version = store.latest()
 
     def answer(name: str, table: str, where: str | None, by: Sequence[str]) -> DataFrame:
         rows = measures(version, table, where, by)

@@ -110,6 +110,8 @@ class Version:
 
     def read(self, name: str) -> DataFrame:
         """The rows of a table."""
+        if name not in self.tables:
+            raise FileNotFoundError(f"Version {self.number} of {self.store.root} has no table {name!r}")
         return self._scan(self.tables[name], self.tables[name].parts)
 
     def read_matching(self, name: str, keys: DataFrame) -> DataFrame:
@@ -281,6 +283,13 @@ class Store:
         path = filesystem.last_match(self.spark, f"{self.root}/versions/*.json")
         return Version.load(self, path) if path else None
 
+    def latest(self) -> Version:
+        """The current version, which must exist."""
+        version = self.current()
+        if version is None:
+            raise FileNotFoundError(f"Nothing is published in {self.root}")
+        return version
+
     def version(self, number: int) -> Version:
         """A published version. They are numbered from 1."""
         if number <= (retired := self.last_retired()):
@@ -305,11 +314,8 @@ class Store:
 
         A table that is not published yet is an error, or empty if its schema is given as ``if_absent``.
         """
-        version = self.current()
-        if version and name in version:
-            return version.read(name)
-        if if_absent is None:
-            raise FileNotFoundError(f"No table {name!r} is published in {self.root}")
+        if if_absent is None or name in self:
+            return self.latest().read(name)
         return self.spark.createDataFrame([], if_absent)
 
     def begin(self, inherit: bool = True) -> Draft:

@@ -5,7 +5,7 @@ import pytest
 from epipanel import cli
 from epipanel.jobs import refresh
 from epipanel.jobs.overlay import refresh_from_deliveries
-from epipanel.reports.dashboard import growth_history
+from epipanel.reports.dashboard import growth_history, map_layer
 from epipanel.reports.published import measures
 from epipanel.sources.store import Store
 from epipanel.statements import statement
@@ -107,6 +107,11 @@ def test_measures_come_from_the_published_tables_alone(spark, published, sound,
     assert "North" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize("report", [growth_history, map_layer])
+def test_a_dashboard_report_from_a_published_version_needs_no_input(spark, published, sound, report):
+    assert_same_rows(report(spark, "/no/such/folder", published.root), report(spark, sound))
+
+
 def test_deliveries_are_laid_over_the_inputs_and_bad_lines_stop_nothing(spark, tmp_path):
     header = "Province/State,Country/Region,Lat,Long,1/30/24,1/30/99"
     files = {
