@@ -1,8 +1,9 @@
 """Joins and column handling that the corpus operators share."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from epipanel.operators.joins import balanced_join
@@ -10,6 +11,8 @@ from epipanel.operators.joins import balanced_join
 # Rows of a few numbers each, so a few tens of megabytes in all.
 MAX_BROADCAST_ROWS = 250_000
 
+GRADES_PER_DOUBLING = 64
+
 
 def look_up(many: DataFrame, few: DataFrame, key: str, spread_by: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``few``, a written table of narrow rows and bounded rows per key, to ``many``.
@@ -21,6 +24,18 @@ def look_up(many: DataFrame, few: DataFrame, key: str, spread_by: Sequence[str],
     return balanced_join(many, few, [key], spread_by, how)
 
 
+def best_rows(rows: DataFrame, score: Column, limit: int) -> list[Row]:
+    """At most ``limit`` rows of a written table, sorted: those with the greatest scores, which are positive.
+
+    A sort with a limit would have every task send that many rows. Here a histogram of a few thousand
+    grades gives the cut first. Rows of one grade, whose scores differ by about 1%, stay or go together.
+    """
+    grade = F.floor(GRADES_PER_DOUBLING * F.log2(score))
+    sizes = dict(sorted(rows.groupBy(grade).count().collect(), reverse=True))
+    fitting = [value for value, total in zip(sizes, accumulate(sizes.values()), strict=True) if total <= limit]
+    return sorted(rows.where(grade >= fitting[-1]).collect()) if fitting else []
+
+
 def carried(rows: DataFrame, *replaced: str) -> Column:
     """The caller's columns as one struct ``row``, so that none can clash with an operator's own."""
     kept = [name for name in rows.columns if name.lower() not in replaced]

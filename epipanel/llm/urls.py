@@ -19,7 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epipanel.llm.batches import CACHED_BYTES, per_text, summarise_texts
+from epipanel.llm.tables import best_rows
 from epipanel.llm.words import Words
+from epipanel.sources.scratch import workspace
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -105,7 +107,7 @@ def host_and_path(url: str) -> tuple[str, str]:
 def fit_segmenter(
     texts: DataFrame, column: str, extra_words: Collection[str] = SEED_WORDS, max_words: int = 100_000
 ) -> Segmenter:
-    """Count the words of all of a column of plain text or HTML, and keep the ``max_words`` most frequent.
+    """Count the words of all of a column of plain text or HTML, and keep up to ``max_words`` of the most frequent.
 
     ``extra_words`` are known whether or not the texts have them, as at least one word in ten thousand.
     """
@@ -117,8 +119,8 @@ def fit_segmenter(
         return found.filter(pc.and_(pc.utf8_is_alpha(words), is_short)).flatten()
 
     counted = summarise_texts(texts.select(column), count, "word string, seen long")
-    totals = counted.groupBy("word").agg(F.sum("seen").alias("seen"))
-    counts = dict(totals.orderBy(F.desc("seen"), "word").limit(max_words).collect())
+    with workspace(texts.sparkSession, "words") as keep:
+        counts = dict(best_rows(keep(counted.groupBy("word").agg(F.sum("seen").alias("n"))), F.col("n"), max_words))
     total = max(sum(counts.values()), 10_000)
     counts.update({word: max(counts.get(word, 0), total / 10_000) for word in extra_words})
     return Segmenter({word: math.log(seen / total) for word, seen in counts.items()}, -math.log(total))
@@ -135,7 +137,7 @@ def has_host_word(url: Column | str, segmenter: Segmenter, words: Collection[str
 
 
 def fit_url_model(labelled: DataFrame, segmenter: Segmenter, max_tokens: int = 200_000) -> UrlModel:
-    """Learn from all rows of ``url`` and ``blocked``, keeping the ``max_tokens`` most frequent tokens.
+    """Learn from all rows of ``url`` and ``blocked``, keeping up to ``max_tokens`` of the most frequent tokens.
 
     Rows with a null label are ignored. Each class is smoothed towards the tokens' overall
     frequencies, so that a rare token of the larger class is no evidence for the smaller.
@@ -152,8 +154,10 @@ def fit_url_model(labelled: DataFrame, segmenter: Segmenter, max_tokens: int = 2
     known = labelled.select("url", F.col("blocked").cast("boolean")).dropna(subset="blocked")
     counted = summarise_texts(known, count, "token string, allowed long, blocked long", CACHED_BYTES)
     totals = counted.groupBy("token").agg(F.sum("allowed").alias("allowed"), F.sum("blocked").alias("blocked"))
-    ranked = totals.orderBy(F.col("token") != "", -F.col("allowed") - F.col("blocked"), "token")
-    (_, allowed, blocked), *rows = ranked.limit(max_tokens + 1).collect() or [("", 0, 0)]
+    with workspace(labelled.sparkSession, "tokens") as keep:
+        totals = keep(totals)
+        _, allowed, blocked = totals.where("token = ''").first() or ("", 0, 0)
+        rows = best_rows(totals.where("token != ''"), F.col("allowed") + F.col("blocked"), max_tokens)
     counts = np.array([row[1:] for row in rows], float).reshape(-1, 2)
     smoothed = counts + len(rows) * counts.sum(axis=1, keepdims=True) / max(counts.sum(), 1)
     log_odds = np.diff(np.log(smoothed / smoothed.sum(axis=0)), axis=1).ravel()
