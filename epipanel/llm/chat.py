@@ -96,9 +96,9 @@ def format_chats(
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored.
 
     Returns one row per part of a conversation, of at most ``turns_per_part`` turns: ``conv_id``,
-    ``first_turn`` (the conversation's turns before it), ``n_turns``, ``segments`` (each a ``text``
-    and its ``loss`` flag), ``text`` (the segments joined) and ``violations`` (the positions of turns
-    that may not follow the one before, or may not be the last).
+    ``first_turn`` (the conversation's turns before it), ``n_turns``, ``is_last``, ``segments`` (each a
+    ``text`` and its ``loss`` flag), ``text`` (the segments joined) and ``violations`` (the positions of
+    turns that may not follow the one before, or may not be the last).
 
     A null text or role is empty. Turns without a number come last, and turns that share one are
     ordered by role and text; repeated rows are all kept. Rows without a ``conv_id`` form one conversation.
@@ -116,16 +116,18 @@ def format_chats(
 
     role, position = F.col("role"), F.col("turns_before") + F.col("place")
     may_follow = template.by_role(role, lambda spec: _is_one_of(F.col("state"), spec.follows), False)
-    may_stand = template.by_role(role, lambda spec: spec.may_end, False) | (position + 1 < F.col("turns"))
+    is_last = position + 1 == F.col("turns")
+    may_stand = template.by_role(role, lambda spec: spec.may_end, False) | ~is_last
     emitted = F.struct(position.alias("position"), _segments(template).alias("segments"))
     parts = walked.groupBy("block", F.floor(F.col("place") / turns_per_part)).agg(
         F.min(position).alias("first_turn"),
         F.count("*").alias("n_turns"),
+        F.bool_or(is_last).alias("is_last"),
         F.flatten(F.sort_array(F.collect_list(emitted))["segments"]).alias("segments"),
         F.sort_array(F.collect_list(F.when(~(may_follow & may_stand), position))).alias("violations"),
     )
     text = F.array_join("segments.text", "").alias("text")
-    return parts.select("block.conv_id", "first_turn", "n_turns", "segments", text, "violations")
+    return parts.select("block.conv_id", "first_turn", "n_turns", "is_last", "segments", text, "violations")
 
 
 def read_turns(formatted: Column | str, template: ChatTemplate = INSTRUCT) -> Column:
