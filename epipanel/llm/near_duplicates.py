@@ -3,7 +3,8 @@
 1. Documents with equal shingle sets collapse into one node.
 2. Nodes that agree on a band of MinHash samples share a bucket.
 3. Every member of a bucket is compared with the bucket's hub, its least node. That is one pair per
-   member, and it connects most groups, however large.
+   member, and it connects most groups, however large. A crowded bucket first sheds the members
+   that have too many shingles of their own to be like any other, and takes its most typical as hub.
 4. Buckets whose other members are still in several groups are cut into tiles of bounded size, and
    only pairs from different groups are compared there. No pair becomes a row, and none is skipped.
 
@@ -11,7 +12,7 @@ A comparison first counts the bits in which two odd sketches differ. Only pairs
 threshold have their full sets intersected, so every link is exact.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epipanel.llm.batches import CACHED_BYTES, per_text
@@ -28,6 +29,7 @@ SHINGLE_WORDS = 5
 # A block of a bucket holds about this many shingles, a short document counting as a thousand.
 BLOCK_SHINGLES = 250_000
 LEAST_WEIGHT = 1_000
+CROWDED_BLOCKS = 4
 
 _SKETCH = "n_shingles long, digest binary, buckets array<long>, odd array<long>"
 
@@ -79,10 +81,14 @@ def _roots(texts: DataFrame, sketches: DataFrame, hasher: MinHasher, block_shing
     nodes = with_first.where("other IS NULL OR node = other").drop("other")
 
     entries = nodes.select("node", "n_shingles", F.explode("buckets").alias("bucket"))
-    buckets = entries.groupBy("bucket").agg(F.min("node").alias("hub"), F.max("node").alias("last"))
+    is_crowded = (F.sum(_weight()) > CROWDED_BLOCKS * block_shingles).alias("crowded")
+    buckets = entries.groupBy("bucket").agg(F.min("node").alias("hub"), F.max("node").alias("last"), is_crowded)
     hubs = keep(buckets.where("hub != last").drop("last"))
-    members = keep(look_up(entries, hubs, "bucket", ["node"]).distinct())
+    members = keep(look_up(entries, hubs, "bucket", ["node"]).distinct().withColumn("faint", F.lit(False)))
     profiles = keep(_profiles(texts, keep(members.select("node").distinct()), hasher))
+    if not hubs.where("crowded").isEmpty():
+        thinned = _thin_crowds(members.where("crowded"), profiles, hasher.percent, keep)
+        members = keep(members.where("NOT crowded").unionByName(thinned))
 
     stars = keep(connected_components(_links_to_hubs(members, profiles, hasher, keep), "node", "hub"))
     further = keep(_links_in_tiles(members, stars, profiles, hasher, block_shingles, keep))
@@ -96,6 +102,31 @@ def _profiles(texts: DataFrame, candidates: DataFrame, hasher: MinHasher) -> Dat
     return wanted.select("node", profile.alias("of")).select("node", "of.buckets", "of.odd", "of.shingles")
 
 
+def _weight() -> Column:
+    return F.greatest("n_shingles", F.lit(LEAST_WEIGHT))
+
+
+def _thin_crowds(members: DataFrame, profiles: DataFrame, percent: int, keep: Keep) -> DataFrame:
+    """The members that could have a link in their bucket, and as hub the one with the fewest ``own`` shingles.
+
+    A shingle that no other member has is in the union of every pair with its owner, and in no
+    intersection. That bounds a member's similarity without losing any link. A ``faint`` member shares
+    too little to be the smaller of a linked pair, so two pages that only share a template are never compared.
+    """
+    sets = look_up(profiles, keep(members.select("node").distinct()), "node", [F.spark_partition_id()], "left_semi")
+    holders = sets.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle")
+    alone = holders.agg(F.min("node").alias("node"), F.max("node").alias("last")).where("node = last")
+    # The bound does not hold for an id with several texts, so such a node is taken to own nothing.
+    single = sets.groupBy("node").count().where("count = 1").select("node")
+    owned = keep(alone.groupBy("node").agg(F.count("*").alias("own")).join(single, "node"))
+    counted = look_up(members.drop("hub"), owned, "node", ["bucket"], "left").fillna({"own": 0})
+    typical = F.min(F.struct(F.col("own").alias("least_own"), F.col("node").alias("hub"))).alias("typical")
+    hubs = keep(counted.groupBy("bucket").agg(typical).select("bucket", "typical.*"))
+    size, shared = F.col("n_shingles"), F.col("n_shingles") - F.col("own")
+    hopeful = look_up(counted, hubs, "bucket", ["node"]).where(100 * shared >= percent * (size + F.col("least_own")))
+    return hopeful.withColumn("faint", (100 + percent) * shared < 2 * percent * size).select(*members.columns)
+
+
 def _links_to_hubs(members: DataFrame, profiles: DataFrame, hasher: MinHasher, keep: Keep) -> DataFrame:
     """The confirmed pairs of a ``node`` and the ``hub`` of one of its buckets."""
     pairs = keep(members.where("node != hub").select("node", "hub").distinct())
@@ -117,29 +148,35 @@ def _links_in_tiles(
 ) -> DataFrame:
     """Links between the groups that the hubs left apart.
 
-    A bucket's largest group needs no comparing with itself. Its other members, the strays, fill the
-    first blocks, and a tile is a block of strays with itself or with any later block.
+    Neither a bucket's largest group nor its faint members need comparing among themselves. The larger
+    of the two is its main part. The other members, the strays, fill the first blocks, and a tile is a
+    block of strays with itself or with any later block.
     """
     labelled = look_up(members.where("node != hub"), stars, "node", ["bucket"], "left").select(
         "bucket",
         "node",
+        "faint",
         F.coalesce("root", "node").alias("label"),
-        F.greatest("n_shingles", F.lit(LEAST_WEIGHT)).alias("weight"),
+        _weight().alias("weight"),
     )
     groups = labelled.groupBy("bucket", "label").agg(
-        F.sum("weight").alias("weight"), F.bit_xor(F.xxhash64("node")).alias("nodes")
+        F.sum("weight").alias("weight"),
+        F.sum(F.col("weight") * F.col("faint").cast("int")).alias("faint"),
+        F.bit_xor(F.xxhash64("node")).alias("nodes"),
     )
+    main = F.greatest(F.max("weight"), F.sum("faint"))
     buckets = groups.groupBy("bucket").agg(
-        F.max(F.struct("weight", "label"))["label"].alias("largest"),
-        F.ceil((F.sum("weight") - F.max("weight")) / block_shingles).alias("stray_blocks"),
-        F.ceil(F.max("weight") / block_shingles).alias("main_blocks"),
+        F.when(main == F.max("weight"), F.max(F.struct("weight", "label"))["label"]).alias("largest"),
+        F.ceil((F.sum("weight") - main) / block_shingles).alias("stray_blocks"),
+        F.ceil(main / block_shingles).alias("main_blocks"),
         F.bit_xor("nodes").alias("nodes"),
     )
     # Of buckets with the same members, the earliest band's does the work of all.
     first = F.min(F.struct("bucket", "largest", "stray_blocks", "main_blocks")).alias("first")
     unsettled = keep(buckets.where("stray_blocks > 0").groupBy("nodes").agg(first).select("first.*"))
 
-    strays, is_stray, dealt = F.col("stray_blocks"), F.col("label") != F.col("largest"), F.xxhash64("node")
+    strays, dealt = F.col("stray_blocks"), F.xxhash64("node")
+    is_stray = F.coalesce(F.col("label") != F.col("largest"), ~F.col("faint"))
     block = F.when(is_stray, F.pmod(dealt, strays)).otherwise(strays + F.pmod(dealt, F.col("main_blocks")))
     partners = F.sequence(F.lit(0), strays + F.when(is_stray, F.col("main_blocks")).otherwise(0) - 1)
     seated = look_up(labelled, unsettled, "bucket", ["node"]).join(profiles, "node").withColumn("block", block)

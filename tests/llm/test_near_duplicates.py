@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from epipanel.llm import near_duplicates
 from epipanel.llm.minhash import ODD_BITS, SAMPLES, MinHasher
 from epipanel.llm.near_duplicates import BLOCK_SHINGLES, drop_near_duplicates, find_near_duplicates
 from epipanel.llm.words import shingle_sets
@@ -71,6 +72,21 @@ def test_components_equal_brute_force(spark, request, percent, block_shingles):
     assert tuples(found) == brute_force(texts, percent)
 
 
+def test_pages_that_only_share_a_template_are_not_compared_with_each_other(spark, monkeypatch):
+    chance, compared, links_in_tiles = random.Random(2), [], near_duplicates._links_in_tiles
+    template = prose(chance, 100)
+    texts = [f"{template} {prose(chance, 15)}" for _ in range(600)]
+
+    def record(members, *arguments):
+        compared.extend(tuples(members.where("crowded AND NOT faint").select("node").distinct()))
+        return links_in_tiles(members, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "_links_in_tiles", record)
+    found = find_near_duplicates(documents(spark, [*texts, texts[7] + " a", texts[9] + " b"]), block_shingles=10_000)
+    assert tuples(found.where("NOT kept").select("doc_id", "component_id")) == [(600, 7), (601, 9)]
+    assert compared == [(7,), (9,), (600,), (601,)]
+
+
 def test_one_document_of_each_group_stays_unchanged(spark):
     text = prose(random.Random(1), 200)
     rows = documents(spark, [text, None, None, text, text, text + " more", text], [None, 1, 2, 3, 3, 4, 5])
