@@ -74,7 +74,7 @@ def fit_languages(
     About ``documents_per_language`` documents of each language are drawn by ``doc_id``, or all if
     it has fewer. Rows with a null ``lang`` or without letters teach nothing, and copies count once.
     Documents quote other languages, so an n-gram counts for a language only if it occurs there at
-    ``least_share`` of its highest rate in any.
+    ``least_share`` of its highest rate in any. More than ``MAX_LANGUAGES`` languages are an error.
     """
     labelled = labelled.where(F.col("lang").isNotNull())
     sizes = dict(labelled.groupBy("lang").count().orderBy("lang").limit(MAX_LANGUAGES + 1).collect())

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from epipanel.llm.batches import per_text, summarise_texts
 from epipanel.llm.block_max import BlockMaxIndex
 from epipanel.llm.ragged import distinct, list_array, offsets_of, owners_of, ranges
-from epipanel.llm.tables import drawn, look_up
+from epipanel.llm.tables import best_rows, drawn, look_up
 from epipanel.llm.words import Words
 from epipanel.sources.scratch import workspace
 
@@ -130,12 +130,16 @@ def fit_toxicity(
     texts = documents.select("doc_id", "text")
     with workspace(documents.sparkSession, "toxicity") as keep:
         verdicts = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic")).dropna()
-        drawn_labels = verdicts.join(texts, "doc_id", "left_semi").orderBy(F.xxhash64("doc_id")).limit(max_examples)
-        labelled = look_up(texts, keep(drawn_labels), "doc_id", [F.spark_partition_id()])
+        usable = keep(verdicts.join(texts.select("doc_id").distinct(), "doc_id"))
+        # Thinned first, so that the one task that applies the limit sees about twice as many rows at most.
+        thinned = usable.where(drawn(2 * max_examples / max(usable.count(), 1), "doc_id"))
+        drawn_labels = keep(thinned.orderBy(F.hash("doc_id"), "doc_id").limit(max_examples))
+        labelled = look_up(texts, drawn_labels, "doc_id", [F.spark_partition_id()])
         examples = keep(labelled.groupBy("text").agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic")))
 
         calibrates = drawn(CALIBRATION_SHARE, F.lit("calibration"), "doc_id")
-        vocabulary = _weighted(_telling_terms(examples.where(~calibrates), max_terms), texts)
+        best = best_rows(keep(_telling_terms(examples.where(~calibrates))), F.col("evidence"), max_terms)
+        vocabulary = _weighted(pa.array([row.term for row in best], pa.large_string()), texts)
         vectors = keep(_vectors(examples, vocabulary).withColumn("calibrates", calibrates))
         (postings,) = vectors.agg(F.sum(F.size("terms"))).first()
         share = max_postings / max(postings or 0, 1)
@@ -179,8 +183,8 @@ def _term_occurrences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array
     return np.tile(owners_of(words.offsets), 2), np.concatenate([numbers, stem_numbers]), terms
 
 
-def _telling_terms(examples: DataFrame, max_terms: int) -> pa.Array:
-    """The terms most clearly tied to toxic examples."""
+def _telling_terms(examples: DataFrame) -> DataFrame:
+    """Each ``term`` that is tied to toxic examples, with the ``evidence`` for that."""
 
     def count(texts: pa.Array, toxic: pa.Array) -> list:
         owners, numbers, terms = _term_occurrences(texts)
@@ -200,8 +204,7 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> pa.Array:
     apart = log_likelihood(clean, all_clean) + log_likelihood(toxic, all_toxic)
     evidence = 2 * (apart - log_likelihood(clean + toxic, all_clean + all_toxic))
     telling = totals.where((toxic / all_toxic >= LEAST_LIFT * clean / all_clean) & (evidence >= LEAST_EVIDENCE))
-    best = telling.orderBy(evidence.desc(), "term").limit(max_terms)
-    return pa.array([row.term for row in best.collect()], pa.large_string())
+    return telling.select("term", evidence.alias("evidence"))
 
 
 def _weighted(terms: pa.Array, texts: DataFrame) -> Vocabulary:
