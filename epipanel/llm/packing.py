@@ -33,7 +33,7 @@ from epipanel.sources.scratch import Keep, stage, workspace
 CAPACITY = 1024
 
 # Rows of one size are dealt into several ranges only if they are more than this.
-MIN_RANGE_ROWS = 500
+MIN_RANGE_ROWS = 100
 
 _PIECE = "doc_id long, piece int, start long, length long, ids binary"
 
