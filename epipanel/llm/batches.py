@@ -29,7 +29,7 @@ def per_text(text: Column | str, kernel: Kernel, fields: str, max_bytes: int = B
 
     # Spark runs several such functions in one Python worker. Functions of iterators would each need their own.
     def run(texts: pa.Array) -> pa.Array:
-        batches = [_record_batch(kernel(texts[part]), schema) for part in _slices(texts, max_bytes)]
+        batches = [_record_batch(kernel(texts[part]), schema) for part in slices(texts, max_bytes)]
         return pa.chunked_array([batch.to_struct_array() for batch in batches], pa.struct(schema)).combine_chunks()
 
     return F.arrow_udf(run, StructType.fromDDL(fields))(_readable(text))
@@ -41,13 +41,24 @@ def summarise_texts(rows: DataFrame, kernel: Kernel, fields: str, max_bytes: int
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in _slices(batch.column(0), max_bytes):
+            for part in slices(batch.column(0), max_bytes):
                 yield _record_batch(kernel(*batch[part].columns), schema)
 
     text, *others = rows.columns
     return rows.select(_readable(text).alias(text), *others).mapInArrow(run, fields)
 
 
+def slices(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
+    """Runs of texts that start within ``max_bytes`` of each other."""
+    sizes = pc.binary_length(texts).to_numpy()
+    starts = np.cumsum(sizes, dtype=np.int64) - sizes
+    first = 0
+    while first < len(texts):
+        end = int(np.searchsorted(starts, starts[first] + max_bytes))
+        yield slice(first, end)
+        first = end
+
+
 def _prepared(fields: str) -> pa.Schema:
     """The Arrow form of ``fields``. Also bounds the session's batches, unless it has a bound of its own."""
     settings = SparkSession.active().conf
@@ -60,17 +71,6 @@ def _readable(text: Column | str) -> Column:
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
-def _slices(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
-    """Runs of texts that start within ``max_bytes`` of each other."""
-    sizes = pc.binary_length(texts).to_numpy()
-    starts = np.cumsum(sizes, dtype=np.int64) - sizes
-    first = 0
-    while first < len(texts):
-        end = int(np.searchsorted(starts, starts[first] + max_bytes))
-        yield slice(first, end)
-        first = end
-
-
 def _record_batch(columns: Sequence, schema: pa.Schema) -> pa.RecordBatch:
     arrays = [
         column.cast(field.type) if isinstance(column, pa.Array) else pa.array(column, field.type)

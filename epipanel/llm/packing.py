@@ -49,11 +49,9 @@ def cut_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, capacity:
     encoder, end = Encoder(tokenizer_file), end_id.to_bytes(4, "little")
 
     def cut(texts: pa.Array, doc_ids: pa.Array) -> list:
-        ids, offsets = encoder.encode(texts)
         pieces = []
-        for doc_id, (first, last) in zip(doc_ids.to_pylist(), pairwise(offsets.tolist()), strict=True):
-            document, total = ids[first:last].tobytes() + end, last - first + 1
-            edges = [0, *reversed(range(total, 0, -capacity))]
+        for doc_id, ids in zip(doc_ids.to_pylist(), encoder.encode(texts), strict=True):
+            document, edges = ids.tobytes() + end, [0, *reversed(range(len(ids) + 1, 0, -capacity))]
             for piece, (start, stop) in enumerate(pairwise(edges)):
                 pieces.append((doc_id, piece, start, stop - start, document[4 * start : 4 * stop]))
         return list(zip(*pieces, strict=True))

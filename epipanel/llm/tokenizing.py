@@ -1,6 +1,7 @@
 """Token ids from a ``tokenizers`` file, with each distinct word encoded only once per task."""
 
 import os
+from collections.abc import Iterator
 from itertools import chain, product
 from pathlib import Path
 
@@ -8,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
+from epipanel.llm.batches import CACHED_BYTES, slices
 from epipanel.llm.ragged import distinct, offsets_of, ranges
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
@@ -56,35 +58,35 @@ class Encoder:
             self._tokenizer.no_padding()
         return self._tokenizer
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in one array, and the offsets of each text's ids in it."""
-        fragments, firsts = self._numbered_fragments(texts)
-        sizes = np.diff(self._offsets)[fragments]
-        return self._ids[ranges(self._offsets[fragments], sizes)], offsets_of(sizes)[firsts]
+    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each text."""
+        numbered = self._numbered_fragments(texts)
+        ids, sizes, starts = self._ids, self._sizes, offsets_of(self._sizes)
+        return (ids[ranges(starts[fragments], sizes[fragments])] for fragments in numbered)
 
-    def count(self, texts: pa.Array) -> np.ndarray:
+    def count(self, texts: pa.Array) -> list[int]:
         """The number of ids of each text."""
-        fragments, firsts = self._numbered_fragments(texts)
-        return np.diff(offsets_of(np.diff(self._offsets)[fragments])[firsts])
+        return [self._sizes[fragments].sum() for fragments in self._numbered_fragments(texts)]
 
     def _reset(self) -> None:
         self._tokenizer = None
-        self._known = pa.array([], pa.large_string())
-        self._offsets = np.zeros(1, np.int64)
+        self._known = pa.array([], pa.string())
+        self._sizes = np.empty(0, np.int32)
         self._ids = np.empty(0, "<u4")
 
-    def _numbered_fragments(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each fragment's number among the known ones, which now include it, and each text's first fragment."""
-        fragments, firsts = _fragments(texts, self.cuts_texts)
-        kept = min(int(np.searchsorted(self._offsets, MAX_KNOWN_IDS)) - 1, MAX_KNOWN_FRAGMENTS)
-        coded = pa.concat_arrays([self._known[:kept], fragments]).dictionary_encode()
-        sizes, ids = [np.diff(self._offsets[: kept + 1])], [self._ids[: self._offsets[kept]]]
+    def _numbered_fragments(self, texts: pa.Array) -> list[np.ndarray]:
+        """For each text, the numbers of its fragments among the known ones, which now include them."""
+        kept = int(np.searchsorted(np.cumsum(self._sizes[:MAX_KNOWN_FRAGMENTS]), MAX_KNOWN_IDS))
+        parts = [_fragments(texts[part], self.cuts_texts) for part in slices(texts, CACHED_BYTES)]
+        coded = pa.concat_arrays([self._known[:kept], *(fragments for fragments, _ in parts)]).dictionary_encode()
+        sizes, ids = [self._sizes[:kept]], [self._ids[: self._sizes[:kept].sum()]]
         for first in range(kept, len(coded.dictionary), FRAGMENTS_PER_CALL):
             lists = self._id_lists(coded.dictionary[first : first + FRAGMENTS_PER_CALL])
-            sizes.append(np.fromiter(map(len, lists), np.int64))
+            sizes.append(np.fromiter(map(len, lists), np.int32))
             ids.append(np.fromiter(chain.from_iterable(lists), "<u4"))
-        self._known, self._offsets, self._ids = coded.dictionary, offsets_of(np.concatenate(sizes)), np.concatenate(ids)
-        return coded.indices.to_numpy()[kept:], firsts
+        self._known, self._sizes, self._ids = coded.dictionary, np.concatenate(sizes), np.concatenate(ids)
+        firsts = kept + offsets_of([count for _, counts in parts for count in counts])
+        return np.split(coded.indices.to_numpy(), firsts)[1:-1]
 
     def _id_lists(self, texts: pa.Array) -> list[list[int]]:
         strings = texts.to_numpy(zero_copy_only=False).tolist()
@@ -94,15 +96,16 @@ class Encoder:
         edges = ["", *PROBE_CHARACTERS]
         combinations = chain(product(PROBE_CHARACTERS, repeat=4), product("s", edges, self.special_strings, edges, "s"))
         probes = pa.array(["".join(parts) for parts in combinations])
-        return self.encode(probes)[0].tolist() == list(chain.from_iterable(self._id_lists(probes)))
+        return [ids.tolist() for ids in self.encode(probes)] == self._id_lists(probes)
 
 
-def _fragments(texts: pa.Array, cut: bool) -> tuple[pa.Array, np.ndarray]:
+def _fragments(texts: pa.Array, cut: bool) -> tuple[pa.Array, list[int]]:
+    """The fragments of all texts, and how many each has."""
     encoded = texts.cast(pa.large_binary()).to_pylist()
     data, borders = b"".join(encoded), offsets_of([len(text) for text in encoded])
-    edges = distinct(np.concatenate([borders, _cuts(data)]) if cut else borders)
-    fragments = pa.LargeStringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(data))
-    return fragments, np.searchsorted(edges, borders)
+    edges = distinct(np.concatenate([borders, _cuts(data)] if cut else [borders]).astype(np.int32))
+    fragments = pa.StringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(data))
+    return fragments, np.diff(np.searchsorted(edges, borders)).tolist()
 
 
 def _cuts(data: bytes) -> np.ndarray:

@@ -3,7 +3,6 @@
 import random
 from functools import cache
 
-import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -33,8 +32,8 @@ def whole(coder, text):
 
 
 def assert_same_ids(coder, texts):
-    ids, offsets = coder.encode(pa.array(texts, pa.string()))
-    assert [part.tolist() for part in np.split(ids, offsets[1:])[:-1]] == [whole(coder, text) for text in texts]
+    encoded = coder.encode(pa.array(texts, pa.string()))
+    assert [ids.tolist() for ids in encoded] == [whole(coder, text) for text in texts]
 
 
 @both_tokenizers
