@@ -31,13 +31,13 @@ def load_new_files(
     """
     draft = store.begin()
     draft.append_unseen(f"{table}_files", file_format.files(raw_lines), "file_id")
-    files, new_lines = draft.read(f"{table}_files"), draft.unseen(f"{table}_lines", raw_lines, LINE)
+    files, is_first_load = draft.read(f"{table}_files"), f"{table}_lines" not in draft
+    offered = raw_lines.select(*LINE).join(files, "file_id", "left_semi")
+    unseen = draft.append_unseen(f"{table}_lines", offered, *LINE)
+    new_lines = raw_lines if is_first_load else raw_lines.join(unseen, list(LINE), "left_semi")
     accepted, rejected = file_format.rows(new_lines, files)
     run_together(
-        store.spark,
-        partial(write, draft, table, accepted),
-        partial(draft.append, f"{table}_quarantine", rejected),
-        partial(draft.append, f"{table}_lines", new_lines.select(*LINE).join(files, "file_id", "left_semi"), LINE),
+        store.spark, partial(write, draft, table, accepted), partial(draft.append, f"{table}_quarantine", rejected)
     )
     return draft.commit().read(table)
 

@@ -119,14 +119,6 @@ class Version:
         table = self.tables[name]
         return _joined(self._scan_buckets(table, table.buckets_of(keys)), keys, "left_semi")
 
-    def unseen(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """The rows whose key a table lacks. Only its range of the first key column, an integer, is read."""
-        if name not in self:
-            return rows
-        least, greatest = rows.agg(F.min(key[0]), F.max(key[0])).first()
-        seen = self.read(name).where(F.col(key[0]).between(least, greatest)).select(*key)
-        return rows.join(seen, list(key), "left_anti").select(*rows.columns)
-
     def _scan_buckets(self, table: Table, buckets: set[int]) -> DataFrame:
         return self._scan(table, [part for part in table.parts if part.bucket in buckets])
 
@@ -175,9 +167,18 @@ class Draft(Version):
         self.tables[name] = replace(table, parts=parts)
         return self._scan(table, added)
 
-    def append_unseen(self, name: str, rows: DataFrame, key: str) -> DataFrame:
-        """Append those rows, one per key, whose key the table lacks."""
-        return self.append(name, self.unseen(name, rows, [key]), [key])
+    def append_unseen(self, name: str, rows: DataFrame, *key: str) -> DataFrame:
+        """Append those rows, one per key, whose key the table lacks.
+
+        Of the table, only the rows' range of the first key column, an integer, is read.
+        """
+        if name in self:
+            least, greatest = rows.agg(F.min(key[0]), F.max(key[0])).first()
+            near = self.read(name).where(F.col(key[0]).between(least, greatest)).select(*key)
+            # Narrowing the stored keys first lets Spark broadcast a small batch instead of shuffling the table.
+            seen = near.join(rows.select(*key), list(key), "left_semi")
+            rows = rows.join(seen, list(key), "left_anti").select(*rows.columns)
+        return self.append(name, rows, key)
 
     def rewrite(self, name: str, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Replace the buckets that ``keys`` fall into by a ``change`` of their rows, and return them as written."""
