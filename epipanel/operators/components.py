@@ -12,14 +12,19 @@ from epipanel.sources.scratch import stage
 
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     """Every ``node`` that is linked to another, with the least node of its component as ``root``."""
+    stars = component_stars(links, left, right)
+    return stars.union(stars.select("root").distinct().select("root", "root"))
+
+
+def component_stars(links: DataFrame, left: str, right: str) -> DataFrame:
+    """As ``connected_components``, without the roots' own rows. The result is a written table."""
     ordered = links.where(F.col(left) != F.col(right)).select(
         F.greatest(left, right).alias("high"), F.least(left, right).alias("low")
     )
     edges = stage(ordered.distinct(), "edges")
     while not _are_stars(edges):
         edges = stage(_star_steps(edges), "edges")
-    roots = edges.select("low").distinct()
-    return edges.toDF("node", "root").union(roots.select("low", "low"))
+    return edges.toDF("node", "root")
 
 
 def _star_steps(edges: DataFrame) -> DataFrame:
