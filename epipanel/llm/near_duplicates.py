@@ -1,12 +1,13 @@
 """Groups of near-duplicate documents, by MinHash bands, odd sketches and exact confirmation.
 
-1. Documents with equal shingle sets collapse into one node.
+1. Documents with equal shingle sets collapse into one node, so copies never enter the graph.
 2. Nodes that agree on a band of MinHash samples share a bucket.
 3. Every member of a bucket is compared with the bucket's hub, its least node. That is one pair per
    member, and it connects most groups, however large. A crowded bucket first sheds the members
    that have too many shingles of their own to be like any other, and takes its most typical as hub.
 4. Buckets whose other members are still in several groups are cut into tiles of bounded size, and
    only pairs from different groups are compared there. No pair becomes a row, and none is skipped.
+5. The links from the tiles join whole groups, so only the groups' roots take part in merging them.
 
 A comparison first counts the bits in which two odd sketches differ. Only pairs that may reach the
 threshold have their full sets intersected, so every link is exact.
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from epipanel.llm.batches import CACHED_BYTES, per_text
 from epipanel.llm.minhash import ODD_BITS, MinHasher
 from epipanel.llm.tables import carried, look_up
-from epipanel.operators.components import connected_components
+from epipanel.operators.components import component_stars
 from epipanel.operators.joins import measure_keys
 from epipanel.session import shuffle_width
 from epipanel.sources.scratch import Keep, stage, workspace
@@ -56,9 +57,12 @@ def find_near_duplicates(
     with workspace(documents.sparkSession, "duplicates") as keep:
         sketched = per_text("text", hasher.sketches, _SKETCH, CACHED_BYTES)
         sketches = keep(texts.select("node", sketched.alias("sketch")).select("node", "sketch.*"))
-        roots = _roots(texts, sketches.where("n_shingles > 0 AND node IS NOT NULL"), hasher, block_shingles, keep)
-        labelled = look_up(sketches, roots, "node", [F.spark_partition_id()], "left")
-        component = F.coalesce("root", "node")
+        collapsed = _with_originals(sketches, keep)
+        rows = keep(collapsed.select("node", "original", "n_shingles"))
+        nodes = collapsed.where("n_shingles > 0 AND node = original")
+        roots = _roots(texts, nodes, _links_by_id(rows, keep), hasher, block_shingles, keep).toDF("original", "root")
+        labelled = look_up(rows, roots, "original", ["node", F.spark_partition_id()], "left")
+        component = F.coalesce("root", "original")
         columns = "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("node")).alias("kept")
         return stage(labelled.select(F.col("node").alias("doc_id"), *columns), "components")
 
@@ -72,14 +76,25 @@ def drop_near_duplicates(
     return look_up(rows, stage(dropped, "dropped"), "doc_id", [F.spark_partition_id()], "left_anti").select("row.*")
 
 
-def _roots(texts: DataFrame, sketches: DataFrame, hasher: MinHasher, block_shingles: int, keep: Keep) -> DataFrame:
-    """Every linked ``node`` with the ``root`` of its component."""
-    sets = sketches.groupBy("digest").agg(F.min("node").alias("other"), F.count("*").alias("copies"))
-    repeated = keep(sets.where("copies > 1").drop("copies"))
-    with_first = look_up(sketches, repeated, "digest", ["node", F.spark_partition_id()], "left")
-    copies = with_first.where("node != other").select("node", "other")
-    nodes = with_first.where("other IS NULL OR node = other").drop("other")
+def _with_originals(sketches: DataFrame, keep: Keep) -> DataFrame:
+    """Add ``original``: the least node with the same set. A row with an empty set or no id is its own."""
+    sets = sketches.where("n_shingles > 0").groupBy("digest")
+    repeated = sets.agg(F.min("node").alias("original"), F.max("node").alias("last")).where("original != last")
+    found = look_up(sketches, keep(repeated.drop("last")), "digest", ["node", F.spark_partition_id()], "left")
+    return found.withColumn("original", F.when(F.isnotnull("node"), F.coalesce("original", "node")))
 
+
+def _links_by_id(rows: DataFrame, keep: Keep) -> DataFrame:
+    """For each id with several texts, links from their originals to the least of them, the ``hub``."""
+    ids = rows.groupBy("node").agg(F.min("original").alias("hub"), F.max("original").alias("last"))
+    several = keep(ids.where("hub != last").drop("last"))
+    return look_up(rows, several, "node", ["original", F.spark_partition_id()]).select("original", "hub")
+
+
+def _roots(
+    texts: DataFrame, nodes: DataFrame, known_links: DataFrame, hasher: MinHasher, block_shingles: int, keep: Keep
+) -> DataFrame:
+    """Every ``node`` that is not the least of its component, with that one as ``root``."""
     entries = nodes.select("node", "n_shingles", F.explode("buckets").alias("bucket"))
     is_crowded = (F.sum(_weight()) > CROWDED_BLOCKS * block_shingles).alias("crowded")
     buckets = entries.groupBy("bucket").agg(F.min("node").alias("hub"), F.max("node").alias("last"), is_crowded)
@@ -90,9 +105,10 @@ def _roots(texts: DataFrame, sketches: DataFrame, hasher: MinHasher, block_shing
         thinned = _thin_crowds(members.where("crowded"), profiles, hasher.percent, keep)
         members = keep(members.where("NOT crowded").unionByName(thinned))
 
-    stars = keep(connected_components(_links_to_hubs(members, profiles, hasher, keep), "node", "hub"))
-    further = keep(_links_in_tiles(members, stars, profiles, hasher, block_shingles, keep))
-    return keep(connected_components(copies.union(stars).union(further), "node", "other"))
+    stars = component_stars(_links_to_hubs(members, profiles, hasher, keep).union(known_links), "node", "hub")
+    merged = component_stars(_links_in_tiles(members, stars, profiles, hasher, block_shingles, keep), "node", "other")
+    followed = look_up(stars, merged.toDF("root", "new_root"), "root", ["node"], "left")
+    return keep(merged.union(followed.select("node", F.coalesce("new_root", "root"))))
 
 
 def _profiles(texts: DataFrame, candidates: DataFrame, hasher: MinHasher) -> DataFrame:

@@ -93,5 +93,26 @@ def test_one_document_of_each_group_stays_unchanged(spark):
     assert tuples(drop_near_duplicates(rows)) == tuples(rows)[:5]
 
 
+def test_an_id_with_several_texts_joins_the_groups_of_them_all(spark):
+    a, b, c, d = (prose(random.Random(seed), 200) for seed in range(4))
+    rows = [(1, a), (2, b), (3, b + " more"), (4, c), (5, d), (6, c), (8, a), (8, b), (9, c), (9, None), (None, d)]
+    found = find_near_duplicates(documents(spark, [text for _, text in rows], [doc_id for doc_id, _ in rows]))
+    expected = [(None, None), (1, 1), (2, 1), (3, 1), (4, 4), (5, 5), (6, 4), (8, 1), (8, 1), (9, 4), (9, 4)]
+    assert tuples(found.select("doc_id", "component_id")) == expected
+
+
+def test_exact_copies_stay_out_of_the_graph(spark, monkeypatch):
+    text, linked, component_stars = prose(random.Random(3), 200), [], near_duplicates.component_stars
+
+    def record(links, *ends):
+        linked.extend(tuples(links))
+        return component_stars(links, *ends)
+
+    monkeypatch.setattr(near_duplicates, "component_stars", record)
+    found = find_near_duplicates(documents(spark, [text, text + " more"] * 500))
+    assert tuples(found.groupBy("component_id").count()) == [(0, 1_000)]
+    assert linked == [(1, 0)]
+
+
 def test_no_documents_give_no_groups(spark):
     assert find_near_duplicates(documents(spark, [])).collect() == []
