@@ -4,6 +4,8 @@ Each stage takes a session, the documents that the stage before it kept, and the
 tables. It learns what it needs from those documents. The four filters return their rows unchanged.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from epipanel.llm.decontamination import decontaminate
@@ -12,8 +14,11 @@ from epipanel.llm.language import fit_languages, keep_languages
 from epipanel.llm.near_duplicates import drop_near_duplicates
 from epipanel.llm.packing import pack
 from epipanel.llm.toxicity import drop_toxic, fit_toxicity
-from epipanel.sources.inputs import read_table
-from epipanel.sources.scratch import stage, workspace
+from epipanel.session import build_session
+from epipanel.sources.inputs import describe_tables, read_table
+from epipanel.sources.store import Store
+
+INPUT_TABLES = ("documents", "labels", "benchmark")
 
 
 def in_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,11 +56,37 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each one's result is written as Parquet and read again by the next."""
-    *filters, (last_name, last) = STAGES
-    docs = read_table(spark, sf_dir, "documents")
-    with workspace(spark, "corpus") as keep:
-        for _, function in filters:
-            docs = keep(function(spark, docs, sf_dir))
-        return stage(last(spark, docs, sf_dir), last_name)
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each one's result is written as Parquet and read again by the next.
+
+    The results are tables of a ``Store`` in ``output_dir``, named after their stages; without that
+    folder they last until the application ends. A stage is skipped if its table was made from what
+    it would read now, so a stopped run resumes where it was, and changed inputs start it again.
+    """
+    store, docs = Store(spark, output_dir), read_table(spark, sf_dir, "documents")
+    source = describe_tables(spark, sf_dir, INPUT_TABLES)
+    for name, function in STAGES:
+        draft = store.begin()
+        if draft.sources.get(name) != source:
+            draft.replace(name, function(spark, docs, sf_dir))
+            draft.sources[name] = source
+            draft.commit()
+        docs, source = draft.read(name), [part.folder for part in draft.tables[name].parts]
+    return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and print how many rows each stage left."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data_dir", help=f"the folder of the tables {', '.join(INPUT_TABLES)}")
+    parser.add_argument("output_dir", help="where the stages' results are kept")
+    arguments = parser.parse_args()
+    spark = build_session()
+    run(spark, arguments.data_dir, arguments.output_dir)
+    results = Store(spark, arguments.output_dir).latest()
+    for name, _ in STAGES:
+        print(name, results.read(name).count(), sep="\t")
+
+
+if __name__ == "__main__":
+    main()

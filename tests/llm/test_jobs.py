@@ -60,3 +60,29 @@ def test_the_pipeline_runs_on_empty_tables(spark, tiny, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         read_table(spark, tiny, name).limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_a_stopped_pipeline_resumes_and_changed_inputs_start_it_again(spark, tmp_path, monkeypatch):
+    data_dir, output_dir, started = str(tmp_path), str(tmp_path / "results"), []
+    for name in corpus_pipeline.INPUT_TABLES:
+        spark.range(6).write.parquet(f"{data_dir}/{name}.parquet")
+
+    def without_multiples_of(divisor):
+        def function(spark, docs, sf_dir):
+            started.append(divisor)
+            if started == [2, 3]:
+                raise InterruptedError
+            return docs.where(F.col("id") % divisor != 0)
+
+        return f"not_by_{divisor}", function
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [without_multiples_of(2), without_multiples_of(3)])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run(spark, data_dir, output_dir)
+    for _ in range(2):
+        assert tuples(corpus_pipeline.run(spark, data_dir, output_dir)) == [(1,), (5,)]
+        assert started == [2, 3, 3]
+
+    spark.range(6, 9).write.mode("append").parquet(f"{data_dir}/documents.parquet")
+    assert tuples(corpus_pipeline.run(spark, data_dir, output_dir)) == [(1,), (5,), (7,)]
+    assert started == [2, 3, 3, 2, 3]
