@@ -19,14 +19,15 @@ from pyspark.sql import functions as F
 from epipanel.functions.dates import in_utc
 from epipanel.jobs.folding import FOLDED_CELLS, FOLDED_REPORTS, FOLDED_TABLES, folded_inputs
 from epipanel.jobs.merges import merge_cells, merge_reports
+from epipanel.operators.joins import union_in_place
 from epipanel.operators.latest import latest_per_key, newest_instant, on_greatest
-from epipanel.operators.packed import add_changes, align
+from epipanel.operators.packed import add_changes, align, never_broadcast
 from epipanel.operators.screening import first_that_applies
 from epipanel.plans.cases import CELL, LOCATION, collapse
 from epipanel.plans.dimension import LookupKeys
-from epipanel.plans.feed import CODE_DAY, REPORTER_DAY, daily_totals, estimate_tests
-from epipanel.plans.history import daily_history
-from epipanel.plans.pipeline import Pipeline, province_series
+from epipanel.plans.feed import CODE_DAY, REPORTER_DAY, daily_totals
+from epipanel.plans.history import bucketed_history
+from epipanel.plans.pipeline import Pipeline, listed_rows, province_series
 from epipanel.plans.revisions import (
     REVISION_ORDER,
     RevisedPipeline,
@@ -35,7 +36,7 @@ from epipanel.plans.revisions import (
     starting_reports,
     winning_reports,
 )
-from epipanel.session import run_together
+from epipanel.session import run_together, shuffle_width
 from epipanel.sources.inputs import Inputs, describe_tables
 from epipanel.sources.scratch import stage
 from epipanel.sources.store import Draft, Store, Version
@@ -58,30 +59,35 @@ def start_history(store: Store, data_dir: str, folded: Version | None = None) ->
     if draft.sources.get("history") == draft.sources.get("snapshot") == sources:
         return
     inputs = folded_inputs(folded, data_dir) if folded else Inputs(spark, data_dir)
-    pipeline, reports = Pipeline(inputs), starting_reports(inputs["testing_feed"])
+    pipeline, listed = Pipeline(inputs), inputs["collapse_list"]
+    buckets = max(shuffle_width(spark), pipeline.width)
+    reports = starting_reports(inputs["testing_feed"], buckets)
     draft.drop(APPLIED_CELLS, HISTORY_STREAM)
     if folded:
         draft.replace(APPLIED_CELLS, folded.read(FOLDED_CELLS), CELL)
         applied = winning_reports(folded.read(FOLDED_REPORTS))
         reports = latest_per_key(reports.unionByName(applied), REPORTER_DAY, REVISION_ORDER)
 
-    def write_history() -> None:
-        parts = run_together(
-            spark,
-            lambda: draft.replace("locations", pipeline.numbered_lookup.select("lu_id", "iso2", "iso3", *LOCATION)),
-            lambda: draft.replace("series", pipeline.series(), LOCATION),
-            lambda: draft.replace("feed_totals", pipeline.feed_totals().drop("feed_rows"), ["iso_code"]),
-            lambda: pipeline.keys,
-        )
-        draft.replace("snapshot", on_greatest(draft.replace("history", _history(*parts), ["lu_id"]), "date"))
-
-    run_together(
+    def write_series() -> DataFrame:
+        provinces = draft.replace("province_series", province_series(inputs, buckets), LOCATION, buckets)
+        countries = listed_rows(inputs).transform(collapse, listed).sum_by(LOCATION).repartition(buckets, *LOCATION)
+        others = provinces.join(listed, "country_region", "left_anti")
+        return draft.replace("series", union_in_place(others, countries), LOCATION, buckets)
+
+    def write_totals() -> DataFrame:
+        stored = draft.replace("reports", reports, CODE_DAY, buckets, REPORTER_DAY)
+        return draft.replace("feed_totals", _totals(stored), ["iso_code"], buckets, CODE_DAY)
+
+    locations, series, totals, keys, _ = run_together(
         spark,
-        write_history,
-        lambda: draft.replace("province_series", province_series(inputs), LOCATION),
-        lambda: draft.replace("reports", reports, CODE_DAY),
-        lambda: draft.replace("collapse_list", inputs["collapse_list"]),
+        lambda: draft.replace("locations", pipeline.numbered_lookup.select("lu_id", "iso2", "iso3", *LOCATION)),
+        write_series,
+        write_totals,
+        lambda: pipeline.keys,
+        lambda: draft.replace("collapse_list", listed),
     )
+    history = draft.replace("history", _history(locations, series, totals, keys, buckets), ["lu_id"], buckets)
+    draft.replace("snapshot", on_greatest(history, "date"))
     draft.sources.update(history=sources, snapshot=sources)
     draft.commit()
 
@@ -101,7 +107,8 @@ def restate_history(draft: Draft, series_revisions: DataFrame, feed_revisions: D
         partial(draft.read_matching, "series", touched.select(*LOCATION).distinct()),
         partial(draft.read_matching, "feed_totals", touched.select(F.col("iso3").alias("iso_code")).distinct()),
     )
-    rewritten = draft.replace_keys("history", touched.select("lu_id"), _history(touched, series, totals, keys))
+    restated = _history(touched, series, totals, keys, draft.tables["history"].buckets)
+    rewritten = draft.replace_keys("history", touched.select("lu_id"), restated)
     _renew_snapshot(draft, touched, rewritten)
     draft.sources["snapshot"] = draft.sources["history"]
 
@@ -179,8 +186,13 @@ def snapshot_as_of(spark: SparkSession, data_dir: str, as_of: dt.datetime | None
     return RevisedPipeline.from_logs(fetched, *logs).snapshot(until=instant.date())
 
 
-def _history(locations: DataFrame, series: DataFrame, totals: DataFrame, keys: LookupKeys) -> DataFrame:
-    return daily_history(locations, align(series, LOCATION), estimate_tests(totals), keys)
+def _history(locations: DataFrame, series: DataFrame, totals: DataFrame, keys: LookupKeys, buckets: int) -> DataFrame:
+    reporting = keys.location.join(locations, never_broadcast(series).select(*LOCATION), ["lu_id"], "left_semi")
+    return bucketed_history(reporting, align(series, LOCATION), totals, keys, buckets)
+
+
+def _totals(reports: DataFrame) -> DataFrame:
+    return daily_totals(reports.where(~F.col("withdrawn"))).drop("feed_rows")
 
 
 def _revise_series(draft: Draft, revisions: DataFrame) -> DataFrame:
@@ -205,8 +217,7 @@ def _revise_feed_totals(draft: Draft, revisions: DataFrame) -> DataFrame:
     Totals are floating-point, so adding differences would not give the exact 0 that means no report.
     """
     days = stage(merge_reports(draft, "reports", revisions).select(*CODE_DAY).distinct(), "changed-days")
-    standing = draft.read_matching("reports", days).where(~F.col("withdrawn"))
-    draft.replace_keys("feed_totals", days, daily_totals(standing).drop("feed_rows"))
+    draft.replace_keys("feed_totals", days, _totals(draft.read_matching("reports", days)))
     return days
 
 

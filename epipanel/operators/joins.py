@@ -24,6 +24,12 @@ def same_key(left: str, right: str, key: Sequence[str]) -> Column:
     return reduce(operator.and_, (F.col(f"{left}.{name}").eqNullSafe(F.col(f"{right}.{name}")) for name in key))
 
 
+def union_in_place(first: DataFrame, second: DataFrame) -> DataFrame:
+    """The rows of both, null where one lacks a column. If they are partitioned alike, so is the result."""
+    # Spark sees that two partitionings are alike only if no table's name qualifies the first one's columns.
+    return first.toDF(*first.columns).unionByName(second, allowMissingColumns=True)
+
+
 @dataclass(frozen=True)
 class JoinKey:
     """Join columns, and into how many parts each hot value (known by its hash) is split."""

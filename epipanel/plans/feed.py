@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from epipanel.functions.dates import parse_iso_day
 from epipanel.functions.numbers import finite_or_zero, round_half_even, zero_to_null
+from epipanel.operators.packed import never_broadcast, unpack
 from epipanel.operators.screening import Screened, screen
 from epipanel.operators.series import by_date, carried_forward, estimate_linear, interpolate_exponential, position
 from epipanel.plans.dimension import LookupKeys
@@ -36,15 +37,15 @@ def daily_totals(usable: DataFrame, *more: Column) -> DataFrame:
     return usable.groupBy(*CODE_DAY).agg(*totals, *more)
 
 
-def estimate_tests(totals: DataFrame) -> DataFrame:
-    """The five test columns per code and feed day.
+def estimate_tests(totals: DataFrame, key: str = "iso_code") -> DataFrame:
+    """The five test columns per feed day and code, or other ``key`` of a series.
 
     ``tested`` is estimated along row positions, not calendar days. It splits into the last
     announced figure and a modelled rest, which is negative where the series falls.
     """
-    series = by_date("iso_code")
+    series = by_date(key)
     report = zero_to_null(F.col("tested_reported"))
-    announced = totals.select(*CODE_DAY, "tested_reported", carried_forward(report, series).alias("tested_announced"))
+    announced = totals.withColumn("tested_announced", carried_forward(report, series))
     estimated = estimate_linear(announced, series, position(series), report, "tested")
     whole = {
         name: round_half_even(F.coalesce(name, F.lit(0.0)))
@@ -53,7 +54,7 @@ def estimate_tests(totals: DataFrame) -> DataFrame:
     return (
         estimated.withColumns({**whole, "tested_is_extrapolated": report.isNull().cast("long")})
         .withColumn("tested_extrapolated", F.col("tested") - F.col("tested_announced"))
-        .select(*CODE_DAY, *TEST_COLUMNS)
+        .select(key, "date", *TEST_COLUMNS)
     )
 
 
@@ -69,3 +70,12 @@ def per_location(locations: DataFrame, per_code: DataFrame, keys: LookupKeys) ->
     """Re-key rows from ``iso_code`` to ``lu_id``. Locations that share a code each get all its rows."""
     codes = locations.select("lu_id", "iso3")
     return keys.iso3.join(codes, per_code.withColumnRenamed("iso_code", "iso3"), ["lu_id"]).drop("iso3")
+
+
+def bucketed_estimates(locations: DataFrame, totals: DataFrame, keys: LookupKeys, buckets: int) -> DataFrame:
+    """The test columns per location and feed day, made in hash buckets of ``lu_id``. The totals go there packed."""
+    feed = F.sort_array(F.collect_list(F.struct("date", "tested_reported")))
+    codes = totals.repartition(buckets, "iso_code").groupBy("iso_code")
+    packed = codes.agg(feed["date"].alias("days"), feed["tested_reported"].alias("reported"))
+    dealt = per_location(locations, never_broadcast(packed), keys).repartition(buckets, "lu_id")
+    return estimate_tests(unpack(dealt, ["lu_id"], tested_reported="reported"), "lu_id")

@@ -11,7 +11,7 @@ from epipanel.operators.packed import day_slot, never_broadcast, unpack
 from epipanel.operators.series import add_lags, by_date
 from epipanel.plans.cases import LOCATION, METRICS
 from epipanel.plans.dimension import LookupKeys
-from epipanel.plans.feed import TEST_COLUMNS
+from epipanel.plans.feed import TEST_COLUMNS, bucketed_estimates
 from epipanel.sources.scratch import stage
 
 # A case without a reported outcome counts as recovered after this many history rows.
@@ -42,15 +42,23 @@ def daily_history(
     picks its day's counts. The lags then reuse that partitioning, so history rows are shuffled
     only if so many locations share one code that it has to be split.
     """
-    coded = locations.where(F.isnotnull("iso3")).select(*dict.fromkeys(["lu_id", "iso3", *LOCATION, *attributes]))
+    with_cases = keys.location.join(_coded(locations, attributes), never_broadcast(cases), ["lu_id"])
+    paired = keys.iso3.join(with_cases, estimates.withColumnRenamed("iso_code", "iso3"), ["lu_id"])
+    return add_outcomes_and_lags(_case_days(paired), by_date("iso3", "lu_id")).select(*HISTORY_COLUMNS, *attributes)
+
+
+def bucketed_history(
+    reporting: DataFrame, cases: DataFrame, totals: DataFrame, keys: LookupKeys, buckets: int
+) -> DataFrame:
+    """The ``daily_history`` of locations that have a series, computed in hash buckets of ``lu_id``.
+
+    The packed cases and the feed's ``totals`` travel to the buckets. They are much smaller than the history
+    that they make, which can then be stored without a shuffle.
+    """
+    coded = _coded(reporting)
     with_cases = keys.location.join(coded, never_broadcast(cases), ["lu_id"])
-    days = (
-        keys.iso3.join(with_cases, estimates.withColumnRenamed("iso_code", "iso3"), ["lu_id"])
-        .withColumn("_slot", day_slot(F.col("days"), F.col("date")))
-        .where(F.col("_slot") >= 0)
-        .select(*coded.columns, "date", *(F.get(metric, "_slot").alias(metric) for metric in METRICS), *TEST_COLUMNS)
-    )
-    return add_outcomes_and_lags(days, by_date("iso3", "lu_id")).select(*HISTORY_COLUMNS, *attributes)
+    paired = never_broadcast(with_cases).join(bucketed_estimates(coded, totals, keys, buckets), "lu_id")
+    return add_outcomes_and_lags(_case_days(paired), by_date("lu_id")).select(*HISTORY_COLUMNS)
 
 
 def add_outcomes_and_lags(days: DataFrame, series: WindowSpec) -> DataFrame:
@@ -93,3 +101,13 @@ def sparse_history(locations: DataFrame, cases: DataFrame) -> DataFrame:
     counted = days.select("lu_id", *LOCATION, "date", "confirmed", active, "deaths", "recovered")
     counts = [*METRICS, "active"]
     return add_lags(counted, by_date(*LOCATION), counts, LAG_ROWS).where(F.greatest(*counts) > 0)
+
+
+def _coded(locations: DataFrame, attributes: Sequence[str] = ()) -> DataFrame:
+    return locations.where(F.isnotnull("iso3")).select(*dict.fromkeys(["lu_id", "iso3", *LOCATION, *attributes]))
+
+
+def _case_days(paired: DataFrame) -> DataFrame:
+    """Swap each row's packed cases for the counts on its ``date``, and drop the rows without any."""
+    found = paired.withColumn("_slot", day_slot(F.col("days"), F.col("date"))).where(F.col("_slot") >= 0)
+    return found.withColumns({metric: F.get(metric, "_slot") for metric in METRICS}).drop("days", "_slot")

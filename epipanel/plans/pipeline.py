@@ -9,8 +9,9 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epipanel.operators.joins import measure_keys
 from epipanel.operators.packed import align
-from epipanel.operators.wide import WideRows
+from epipanel.operators.wide import WideRows, day_columns
 from epipanel.plans.cases import (
     LOCATION,
     METRICS,
@@ -23,7 +24,7 @@ from epipanel.plans.cases import (
 from epipanel.plans.dimension import DIMENSION_COLUMNS, LookupKeys, add_country_group, add_map_name, number_lookup
 from epipanel.plans.feed import daily_totals, estimate_tests, screen_feed
 from epipanel.plans.history import HISTORY_COLUMNS, daily_history, snapshot_of
-from epipanel.session import run_together
+from epipanel.session import run_together, width_for
 from epipanel.sources.inputs import Inputs
 
 
@@ -42,9 +43,21 @@ def collapsed_rows(inputs: Inputs, metrics: Sequence[str] = METRICS) -> WideRows
     return detailed_rows(inputs, metrics).transform(collapse, inputs["collapse_list"])
 
 
-def province_series(inputs: Inputs) -> DataFrame:
-    """One row per province, with the three metrics' packed series side by side. Nothing is collapsed."""
-    return detailed_rows(inputs).sum_by(LOCATION)
+def province_series(inputs: Inputs, width: int | None = None) -> DataFrame:
+    """One row per province, with the three metrics' packed series side by side. Nothing is collapsed.
+
+    With ``width`` they are summed in so many hash buckets, after one shuffle, unless a province is hot.
+    """
+    wide = detailed_rows(inputs)
+    if width and not measure_keys(wide.rows, LOCATION)[0].parts:
+        wide = wide.transform(lambda rows: rows.repartition(width, *LOCATION))
+    return wide.sum_by(LOCATION)
+
+
+def listed_rows(inputs: Inputs) -> WideRows:
+    """The wide rows of the countries that are to be collapsed, every province still being its own."""
+    listed = inputs["collapse_list"]
+    return detailed_rows(inputs).transform(lambda rows: rows.join(listed, "country_region", "left_semi"))
 
 
 def confirmed_series(inputs: Inputs) -> DataFrame:
@@ -131,6 +144,22 @@ class Pipeline:
         lookup = located(self.inputs["location_lookup"])
         return LookupKeys.measure(without_collapsed_provinces(lookup, self.inputs["collapse_list"]))
 
+    @cached_property
+    def feed_width(self) -> int:
+        """The number of partitions that a row per row of the feed needs."""
+        return width_for(self.inputs.spark, self.inputs["testing_feed"].count())
+
+    @cached_property
+    def cases_width(self) -> int:
+        """The number of partitions that a row per location and day needs."""
+        wide = self.inputs["wide_confirmed"]
+        return width_for(self.inputs.spark, wide.count() * len(day_columns(wide)))
+
+    @property
+    def width(self) -> int:
+        """The number of partitions that the history needs."""
+        return max(self._declare(lambda: self.feed_width, lambda: self.cases_width))
+
     def _declare(self, *parts: Callable[[], Any]) -> list[Any]:
         # Declaring a part runs small jobs that read schemas and count keys, so all are declared at once.
         return run_together(self.inputs.spark, *parts)

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from epipanel.functions.dates import utc_date
 from epipanel.functions.numbers import finite_or_zero
-from epipanel.operators.joins import same_key
+from epipanel.operators.joins import measure_keys, same_key
 from epipanel.operators.latest import latest_per_key
 from epipanel.operators.packed import add_changes, never_broadcast, value_on
 from epipanel.operators.screening import Screened, computed_once, screen
 from epipanel.plans.cases import CELL, LOCATION, METRICS, collapse, fill_province
-from epipanel.plans.feed import REPORTER_DAY, daily_totals, screen_feed, summed_tests
+from epipanel.plans.feed import CODE_DAY, REPORTER_DAY, daily_totals, screen_feed, summed_tests
 from epipanel.plans.pipeline import Pipeline, province_series
 from epipanel.sources.inputs import Inputs
 from epipanel.sources.scratch import stage
@@ -46,9 +46,23 @@ def winning_reports(usable: DataFrame) -> DataFrame:
     return latest_per_key(revisions, REPORTER_DAY, REVISION_ORDER)
 
 
-def reporter_days(feed: DataFrame) -> DataFrame:
-    """The usable feed summed to the grain at which it is revised: code, reporter and day."""
-    return screen_feed(feed).accepted.groupBy(*REPORTER_DAY).agg(summed_tests().alias("total_tests"))
+def by_code_day(rows: DataFrame, feed: DataFrame, width: int) -> DataFrame:
+    """Deal rows of ``feed`` out by code and day, so that one shuffle serves the sums per reporter and per code.
+
+    If one code-day is hot they stay where they are, and each sum combines them before a shuffle of its own.
+    """
+    (key,) = measure_keys(feed.dropna(subset=["iso_code", "report_date"]), ["iso_code", "report_date"])
+    return rows if key.parts else rows.repartition(width, *CODE_DAY)
+
+
+def reporter_days(feed: DataFrame, width: int | None = None) -> DataFrame:
+    """The usable feed summed to the grain at which it is revised: code, reporter and day.
+
+    With ``width``, the sums are made in so many hash buckets of code and day.
+    """
+    usable = screen_feed(feed).accepted
+    dealt = by_code_day(usable, feed, width) if width else usable
+    return dealt.groupBy(*REPORTER_DAY).agg(summed_tests().alias("total_tests"))
 
 
 def unrevised(rows: DataFrame) -> DataFrame:
@@ -56,9 +70,9 @@ def unrevised(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"issued_at": F.lit(None).cast("timestamp"), "revision_id": F.lit(None).cast("long")})
 
 
-def starting_reports(feed: DataFrame) -> DataFrame:
+def starting_reports(feed: DataFrame, width: int | None = None) -> DataFrame:
     """The feed's reporter-days with the columns of ``winning_reports``."""
-    return unrevised(reporter_days(feed).withColumn("withdrawn", F.lit(False)))
+    return unrevised(reporter_days(feed, width).withColumn("withdrawn", F.lit(False)))
 
 
 def pick_starting_value(joined: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Spark sessions, and the few things that jobs ask of one."""
 
+import math
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -16,6 +17,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
 }
 
+# The daily rows that one task sorts, windows and writes. So many take a few hundred MB.
+ROWS_PER_TASK = 500_000
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The defaults fill in only what the cluster and ``settings`` leave open."""
@@ -34,6 +38,14 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def width_for(spark: SparkSession, rows: int) -> int:
+    """The number of partitions in which so many rows fit the tasks' memory and keep the cores busy.
+
+    Spark would go by compressed bytes, of which a series takes very few until it is unpacked and windowed.
+    """
+    return max(math.ceil(rows / ROWS_PER_TASK), min(shuffle_width(spark), spark.sparkContext.defaultParallelism))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors during an iterative fit. Lost blocks are computed again."""

@@ -21,6 +21,12 @@ def matches(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in files.globStatus(location) or []]
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """A path with its file system and from the root. The catalog would look for a relative one in the warehouse."""
+    files, location = _open(spark, path)
+    return files.makeQualified(location).toString()
+
+
 def describe(spark: SparkSession, path: str) -> dict[str, Any]:
     """The extent and age of a file or folder, by which a change to it shows."""
     files, location = _open(spark, path)

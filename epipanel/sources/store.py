@@ -11,7 +11,8 @@ and a job that stops half way leaves nothing to undo::
 
 A table that gets updates lies in hash buckets, one folder each. An update reads and rewrites only
 the buckets of its keys, and the new version shares the others with the old one. So reading a table
-is always a plain scan. A store takes one writer at a time; a commit on an outdated version fails.
+is always a plain scan. The changes travel to the buckets, and the stored rows are not shuffled.
+A store takes one writer at a time; a commit on an outdated version fails.
 """
 
 import json
@@ -21,14 +22,15 @@ from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from epipanel.operators.joins import same_key
+from epipanel.operators.joins import union_in_place
 from epipanel.operators.latest import newer_than
 from epipanel.session import run_together, shuffle_width
 from epipanel.sources import filesystem
+from epipanel.sources.parquet import COMPACT, read_buckets, write_buckets
 from epipanel.sources.scratch import scratch_folder, stage
 
 # This many appended parts of like size are merged into one, so a table's parts grow with the logarithm of its appends.
@@ -52,12 +54,14 @@ class Part:
 
 @dataclass(frozen=True)
 class Table:
-    """A manifest's entry for one table."""
+    """A manifest's entry for one table. In a ``clustered`` one, every file's name tells Spark its bucket."""
 
     schema: str
     parts: list[Part]
     bucket_by: list[str] = field(default_factory=list)
     buckets: int = 0
+    sort_by: list[str] = field(default_factory=list)
+    clustered: bool = False
 
     def bucket(self) -> Column:
         """A row's bucket. Spark's shuffle uses the same hash, so one task writes one bucket."""
@@ -67,6 +71,19 @@ class Table:
         """The buckets that some keys fall into."""
         return set(keys.agg(F.collect_set(self.bucket())).first()[0])
 
+    def dealt(self, rows: DataFrame) -> DataFrame:
+        """The rows with one bucket in each partition. Spark skips the shuffle for rows that it knows to lie so."""
+        return rows.repartition(self.buckets, *self.bucket_by)
+
+    def select_keys(self, stored: DataFrame, keys: DataFrame, listed: bool) -> DataFrame:
+        """The stored rows that agree with one of ``keys``, null matching null; or without ``listed``, the others.
+
+        A join would shuffle the stored rows, unless it were on just the bucket columns and matched no nulls.
+        """
+        both = union_in_place(stored, self.dealt(keys).withColumn("_key", F.lit(True)))
+        marked = both.withColumn("_listed", F.max("_key").over(Window.partitionBy(*keys.columns)).isNotNull())
+        return marked.where(F.isnull("_key") & (F.col("_listed") == listed)).select(*stored.columns)
+
 
 @dataclass
 class Version:
@@ -114,13 +131,27 @@ class Version:
             raise FileNotFoundError(f"Version {self.number} of {self.store.root} has no table {name!r}")
         return self._scan(self.tables[name], self.tables[name].parts)
 
+    def read_bucketed(self, name: str) -> DataFrame:
+        """As ``read``, for a join on the table's bucket columns, which then shuffles only its other side."""
+        table = self.tables.get(name)
+        return self._scan_bucketed(table, table.parts) if table else self.read(name)
+
     def read_matching(self, name: str, keys: DataFrame) -> DataFrame:
         """The rows of a bucketed table that agree with one of ``keys`` in all its columns, from their buckets alone."""
         table = self.tables[name]
-        return _joined(self._scan_buckets(table, table.buckets_of(keys)), keys, "left_semi")
+        return table.select_keys(self._scan_buckets(table, table.buckets_of(keys)), keys, listed=True)
 
     def _scan_buckets(self, table: Table, buckets: set[int]) -> DataFrame:
-        return self._scan(table, [part for part in table.parts if part.bucket in buckets])
+        return self._scan_bucketed(table, [part for part in table.parts if part.bucket in buckets])
+
+    def _scan_bucketed(self, table: Table, parts: Sequence[Part]) -> DataFrame:
+        if not (table.clustered and parts):
+            return self._scan(table, parts)
+        parents = {part.folder.rpartition("/")[0] for part in parts}
+        folders = parents if len(parents) == 1 and len(parts) == table.buckets else {part.folder for part in parts}
+        listed = ",".join(sorted(folders))
+        path = self.store.data_path(listed if len(folders) == 1 else f"{{{listed}}}")
+        return read_buckets(self.store.spark, path, table.schema, table.buckets, table.bucket_by)
 
     def _scan(self, table: Table, parts: Iterable[Part]) -> DataFrame:
         paths = (self.store.data_path(part.folder) for part in parts)
@@ -130,15 +161,26 @@ class Version:
 class Draft(Version):
     """The next version while it is being written."""
 
-    def replace(self, name: str, rows: DataFrame, bucket_by: Sequence[str] = ()) -> DataFrame:
+    def replace(
+        self,
+        name: str,
+        rows: DataFrame,
+        bucket_by: Sequence[str] = (),
+        buckets: int | None = None,
+        sort_by: Sequence[str] = (),
+        compact: bool = False,
+    ) -> DataFrame:
         """Make the rows the whole content of a table, and return them as written.
 
-        With ``bucket_by``, columns of which no value is hot, it gets one bucket per shuffle partition.
+        With ``bucket_by``, columns of which no value is hot, it lies in ``buckets`` (by default one per
+        shuffle partition) that are sorted by ``sort_by``. Those and ``compact`` tables are encoded for series.
         """
-        table = Table(rows.schema.toDDL(), [], list(bucket_by), shuffle_width(self.store.spark) if bucket_by else 0)
-        self.tables[name] = replace(table, parts=self._write(name, table, rows))
+        count = (buckets or shuffle_width(self.store.spark)) if bucket_by else 0
+        table = Table(rows.schema.toDDL(), [], list(bucket_by), count, list(sort_by), clustered=bool(bucket_by))
+        parts = self._write(name, table, table.dealt(rows) if bucket_by else rows, compact)
+        self.tables[name] = replace(table, parts=parts)
         self.sources.pop(name, None)
-        return self.read(name)
+        return self.read_bucketed(name)
 
     def replace_all(self, **tables: DataFrame) -> None:
         """Replace several tables, writing them at the same time."""
@@ -181,16 +223,23 @@ class Draft(Version):
         return self.append(name, rows, key)
 
     def rewrite(self, name: str, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Replace the buckets that ``keys`` fall into by a ``change`` of their rows, and return them as written."""
-        buckets = self.tables[name].buckets_of(keys)
-        return self._replace_buckets(name, buckets, change(self._scan_buckets(self.tables[name], buckets)))
+        """Replace the buckets that ``keys`` fall into by a ``change`` of their rows, and return them as written.
+
+        The result is written where it lies, so ``change`` should join or group on the bucket columns.
+        """
+        table = self.tables[name]
+        buckets = table.buckets_of(keys)
+        return self._replace_buckets(name, buckets, change(table.dealt(self._scan_buckets(table, buckets))))
 
     def replace_keys(self, name: str, keys: DataFrame, rows: DataFrame) -> DataFrame:
         """Put ``rows`` in the place of those that agree with one of ``keys``, a written table that has all their keys.
 
         Returns the buckets that were rewritten, whole.
         """
-        return self.rewrite(name, keys, lambda stored: _joined(stored, keys, "left_anti").unionByName(rows))
+        table = self.tables[name]
+        return self.rewrite(
+            name, keys, lambda stored: union_in_place(table.select_keys(stored, keys, listed=False), table.dealt(rows))
+        )
 
     def merge(
         self, name: str, rows: DataFrame, bucket_by: Sequence[str], combine: Callable[[DataFrame], DataFrame]
@@ -201,8 +250,8 @@ class Draft(Version):
         """
         if name not in self:
             return self.replace(name, combine(rows), bucket_by)
-        count = self.tables[name].buckets
-        return self.rewrite(name, rows, lambda stored: combine(stored.unionByName(rows).repartition(count, *bucket_by)))
+        table = self.tables[name]
+        return self.rewrite(name, rows, lambda stored: combine(table.dealt(union_in_place(stored, table.dealt(rows)))))
 
     def upsert_newer(self, name: str, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
         """Store those rows, one per key, that are greater in ``order`` than the stored ones, and return them.
@@ -215,7 +264,9 @@ class Draft(Version):
         buckets = table.buckets_of(candidates)
         stored = self._scan_buckets(table, buckets)
         newer = newer_than(candidates, stored, key, order)
-        self._replace_buckets(name, buckets, _joined(stored, newer.select(*key), "left_anti").unionByName(newer))
+        both = table.dealt(union_in_place(stored, table.dealt(newer).withColumn("_new", F.lit(True))))
+        marked = both.withColumn("_replaced", F.lead("_new").over(Window.partitionBy(*key).orderBy("_new")))
+        self._replace_buckets(name, buckets, marked.where(F.isnull("_replaced")).select(*stored.columns))
         return newer
 
     def attach(self, name: str) -> str:
@@ -237,16 +288,16 @@ class Draft(Version):
         self.tables[name] = replace(table, parts=[part for part in table.parts if part.bucket not in buckets] + written)
         return self._scan(table, written)
 
-    def _write(self, name: str, table: Table, rows: DataFrame) -> list[Part]:
+    def _write(self, name: str, table: Table, rows: DataFrame, compact: bool = False) -> list[Part]:
         folder = f"{self.draft_id}/{name}-{uuid.uuid4().hex[:8]}"
         path, parts = self.store.data_path(folder), [Part(folder)]
         if table.buckets:
-            bucketed = rows.repartition(table.buckets, *table.bucket_by).withColumn("bucket", table.bucket())
-            bucketed.write.partitionBy("bucket").parquet(path)
+            bucketed = rows.withColumn("bucket", table.bucket())
+            write_buckets(bucketed, path, table.buckets, table.bucket_by, table.sort_by, folders=["bucket"])
             filled = (int(found.rpartition("=")[2]) for found in filesystem.matches(self.store.spark, f"{path}/*=*"))
             parts = [Part(f"{folder}/bucket={number}", number) for number in filled]
         else:
-            rows.write.parquet(path)
+            rows.write.options(**(COMPACT if compact else {})).parquet(path)
         self.store.written.update([folder, *(part.folder for part in parts)])
         return parts
 
@@ -337,7 +388,3 @@ class Store:
         if self.current():
             raise FileExistsError(f"{self.root} already holds published versions")
         return self
-
-
-def _joined(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    return rows.alias("row").join(keys.alias("key"), same_key("row", "key", keys.columns), how)
