@@ -127,7 +127,7 @@ def keep_dashboard(series_revisions: DataFrame, feed_revisions: DataFrame, store
     )
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        arrived = draft.replace("last_arrivals", batch)
+        arrived = draft.replace("last_arrivals", batch, compact=True)
         restate_history(draft, *(arrived.where(F.isnotnull(kind)).select(f"{kind}.*") for kind in ("series", "feed")))
 
     drain_into(store, HISTORY_STREAM, arrivals, apply)

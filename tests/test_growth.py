@@ -99,3 +99,9 @@ def test_buckets_take_any_path_and_leave_nothing_in_the_catalog(large, tmp_path)
     draft = Store(large, os.path.relpath(tmp_path / "it's a store")).begin()
     assert tuples(draft.replace("a", large.range(9), ["id"])) == [(key,) for key in range(9)]
     assert len(list(tmp_path.rglob("*.parquet"))) == 2 and not large.catalog.listTables()
+
+
+def test_a_streamed_refresh_shuffles_no_history_row(large, awkward, tmp_path, written, plan_of):
+    run_checked(large, "stream_refresh_snapshot", awkward, str(tmp_path))
+    assert shuffles_after(plan_of(written["history"][-1]), r"FileScan .*/history-|Window .*lag\(confirmed") == [0, 0]
+    assert is_stored_as_differences(Store(large, str(tmp_path)).read("last_arrivals"), "revision_id")
