@@ -10,6 +10,8 @@ import pytest
 
 from epipanel import session
 from epipanel.catalog import runnable
+from epipanel.plans.revisions import RevisedPipeline
+from epipanel.sources.inputs import Inputs
 from epipanel.sources.store import Draft, Store
 from epipanel.statements import statement
 from tests.stated import STATEMENTS
@@ -105,3 +107,18 @@ def test_a_streamed_refresh_shuffles_no_history_row(large, awkward, tmp_path, wr
     run_checked(large, "stream_refresh_snapshot", awkward, str(tmp_path))
     assert shuffles_after(plan_of(written["history"][-1]), r"FileScan .*/history-|Window .*lag\(confirmed") == [0, 0]
     assert is_stored_as_differences(Store(large, str(tmp_path)).read("last_arrivals"), "revision_id")
+
+
+@pytest.fixture
+def revised(large, awkward):
+    inputs = Inputs(large, awkward)
+    return RevisedPipeline.from_logs(inputs, inputs["series_revisions"], inputs["feed_revisions"])
+
+
+def test_the_feed_is_revised_and_summed_in_one_shuffle(revised, plan_of):
+    assert shuffles_after(plan_of(revised.feed_totals()), "FileScan .*testing_feed") == [1]
+
+
+def test_a_published_history_is_stored_as_differences(large, sound, tmp_path):
+    run_checked(large, "refresh_publish", sound, str(tmp_path))
+    assert is_stored_as_differences(Store(large, str(tmp_path)).read("history"), "confirmed")
