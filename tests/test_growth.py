@@ -122,3 +122,8 @@ def test_the_feed_is_revised_and_summed_in_one_shuffle(revised, plan_of):
 def test_a_published_history_is_stored_as_differences(large, sound, tmp_path):
     run_checked(large, "refresh_publish", sound, str(tmp_path))
     assert is_stored_as_differences(Store(large, str(tmp_path)).read("history"), "confirmed")
+
+
+def test_revised_series_are_joined_where_they_lie(revised, plan_of):
+    joined = revised.series().hint("merge").join(revised.numbered_lookup, ["country_region", "province_state"])
+    assert shuffles_after(plan_of(joined), "FileScan .*revised-series") == [0]
