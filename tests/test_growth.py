@@ -127,3 +127,10 @@ def test_a_published_history_is_stored_as_differences(large, sound, tmp_path):
 def test_revised_series_are_joined_where_they_lie(revised, plan_of):
     joined = revised.series().hint("merge").join(revised.numbered_lookup, ["country_region", "province_state"])
     assert shuffles_after(plan_of(joined), "FileScan .*revised-series") == [0]
+
+
+def test_a_stored_history_gets_buckets_by_its_size(large, sound, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 50)
+    history = run_checked(large, "incremental_fact_refresh", sound, str(tmp_path))
+    assert Store(large, str(tmp_path)).latest().tables["history"].buckets >= history.count() / 50 > 2
+    assert is_stored_as_differences(history, "lag_7_confirmed")
