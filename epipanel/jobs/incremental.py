@@ -11,6 +11,7 @@ days. Beyond its buckets, a batch scans only the list of locations and the snaps
 """
 
 import datetime as dt
+from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -121,14 +122,18 @@ def touched_locations(locations: DataFrame, cells: DataFrame, reports: DataFrame
     return flagged.where(F.col("cases_changed") | F.col("tests_changed")).fillna(False)
 
 
-def history_changes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The rows that ``new`` adds to, removes from or restates in ``old``, with their main figures."""
+def history_changes(old: DataFrame, new: DataFrame, lying_by: Sequence[str] = ()) -> DataFrame:
+    """The rows that ``new`` adds to, removes from or restates in ``old``, with their main figures.
+
+    Histories that are partitioned alike are compared without a shuffle. ``lying_by`` names the
+    columns by which they are, if not by ``lu_id``; a location must have the same values there in both.
+    """
     key = ["lu_id", "date"]
-    compared = [name for name in old.columns if name not in key]
+    compared = [name for name in old.columns if name not in (*key, *lying_by)]
     before, after = F.col("old"), F.col("new")
-    paired = old.select(*key, F.struct(*compared).alias("old")).join(
-        new.select(*key, F.struct(*compared).alias("new")), key, "full"
-    )
+    sides = {"old": old, "new": new}
+    both = union_in_place(*(sides[side].select(*lying_by, *key, F.struct(*compared).alias(side)) for side in sides))
+    paired = both.groupBy(*key, *lying_by).agg(*(F.first(side, ignorenulls=True).alias(side) for side in sides))
     kind = first_that_applies({"added": before.isNull(), "removed": after.isNull(), "restated": F.lit(True)})
     differing = reduce(lambda a, b: a + b, ((~before[name].eqNullSafe(after[name])).cast("int") for name in compared))
     shown = [
@@ -164,7 +169,11 @@ def restated_history_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     published = Pipeline(inputs)
     revised = RevisedPipeline.from_logs(inputs, inputs["series_revisions"], inputs["feed_revisions"])
-    return history_changes(published.history(), revised.history(locations=published.numbered_lookup))
+    # A task holds its share of both histories.
+    width = 2 * published.width
+    old = published.history("iso3", width=width)
+    new = revised.history("iso3", locations=published.numbered_lookup, width=width)
+    return history_changes(old, new, lying_by=["iso3"])
 
 
 def snapshot_as_of(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None) -> DataFrame:

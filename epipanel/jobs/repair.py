@@ -62,7 +62,7 @@ def repair_feed_codes(spark: SparkSession, data_dir: str, output_dir: str | None
         F.sum(F.when(F.isnotnull("known_code"), F.col("feed_rows"))).alias("recoded_rows"),
     )
     totals, cases = stage(sums, "recoded-totals"), align(pipeline.series(), LOCATION)
-    history = daily_history(locations, cases, estimate_tests(totals), pipeline.keys, ["iso3"])
+    history = daily_history(locations, cases, estimate_tests(totals), pipeline.keys, pipeline.width, ["iso3"])
     counts = totals.select(F.col("iso_code").alias("iso3"), "date", "recoded_rows").dropna()
     counted = history.join(counts, ["iso3", "date"], "left").fillna({"recoded_rows": 0})
     draft.replace("repaired_history", counted.select(*HISTORY_COLUMNS, "recoded_rows"))

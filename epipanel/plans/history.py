@@ -31,7 +31,12 @@ HISTORY_COLUMNS = ("lu_id", *LOCATION, "date", *FIGURES)
 
 
 def daily_history(
-    locations: DataFrame, cases: DataFrame, estimates: DataFrame, keys: LookupKeys, attributes: Sequence[str] = ()
+    locations: DataFrame,
+    cases: DataFrame,
+    estimates: DataFrame,
+    keys: LookupKeys,
+    width: int,
+    attributes: Sequence[str] = (),
 ) -> DataFrame:
     """One row per location and day on which both providers have data.
 
@@ -40,11 +45,12 @@ def daily_history(
 
     The packed cases travel to where each code's estimates already lie, and every estimate row
     picks its day's counts. The lags then reuse that partitioning, so history rows are shuffled
-    only if so many locations share one code that it has to be split.
+    only if so many locations share one code that it has to be split, and then into ``width`` partitions.
     """
     with_cases = keys.location.join(_coded(locations, attributes), never_broadcast(cases), ["lu_id"])
     paired = keys.iso3.join(with_cases, estimates.withColumnRenamed("iso_code", "iso3"), ["lu_id"])
-    return add_outcomes_and_lags(_case_days(paired), by_date("iso3", "lu_id")).select(*HISTORY_COLUMNS, *attributes)
+    days = _case_days(paired).repartition(width, "lu_id") if keys.iso3.parts else _case_days(paired)
+    return add_outcomes_and_lags(days, by_date("iso3", "lu_id")).select(*HISTORY_COLUMNS, *attributes)
 
 
 def bucketed_history(

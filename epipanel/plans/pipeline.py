@@ -101,16 +101,18 @@ class Pipeline:
         """The whole location dimension."""
         return self.locations(*DIMENSION_COLUMNS).select(*DIMENSION_COLUMNS)
 
-    def history(self, *attributes: str, locations: DataFrame | None = None) -> DataFrame:
-        """The daily history with some dimension ``attributes``, for all or the given locations."""
+    def history(self, *attributes: str, locations: DataFrame | None = None, width: int | None = None) -> DataFrame:
+        """The daily history with some dimension ``attributes``, for all or the given locations, in ``width`` parts."""
         # The join with the cases drops the lookup rows without a series by itself.
-        lookup, keys, cases, estimates = self._declare(
+        lookup, keys, cases, totals, partitions = self._declare(
             lambda: self.numbered_lookup if locations is None else locations,
             lambda: self.keys,
             lambda: align(self.series(), LOCATION),
-            lambda: estimate_tests(self.feed_totals()),
+            self.feed_totals,
+            lambda: width or self.width,
         )
-        return daily_history(self._describe(lookup, attributes), cases, estimates, keys, attributes)
+        estimates = estimate_tests(totals.repartition(partitions, "iso_code"))
+        return daily_history(self._describe(lookup, attributes), cases, estimates, keys, partitions, attributes)
 
     def history_in_buckets(self, dimension: DataFrame) -> DataFrame:
         """The daily history of a written dimension, lying in ``width`` hash buckets of ``lu_id``."""

@@ -134,3 +134,8 @@ def test_a_stored_history_gets_buckets_by_its_size(large, sound, tmp_path, monke
     history = run_checked(large, "incremental_fact_refresh", sound, str(tmp_path))
     assert Store(large, str(tmp_path)).latest().tables["history"].buckets >= history.count() / 50 > 2
     assert is_stored_as_differences(history, "lag_7_confirmed")
+
+
+def test_two_histories_are_compared_where_they_lie(large, awkward, plan_of):
+    plan = plan_of(run_checked(large, "restated_history_diff", awkward))
+    assert shuffles_after(plan, r"Window .*lag\(confirmed") == [0, 0]
