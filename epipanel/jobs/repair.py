@@ -8,7 +8,7 @@ from epipanel.operators.packed import align
 from epipanel.operators.screening import Screened, first_that_applies, screen
 from epipanel.plans.cases import LOCATION
 from epipanel.plans.feed import estimate_tests
-from epipanel.plans.history import HISTORY_COLUMNS, daily_history
+from epipanel.plans.history import daily_history
 from epipanel.plans.pipeline import Pipeline
 from epipanel.reports.identities import nearest_locations, reporters_and_locations
 from epipanel.sources.scratch import stage
@@ -56,14 +56,13 @@ def repair_feed_codes(spark: SparkSession, data_dir: str, output_dir: str | None
     draft.replace_all(code_mapping=mapped, unrepaired_codes=left)
 
     # Codes are swapped after the feed is summed, when none is hot any more.
-    recoded = pipeline.feed_totals().join(mapped, "iso_code", "left")
-    sums = recoded.groupBy(F.coalesce("known_code", "iso_code").alias("iso_code"), "date").agg(
+    cases, width = align(pipeline.series(), LOCATION), pipeline.width
+    totals = pipeline.feed_totals().join(mapped, "iso_code", "left")
+    recoded = totals.withColumn("iso_code", F.coalesce("known_code", "iso_code")).repartition(width, "iso_code")
+    sums = recoded.groupBy("iso_code", "date").agg(
         F.sum("tested_reported").alias("tested_reported"),
         F.sum(F.when(F.isnotnull("known_code"), F.col("feed_rows"))).alias("recoded_rows"),
     )
-    totals, cases = stage(sums, "recoded-totals"), align(pipeline.series(), LOCATION)
-    history = daily_history(locations, cases, estimate_tests(totals), pipeline.keys, pipeline.width, ["iso3"])
-    counts = totals.select(F.col("iso_code").alias("iso3"), "date", "recoded_rows").dropna()
-    counted = history.join(counts, ["iso3", "date"], "left").fillna({"recoded_rows": 0})
-    draft.replace("repaired_history", counted.select(*HISTORY_COLUMNS, "recoded_rows"))
+    history = daily_history(locations, cases, estimate_tests(sums, keep=["recoded_rows"]), pipeline.keys, width)
+    draft.replace("repaired_history", history.fillna({"recoded_rows": 0}), compact=True)
     return draft.commit().read("repaired_history")

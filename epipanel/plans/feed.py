@@ -1,5 +1,7 @@
 """The second provider's testing feed: from raw rows to estimates for every code and feed day."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,8 +39,8 @@ def daily_totals(usable: DataFrame, *more: Column) -> DataFrame:
     return usable.groupBy(*CODE_DAY).agg(*totals, *more)
 
 
-def estimate_tests(totals: DataFrame, key: str = "iso_code") -> DataFrame:
-    """The five test columns per feed day and code, or other ``key`` of a series.
+def estimate_tests(totals: DataFrame, key: str = "iso_code", keep: Sequence[str] = ()) -> DataFrame:
+    """The five test columns per feed day and code, or other ``key`` of a series, and the ``keep`` columns.
 
     ``tested`` is estimated along row positions, not calendar days. It splits into the last
     announced figure and a modelled rest, which is negative where the series falls.
@@ -54,7 +56,7 @@ def estimate_tests(totals: DataFrame, key: str = "iso_code") -> DataFrame:
     return (
         estimated.withColumns({**whole, "tested_is_extrapolated": report.isNull().cast("long")})
         .withColumn("tested_extrapolated", F.col("tested") - F.col("tested_announced"))
-        .select(key, "date", *TEST_COLUMNS)
+        .select(key, "date", *TEST_COLUMNS, *keep)
     )
 
 

@@ -11,7 +11,7 @@ from epipanel.operators.packed import day_slot, never_broadcast, unpack
 from epipanel.operators.series import add_lags, by_date
 from epipanel.plans.cases import LOCATION, METRICS
 from epipanel.plans.dimension import LookupKeys
-from epipanel.plans.feed import TEST_COLUMNS, bucketed_estimates
+from epipanel.plans.feed import CODE_DAY, TEST_COLUMNS, bucketed_estimates
 from epipanel.sources.scratch import stage
 
 # A case without a reported outcome counts as recovered after this many history rows.
@@ -42,6 +42,7 @@ def daily_history(
 
     ``cases`` holds the three metrics aligned and packed, and ``estimates`` the test columns per
     code and day. ``attributes`` are columns of ``locations`` to keep, which spares a join later.
+    Further columns of ``estimates`` are kept too.
 
     The packed cases travel to where each code's estimates already lie, and every estimate row
     picks its day's counts. The lags then reuse that partitioning, so history rows are shuffled
@@ -50,7 +51,8 @@ def daily_history(
     with_cases = keys.location.join(_coded(locations, attributes), never_broadcast(cases), ["lu_id"])
     paired = keys.iso3.join(with_cases, estimates.withColumnRenamed("iso_code", "iso3"), ["lu_id"])
     days = _case_days(paired).repartition(width, "lu_id") if keys.iso3.parts else _case_days(paired)
-    return add_outcomes_and_lags(days, by_date("iso3", "lu_id")).select(*HISTORY_COLUMNS, *attributes)
+    further = [name for name in estimates.columns if name not in (*CODE_DAY, *TEST_COLUMNS)]
+    return add_outcomes_and_lags(days, by_date("iso3", "lu_id")).select(*HISTORY_COLUMNS, *attributes, *further)
 
 
 def bucketed_history(

@@ -139,3 +139,8 @@ def test_a_stored_history_gets_buckets_by_its_size(large, sound, tmp_path, monke
 def test_two_histories_are_compared_where_they_lie(large, awkward, plan_of):
     plan = plan_of(run_checked(large, "restated_history_diff", awkward))
     assert shuffles_after(plan, r"Window .*lag\(confirmed") == [0, 0]
+
+
+def test_recoded_rows_are_counted_without_shuffling_the_history(large, awkward, written, plan_of):
+    assert is_stored_as_differences(run_checked(large, "repair_feed_codes", awkward), "confirmed")
+    assert shuffles_after(plan_of(*written["repaired_history"]), r"Window .*lag\(confirmed") == [0]
