@@ -144,3 +144,16 @@ def test_two_histories_are_compared_where_they_lie(large, awkward, plan_of):
 def test_recoded_rows_are_counted_without_shuffling_the_history(large, awkward, written, plan_of):
     assert is_stored_as_differences(run_checked(large, "repair_feed_codes", awkward), "confirmed")
     assert shuffles_after(plan_of(*written["repaired_history"]), r"Window .*lag\(confirmed") == [0]
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "growth_history",
+    ],
+)
+def test_daily_rows_are_windowed_in_as_many_tasks_as_their_number_needs(large, sound, plan_of, monkeypatch, name):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 50)
+    plan = plan_of(run_checked(large, name, sound))
+    (width,) = re.findall(r"hashpartitioning\(iso_code, (\d+)\), REPARTITION_BY_NUM", plan)
+    assert int(width) >= Inputs(large, sound)["testing_feed"].count() / 50 > 2
