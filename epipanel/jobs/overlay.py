@@ -64,7 +64,7 @@ def refresh_from_deliveries(
     used = describe_tables(spark, data_dir, REFRESH_TABLES) | describe_tables(spark, lines_dir, ["raw_file_lines"])
     pipeline, records = overlay(inputs, read_table(spark, lines_dir, "raw_file_lines"))
     run = refresh(pipeline, Store(spark, output_dir), last_fetch_time(inputs), used, **records)
-    grouped = run.read("history").join(run.read("dimension").select("lu_id", "country_group"), "lu_id")
+    grouped = run.read_bucketed("history").join(run.read("dimension").select("lu_id", "country_group"), "lu_id")
     return grouped.withColumn("published", F.lit(run.notes["published"]))
 
 

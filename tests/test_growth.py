@@ -157,3 +157,9 @@ def test_daily_rows_are_windowed_in_as_many_tasks_as_their_number_needs(large, s
     plan = plan_of(run_checked(large, name, sound))
     (width,) = re.findall(r"hashpartitioning\(iso_code, (\d+)\), REPARTITION_BY_NUM", plan)
     assert int(width) >= Inputs(large, sound)["testing_feed"].count() / 50 > 2
+
+
+def test_a_delivered_history_gets_its_groups_where_it_lies(large, awkward, plan_of):
+    large.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plan = plan_of(run_checked(large, "refresh_from_deliveries", awkward))
+    assert shuffles_after(plan, "FileScan .*/history-") == [0]
