@@ -242,14 +242,20 @@ class Draft(Version):
         )
 
     def merge(
-        self, name: str, rows: DataFrame, bucket_by: Sequence[str], combine: Callable[[DataFrame], DataFrame]
+        self,
+        name: str,
+        rows: DataFrame,
+        bucket_by: Sequence[str],
+        combine: Callable[[DataFrame], DataFrame],
+        buckets: int | None = None,
+        sort_by: Sequence[str] = (),
     ) -> DataFrame:
         """Store ``combine`` of the stored rows and ``rows``, a written table. It must group by ``bucket_by`` at least.
 
-        Returns the buckets that were rewritten, whole.
+        A new table is laid out as by ``replace``. Returns the buckets that were rewritten, whole.
         """
         if name not in self:
-            return self.replace(name, combine(rows), bucket_by)
+            return self.replace(name, combine(rows), bucket_by, buckets, sort_by)
         table = self.tables[name]
         return self.rewrite(name, rows, lambda stored: combine(table.dealt(union_in_place(stored, table.dealt(rows)))))
 

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epipanel.functions.dates import parse_iso_day, utc_date
-from epipanel.plans.feed import CODE_DAY, TEST_COLUMNS, daily_totals, estimate_tests, per_location, screen_feed
+from epipanel.plans.feed import CODE_DAY, TEST_COLUMNS, bucketed_estimates, daily_totals, screen_feed
 from epipanel.plans.pipeline import Pipeline
-from epipanel.session import run_together
+from epipanel.session import run_together, shuffle_width
 from epipanel.sources.inputs import BATCH_BYTES, read_stream
 from epipanel.sources.scratch import stage, workspace
 from epipanel.sources.store import Draft, Store
@@ -49,6 +49,7 @@ def keep_test_estimates(feed: DataFrame, pipeline: Pipeline, store: Store) -> Da
     each batch adds its sums to the stored ones and the codes that it touches are estimated again.
     """
     codes = stage(pipeline.locations().select("lu_id", "iso3"), "codes")
+    buckets = max(shuffle_width(store.spark), pipeline.cases_width)
 
     def added_up(totals: DataFrame) -> DataFrame:
         return totals.groupBy(*CODE_DAY).agg(F.sum("tested_reported").alias("tested_reported"))
@@ -56,13 +57,18 @@ def keep_test_estimates(feed: DataFrame, pipeline: Pipeline, store: Store) -> Da
     def apply(draft: Draft, batch: DataFrame) -> None:
         with workspace(store.spark, "batch") as keep:
             arrived = keep(daily_totals(batch).drop("feed_rows"))
-            touched = arrived.select("iso_code").distinct()
-            totals = draft.merge("code_totals", arrived, ["iso_code"], added_up).join(touched, "iso_code", "left_semi")
-            estimates = per_location(codes, estimate_tests(totals), pipeline.keys)
-            if "test_estimates" in draft:
-                draft.replace_keys("test_estimates", keep(per_location(codes, touched, pipeline.keys)), estimates)
+            arrived_codes = arrived.select(F.col("iso_code").alias("iso3")).distinct()
+            touched, totals = run_together(
+                store.spark,
+                lambda: keep(pipeline.keys.iso3.join(codes, arrived_codes, ["lu_id"], "left_semi")),
+                lambda: draft.merge("code_totals", arrived, ["iso_code"], added_up, buckets, CODE_DAY),
+            )
+            stored = draft.tables.get("test_estimates")
+            estimates = bucketed_estimates(touched, totals, pipeline.keys, stored.buckets if stored else buckets)
+            if stored:
+                draft.replace_keys("test_estimates", touched.select("lu_id"), estimates)
             else:
-                draft.replace("test_estimates", estimates, ["lu_id"])
+                draft.replace("test_estimates", estimates, ["lu_id"], buckets)
 
     drain_into(store, "test_estimates", screen_feed(feed).accepted, apply)
     return store.read("test_estimates", if_absent=ESTIMATES_SCHEMA)

@@ -163,3 +163,8 @@ def test_a_delivered_history_gets_its_groups_where_it_lies(large, awkward, plan_
     large.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     plan = plan_of(run_checked(large, "refresh_from_deliveries", awkward))
     assert shuffles_after(plan, "FileScan .*/history-") == [0]
+
+
+def test_streamed_estimates_are_made_in_their_buckets(large, awkward, written, plan_of):
+    run_checked(large, "stream_test_estimates", awkward)
+    assert set(shuffles_after(plan_of(written["test_estimates"][-1]), "Window ")) == {0}
