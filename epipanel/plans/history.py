@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from epipanel.functions.measures import PERIODS, active_cases, probably_recovered
 from epipanel.operators.latest import on_greatest
-from epipanel.operators.packed import day_slot, never_broadcast, unpack
+from epipanel.operators.packed import day_slot, never_broadcast
 from epipanel.operators.series import add_lags, by_date
 from epipanel.plans.cases import LOCATION, METRICS
 from epipanel.plans.dimension import LookupKeys
@@ -100,15 +100,21 @@ def snapshot_of(history: DataFrame) -> DataFrame:
 def sparse_history(locations: DataFrame, cases: DataFrame) -> DataFrame:
     """A history without tests for every series in ``cases``, keeping the rows with a positive count.
 
-    Series that ``locations`` lacks get ``lu_id`` -1. Lags go by the names, so those never mix.
+    Series that ``locations`` lacks get ``lu_id`` -1. Lags are picked from each series' own
+    arrays, so series never mix and no daily row is sorted.
     """
     ids = locations.groupBy(*LOCATION).agg(F.min("lu_id").alias("lu_id"))
     identified = cases.join(ids, list(LOCATION), "left").fillna({"lu_id": -1})
-    days = unpack(identified, ["lu_id", *LOCATION], **{metric: metric for metric in METRICS})
-    active = active_cases(F.col("confirmed"), F.col("deaths"), F.col("recovered")).alias("active")
-    counted = days.select("lu_id", *LOCATION, "date", "confirmed", active, "deaths", "recovered")
-    counts = [*METRICS, "active"]
-    return add_lags(counted, by_date(*LOCATION), counts, LAG_ROWS).where(F.greatest(*counts) > 0)
+    days = identified.select("lu_id", *LOCATION, *METRICS, F.posexplode("days").alias("_slot", "date"))
+
+    def counts(rows_back: int) -> dict[str, Column]:
+        own = {metric: F.coalesce(F.get(metric, F.col("_slot") - rows_back), F.lit(0)) for metric in METRICS}
+        return {**own, "active": active_cases(own["confirmed"], own["deaths"], own["recovered"])}
+
+    shown, today = ("confirmed", "active", "deaths", "recovered"), counts(0)
+    lags = [count.alias(f"lag_{rows}_{name}") for rows in LAG_ROWS for name, count in counts(rows).items()]
+    history = days.select("lu_id", *LOCATION, "date", *(today[name].alias(name) for name in shown), *lags)
+    return history.where(F.greatest(*shown) > 0)
 
 
 def _coded(locations: DataFrame, attributes: Sequence[str] = ()) -> DataFrame:

@@ -168,3 +168,8 @@ def test_a_delivered_history_gets_its_groups_where_it_lies(large, awkward, plan_
 def test_streamed_estimates_are_made_in_their_buckets(large, awkward, written, plan_of):
     run_checked(large, "stream_test_estimates", awkward)
     assert set(shuffles_after(plan_of(written["test_estimates"][-1]), "Window ")) == {0}
+
+
+def test_the_sparse_history_sorts_no_daily_row(large, awkward, plan_of):
+    after_unpacking, found, _ = plan_of(run_checked(large, "build_sparse_fact", awkward)).partition("Generate")
+    assert found and not re.search("Sort|Window|Exchange", after_unpacking)
