@@ -21,7 +21,7 @@ from epipanel.plans.revisions import REVISION_ORDER, cell_changes, series_change
 from epipanel.session import run_together
 from epipanel.sources.inputs import Inputs, describe_tables
 from epipanel.sources.provider_files import WIDE_HEADERS
-from epipanel.sources.scratch import stage
+from epipanel.sources.scratch import stage_bucketed
 from epipanel.sources.store import Draft, Store, Version
 
 FOLDED_TABLES = (*WIDE_TABLES, "testing_feed")
@@ -70,10 +70,11 @@ def fold_revisions_into_tables(spark: SparkSession, data_dir: str, output_dir: s
 def _fold_series(draft: Draft, inputs: Inputs) -> None:
     series, winners = run_together(
         inputs.spark,
-        lambda: stage(province_series(inputs), "series"),
+        lambda: stage_bucketed(province_series(inputs), "series", LOCATION),
         lambda: merge_cells(draft, FOLDED_CELLS, inputs["series_revisions"]),
     )
-    revised = stage(add_changes(series, series_changes(cell_changes(winners, series)), LOCATION), "revised-series")
+    changes = series_changes(cell_changes(winners, series))
+    revised = stage_bucketed(add_changes(series, changes, LOCATION), "revised-series", LOCATION)
 
     def write(metric: str, table: str) -> None:
         places = located(inputs[table]).groupBy(*LOCATION).agg(F.max(F.struct("lat", "lon")).alias("place"))
@@ -98,7 +99,9 @@ def _fold_feed(draft: Draft, inputs: Inputs) -> None:
         for how in ("left_anti", "left_semi")
     )
     unrevised = [name for name in feed.columns if name not in (*_FEED_KEY, "total_tests", "fetched_at")]
-    rests = replaced.groupBy(*_FEED_KEY).agg(F.max(F.struct(*unrevised)).alias("rest")).alias("old")
+    # With the same columns under both joins, Spark shuffles the feed once for the two.
+    rest = F.max(F.struct(*unrevised, "total_tests", "fetched_at")).alias("rest")
+    rests = replaced.groupBy(*_FEED_KEY).agg(rest).alias("old")
     standing = winners.where(~F.col("withdrawn")).alias("new").join(rests, same_key("new", "old", _FEED_KEY), "left")
-    added = standing.select("new.*", "rest.*").withColumnRenamed("received_at", "fetched_at")
-    draft.replace("testing_feed", added.select(*feed.columns).unionByName(kept))
+    added = standing.select("new.*", *(f"rest.{name}" for name in unrevised), F.col("received_at").alias("fetched_at"))
+    draft.replace("testing_feed", added.select(*feed.columns).unionByName(kept), compact=True)

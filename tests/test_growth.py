@@ -173,3 +173,12 @@ def test_streamed_estimates_are_made_in_their_buckets(large, awkward, written, p
 def test_the_sparse_history_sorts_no_daily_row(large, awkward, plan_of):
     after_unpacking, found, _ = plan_of(run_checked(large, "build_sparse_fact", awkward)).partition("Generate")
     assert found and not re.search("Sort|Window|Exchange", after_unpacking)
+
+
+def test_folding_shuffles_the_feed_once_and_the_revised_series_never(large, awkward, written, plan_of):
+    large.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    run_checked(large, "fold_revisions_into_tables", awkward)
+    assert shuffles_after(plan_of(*written["wide_deaths"]), "FileScan .*revised-series") == [0]
+    (feed,) = written["testing_feed"]
+    feed.collect()
+    assert len(re.findall("FileScan .*testing_feed", plan_of(feed).partition("Initial Plan")[0])) == 1
