@@ -56,7 +56,7 @@ def build_test_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     Most countries report tests only now and then, and positivity needs a figure for every day.
     """
     pipeline = Pipeline.from_folder(spark, data_dir)
-    return per_location(pipeline.locations(), estimate_tests(pipeline.feed_totals()), pipeline.keys)
+    return per_location(pipeline.locations(), estimate_tests(pipeline.feed_series()), pipeline.keys)
 
 
 def build_daily_fact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

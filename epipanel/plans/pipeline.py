@@ -92,6 +92,10 @@ class Pipeline:
         """Reported tests per code and day."""
         return daily_totals(screen_feed(self.inputs["testing_feed"]).accepted)
 
+    def feed_series(self) -> DataFrame:
+        """The ``feed_totals`` for windows over each code's days, in partitions that fit a task's memory."""
+        return self.feed_totals().repartition(self.feed_width, "iso_code")
+
     def locations(self, *attributes: str) -> DataFrame:
         """The numbered lookup rows that have a series, with map name and group if asked for."""
         lookup, keys, reporting = self._declare(lambda: self.numbered_lookup, lambda: self.keys, self.reporting)

@@ -34,7 +34,7 @@ def interpolate_geometric(spark: SparkSession, data_dir: str) -> DataFrame:
 
     It suits the early phase of an outbreak better than a straight line. Nothing is extrapolated.
     """
-    filled = geometric_tests(Pipeline.from_folder(spark, data_dir).feed_totals()).select(*CODE_DAY, "tested_geometric")
+    filled = geometric_tests(Pipeline.from_folder(spark, data_dir).feed_series()).select(*CODE_DAY, "tested_geometric")
     return series.add_relative_change(filled, series.by_date("iso_code"), "tested_geometric", "relative_change")
 
 
@@ -51,7 +51,7 @@ def calendar_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Missing dates are inserted, which row positions would skip. Nothing is extrapolated or clipped.
     """
-    totals = Pipeline.from_folder(spark, data_dir).feed_totals().select(*CODE_DAY, "tested_reported")
+    totals = Pipeline.from_folder(spark, data_dir).feed_series().select(*CODE_DAY, "tested_reported")
     window, report = series.by_date("iso_code"), zero_to_null(F.col("tested_reported"))
     last_report = series.carried_forward(F.when(report.isNotNull(), F.col("date")), window)
     daily = series.insert_missing_days(totals, ["iso_code"])
@@ -68,7 +68,7 @@ def reporting_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     pipeline = Pipeline.from_folder(spark, data_dir)
     window, is_report = series.by_date("iso_code"), F.col("tested_reported") != 0
     last_report = F.coalesce(series.carried_forward(F.when(is_report, F.col("place")), window), F.lit(-1))
-    placed = pipeline.feed_totals().withColumn("place", series.position(window))
+    placed = pipeline.feed_series().withColumn("place", series.position(window))
     silences = placed.withColumn("silent_rows", F.col("place") - last_report)
     per_code = silences.groupBy(F.col("iso_code").alias("iso3")).agg(
         F.count("*").alias("feed_days"),
@@ -123,7 +123,7 @@ def extrapolation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _report_points(spark: SparkSession, data_dir: str, reach: int) -> DataFrame:
-    totals, window = Pipeline.from_folder(spark, data_dir).feed_totals(), series.by_date("iso_code")
+    totals, window = Pipeline.from_folder(spark, data_dir).feed_series(), series.by_date("iso_code")
     points = series.add_neighbours(totals, window, series.position(window), positive(F.col("tested_reported")), reach)
     return points.where(F.isnotnull("here.y"))
 

@@ -150,6 +150,9 @@ def test_recoded_rows_are_counted_without_shuffling_the_history(large, awkward,
     "name",
     [
         "growth_history",
+        "calendar_gap_fill",
+        "interpolate_geometric",
+        "build_test_estimates",
     ],
 )
 def test_daily_rows_are_windowed_in_as_many_tasks_as_their_number_needs(large, sound, plan_of, monkeypatch, name):
