@@ -29,7 +29,7 @@ from epipanel.plans.revisions import (
     winning_cells,
     winning_reports,
 )
-from epipanel.session import run_together
+from epipanel.session import run_together, shuffle_width
 from epipanel.sources.inputs import Inputs, describe_tables
 from epipanel.sources.scratch import stage
 from epipanel.sources.store import Draft, Store
@@ -77,7 +77,12 @@ def merge_series_revisions(spark: SparkSession, data_dir: str, output_dir: str |
     Returns the whole panel, with the ``revision_id`` that set each cell, if any did.
     """
     inputs, store = Inputs(spark, data_dir), Store(spark, output_dir)
-    _start(store, "panel", data_dir, WIDE_TABLES, lambda: unrevised(cells(province_series(inputs))), LOCATION)
+    buckets = max(shuffle_width(spark), Pipeline(inputs).cases_width)
+
+    def starting_panel() -> DataFrame:
+        return unrevised(cells(province_series(inputs, buckets).repartition(buckets, *LOCATION)))
+
+    _start(store, "panel", data_dir, WIDE_TABLES, starting_panel, LOCATION, buckets)
     draft = store.begin()
     merge_cells(draft, "panel", inputs["series_revisions"])
     return draft.commit().read("panel").drop("issued_at")
@@ -159,10 +164,11 @@ def _start(
     sources: Sequence[str],
     rows: Callable[[], DataFrame],
     bucket_by: Sequence[str] = (),
+    buckets: int | None = None,
 ) -> None:
     """Publish a table's starting rows, unless the stored table began with the source tables as they are now."""
     draft, described = store.begin(), describe_tables(store.spark, data_dir, sources)
     if draft.sources.get(table) != described:
-        draft.replace(table, rows(), bucket_by)
+        draft.replace(table, rows(), bucket_by, buckets)
         draft.sources[table] = described
         draft.commit()

@@ -62,7 +62,9 @@ def combined_days(names: Sequence[str], how: str) -> Column:
 def one_per_row(series: DataFrame, keys: Sequence[str], label: str) -> DataFrame:
     """Series side by side as rows of ``label`` (the series' name), ``keys``, ``days`` and ``counts``."""
     names = [name for name in series.columns if name not in keys]
-    stacked = series.unpivot(list(keys), names, label, "_series").where(F.isnotnull("_series"))
+    # Unlike ``unpivot``, a generator lets Spark remember how the rows are partitioned.
+    labelled = F.array(*(F.struct(F.lit(name).alias(label), F.col(name).alias("_series")) for name in names))
+    stacked = series.select(*keys, F.inline(labelled)).where(F.isnotnull("_series"))
     return stacked.select(label, *keys, "_series.*")
 
 

@@ -185,3 +185,10 @@ def test_folding_shuffles_the_feed_once_and_the_revised_series_never(large, awkw
     (feed,) = written["testing_feed"]
     feed.collect()
     assert len(re.findall("FileScan .*testing_feed", plan_of(feed).partition("Initial Plan")[0])) == 1
+
+
+def test_the_panels_cells_are_never_shuffled(large, awkward, written, plan_of):
+    run_checked(large, "merge_series_revisions", awkward)
+    started, merged = map(plan_of, written["panel"])
+    assert shuffles_after(started, "Generate .*arrays_zip") == [0]
+    assert shuffles_after(merged, "FileScan .*/panel-")[0] == 0
