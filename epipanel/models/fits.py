@@ -1,6 +1,6 @@
 """Fits to each location's own series: repair, smoothing, growth trends and resolution delay."""
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,8 +37,8 @@ def smooth_new_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     It looks only backwards, so later days never change a level that was already shown.
     """
 
-    @F.pandas_udf("array<double>")
-    def smoothed(new_cases: pd.Series) -> pd.Series:
+    @F.arrow_udf("array<double>")
+    def smoothed(new_cases: pa.Array) -> pa.Array:
         return damped_averages(new_cases, SMOOTHING_WEIGHT, *SMOOTHING_CAP)
 
     def after_first(values: Column) -> Column:

@@ -19,19 +19,20 @@ def isotonic_fits(series: pd.Series) -> pd.Series:
     return series.map(_pool_adjacent_violators)
 
 
-def damped_averages(series: pd.Series, weight: float, cap_factor: float, cap_margin: float) -> pd.Series:
+def damped_averages(series: pa.Array, weight: float, cap_factor: float, cap_margin: float) -> pa.Array:
     """For each array, an exponential moving average that caps a value by the average before it.
 
-    The recursion runs over the days, and every step handles all series of the batch at once.
+    The recursion runs over the days, and every step handles all series of the batch at once. It works
+    in one flat copy of the batch's values, and makes no Python object per series or value.
     """
-    lengths = series.map(len).to_numpy(dtype=np.int64)
-    table = np.zeros((lengths.max(initial=0), len(series)))
-    for column, values in enumerate(series):
-        table[: len(values), column] = values
-    for day in range(1, len(table)):
-        before = table[day - 1]
-        table[day] = (1 - weight) * before + weight * np.minimum(table[day], cap_factor * before + cap_margin)
-    return pd.Series([table[:length, column].copy() for column, length in enumerate(lengths)], dtype=object)
+    lengths = series.value_lengths().to_numpy()
+    offsets = np.append(0, np.cumsum(lengths))
+    levels = series.flatten().to_numpy(zero_copy_only=False).astype(float)
+    for day in range(1, lengths.max(initial=0)):
+        slots = offsets[:-1][lengths > day] + day
+        before = levels[slots - 1]
+        levels[slots] = (1 - weight) * before + weight * np.minimum(levels[slots], cap_factor * before + cap_margin)
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), levels)
 
 
 def nearest_members(queries: pa.Table, members: pa.Table, count: int) -> pa.Table:

@@ -5,11 +5,13 @@ import re
 from collections import defaultdict
 from dataclasses import replace
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from epipanel import session
 from epipanel.catalog import runnable
+from epipanel.operators.kernels import damped_averages
 from epipanel.plans.revisions import RevisedPipeline
 from epipanel.sources.inputs import Inputs
 from epipanel.sources.store import Draft, Store
@@ -192,3 +194,8 @@ def test_the_panels_cells_are_never_shuffled(large, awkward, written, plan_of):
     started, merged = map(plan_of, written["panel"])
     assert shuffles_after(started, "Generate .*arrays_zip") == [0]
     assert shuffles_after(merged, "FileScan .*/panel-")[0] == 0
+
+
+def test_smoothing_stays_in_arrow_for_a_slice_of_uneven_series():
+    series = pa.array([[9], [4, 100, 0], [], [8]], pa.list_(pa.int64()))[1:]
+    assert damped_averages(series, 0.25, 3.0, 10.0).equals(pa.array([[4.0, 8.5, 6.375], [], [8.0]]))
