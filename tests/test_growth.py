@@ -199,3 +199,7 @@ def test_the_panels_cells_are_never_shuffled(large, awkward, written, plan_of):
 def test_smoothing_stays_in_arrow_for_a_slice_of_uneven_series():
     series = pa.array([[9], [4, 100, 0], [], [8]], pa.list_(pa.int64()))[1:]
     assert damped_averages(series, 0.25, 3.0, 10.0).equals(pa.array([[4.0, 8.5, 6.375], [], [8.0]]))
+
+
+def test_an_export_that_is_read_back_is_set_aside_as_differences(large, sound):
+    assert is_stored_as_differences(run_checked(large, "export_sorted_history", sound), "_id")
