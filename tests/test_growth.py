@@ -12,6 +12,7 @@ import pytest
 from epipanel import session
 from epipanel.catalog import runnable
 from epipanel.operators.kernels import damped_averages
+from epipanel.plans import pipeline
 from epipanel.plans.revisions import RevisedPipeline
 from epipanel.sources.inputs import Inputs
 from epipanel.sources.store import Draft, Store
@@ -203,3 +204,10 @@ def test_smoothing_stays_in_arrow_for_a_slice_of_uneven_series():
 
 def test_an_export_that_is_read_back_is_set_aside_as_differences(large, sound):
     assert is_stored_as_differences(run_checked(large, "export_sorted_history", sound), "_id")
+
+
+def test_an_earlier_snapshot_shuffles_the_feed_only_by_day_and_by_code(large, awkward, plan_of, monkeypatch):
+    histories, snapshot_of = [], pipeline.snapshot_of
+    monkeypatch.setattr(pipeline, "snapshot_of", lambda rows: histories.append(rows) or snapshot_of(rows))
+    run_checked(large, "snapshot_as_of", awkward)
+    assert shuffles_after(plan_of(*histories), "FileScan .*testing_feed") == [2]
