@@ -43,7 +43,7 @@ class Published:
         """
         dimension = self.version.read("dimension").drop(*LOCATION)
         attributes = dimension.groupBy("lu_id").agg(*(F.first(name).alias(name) for name in dimension.columns[1:]))
-        return self.version.read(table).join(attributes, "lu_id", "left")
+        return self.version.read_bucketed(table).join(attributes, "lu_id", "left")
 
 
 def measures(version: Version, table: str, where: Column | str | None = None, by: Sequence[str] = ()) -> DataFrame:

@@ -14,6 +14,7 @@ from epipanel.catalog import runnable
 from epipanel.operators.kernels import damped_averages
 from epipanel.plans import pipeline
 from epipanel.plans.revisions import RevisedPipeline
+from epipanel.reports.published import Published
 from epipanel.sources.inputs import Inputs
 from epipanel.sources.store import Draft, Store
 from epipanel.statements import statement
@@ -212,3 +213,10 @@ def test_an_earlier_snapshot_shuffles_the_feed_only_by_day_and_by_code(large, aw
     monkeypatch.setattr(pipeline, "snapshot_of", lambda rows: histories.append(rows) or snapshot_of(rows))
     run_checked(large, "snapshot_as_of", awkward)
     assert shuffles_after(plan_of(*histories), "FileScan .*testing_feed") == [2]
+
+
+def test_a_published_history_is_described_where_it_lies(large, sound, tmp_path, plan_of):
+    large.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    run_checked(large, "measures_from_published", sound, str(tmp_path))
+    history = Published(Store(large, str(tmp_path)).latest()).history("country_group")
+    assert shuffles_after(plan_of(history), "FileScan .*/history-") == [0]
