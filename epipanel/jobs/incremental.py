@@ -7,7 +7,8 @@ reads and rewrites only the buckets of its keys, at each of three levels::
     reports        ->  feed_totals (one row per code and day)  ->  history
 
 A touched location's whole history is replaced, because one report moves estimates and lags on many
-days. Beyond its buckets, a batch scans only the list of locations and the snapshot.
+days. Beyond its buckets, a batch scans only the list of locations and the snapshot. The history lies
+in the buckets of the series, unless so many lookup rows share one series that they must go by ``lu_id``.
 """
 
 import datetime as dt
@@ -27,13 +28,12 @@ from epipanel.operators.screening import first_that_applies
 from epipanel.plans.cases import CELL, LOCATION, collapse
 from epipanel.plans.dimension import LookupKeys
 from epipanel.plans.feed import CODE_DAY, REPORTER_DAY, daily_totals
-from epipanel.plans.history import bucketed_history
+from epipanel.plans.history import bucketed_history, history_beside_cases
 from epipanel.plans.pipeline import Pipeline, listed_rows, province_series
 from epipanel.plans.revisions import (
     REVISION_ORDER,
     RevisedPipeline,
-    cell_changes,
-    series_changes,
+    location_changes,
     starting_reports,
     winning_reports,
 )
@@ -87,7 +87,8 @@ def start_history(store: Store, data_dir: str, folded: Version | None = None) ->
         lambda: pipeline.keys,
         lambda: draft.replace("collapse_list", listed),
     )
-    history = draft.replace("history", _history(locations, series, totals, keys, buckets), ["lu_id"], buckets)
+    layout = ["lu_id"] if keys.location.parts else LOCATION
+    history = draft.replace("history", _history(locations, series, totals, keys, layout, buckets), layout, buckets)
     draft.replace("snapshot", on_greatest(history, "date"))
     draft.sources.update(history=sources, snapshot=sources)
     draft.commit()
@@ -108,8 +109,9 @@ def restate_history(draft: Draft, series_revisions: DataFrame, feed_revisions: D
         partial(draft.read_matching, "series", touched.select(*LOCATION).distinct()),
         partial(draft.read_matching, "feed_totals", touched.select(F.col("iso3").alias("iso_code")).distinct()),
     )
-    restated = _history(touched, series, totals, keys, draft.tables["history"].buckets)
-    rewritten = draft.replace_keys("history", touched.select("lu_id"), restated)
+    stored = draft.tables["history"]
+    restated = _history(touched, series, totals, keys, stored.bucket_by, stored.buckets)
+    rewritten = draft.replace_keys("history", touched.select(*dict.fromkeys(["lu_id", *stored.bucket_by])), restated)
     _renew_snapshot(draft, touched, rewritten)
     draft.sources["snapshot"] = draft.sources["history"]
 
@@ -195,9 +197,12 @@ def snapshot_as_of(spark: SparkSession, data_dir: str, as_of: dt.datetime | None
     return RevisedPipeline.from_logs(fetched, *logs).snapshot(until=instant.date())
 
 
-def _history(locations: DataFrame, series: DataFrame, totals: DataFrame, keys: LookupKeys, buckets: int) -> DataFrame:
+def _history(
+    locations: DataFrame, series: DataFrame, totals: DataFrame, keys: LookupKeys, bucket_by: Sequence[str], buckets: int
+) -> DataFrame:
     reporting = keys.location.join(locations, never_broadcast(series).select(*LOCATION), ["lu_id"], "left_semi")
-    return bucketed_history(reporting, align(series, LOCATION), totals, keys, buckets)
+    build = bucketed_history if "lu_id" in bucket_by else history_beside_cases
+    return build(reporting, align(series, LOCATION), totals, keys, buckets)
 
 
 def _totals(reports: DataFrame) -> DataFrame:
@@ -213,8 +218,9 @@ def _revise_series(draft: Draft, revisions: DataFrame) -> DataFrame:
         applied = before.read_matching(APPLIED_CELLS, changed.select(*CELL))
         changed = changed.join(applied.select(*CELL, F.col("cumulative").alias("earlier")), list(CELL), "left")
     provinces = draft.read_matching("province_series", changed.select(*LOCATION).distinct())
-    differences = collapse(cell_changes(changed, provinces, earlier), draft.read("collapse_list"))
-    changes = stage(series_changes(differences), "series-changes")
+    listed = draft.read("collapse_list")
+    collapsing = provinces.join(listed, "country_region", "left_semi")
+    changes = stage(location_changes(changed, provinces, collapsing, listed, earlier), "series-changes")
     locations = changes.select(*LOCATION)
     draft.rewrite("series", locations, lambda stored: add_changes(stored, changes, LOCATION))
     return locations
@@ -233,8 +239,11 @@ def _revise_feed_totals(draft: Draft, revisions: DataFrame) -> DataFrame:
 def _renew_snapshot(draft: Draft, touched: DataFrame, rewritten: DataFrame) -> None:
     """Take the snapshot from its untouched rows and the restated ones. Only if its date recedes can others return."""
     old = draft.read("snapshot")
-    candidates = old.join(touched, "lu_id", "left_anti").union(rewritten.join(touched, "lu_id", "left_semi"))
-    (was,), (latest,) = run_together(draft.store.spark, *(rows.agg(F.max("date")).first for rows in (old, candidates)))
+    untouched = old.join(touched, "lu_id", "left_anti")
+    candidates = untouched.union(rewritten.join(touched, "lu_id", "left_semi"))
+    # No untouched row is later than the old snapshot, so the date needs no join of all rewritten rows.
+    dates = (rows.agg(F.max("date")).first for rows in (old, untouched.union(rewritten)))
+    (was,), (latest,) = run_together(draft.store.spark, *dates)
     if was and (latest is None or latest < was):
         draft.replace("snapshot", on_greatest(draft.read("history"), "date"))
     else:

@@ -39,13 +39,13 @@ def daily_totals(usable: DataFrame, *more: Column) -> DataFrame:
     return usable.groupBy(*CODE_DAY).agg(*totals, *more)
 
 
-def estimate_tests(totals: DataFrame, key: str = "iso_code", keep: Sequence[str] = ()) -> DataFrame:
+def estimate_tests(totals: DataFrame, key: Sequence[str] = ("iso_code",), keep: Sequence[str] = ()) -> DataFrame:
     """The five test columns per feed day and code, or other ``key`` of a series, and the ``keep`` columns.
 
     ``tested`` is estimated along row positions, not calendar days. It splits into the last
     announced figure and a modelled rest, which is negative where the series falls.
     """
-    series = by_date(key)
+    series = by_date(*key)
     report = zero_to_null(F.col("tested_reported"))
     announced = totals.withColumn("tested_announced", carried_forward(report, series))
     estimated = estimate_linear(announced, series, position(series), report, "tested")
@@ -56,7 +56,7 @@ def estimate_tests(totals: DataFrame, key: str = "iso_code", keep: Sequence[str]
     return (
         estimated.withColumns({**whole, "tested_is_extrapolated": report.isNull().cast("long")})
         .withColumn("tested_extrapolated", F.col("tested") - F.col("tested_announced"))
-        .select(key, "date", *TEST_COLUMNS, *keep)
+        .select(*key, "date", *TEST_COLUMNS, *keep)
     )
 
 
@@ -68,16 +68,19 @@ def geometric_tests(totals: DataFrame) -> DataFrame:
     return filled.withColumn("reports", reports)
 
 
-def per_location(locations: DataFrame, per_code: DataFrame, keys: LookupKeys) -> DataFrame:
+def per_location(locations: DataFrame, per_code: DataFrame, keys: LookupKeys, keep: Sequence[str] = ()) -> DataFrame:
     """Re-key rows from ``iso_code`` to ``lu_id``. Locations that share a code each get all its rows."""
-    codes = locations.select("lu_id", "iso3")
+    codes = locations.select(*dict.fromkeys(["lu_id", "iso3", *keep]))
     return keys.iso3.join(codes, per_code.withColumnRenamed("iso_code", "iso3"), ["lu_id"]).drop("iso3")
 
 
-def bucketed_estimates(locations: DataFrame, totals: DataFrame, keys: LookupKeys, buckets: int) -> DataFrame:
-    """The test columns per location and feed day, made in hash buckets of ``lu_id``. The totals go there packed."""
+def bucketed_estimates(
+    locations: DataFrame, totals: DataFrame, keys: LookupKeys, buckets: int, bucket_by: Sequence[str] = ("lu_id",)
+) -> DataFrame:
+    """The test columns per location and feed day, made in the locations' hash buckets. The totals go there packed."""
+    key = list(dict.fromkeys([*bucket_by, "lu_id"]))
     feed = F.sort_array(F.collect_list(F.struct("date", "tested_reported")))
     codes = totals.repartition(buckets, "iso_code").groupBy("iso_code")
     packed = codes.agg(feed["date"].alias("days"), feed["tested_reported"].alias("reported"))
-    dealt = per_location(locations, never_broadcast(packed), keys).repartition(buckets, "lu_id")
-    return estimate_tests(unpack(dealt, ["lu_id"], tested_reported="reported"), "lu_id")
+    dealt = per_location(locations, never_broadcast(packed), keys, key).repartition(buckets, *bucket_by)
+    return estimate_tests(unpack(dealt, key, tested_reported="reported"), key)

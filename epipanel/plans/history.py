@@ -69,6 +69,18 @@ def bucketed_history(
     return add_outcomes_and_lags(_case_days(paired), by_date("lu_id")).select(*HISTORY_COLUMNS)
 
 
+def history_beside_cases(
+    reporting: DataFrame, cases: DataFrame, totals: DataFrame, keys: LookupKeys, buckets: int
+) -> DataFrame:
+    """As ``bucketed_history``, in hash buckets of country and province. Cases that lie in those are not shuffled.
+
+    Lookup rows with the same two names share a bucket, so no such pair should be hot.
+    """
+    estimates = bucketed_estimates(_coded(reporting), totals, keys, buckets, LOCATION)
+    paired = never_broadcast(cases).join(estimates, list(LOCATION))
+    return add_outcomes_and_lags(_case_days(paired), by_date(*LOCATION, "lu_id")).select(*HISTORY_COLUMNS)
+
+
 def add_outcomes_and_lags(days: DataFrame, series: WindowSpec) -> DataFrame:
     """Add ``probably_recovered``, ``active`` and the lag columns, in one pass over each series.
 

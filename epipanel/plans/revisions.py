@@ -114,6 +114,18 @@ def series_changes(changes: DataFrame) -> DataFrame:
     return per_day.groupBy(*LOCATION).agg(*map(changes_of, METRICS))
 
 
+def location_changes(
+    winners: DataFrame, series: DataFrame, provinces: DataFrame, listed: DataFrame, earlier: Column | None = None
+) -> DataFrame:
+    """The ``series_changes`` of revised cells, against ``provinces`` in the ``listed`` countries, else ``series``.
+
+    Only a listed country's cells change their location. The others are summed where they met their series.
+    """
+    inside, outside = (winners.join(listed, "country_region", how) for how in ("left_semi", "left_anti"))
+    collapsed = series_changes(collapse(cell_changes(inside, provinces, earlier), listed))
+    return series_changes(cell_changes(outside, series, earlier)).unionByName(collapsed)
+
+
 @dataclass
 class RevisedPipeline(Pipeline):
     """The pipeline over inputs to which the winning revisions of both providers are applied."""

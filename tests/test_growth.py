@@ -11,8 +11,10 @@ import pytest
 
 from epipanel import session
 from epipanel.catalog import runnable
+from epipanel.operators.joins import JoinKey
 from epipanel.operators.kernels import damped_averages
 from epipanel.plans import pipeline
+from epipanel.plans.dimension import LookupKeys
 from epipanel.plans.revisions import RevisedPipeline
 from epipanel.reports.published import Published
 from epipanel.sources.inputs import Inputs
@@ -220,3 +222,17 @@ def test_a_published_history_is_described_where_it_lies(large, sound, tmp_path,
     run_checked(large, "measures_from_published", sound, str(tmp_path))
     history = Published(Store(large, str(tmp_path)).latest()).history("country_group")
     assert shuffles_after(plan_of(history), "FileScan .*/history-") == [0]
+
+
+def test_a_stored_history_is_made_and_restated_without_moving_a_series(large, awkward, written, plan_of):
+    run_checked(large, "incremental_fact_refresh", awkward)
+    counts_read = r"FileScan .*/series-[0-9a-f]{8}.*ReadSchema: .*counts"
+    assert [shuffles_after(plan_of(rows), counts_read) for rows in written["history"]] == [[0], [0]]
+
+
+def test_a_stored_history_goes_by_id_if_many_lookup_rows_share_a_series(large, awkward, tmp_path, monkeypatch):
+    measure = LookupKeys.measure
+    hot = JoinKey(["country_region", "province_state"], {0: 2})
+    monkeypatch.setattr(LookupKeys, "measure", lambda lookup: measure(lookup)._replace(location=hot))
+    run_checked(large, "incremental_fact_refresh", awkward, str(tmp_path))
+    assert Store(large, str(tmp_path)).latest().tables["history"].bucket_by == ["lu_id"]
