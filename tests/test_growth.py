@@ -17,6 +17,7 @@ from epipanel.plans import pipeline
 from epipanel.plans.dimension import LookupKeys
 from epipanel.plans.revisions import RevisedPipeline
 from epipanel.reports.published import Published
+from epipanel.sources import provider_files, records
 from epipanel.sources.inputs import Inputs
 from epipanel.sources.store import Draft, Store
 from epipanel.statements import statement
@@ -236,3 +237,29 @@ def test_a_stored_history_goes_by_id_if_many_lookup_rows_share_a_series(large, a
     monkeypatch.setattr(LookupKeys, "measure", lambda lookup: measure(lookup)._replace(location=hot))
     run_checked(large, "incremental_fact_refresh", awkward, str(tmp_path))
     assert Store(large, str(tmp_path)).latest().tables["history"].bucket_by == ["lu_id"]
+
+
+@pytest.fixture
+def parsing_plan(large, tmp_path, plan_of, monkeypatch):
+    def parse() -> str:
+        # These feed lines are made up for the test.
+        (tmp_path / "feed.csv").write_text('iso_code,date,total_tests,source_note\nA,,"1","x\n""y"""\nB,,2,""\n')
+        large.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        parsed, stage = [], provider_files.stage
+        monkeypatch.setattr(provider_files, "stage", lambda rows, label: parsed.append(rows) or stage(rows, label))
+        feed = provider_files.PROVIDER_FILES["testing_feed"].read(large, str(tmp_path)).accepted
+        assert tuples(feed.select("iso_code", "total_tests", "source_note")) == [("A", 1, 'x\n"y"'), ("B", 2, None)]
+        return plan_of(*parsed)
+
+    return parse
+
+
+def test_a_feed_file_is_parsed_where_it_lies_and_without_lambdas(parsing_plan):
+    plan = parsing_plan()
+    assert shuffles_after(plan, "FileScan .*epipanel-lines") == [0, 1]
+    assert "lambdafunction" not in plan
+
+
+def test_very_many_continued_lines_are_not_broadcast(parsing_plan, monkeypatch):
+    monkeypatch.setattr(records, "MAX_BROADCAST_LINES", 1)
+    assert re.search("SortMergeJoin .*LeftAnti", parsing_plan())
