@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from epipanel.functions import measures
 from epipanel.functions.numbers import positive
 from epipanel.operators.series import by_date, position
+from epipanel.operators.sums import group_for_sums
 from epipanel.plans.cases import LOCATION
 from epipanel.plans.pipeline import Pipeline
 from epipanel.reports.published import Published
@@ -28,11 +29,16 @@ RANKED_COUNTRIES = 10
 
 def by_level(rows: DataFrame, dimensions: Sequence[str], aggregates: Sequence[Column]) -> DataFrame:
     """Aggregate per ``level``, ``member`` and the dimensions, for all levels in one pass and one shuffle."""
-    memberships = [
-        F.struct(F.lit(level).alias("level"), (F.col(column) if column else F.lit("")).alias("member"))
-        for level, column in LEVELS.items()
-    ]
-    return rows.select("*", F.inline(F.array(*memberships))).groupBy("level", "member", *dimensions).agg(*aggregates)
+    return _memberships(rows).groupBy("level", "member", *dimensions).agg(*aggregates)
+
+
+def daily_by_level(tables: Pipeline | Published, counts: Sequence[str], aggregates: Sequence[Column]) -> DataFrame:
+    """As ``by_level`` for every date of the history, in as many partitions as its rows need.
+
+    The aggregates may only add up ``counts``: columns of the history, or ``locations``, which is 1 on each row.
+    """
+    rows = _memberships(tables.history("country_group").withColumn("locations", F.lit(1).cast("long")))
+    return group_for_sums(rows, ["level", "member", "date"], counts, tables.width).agg(*aggregates)
 
 
 def growth_latest(spark: SparkSession, data_dir: str, published_dir: str | None = None) -> DataFrame:
@@ -43,8 +49,8 @@ def growth_latest(spark: SparkSession, data_dir: str, published_dir: str | None
 
 def growth_history(spark: SparkSession, data_dir: str, published_dir: str | None = None) -> DataFrame:
     """The eight growth measures on every date, for the world, each country group and each country."""
-    history = _tables(spark, data_dir, published_dir).history("country_group")
-    return by_level(history, ["date"], measures.growth_measures())
+    tables = _tables(spark, data_dir, published_dir)
+    return daily_by_level(tables, _with_lags(*measures.GROWTH_METRICS), measures.growth_measures())
 
 
 def positivity_latest(spark: SparkSession, data_dir: str, published_dir: str | None = None) -> DataFrame:
@@ -55,8 +61,8 @@ def positivity_latest(spark: SparkSession, data_dir: str, published_dir: str | N
 
 def positivity_history(spark: SparkSession, data_dir: str, published_dir: str | None = None) -> DataFrame:
     """The three positive-test rates on every date, for the world, each country group and each country."""
-    history = _tables(spark, data_dir, published_dir).history("country_group")
-    return by_level(history, ["date"], measures.positivity_measures())
+    tables = _tables(spark, data_dir, published_dir)
+    return daily_by_level(tables, _with_lags("confirmed", "tested"), measures.positivity_measures())
 
 
 def outcome_breakdown_history(spark: SparkSession, data_dir: str, published_dir: str | None = None) -> DataFrame:
@@ -64,12 +70,9 @@ def outcome_breakdown_history(spark: SparkSession, data_dir: str, published_dir:
 
     The four parts add up to the confirmed cases. A location without a row on a date adds nothing to it.
     """
-    aggregates = [
-        F.count("*").alias("locations"),
-        *_sums("confirmed", "active", "recovered", "probably_recovered", "deaths"),
-        F.try_divide(F.sum("deaths"), F.sum("confirmed")).alias("fatality_ratio"),
-    ]
-    return by_level(_tables(spark, data_dir, published_dir).history("country_group"), ["date"], aggregates)
+    counts = ["locations", "confirmed", "active", "recovered", "probably_recovered", "deaths"]
+    fatality = F.try_divide(F.sum("deaths"), F.sum("confirmed")).alias("fatality_ratio")
+    return daily_by_level(_tables(spark, data_dir, published_dir), counts, [*_sums(*counts), fatality])
 
 
 def estimated_tests_share_history(spark: SparkSession, data_dir: str, published_dir: str | None = None) -> DataFrame:
@@ -153,5 +156,17 @@ def _tables(spark: SparkSession, data_dir: str, published_dir: str | None) -> Pi
     return Published(Store(spark, published_dir).latest()) if published_dir else Pipeline.from_folder(spark, data_dir)
 
 
+def _memberships(rows: DataFrame) -> DataFrame:
+    memberships = [
+        F.struct(F.lit(level).alias("level"), (F.col(column) if column else F.lit("")).alias("member"))
+        for level, column in LEVELS.items()
+    ]
+    return rows.select("*", F.inline(F.array(*memberships)))
+
+
+def _with_lags(*names: str) -> list[str]:
+    return [*names, *(f"lag_{rows}_{name}" for rows in measures.PERIODS.values() for name in names)]
+
+
 def _sums(*names: str) -> list[Column]:
     return [F.sum(name).alias(name) for name in names]

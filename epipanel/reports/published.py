@@ -28,6 +28,11 @@ class Published:
 
     version: Version
 
+    @property
+    def width(self) -> int:
+        """The number of partitions that the history needs."""
+        return self.version.tables["history"].buckets
+
     def history(self, *attributes: str) -> DataFrame:
         """The daily history with some dimension ``attributes``."""
         return self.described("history").select(*HISTORY_COLUMNS, *attributes)

@@ -11,6 +11,7 @@ import pytest
 
 from epipanel import session
 from epipanel.catalog import runnable
+from epipanel.operators import sums
 from epipanel.operators.joins import JoinKey
 from epipanel.operators.kernels import damped_averages
 from epipanel.plans import pipeline
@@ -263,3 +264,17 @@ def test_a_feed_file_is_parsed_where_it_lies_and_without_lambdas(parsing_plan):
 def test_very_many_continued_lines_are_not_broadcast(parsing_plan, monkeypatch):
     monkeypatch.setattr(records, "MAX_BROADCAST_LINES", 1)
     assert re.search("SortMergeJoin .*LeftAnti", parsing_plan())
+
+
+@pytest.mark.parametrize("name", ["growth_history", "positivity_history", "outcome_breakdown_history"])
+def test_daily_levels_are_summed_in_as_many_tasks_as_the_history_needs(large, awkward, plan_of, monkeypatch, name):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 20)
+    plan = plan_of(run_checked(large, name, awkward))
+    (width,) = re.findall(r"hashpartitioning\(level, member, date, (\d+)\)", plan)
+    assert int(width) >= Inputs(large, awkward)["testing_feed"].count() / 20 > 2
+
+
+def test_sums_that_a_task_combines_in_several_goes_are_exact(large, monkeypatch):
+    monkeypatch.setattr(sums, "COMBINED_ROWS", 15_000)
+    rows = large.range(50_000, numPartitions=1).selectExpr("nullif(id % 3, 0) AS key", "if(id % 3 = 1, null, id) AS n")
+    assert_same_rows(sums.group_for_sums(rows, ["key"], ["n"], 5).sum("n"), rows.groupBy("key").sum("n"))
