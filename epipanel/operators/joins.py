@@ -68,18 +68,22 @@ class JoinKey:
             return joined.select("many.*", *added).drop("_salt")
         return many.join(few, key, how).drop("_salt")
 
+    def is_hot(self) -> Column:
+        """Whether a row has one of the hot values."""
+        return self._parts_of_row() > 1
+
     def _parts_of_row(self) -> Column:
         entries = ", ".join(f"{key_hash}L, {parts}" for key_hash, parts in self.parts.items())
         return F.coalesce(F.try_element_at(F.expr(f"map({entries})"), F.xxhash64(*self.columns)), F.lit(1))
 
 
-def measure_keys(rows: DataFrame, *keys: Sequence[str]) -> list[JoinKey]:
+def measure_keys(rows: DataFrame, *keys: Sequence[str], width: int = 1) -> list[JoinKey]:
     """Find the hot values of each key, without shuffling the rows.
 
-    A value is hot if it alone would fill a shuffle partition, so there are no more hot values
-    than partitions.
+    A value is hot if it alone would fill a shuffle partition, or one of ``width`` if those are more.
+    So there are no more hot values than partitions.
     """
-    width = shuffle_width(rows.sparkSession)
+    width = max(width, shuffle_width(rows.sparkSession))
     total, frequent = frequent_values(rows, [F.xxhash64(*key) for key in keys], width)
     share = max(total / width, MIN_HOT_ROWS)
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epipanel.functions.arrays import literal_array
+from epipanel.operators.joins import measure_keys, union_in_place
 from epipanel.operators.packed import value_on
 from epipanel.operators.screening import computed_once
 
@@ -99,6 +100,18 @@ class WideRows:
             return summed.withColumns({name: self._without_nulls(name) for name in self.days})
         return summed
 
+    def sum_in_buckets(self, keys: Sequence[str], buckets: int) -> DataFrame:
+        """As ``sum_by``, in so many hash buckets of the keys.
+
+        The rows are shuffled once, whole. Only those of a hot key are combined first, and their sums follow.
+        """
+        (measured,) = measure_keys(self.rows, keys, width=buckets)
+        if not measured.parts:
+            return replace(self, rows=self.rows.repartition(buckets, *keys)).sum_by(keys)
+        others = replace(self, rows=self.rows.where(~measured.is_hot()).repartition(buckets, *keys))
+        hot = replace(self, rows=self.rows.where(measured.is_hot()))
+        return union_in_place(others.sum_by(keys), hot.sum_by(keys).repartition(buckets, *keys))
+
     def days_by(self, keys: Sequence[str]) -> DataFrame:
         """As ``sum_by``, with only ``days`` in the structs. It reads day columns only if nulls are absent."""
         if self.null_is_absent:

@@ -78,7 +78,7 @@ class Pipeline:
 
     def series(self) -> DataFrame:
         """One row per location, with the three metrics' packed series side by side."""
-        return collapsed_rows(self.inputs).sum_by(LOCATION)
+        return collapsed_rows(self.inputs).sum_in_buckets(LOCATION, self.cases_width)
 
     def series_days(self) -> DataFrame:
         """As ``series``, for callers that need only the ``days``."""

@@ -165,9 +165,7 @@ class RevisedPipeline(Pipeline):
 
     @cached_property
     def _revised_series(self) -> DataFrame:
-        # Only in a collapsed country does a revised cell's own series differ from its location's.
-        series, listed = super().series(), self.inputs["collapse_list"]
-        inside, outside = (self.cell_winners.join(listed, "country_region", how) for how in ("left_semi", "left_anti"))
-        collapsed = collapse(cell_changes(inside, listed_rows(self.inputs).sum_by(LOCATION)), listed)
-        changes = series_changes(cell_changes(outside, series).unionByName(collapsed))
-        return stage_bucketed(add_changes(series, changes, LOCATION), "revised-series", LOCATION)
+        series, provinces, width = super().series(), listed_rows(self.inputs).sum_by(LOCATION), self.cases_width
+        changes = location_changes(self.cell_winners, series, provinces, self.inputs["collapse_list"])
+        revised = add_changes(series, changes.repartition(width, *LOCATION), LOCATION)
+        return stage_bucketed(revised, "revised-series", LOCATION, width)

@@ -42,10 +42,13 @@ def stage(rows: DataFrame, label: str, compact: bool = False) -> DataFrame:
     return _written(rows, f"{scratch_folder(rows.sparkSession, label)}/rows", compact)
 
 
-def stage_bucketed(rows: DataFrame, label: str, key: Sequence[str]) -> DataFrame:
-    """As ``stage``, for rows that were just joined or grouped on ``key``. Later joins on it do not shuffle them."""
+def stage_bucketed(rows: DataFrame, label: str, key: Sequence[str], buckets: int | None = None) -> DataFrame:
+    """As ``stage``, for rows that were just joined or grouped on ``key``. Later joins on it do not shuffle them.
+
+    ``buckets`` is the number of partitions that they lie in, if not the session's.
+    """
     spark = rows.sparkSession
-    path, buckets = f"{scratch_folder(spark, label)}/rows", shuffle_width(spark)
+    path, buckets = f"{scratch_folder(spark, label)}/rows", buckets or shuffle_width(spark)
     write_buckets(rows, path, buckets, key)
     return read_buckets(spark, path, rows.schema.toDDL(), buckets, key)
 

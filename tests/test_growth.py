@@ -14,7 +14,8 @@ from epipanel.catalog import runnable
 from epipanel.operators import sums
 from epipanel.operators.joins import JoinKey
 from epipanel.operators.kernels import damped_averages
-from epipanel.plans import pipeline
+from epipanel.operators.wide import WideRows
+from epipanel.plans import pipeline, revisions
 from epipanel.plans.dimension import LookupKeys
 from epipanel.plans.revisions import RevisedPipeline
 from epipanel.reports.published import Published
@@ -278,3 +279,20 @@ def test_sums_that_a_task_combines_in_several_goes_are_exact(large, monkeypatch)
     monkeypatch.setattr(sums, "COMBINED_ROWS", 15_000)
     rows = large.range(50_000, numPartitions=1).selectExpr("nullif(id % 3, 0) AS key", "if(id % 3 = 1, null, id) AS n")
     assert_same_rows(sums.group_for_sums(rows, ["key"], ["n"], 5).sum("n"), rows.groupBy("key").sum("n"))
+
+
+def test_revised_series_are_summed_and_changed_after_one_shuffle(large, revised, plan_of, monkeypatch):
+    large.conf.set("spark.sql.autoBroadcastJoinThreshold", "2k")
+    staged = []
+    monkeypatch.setattr(revisions, "stage_bucketed", lambda rows, *_: staged.append(rows))
+    revised.series()
+    assert shuffles_after(plan_of(*staged), "FileScan .*wide_confirmed")[0] == 1
+
+
+def test_series_are_summed_in_buckets_with_a_hot_key_combined_first(large, plan_of):
+    table = large.range(5_000).selectExpr("if(id < 9, id, null) AS key", "id AS d_1_2_24", "1L AS d_1_3_24")
+    wide = WideRows.stack({"cases": table}, ["key"])
+    summed = wide.sum_in_buckets(["key"], 3)
+    assert shuffles_after(plan_of(summed), "Range ") == [1, 3]
+    expected = {None: [sum(range(9, 5_000)), 4_991], **{key: [key, 1] for key in range(9)}}
+    assert dict(summed.select("key", "cases.counts").collect()) == expected and summed.count() == 10
