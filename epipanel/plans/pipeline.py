@@ -22,9 +22,9 @@ from epipanel.plans.cases import (
     without_collapsed_provinces,
 )
 from epipanel.plans.dimension import DIMENSION_COLUMNS, LookupKeys, add_country_group, add_map_name, number_lookup
-from epipanel.plans.feed import daily_totals, estimate_tests, screen_feed
+from epipanel.plans.feed import by_code_day, daily_totals, estimate_tests, screen_feed
 from epipanel.plans.history import HISTORY_COLUMNS, bucketed_history, daily_history, snapshot_of
-from epipanel.session import run_together, width_for
+from epipanel.session import run_together, shuffle_width, width_for
 from epipanel.sources.inputs import Inputs
 
 
@@ -89,8 +89,11 @@ class Pipeline:
         return collapsed_rows(self.inputs, ["confirmed"]).rows.select(*LOCATION).distinct()
 
     def feed_totals(self) -> DataFrame:
-        """Reported tests per code and day."""
-        return daily_totals(screen_feed(self.inputs["testing_feed"]).accepted)
+        """Reported tests per code and day, summed in more partitions than the session's if the feed needs them."""
+        feed = self.inputs["testing_feed"]
+        usable = screen_feed(feed).accepted
+        fits = self.feed_width <= shuffle_width(self.inputs.spark)
+        return daily_totals(usable if fits else by_code_day(usable, feed, self.feed_width))
 
     def feed_series(self) -> DataFrame:
         """The ``feed_totals`` for windows over each code's days, in partitions that fit a task's memory."""

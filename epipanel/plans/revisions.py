@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 
 from epipanel.functions.dates import utc_date
 from epipanel.functions.numbers import finite_or_zero
-from epipanel.operators.joins import measure_keys
 from epipanel.operators.latest import latest_per_key
 from epipanel.operators.packed import add_changes, never_broadcast, value_on
 from epipanel.operators.screening import Screened, computed_once, screen
 from epipanel.plans.cases import CELL, LOCATION, METRICS, collapse, fill_province
-from epipanel.plans.feed import CODE_DAY, REPORTER_DAY, daily_totals, screen_feed, summed_tests
+from epipanel.plans.feed import REPORTER_DAY, by_code_day, daily_totals, screen_feed, summed_tests
 from epipanel.plans.pipeline import Pipeline, listed_rows
 from epipanel.sources.inputs import Inputs
 from epipanel.sources.scratch import stage_bucketed
@@ -46,15 +45,6 @@ def winning_reports(usable: DataFrame) -> DataFrame:
     return latest_per_key(revisions, REPORTER_DAY, REVISION_ORDER)
 
 
-def by_code_day(rows: DataFrame, feed: DataFrame, width: int) -> DataFrame:
-    """Deal rows of ``feed`` out by code and day, so that one shuffle serves the sums per reporter and per code.
-
-    If one code-day is hot they stay where they are, and each sum combines them before a shuffle of its own.
-    """
-    (key,) = measure_keys(feed.dropna(subset=["iso_code", "report_date"]), ["iso_code", "report_date"])
-    return rows if key.parts else rows.repartition(width, *CODE_DAY)
-
-
 def reporter_days(feed: DataFrame, width: int | None = None) -> DataFrame:
     """The usable feed summed to the grain at which it is revised: code, reporter and day.
 

@@ -296,3 +296,10 @@ def test_series_are_summed_in_buckets_with_a_hot_key_combined_first(large, plan_
     assert shuffles_after(plan_of(summed), "Range ") == [1, 3]
     expected = {None: [sum(range(9, 5_000)), 4_991], **{key: [key, 1] for key in range(9)}}
     assert dict(summed.select("key", "cases.counts").collect()) == expected and summed.count() == 10
+
+
+def test_the_feed_is_summed_in_as_many_tasks_as_its_rows_need(large, awkward, plan_of, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 20)
+    plan = plan_of(run_checked(large, "positivity_history", awkward))
+    (width,) = re.findall(r"hashpartitioning\(iso_code, date, (\d+)\)", plan)
+    assert int(width) >= Inputs(large, awkward)["testing_feed"].count() / 20 > 2
