@@ -9,6 +9,7 @@ reads and rewrites only the buckets of its keys, at each of three levels::
 A touched location's whole history is replaced, because one report moves estimates and lags on many
 days. Beyond its buckets, a batch scans only the list of locations and the snapshot. The history lies
 in the buckets of the series, unless so many lookup rows share one series that they must go by ``lu_id``.
+The revised cells lie there too. Reports lie by code, and by day only for the codes that were hot at the start.
 """
 
 import datetime as dt
@@ -25,11 +26,11 @@ from epipanel.operators.joins import union_in_place
 from epipanel.operators.latest import latest_per_key, newest_instant, on_greatest
 from epipanel.operators.packed import add_changes, align, never_broadcast
 from epipanel.operators.screening import first_that_applies
-from epipanel.plans.cases import CELL, LOCATION, collapse
+from epipanel.plans.cases import CELL, LOCATION
 from epipanel.plans.dimension import LookupKeys
-from epipanel.plans.feed import CODE_DAY, REPORTER_DAY, daily_totals
+from epipanel.plans.feed import CODE_DAY, REPORTER_DAY, add_hot_day, bucketed_totals, code_layout, hot_codes
 from epipanel.plans.history import bucketed_history, history_beside_cases
-from epipanel.plans.pipeline import Pipeline, listed_rows, province_series
+from epipanel.plans.pipeline import Pipeline, collapsed_rows, listed_rows
 from epipanel.plans.revisions import (
     REVISION_ORDER,
     RevisedPipeline,
@@ -39,8 +40,8 @@ from epipanel.plans.revisions import (
 )
 from epipanel.session import run_together, shuffle_width
 from epipanel.sources.inputs import Inputs, describe_tables
-from epipanel.sources.scratch import stage
-from epipanel.sources.store import Draft, Store, Version
+from epipanel.sources.scratch import stage, stage_bucketed
+from epipanel.sources.store import Draft, Store, Table, Version
 
 APPLIED_CELLS = "applied_series_revisions"
 
@@ -62,22 +63,22 @@ def start_history(store: Store, data_dir: str, folded: Version | None = None) ->
     inputs = folded_inputs(folded, data_dir) if folded else Inputs(spark, data_dir)
     pipeline, listed = Pipeline(inputs), inputs["collapse_list"]
     buckets = max(shuffle_width(spark), pipeline.width)
-    reports = starting_reports(inputs["testing_feed"], buckets)
+    hot = hot_codes(inputs["testing_feed"], buckets)
+    reports = starting_reports(inputs["testing_feed"], buckets, hot)
     draft.drop(APPLIED_CELLS, HISTORY_STREAM)
     if folded:
-        draft.replace(APPLIED_CELLS, folded.read(FOLDED_CELLS), CELL)
-        applied = winning_reports(folded.read(FOLDED_REPORTS))
+        draft.replace(APPLIED_CELLS, folded.read(FOLDED_CELLS), LOCATION, buckets, CELL)
+        applied = add_hot_day(winning_reports(folded.read(FOLDED_REPORTS)), hot)
         reports = latest_per_key(reports.unionByName(applied), REPORTER_DAY, REVISION_ORDER)
 
     def write_series() -> DataFrame:
-        provinces = draft.replace("province_series", province_series(inputs, buckets), LOCATION, buckets)
-        countries = listed_rows(inputs).transform(collapse, listed).sum_by(LOCATION).repartition(buckets, *LOCATION)
-        others = provinces.join(listed, "country_region", "left_anti")
-        return draft.replace("series", union_in_place(others, countries), LOCATION, buckets)
+        # Any province outside the collapsed countries is a location, and so is in ``series`` already.
+        draft.replace("province_series", listed_rows(inputs).sum_in_buckets(LOCATION, buckets), LOCATION, buckets)
+        return draft.replace("series", collapsed_rows(inputs).sum_in_buckets(LOCATION, buckets), LOCATION, buckets)
 
     def write_totals() -> DataFrame:
-        stored = draft.replace("reports", reports, CODE_DAY, buckets, REPORTER_DAY)
-        return draft.replace("feed_totals", _totals(stored), ["iso_code"], buckets, CODE_DAY)
+        stored = draft.replace("reports", reports, code_layout(hot), buckets, REPORTER_DAY)
+        return draft.replace("feed_totals", _totals(stored, draft.tables["reports"]), ["iso_code"], buckets, CODE_DAY)
 
     locations, series, totals, keys, _ = run_together(
         spark,
@@ -90,7 +91,7 @@ def start_history(store: Store, data_dir: str, folded: Version | None = None) ->
     layout = ["lu_id"] if keys.location.parts else LOCATION
     history = draft.replace("history", _history(locations, series, totals, keys, layout, buckets), layout, buckets)
     draft.replace("snapshot", on_greatest(history, "date"))
-    draft.sources.update(history=sources, snapshot=sources)
+    draft.sources.update(history=sources, snapshot=sources, reports={"hot_codes": hot})
     draft.commit()
 
 
@@ -205,22 +206,23 @@ def _history(
     return build(reporting, align(series, LOCATION), totals, keys, buckets)
 
 
-def _totals(reports: DataFrame) -> DataFrame:
-    return daily_totals(reports.where(~F.col("withdrawn"))).drop("feed_rows")
+def _totals(reports: DataFrame, table: Table) -> DataFrame:
+    return bucketed_totals(reports.where(~F.col("withdrawn")), table.bucket_by, table.buckets)
 
 
 def _revise_series(draft: Draft, revisions: DataFrame) -> DataFrame:
     """Add the differences that new winning revisions make to the stored series. Returns their locations."""
     before = Version(draft.store, draft.number, draft.draft_id, dict(draft.tables))
-    changed, earlier = merge_cells(draft, APPLIED_CELLS, revisions), None
+    buckets = draft.tables["series"].buckets
+    changed, earlier = merge_cells(draft, APPLIED_CELLS, revisions, buckets), None
     if APPLIED_CELLS in before:
         changed, earlier = stage(changed, "changed-cells"), F.col("earlier")
         applied = before.read_matching(APPLIED_CELLS, changed.select(*CELL))
         changed = changed.join(applied.select(*CELL, F.col("cumulative").alias("earlier")), list(CELL), "left")
-    provinces = draft.read_matching("province_series", changed.select(*LOCATION).distinct())
-    listed = draft.read("collapse_list")
-    collapsing = provinces.join(listed, "country_region", "left_semi")
-    changes = stage(location_changes(changed, provinces, collapsing, listed, earlier), "series-changes")
+    revised = changed.select(*LOCATION).distinct()
+    series, provinces = (draft.read_matching(name, revised) for name in ("series", "province_series"))
+    differences = location_changes(changed, series, provinces, draft.read("collapse_list"), earlier)
+    changes = stage_bucketed(differences, "series-changes", LOCATION, buckets)
     locations = changes.select(*LOCATION)
     draft.rewrite("series", locations, lambda stored: add_changes(stored, changes, LOCATION))
     return locations
@@ -231,8 +233,10 @@ def _revise_feed_totals(draft: Draft, revisions: DataFrame) -> DataFrame:
 
     Totals are floating-point, so adding differences would not give the exact 0 that means no report.
     """
-    days = stage(merge_reports(draft, "reports", revisions).select(*CODE_DAY).distinct(), "changed-days")
-    draft.replace_keys("feed_totals", days, _totals(draft.read_matching("reports", days)))
+    table, hot = draft.tables["reports"], draft.sources.get("reports", {}).get("hot_codes", [])
+    changed = merge_reports(draft, "reports", revisions, hot)
+    days = stage(changed.select(*dict.fromkeys([*CODE_DAY, *table.bucket_by])).distinct(), "changed-days")
+    draft.replace_keys("feed_totals", days.select(*CODE_DAY), _totals(draft.read_matching("reports", days), table))
     return days
 
 

@@ -12,13 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epipanel.jobs.ingest import load_new_files
-from epipanel.operators.joins import update_from
+from epipanel.operators.joins import measure_keys, update_from
 from epipanel.operators.latest import latest_per_key, newer_than
 from epipanel.operators.spans import validity_spans
 from epipanel.plans.cases import CELL, LOCATION, WIDE_TABLES, cells, fill_province
 from epipanel.plans.deliveries import LINE, LOOKUP_FILES
 from epipanel.plans.dimension import identify_delivered, number_lookup
-from epipanel.plans.feed import CODE_DAY, REPORTER_DAY, estimate_tests, geometric_tests, per_location, screen_feed
+from epipanel.plans.feed import (
+    CODE_DAY,
+    REPORTER_DAY,
+    add_hot_day,
+    estimate_tests,
+    geometric_tests,
+    per_location,
+    screen_feed,
+)
 from epipanel.plans.pipeline import Pipeline, province_series
 from epipanel.plans.revisions import (
     REVISION_ORDER,
@@ -35,17 +43,23 @@ from epipanel.sources.scratch import stage
 from epipanel.sources.store import Draft, Store
 
 
-def merge_cells(draft: Draft, table: str, revisions: DataFrame) -> DataFrame:
-    """Merge series revisions into a table of cells. Returns the cells that changed."""
+def merge_cells(draft: Draft, table: str, revisions: DataFrame, buckets: int | None = None) -> DataFrame:
+    """Merge series revisions into a table of cells. Returns the cells that changed.
+
+    With ``buckets``, a new table lies in so many by location. The winners are picked there, unless a location is hot.
+    """
     valid, invalid = screen_cell_revisions(revisions)
-    merge = partial(draft.upsert_newer, table, winning_cells(valid), CELL, REVISION_ORDER)
+    if buckets and not measure_keys(valid, LOCATION, width=buckets)[0].parts:
+        valid = valid.repartition(buckets, *LOCATION)
+    layout = LOCATION if buckets else ()
+    merge = partial(draft.upsert_newer, table, winning_cells(valid), CELL, REVISION_ORDER, layout, buckets)
     return run_together(draft.store.spark, merge, partial(quarantine_revisions, draft, table, invalid))[0]
 
 
-def merge_reports(draft: Draft, table: str, revisions: DataFrame) -> DataFrame:
-    """Merge feed revisions into a table of reporter-days. Returns the rows that changed."""
+def merge_reports(draft: Draft, table: str, revisions: DataFrame, hot: Sequence[int] = ()) -> DataFrame:
+    """Merge feed revisions into a table of reporter-days, laid out for ``hot`` codes. Returns the rows that changed."""
     usable, unusable = screen_feed(revisions)
-    merge = partial(draft.upsert_newer, table, winning_reports(usable), REPORTER_DAY, REVISION_ORDER)
+    merge = partial(draft.upsert_newer, table, add_hot_day(winning_reports(usable), hot), REPORTER_DAY, REVISION_ORDER)
     return run_together(draft.store.spark, merge, partial(quarantine_revisions, draft, table, unusable))[0]
 
 

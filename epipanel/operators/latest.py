@@ -3,10 +3,10 @@
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from epipanel.operators.joins import same_key
+from epipanel.operators.joins import union_in_place
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], *totals: Column) -> DataFrame:
@@ -25,11 +25,12 @@ def newer_than(candidates: DataFrame, stored: DataFrame, key: Sequence[str], ord
     """The candidates that beat the stored row of their key. Both sides have one row per key.
 
     A stored row with a null order has never been revised. It loses to any candidate, and the
-    scan skips it.
+    scan skips it. Sides that are partitioned alike are not shuffled, as they would be by a join that matches nulls.
     """
-    revised = stored.where(F.col(order[0]).isNotNull()).select(*key, *order)
-    old, new = (F.struct(*(F.col(f"{side}.{name}") for name in order)) for side in ("old", "new"))
-    return candidates.alias("new").join(revised.alias("old"), same_key("new", "old", key) & (old >= new), "left_anti")
+    revised = stored.where(F.col(order[0]).isNotNull()).select(*key, F.struct(*order).alias("_stored"))
+    beaten = F.max("_stored").over(Window.partitionBy(*key)) >= F.struct(*order)
+    marked = union_in_place(candidates, revised).withColumn("_beaten", beaten.eqNullSafe(True))
+    return marked.where(F.isnull("_stored") & ~F.col("_beaten")).select(*candidates.columns)
 
 
 def on_greatest(rows: DataFrame, column: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from epipanel.functions.dates import parse_iso_day
 from epipanel.functions.numbers import finite_or_zero, round_half_even, zero_to_null
-from epipanel.operators.joins import measure_keys
+from epipanel.operators.joins import PARTS_PER_SHARE, measure_keys
 from epipanel.operators.packed import never_broadcast, unpack
 from epipanel.operators.screening import Screened, screen
 from epipanel.operators.series import by_date, carried_forward, estimate_linear, interpolate_exponential, position
@@ -26,13 +26,33 @@ def screen_feed(feed: DataFrame) -> Screened:
     return Screened(accepted, rejected.drop("date"))
 
 
-def by_code_day(rows: DataFrame, feed: DataFrame, width: int) -> DataFrame:
+def by_code_day(rows: DataFrame, feed: DataFrame, width: int, columns: Sequence[str] = CODE_DAY) -> DataFrame:
     """Deal rows of ``feed`` out by code and day, so that one shuffle serves the sums per reporter and per code.
 
-    If one code-day is hot they stay where they are, and each sum combines them before a shuffle of its own.
+    Other ``columns`` must follow from those two. If one code-day is hot the rows stay where they are,
+    and each sum combines them before a shuffle of its own.
     """
     (key,) = measure_keys(feed.dropna(subset=["iso_code", "report_date"]), ["iso_code", "report_date"])
-    return rows if key.parts else rows.repartition(width, *CODE_DAY)
+    return rows if key.parts else rows.repartition(width, *columns)
+
+
+def hot_codes(feed: DataFrame, buckets: int) -> list[int]:
+    """The hashes of the codes that have too many rows to lie whole in one of so many buckets."""
+    (key,) = measure_keys(feed.dropna(subset=["iso_code"]), ["iso_code"], width=PARTS_PER_SHARE * buckets)
+    return sorted(key.parts)
+
+
+def code_layout(hot: Sequence[int]) -> list[str]:
+    """The bucket columns that keep each code's days together, except those of the ``hot`` codes.
+
+    Days that lie together compress well. Dealt out singly, they take more bytes the more buckets there are.
+    """
+    return ["iso_code", "hot_day"] if hot else ["iso_code"]
+
+
+def add_hot_day(rows: DataFrame, hot: Sequence[int]) -> DataFrame:
+    """Add what ``code_layout`` needs: if any code is ``hot``, its rows' date, and null for the others."""
+    return rows.withColumn("hot_day", F.when(F.xxhash64("iso_code").isin(*hot), F.col("date"))) if hot else rows
 
 
 def summed_tests() -> Column:
@@ -40,13 +60,20 @@ def summed_tests() -> Column:
     return F.sum(finite_or_zero(F.col("total_tests")))
 
 
-def daily_totals(usable: DataFrame, *more: Column) -> DataFrame:
+def daily_totals(usable: DataFrame, *more: Column, lying_by: Sequence[str] = ()) -> DataFrame:
     """Add usable feed rows up to one ``tested_reported`` per code and day; 0 means no report.
 
     Every later step works on these rows, so a code with very many reporters is no longer hot.
+    Rows that are partitioned by ``lying_by``, columns that follow from code and day, are summed there.
     """
     totals = summed_tests().alias("tested_reported"), F.count("*").alias("feed_rows")
-    return usable.groupBy(*CODE_DAY).agg(*totals, *more)
+    return usable.groupBy(*dict.fromkeys([*CODE_DAY, *lying_by])).agg(*totals, *more)
+
+
+def bucketed_totals(usable: DataFrame, lying_by: Sequence[str], buckets: int) -> DataFrame:
+    """The ``tested_reported`` of ``daily_totals`` in hash buckets of the code, to which they go packed."""
+    packed = _packed(daily_totals(usable, lying_by=lying_by), lying_by).repartition(buckets, "iso_code")
+    return unpack(packed, ["iso_code"], tested_reported="reported")
 
 
 def estimate_tests(totals: DataFrame, key: Sequence[str] = ("iso_code",), keep: Sequence[str] = ()) -> DataFrame:
@@ -89,8 +116,11 @@ def bucketed_estimates(
 ) -> DataFrame:
     """The test columns per location and feed day, made in the locations' hash buckets. The totals go there packed."""
     key = list(dict.fromkeys([*bucket_by, "lu_id"]))
-    feed = F.sort_array(F.collect_list(F.struct("date", "tested_reported")))
-    codes = totals.repartition(buckets, "iso_code").groupBy("iso_code")
-    packed = codes.agg(feed["date"].alias("days"), feed["tested_reported"].alias("reported"))
+    packed = _packed(totals.repartition(buckets, "iso_code"), ["iso_code"])
     dealt = per_location(locations, never_broadcast(packed), keys, key).repartition(buckets, *bucket_by)
     return estimate_tests(unpack(dealt, key, tested_reported="reported"), key)
+
+
+def _packed(totals: DataFrame, key: Sequence[str]) -> DataFrame:
+    feed = F.sort_array(F.collect_list(F.struct("date", "tested_reported")))
+    return totals.groupBy(*key).agg(feed["date"].alias("days"), feed["tested_reported"].alias("reported"))

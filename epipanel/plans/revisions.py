@@ -1,5 +1,6 @@
 """Both providers' revisions: which are valid, which wins, and the pipeline over revised inputs."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -12,7 +13,15 @@ from epipanel.operators.latest import latest_per_key
 from epipanel.operators.packed import add_changes, never_broadcast, value_on
 from epipanel.operators.screening import Screened, computed_once, screen
 from epipanel.plans.cases import CELL, LOCATION, METRICS, collapse, fill_province
-from epipanel.plans.feed import REPORTER_DAY, by_code_day, daily_totals, screen_feed, summed_tests
+from epipanel.plans.feed import (
+    REPORTER_DAY,
+    add_hot_day,
+    by_code_day,
+    code_layout,
+    daily_totals,
+    screen_feed,
+    summed_tests,
+)
 from epipanel.plans.pipeline import Pipeline, listed_rows
 from epipanel.sources.inputs import Inputs
 from epipanel.sources.scratch import stage_bucketed
@@ -45,14 +54,14 @@ def winning_reports(usable: DataFrame) -> DataFrame:
     return latest_per_key(revisions, REPORTER_DAY, REVISION_ORDER)
 
 
-def reporter_days(feed: DataFrame, width: int | None = None) -> DataFrame:
+def reporter_days(feed: DataFrame, width: int | None = None, hot: Sequence[int] = ()) -> DataFrame:
     """The usable feed summed to the grain at which it is revised: code, reporter and day.
 
-    With ``width``, the sums are made in so many hash buckets of code and day.
+    With ``width``, the sums are made in so many hash buckets of the ``code_layout`` for the ``hot`` codes.
     """
-    usable = screen_feed(feed).accepted
-    dealt = by_code_day(usable, feed, width) if width else usable
-    return dealt.groupBy(*REPORTER_DAY).agg(summed_tests().alias("total_tests"))
+    usable, layout = add_hot_day(screen_feed(feed).accepted, hot), code_layout(hot)
+    dealt = by_code_day(usable, feed, width, layout) if width else usable
+    return dealt.groupBy(*dict.fromkeys([*REPORTER_DAY, *layout])).agg(summed_tests().alias("total_tests"))
 
 
 def unrevised(rows: DataFrame) -> DataFrame:
@@ -60,9 +69,9 @@ def unrevised(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"issued_at": F.lit(None).cast("timestamp"), "revision_id": F.lit(None).cast("long")})
 
 
-def starting_reports(feed: DataFrame, width: int | None = None) -> DataFrame:
+def starting_reports(feed: DataFrame, width: int | None = None, hot: Sequence[int] = ()) -> DataFrame:
     """The feed's reporter-days with the columns of ``winning_reports``."""
-    return unrevised(reporter_days(feed, width).withColumn("withdrawn", F.lit(False)))
+    return unrevised(reporter_days(feed, width, hot).withColumn("withdrawn", F.lit(False)))
 
 
 def pick_starting_value(joined: DataFrame) -> DataFrame:

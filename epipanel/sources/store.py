@@ -31,7 +31,7 @@ from epipanel.operators.latest import newer_than
 from epipanel.session import run_together, shuffle_width
 from epipanel.sources import filesystem
 from epipanel.sources.parquet import COMPACT, read_buckets, write_buckets
-from epipanel.sources.scratch import scratch_folder, stage
+from epipanel.sources.scratch import scratch_folder, stage_bucketed
 
 # This many appended parts of like size are merged into one, so a table's parts grow with the logarithm of its appends.
 PARTS_PER_MERGE = 4
@@ -259,20 +259,31 @@ class Draft(Version):
         table = self.tables[name]
         return self.rewrite(name, rows, lambda stored: combine(table.dealt(union_in_place(stored, table.dealt(rows)))))
 
-    def upsert_newer(self, name: str, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    def upsert_newer(
+        self,
+        name: str,
+        rows: DataFrame,
+        key: Sequence[str],
+        order: Sequence[str],
+        bucket_by: Sequence[str] = (),
+        buckets: int | None = None,
+    ) -> DataFrame:
         """Store those rows, one per key, that are greater in ``order`` than the stored ones, and return them.
 
-        A table that does not exist yet is bucketed by the key.
+        A table that does not exist yet is bucketed by the key, or sorted by it in ``buckets`` of ``bucket_by``.
+        A table's bucket columns must follow from the key.
         """
         if name not in self:
-            return self.replace(name, rows, key)
-        candidates, table = stage(rows, name), self.tables[name]
-        buckets = table.buckets_of(candidates)
-        stored = self._scan_buckets(table, buckets)
+            return self.replace(name, rows, bucket_by or key, buckets, key if bucket_by else ())
+        table = self.tables[name]
+        key = list(dict.fromkeys([*key, *table.bucket_by]))
+        candidates = stage_bucketed(table.dealt(rows), name, table.bucket_by, table.buckets)
+        touched = table.buckets_of(candidates)
+        stored = self._scan_buckets(table, touched)
         newer = newer_than(candidates, stored, key, order)
         both = table.dealt(union_in_place(stored, table.dealt(newer).withColumn("_new", F.lit(True))))
         marked = both.withColumn("_replaced", F.lead("_new").over(Window.partitionBy(*key).orderBy("_new")))
-        self._replace_buckets(name, buckets, marked.where(F.isnull("_replaced")).select(*stored.columns))
+        self._replace_buckets(name, touched, marked.where(F.isnull("_replaced")).select(*stored.columns))
         return newer
 
     def attach(self, name: str) -> str:

@@ -11,18 +11,23 @@ import pytest
 
 from epipanel import session
 from epipanel.catalog import runnable
+from epipanel.jobs import incremental
 from epipanel.operators import sums
 from epipanel.operators.joins import JoinKey
 from epipanel.operators.kernels import damped_averages
 from epipanel.operators.wide import WideRows
 from epipanel.plans import pipeline, revisions
+from epipanel.plans.cases import LOCATION
 from epipanel.plans.dimension import LookupKeys
+from epipanel.plans.feed import CODE_DAY
 from epipanel.plans.revisions import RevisedPipeline
 from epipanel.reports.published import Published
 from epipanel.sources import provider_files, records
 from epipanel.sources.inputs import Inputs
 from epipanel.sources.store import Draft, Store
 from epipanel.statements import statement
+from tests import datasets
+from tests.datasets import day, moment, rewrite_inputs, sound_tables, write_inputs
 from tests.stated import STATEMENTS
 from tests.support import assert_same_rows, run_sql, tuples
 
@@ -303,3 +308,45 @@ def test_the_feed_is_summed_in_as_many_tasks_as_its_rows_need(large, awkward, pl
     plan = plan_of(run_checked(large, "positivity_history", awkward))
     (width,) = re.findall(r"hashpartitioning\(iso_code, date, (\d+)\)", plan)
     assert int(width) >= Inputs(large, awkward)["testing_feed"].count() / 20 > 2
+
+
+def test_a_codes_reports_lie_together_unless_it_is_hot(large, tmp_path, written, plan_of):
+    tables, store = sound_tables(), Store(large, str(tmp_path / "store"))
+    labs = [
+        {"iso_code": "AAA", "location_name": f"Lab {lab}", "report_date": str(day(number)), "total_tests": lab * number}
+        for lab in range(40)
+        for number in range(1, 31)
+    ]
+    feed = [*tables["testing_feed"].to_pylist(), *({**row, "fetched_at": moment(0)} for row in labs)]
+    log = [
+        {**row, "revision_id": n, "issued_at": moment(n % 7), "total_tests": n, "withdrawn": n % 3 == 0}
+        for n, row in enumerate(feed[::29] * 2)
+    ]
+    data_dir = write_inputs(tmp_path / "in", tables | {"testing_feed": datasets.table("testing_feed", feed)})
+    for batch in (log[:30], log):
+        rewrite_inputs(data_dir, feed_revisions=datasets.table("feed_revisions", batch))
+        run_checked(large, "incremental_fact_refresh", data_dir, store.root)
+    files = store.read("reports").selectExpr("iso_code", "input_file_name()").distinct()
+    assert tuples(files.groupBy("iso_code").count()) == [("AAA", 2), *((letter * 3, 1) for letter in "BCDEF")]
+    assert shuffles_after(plan_of(written["feed_totals"][0]), "Generate .*arrays_zip|FileScan .*/reports-") == [0, 1]
+
+
+def test_revisions_stay_in_their_buckets_and_no_series_is_stored_twice(large, awkward, tmp_path, written, plan_of):
+    run_checked(large, "incremental_fact_refresh", awkward, str(tmp_path))
+    version = Store(large, str(tmp_path)).latest()
+    cells, series = (version.tables[name] for name in (incremental.APPLIED_CELLS, "series"))
+    assert (cells.bucket_by, cells.buckets) == (series.bucket_by, series.buckets)
+    assert shuffles_after(plan_of(*written[incremental.APPLIED_CELLS]), "FileScan") == [1]
+    assert set(shuffles_after(plan_of(written["reports"][-1]), "FileScan")) == {0}
+    assert version.read("province_series").join(version.read("collapse_list"), "country_region", "left_anti").isEmpty()
+
+
+def test_a_store_with_all_provinces_and_all_reports_by_day_can_be_revised(large, awkward, tmp_path):
+    store, inputs = Store(large, str(tmp_path)), Inputs(large, awkward)
+    incremental.start_history(store, awkward)
+    draft = store.begin()
+    draft.replace("reports", revisions.starting_reports(inputs["testing_feed"]), CODE_DAY)
+    draft.replace("province_series", pipeline.province_series(inputs), LOCATION)
+    draft.commit()
+    run_checked(large, "incremental_fact_refresh", awkward, store.root)
+    assert store.latest().tables["reports"].bucket_by == list(CODE_DAY)
